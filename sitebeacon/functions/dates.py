@@ -1,5 +1,6 @@
 """Calendar arithmetic. Timestamps carry no time zone, and no result depends on the session's."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -42,6 +43,13 @@ def last_month_ended_by(day: Column | str) -> Column:
     return month_number(F.date_add(day, 1)) - 1
 
 
+def month_ends(first_day: date, last_day: date) -> list[date]:
+    """The last days of months from `first_day` through `last_day`."""
+    years = range(first_day.year, last_day.year + 1)
+    ends = (date(year, month, monthrange(year, month)[1]) for year in years for month in range(1, 13))
+    return [end for end in ends if first_day <= end <= last_day]
+
+
 def each_between(first: Column, last: Column, step: int = 1) -> Column:
     """One row for each integer from `first` through `last`, and none if `last` is smaller."""
     return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_HEAVY_ROWS_SETTING = "spark.sitebeacon.minHeavyKeyRows"
+MAX_BROADCAST_ROWS = 100_000
 _DEFAULT_MIN_HEAVY_ROWS = 2000
 _MAX_HEAVY_KEYS = 1024
 _COPIES_PER_CHUNK = 10_000
@@ -38,6 +39,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of short codes for broadcast if a count shows that it is small. A larger one is left to be shuffled."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, right_is_skewed: bool) -> DataFrame:
     """A left join in which one key may have very many rows on the right.
 
