@@ -18,6 +18,10 @@ class Files:
         entries = self._system.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def count_data_files(self, folder: str) -> int:
+        """The number of entries in `folder`, apart from the hidden ones that Spark's readers skip."""
+        return len(self._system.globStatus(self._path(f"{folder}/[^_.]*")))
+
     def is_folder(self, location: str) -> bool:
         """Whether `location`, which must exist, is a folder."""
         return self._system.getFileStatus(self._path(location)).isDirectory()

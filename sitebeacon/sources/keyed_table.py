@@ -26,6 +26,10 @@ class KeyedTable:
         self._warehouse = warehouse
         self._keys = list(keys)
 
+    def bucketed_alike(self, other: Table) -> Table:
+        """`other` in the same buckets as this table, so that each of its buckets can be derived from one of these."""
+        return replace(other, partition_by=self.table.partition_by, gather=True)
+
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of the given ones."""
         return self._warehouse.read(self.table, buckets)
