@@ -3,14 +3,15 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.rag import RED, colour_of, severity_of
 from sitebeacon.plans.computed_kpis import rate_change_orders, rate_data_entry, rate_payments, rate_query_aging
-from sitebeacon.plans.report_aging import age_open_reports, count_outstanding, open_report_details, rate_report_aging
+from sitebeacon.plans.report_aging import age_open_reports, count_outstanding, rate_report_aging
 from sitebeacon.plans.reported_kpis import build_uncommented_kpis
+from sitebeacon.plans.site_detail import SITE_DETAIL, tally_open_reports
 from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.workspace import materialize
 
@@ -23,9 +24,6 @@ COMPUTED_KPIS = {
     "data_entry_rag": "Site Data Entry",
 }
 
-# The site detail cuts project ids to this width, so all others are cut alike before they are compared with it.
-_PROJECT_ID_WIDTH = 15
-
 
 def project_health_scorecard(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, processed_date: date = RUN_DATE
@@ -51,7 +49,7 @@ def kpi_reported_vs_computed(
     reported = (
         build_uncommented_kpis(spark, source)
         .where(F.col("event_type").isin(*COMPUTED_KPIS.values()))
-        .select(F.substring("project_code", 1, _PROJECT_ID_WIDTH), "event_type", severity_of("event_value"))
+        .select(_comparable_id("project_code"), "event_type", severity_of("event_value"))
         .toDF("project_id", "event_type", "reported")
     )
     verdict = """
@@ -71,7 +69,7 @@ def kpi_reported_vs_computed(
 
 def computed_statuses(spark: SparkSession, source: Source, as_of: date, processed_date: date) -> DataFrame:
     """The rows of all five computed KPIs as project_id, event_type and severity, so that one grouping replaces joins."""
-    open_reports = materialize(open_report_details(spark, source, processed_date))
+    open_reports = materialize(tally_open_reports(spark, source, processed_date))
     aging = age_open_reports(open_reports, as_of, processed_date)
     scorecards = read_source(spark, source, "scorecards")
     kpis = {
@@ -89,8 +87,13 @@ def computed_statuses(spark: SparkSession, source: Source, as_of: date, processe
         reduce(DataFrame.union, statuses)
         .where("project_id IS NOT NULL")
         .select(
-            F.substring("project_id", 1, _PROJECT_ID_WIDTH).alias("project_id"),
+            _comparable_id("project_id"),
             "event_type",
             F.when(F.expr("kpi_rag = 'RAW'"), RED).otherwise(severity_of("kpi_rag")).alias("severity"),
         )
     )
+
+
+def _comparable_id(column: str) -> Column:
+    """A project id cut as the site detail cuts it, since the report aging KPI knows its projects only in that form."""
+    return F.expr(SITE_DETAIL.stored_form("project_id", column))

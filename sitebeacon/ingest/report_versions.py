@@ -1,7 +1,5 @@
 """The current version of each visit report."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sitebeacon.operators.latest import greatest_row
@@ -9,6 +7,7 @@ from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, read_stream, run_stream
 
 REPORT_ID = "int_site_visit_id"
 CURRENT_REPORTS = Table("visit_reports_current", source_ddl("visit_reports"))
@@ -18,26 +17,25 @@ _PRECEDENCE = [_SAVED_AT, *[name for name in SOURCE_SCHEMAS["visit_reports"] if
 
 
 def visit_report_upsert(
-    spark: SparkSession, source: Source, *, batches: int = 3, output_dir: str | None = None
+    spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the visit reports, in batches, into a table that holds one current version of each.
+    """Merge the delivered files of visit reports, batch by batch, into a table with one current version of each.
 
-    Rows are dealt to the batches by their save time, so the versions of one report arrive in no particular order.
+    A later run with the same output folder takes only the files that have arrived since.
     """
-    reports = read_source(spark, source, "visit_reports")
-    parts = (reports.where(f"pmod(hash({REPORT_ID}, {_SAVED_AT}), {batches}) = {part}") for part in range(batches))
-    return upsert_reports(Warehouse(spark, output_dir), parts)
+    warehouse = Warehouse(spark, output_dir)
+    deliveries = read_stream(warehouse, source, "visit_reports", batches)
+    run_stream(warehouse, CURRENT_REPORTS, deliveries, lambda delivery, _: upsert_reports(warehouse, delivery))
+    return warehouse.read(CURRENT_REPORTS)
 
 
-def upsert_reports(warehouse: Warehouse, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Merge deliveries of report versions into the stored current reports, and return those.
+def upsert_reports(warehouse: Warehouse, delivery: DataFrame, table: Table = CURRENT_REPORTS) -> None:
+    """Merge a delivery of report versions into a stored table of current reports.
 
     A stored row only yields to a greater one, so a late, repeated or replayed delivery does no harm.
     """
-    table = KeyedTable(warehouse, CURRENT_REPORTS, [REPORT_ID])
-    for delivery in deliveries:
-        table.merge(delivery, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
-    return table.read()
+    current = KeyedTable(warehouse, table, [REPORT_ID])
+    current.merge(delivery, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
 
 
 def current_versions(reports: DataFrame, *columns: str) -> DataFrame:

@@ -44,14 +44,21 @@ from sitebeacon.plans.reported_kpis import (
     project_kpi,
 )
 from sitebeacon.plans.site_detail import (
+    latest_active_investigators,
     site_detail,
     site_detail_backfill,
     site_detail_replica,
+    site_milestone_details,
     site_profile,
     site_visit_details,
 )
 from sitebeacon.portfolio.hierarchy import programme_query_aging, project_families, project_top_masters
-from sitebeacon.quality.reconciliation import replica_reconciliation, site_row_reconciliation
+from sitebeacon.quality.kpi_audits import aged_query_counts, conflicting_kpi_ratings, kpi_plan_reconciliation
+from sitebeacon.quality.reconciliation import (
+    mvr_outstanding_reconciliation,
+    replica_reconciliation,
+    site_row_reconciliation,
+)
 from sitebeacon.quality.source_audits import (
     site_number_conflicts,
     source_link_audit,
@@ -93,6 +100,8 @@ JOBS = {
         site_visit_details,
         kpi_latest_values,
         kpi_latest_comments,
+        latest_active_investigators,
+        site_milestone_details,
         site_facts_intake,
         site_facts_merge,
         visit_report_upsert,
@@ -103,6 +112,10 @@ JOBS = {
         site_row_reconciliation,
         replica_reconciliation,
         site_number_conflicts,
+        aged_query_counts,
+        mvr_outstanding_reconciliation,
+        kpi_plan_reconciliation,
+        conflicting_kpi_ratings,
         site_investigator_periods,
         visit_investigator_as_of,
         site_milestone_summary,

@@ -11,6 +11,8 @@ Where more texts share a cheap signature than should be compared with each other
 all that remains after deleting up to two characters. Only texts that are nearly equal can share one of those.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from sitebeacon.operators.skew import balanced_join
 from sitebeacon.sources.workspace import materialize, materialize_measured
 
 _MAX_EDITS = 2
-_CLASSES = 2 ** (2 * _MAX_EDITS + 1) - 1
+_CLASSES = range(1, 2 ** (2 * _MAX_EDITS + 1))
+_CLASS_LETTERS = string.ascii_letters[: len(_CLASSES)]
 
 
 def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
@@ -28,8 +31,7 @@ def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
     matched by exhaustive signatures instead.
     """
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    signed = _cheap_signatures(texts.toDF("text").distinct().repartition(tasks))
-    signed = materialize(signed)
+    signed = materialize(_cheap_signatures(texts.toDF("text").distinct().repartition(tasks)))
     sizes = signed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     shared, measured = materialize_measured(balanced_join(signed, sizes, ["signature"]), largest="max(size)")
 
@@ -41,10 +43,15 @@ def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
 
 
 def _cheap_signatures(texts: DataFrame) -> DataFrame:
-    kept = f"filter(points, point -> bit_count((point % {_CLASSES} + 1) & plane) % 2 = 1)"
-    return texts.selectExpr("text", "transform(split(text, ''), letter -> ascii(letter)) AS points").selectExpr(
-        "text", f"explode(transform(sequence(1, {_CLASSES}), plane -> xxhash64(plane, {kept}))) AS signature"
-    )
+    """Each text is spelt in one letter per class, so that leaving out a hyperplane is a plain `translate`."""
+    class_letter = f"substring('{_CLASS_LETTERS}', ascii(letter) % {len(_CLASSES)} + 1, 1)"
+    signatures = []
+    for plane in _CLASSES:
+        left_out = "".join(_CLASS_LETTERS[vector - 1] for vector in _CLASSES if (vector & plane).bit_count() % 2 == 0)
+        signatures.append(f"xxhash64({plane}, translate(classes, '{left_out}', ''))")
+    return texts.selectExpr(
+        "text", f"array_join(transform(split(text, ''), letter -> {class_letter}), '') AS classes"
+    ).selectExpr("text", f"explode(array({', '.join(signatures)})) AS signature")
 
 
 def _exhaustive_signatures(texts: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ Every pass is written to the shared folder, which cuts its lineage and yields th
 is no limit on depth, and no step gathers a node's neighbours in one place.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import balanced_join
-from sitebeacon.sources.workspace import materialize, materialize_measured
+from sitebeacon.sources.workspace import discard, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,32 +20,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node merges into the neighbour, or itself, that draws the lowest random ticket. That removes a fixed share of
     the nodes whatever the graph's shape, so the passes are few and ever smaller (randomised contraction).
     """
-    graph, merges = materialize(edges.toDF("a", "b")), []
+    graphs, merges = [materialize(edges.toDF("a", "b"))], []
     while True:
-        leaders = _leaders(graph, seed=len(merges))
-        merges.append(leaders)
-        graph, measured = materialize_measured(_contract(graph, leaders), edges="count(*)")
+        merges.append(_leaders(graphs[-1], seed=len(merges)))
+        contracted, measured = materialize_measured(_contract(graphs[-1], merges[-1]), edges="count(*)")
+        graphs.append(contracted)
         if measured["edges"] == 0:
             break
 
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        later = roots.toDF("leader", "root")
-        roots = balanced_join(leaders, later, ["leader"], "left").selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = materialize(roots)
+    roots = materialize(reduce(_follow_merges, reversed(merges)))
+    for graph in graphs:
+        discard(graph)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return balanced_join(roots, components, ["leader"]).drop("leader")
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    lower_ticket = f"least(struct(xxhash64({seed}, a) AS ticket, a AS node), struct(xxhash64({seed}, b) AS ticket, b AS node))"
+    tickets = ", ".join(f"struct(xxhash64({seed}, {end}) AS ticket, {end} AS node)" for end in ("a", "b"))
     return (
-        graph.selectExpr("explode(array(a, b)) AS node", f"{lower_ticket} AS best")
+        graph.selectExpr("explode(array(a, b)) AS node", f"least({tickets}) AS best")
         .groupBy("node")
         .agg(F.expr("min(best).node AS leader"))
     )
 
 
+def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    followed = balanced_join(earlier, later.toDF("leader", "root"), ["leader"], "left")
+    return followed.selectExpr("node", "coalesce(root, leader) AS leader")
+
+
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
     edges = graph.where("a <> b")
     for end in ("a", "b"):
@@ -67,8 +72,9 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     routes, progress = _record(_first_routes(links.toDF("node", "target"), targets.toDF("node")))
     longest_path = progress["pointers"]
     while progress["pointers"]:
-        before = progress
+        outdated, before = routes, progress
         routes, progress = _record(_extend(routes).where(f"hops <= {longest_path}"))
+        discard(outdated)
         if (progress["settled"], progress["total_hops"]) == (before["settled"], before["total_hops"]):
             break
     return routes.where("is_settled").select("node", "target", "hops")

@@ -72,16 +72,19 @@ def _block_members(runs: DataFrame, levels: int) -> DataFrame:
 
 
 def _opposite_summaries(members: DataFrame) -> DataFrame:
-    """For each member of a block, the count and smallest key of those on the other side that are elsewhere."""
+    """For each member of a block, the count and smallest key of those on the other side that are elsewhere.
+
+    Spark underestimates the size of exploded rows, so the hints keep it from broadcasting them.
+    """
     by_place = members.groupBy(*_SIDE, "place").agg(F.count("*").alias("here"), F.min("key").alias("first_here"))
     leaders = by_place.groupBy(*_SIDE).agg(F.expr("min(struct(first_here AS key, place)) AS leader"))
     sides = (
-        balanced_join(by_place, leaders, _SIDE)
+        balanced_join(by_place, leaders.hint("merge"), _SIDE)
         .groupBy(*_SIDE, "leader")
         .agg(F.sum("here").alias("everywhere"), F.expr("min(first_here) FILTER (WHERE place <> leader.place) AS second"))
     )
-    facing = balanced_join(members.withColumn("covers", ~F.col("covers")), sides, _SIDE)
-    return balanced_join(facing, by_place, [*_SIDE, "place"], "left").selectExpr(
+    facing = balanced_join(members.withColumn("covers", ~F.col("covers")), sides.hint("merge"), _SIDE)
+    return balanced_join(facing, by_place.hint("merge"), [*_SIDE, "place"], "left").selectExpr(
         "key",
         "owner",
         "everywhere - coalesce(here, 0) AS clashes",

@@ -72,8 +72,9 @@ class _Run:
     def refresh_report_aging(self) -> None:
         facts = read_load(self.spark, self.source, self.processed_date)
         detail = self._table("site_detail", site_detail.build_site_detail, self.spark, self.source, facts)
-        aging = self._table("mvr_aging", report_aging.age_open_reports, detail, self.as_of, self.processed_date)
-        outstanding = self._table("mvrs_outstanding", report_aging.count_outstanding, detail)
+        reports = report_aging.open_reports_in(detail)
+        aging = self._table("mvr_aging", report_aging.age_open_reports, reports, self.as_of, self.processed_date)
+        outstanding = self._table("mvrs_outstanding", report_aging.count_outstanding, reports)
         self._table("mvrs_overdue", report_aging.count_overdue, aging)
         self._table("mvr_aging_kpi", report_aging.rate_report_aging, aging, outstanding, self.processed_date)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import midnight, weekdays_through
 from sitebeacon.functions.rag import report_aging_rag
-from sitebeacon.plans.site_detail import SITE_DETAIL, VISIT_TYPES, build_site_detail
+from sitebeacon.plans.site_detail import IS_OPEN_REPORT, SITE_DETAIL, VISIT_TYPES, build_site_detail, tally_open_reports
 from sitebeacon.sources.reader import Source, read_load
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -42,16 +42,16 @@ def mvr_aging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvr_aging: the age in business days of every visit report that is still open."""
-    detail = open_report_details(spark, source, processed_date)
-    return Warehouse(spark, output_dir).replace(MVR_AGING, age_open_reports(detail, as_of, processed_date))
+    aging = age_open_reports(tally_open_reports(spark, source, processed_date), as_of, processed_date)
+    return Warehouse(spark, output_dir).replace(MVR_AGING, aging)
 
 
 def mvrs_outstanding(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table mvrs_outstanding: the open visit reports per project and visit type."""
-    detail = open_report_details(spark, source, processed_date)
-    return Warehouse(spark, output_dir).replace(MVRS_OUTSTANDING, count_outstanding(detail))
+    outstanding = count_outstanding(tally_open_reports(spark, source, processed_date))
+    return Warehouse(spark, output_dir).replace(MVRS_OUTSTANDING, outstanding)
 
 
 def mvrs_overdue(
@@ -63,9 +63,8 @@ def mvrs_overdue(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvrs_overdue: the visit reports that are open beyond their limit, per project and visit type."""
-    detail = open_report_details(spark, source, processed_date)
-    overdue = count_overdue(age_open_reports(detail, as_of, processed_date))
-    return Warehouse(spark, output_dir).replace(MVRS_OVERDUE, overdue)
+    aging = age_open_reports(tally_open_reports(spark, source, processed_date), as_of, processed_date)
+    return Warehouse(spark, output_dir).replace(MVRS_OVERDUE, count_overdue(aging))
 
 
 def mvr_aging_kpi(
@@ -83,21 +82,22 @@ def mvr_aging_kpi(
     """
     warehouse = Warehouse(spark, output_dir)
     detail = warehouse.replace(SITE_DETAIL, build_site_detail(spark, source, read_load(spark, source, processed_date)))
-    aging = warehouse.replace(MVR_AGING, age_open_reports(detail, as_of, processed_date))
-    outstanding = warehouse.replace(MVRS_OUTSTANDING, count_outstanding(detail))
+    open_reports = open_reports_in(detail)
+    aging = warehouse.replace(MVR_AGING, age_open_reports(open_reports, as_of, processed_date))
+    outstanding = warehouse.replace(MVRS_OUTSTANDING, count_outstanding(open_reports))
     warehouse.replace(MVRS_OVERDUE, count_overdue(aging))
     layout = MVR_AGING_KPI_WITHOUT_VALUE if without_value else MVR_AGING_KPI
     return warehouse.replace(layout, rate_report_aging(aging, outstanding, processed_date))
 
 
-def age_open_reports(detail: DataFrame, as_of: date, processed_date: date) -> DataFrame:
+def age_open_reports(open_reports: DataFrame, as_of: date, processed_date: date) -> DataFrame:
     """The weekdays from each open report's visit end through `as_of`.
 
     A visit recorded with several end times has the sum of their ages. Visits that are not yet a weekday old have
     no row.
     """
     return (
-        _open_reports(detail)
+        of_known_type(open_reports)
         .select(*_BACKLOG, "visit_id", "visit_end_date")
         .distinct()
         .groupBy(*_BACKLOG, "visit_id")
@@ -107,9 +107,10 @@ def age_open_reports(detail: DataFrame, as_of: date, processed_date: date) -> Da
     )
 
 
-def count_outstanding(detail: DataFrame) -> DataFrame:
+def count_outstanding(open_reports: DataFrame) -> DataFrame:
     """The open site detail rows that name a visit. A visit that is shown several times counts each time."""
-    return _open_reports(detail).groupBy(*_BACKLOG).agg(F.count("visit_id").alias("mvrs_outstanding"))
+    outstanding = F.expr("sum(IF(visit_id IS NULL, 0, detail_rows)) AS mvrs_outstanding")
+    return of_known_type(open_reports).groupBy(*_BACKLOG).agg(outstanding)
 
 
 def count_overdue(aging: DataFrame) -> DataFrame:
@@ -138,12 +139,11 @@ def rate_report_aging(aging: DataFrame, outstanding: DataFrame, processed_date:
     )
 
 
-def open_report_details(spark: SparkSession, source: Source, processed_date: date) -> DataFrame:
-    """The part of one load's site detail that the aging tables depend on."""
-    detail = build_site_detail(spark, source, read_load(spark, source, processed_date).where("feed = 'VISIT'"))
-    return _open_reports(detail).select(*_BACKLOG, "visit_id", "visit_end_date", "report_completion_date")
+def open_reports_in(detail: DataFrame) -> DataFrame:
+    """The open reports in a site detail table, in the form that `tally_open_reports` gives straight from the sources."""
+    return detail.where(IS_OPEN_REPORT).selectExpr(*_BACKLOG, "visit_id", "visit_end_date", "1L AS detail_rows")
 
 
-def _open_reports(detail: DataFrame) -> DataFrame:
-    visits = detail.where(F.col("event_type").isin(*VISIT_TYPES.values()))
-    return visits.where("visit_end_date IS NOT NULL AND report_completion_date IS NULL")
+def of_known_type(open_reports: DataFrame) -> DataFrame:
+    """The open reports that count towards the aging tables: those of the five visit types."""
+    return open_reports.where(F.col("event_type").isin(*VISIT_TYPES.values()))

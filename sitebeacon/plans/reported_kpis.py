@@ -73,19 +73,11 @@ def kpi_latest_values(spark: SparkSession, source: Source) -> DataFrame:
     """
     history = read_source(spark, source, "attribute_history").where("action_date IS NOT NULL")
     codes = read_source(spark, source, "plan_structure")
-    plans = codes.where("kind = 'PLAN'").selectExpr(
-        "structure_code", "coalesce(project_code, short_name) AS project_code"
-    )
     labels = codes.select("structure_code", "description")
-    masters = (
-        read_source(spark, source, "project_mapping")
-        .where(f"child_source = '{PLANNING_SYSTEM}'")
-        .selectExpr("child_proj_id AS project_code", "master_proj_id")
-        .distinct()
-    )
+    masters = planning_masters(read_source(spark, source, "project_mapping"))
 
     values = latest_with_ties(history, ["structure_code", "alt_structure"], "action_date")
-    values = balanced_join(values, plans, ["structure_code"])
+    values = balanced_join(values, plan_projects(codes), ["structure_code"])
     values = balanced_join(values, labels.toDF("alt_structure", "event_type"), ["alt_structure"])
     values = balanced_join(values, labels.toDF("new_value", "event_value"), ["new_value"], "left")
     return balanced_join(values.drop("structure_code", "new_value").distinct(), masters, ["project_code"]).selectExpr(
@@ -135,6 +127,18 @@ def latest_reported_values(spark: SparkSession, source: Source) -> DataFrame:
     return kpi_latest_values(spark, source).where(F.col("alt_structure").isin(*COMMENT_FIELDS, CALCULATED_OVERALL))
 
 
+def plan_projects(plan_structure: DataFrame) -> DataFrame:
+    """Each plan with the project that its ratings are reported under."""
+    plans = plan_structure.where("kind = 'PLAN'")
+    return plans.selectExpr("structure_code", "coalesce(project_code, short_name) AS project_code")
+
+
+def planning_masters(project_mapping: DataFrame) -> DataFrame:
+    """The distinct masters, null included, of each project that is mapped from the planning system."""
+    mapped = project_mapping.where(f"child_source = '{PLANNING_SYSTEM}'")
+    return mapped.selectExpr("child_proj_id AS project_code", "master_proj_id").distinct()
+
+
 def roll_up(kpis: DataFrame) -> DataFrame:
     """The rows of table kpi_category_raw, from one pass over kpi_raw.
 

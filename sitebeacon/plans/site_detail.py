@@ -1,7 +1,7 @@
 """The site detail table: every milestone and visit of a load, with investigator, facility and sponsor site number.
 
-Each input is reduced to its distinct rows before it is joined. The joins then give distinct rows by themselves,
-so repeats never multiply each other and the wide result needs no shuffle of its own.
+Facts, report versions and site descriptions are each reduced to their distinct rows. Joining them then gives
+distinct rows by itself, so repeats never multiply each other and the wide result needs no shuffle of its own.
 """
 
 from collections.abc import Sequence
@@ -43,6 +43,11 @@ SITE_DETAIL_HISTORY = replace(SITE_DETAIL, name="pd_site_detail_history", partit
 
 SITE = ["project_id", "int_site_id"]
 VISIT = [*SITE, "visit_id"]
+IS_OPEN_REPORT = "visit_end_date IS NOT NULL AND report_completion_date IS NULL"
+
+_NUMBERED_SITE = [*SITE, "numbering"]
+_NOT_OF_THE_VISIT = {"sponsor_ref_site_nbr", "int_pi_id", "pi_name", "site_name", "high", "low", "ceiling", "value"}
+_VISIT_DETAIL_COLUMNS = [column for column in SITE_DETAIL.types if column not in _NOT_OF_THE_VISIT]
 
 
 def site_detail(
@@ -72,9 +77,7 @@ def site_detail_backfill(
     warehouse = Warehouse(spark, output_dir)
     facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
     warehouse.replace_partitions(SITE_DETAIL_HISTORY, build_site_detail(spark, source, facts), processed_dates)
-
-    newest = sorted(warehouse.last_commit(SITE_DETAIL_HISTORY).folders)[-1:]
-    warehouse.replace(SITE_DETAIL, warehouse.read(SITE_DETAIL_HISTORY, newest))
+    _publish_newest(warehouse)
     return (
         warehouse.read(SITE_DETAIL_HISTORY)
         .groupBy("last_processed_date", "project_id")
@@ -86,18 +89,19 @@ def site_detail_backfill(
     )
 
 
+def latest_active_investigators(spark: SparkSession, source: Source) -> DataFrame:
+    """The investigator named in each site's latest active version, and that version's date. Ties all stay."""
+    active = read_source(spark, source, "site_history").where("active_flag = 'Y'")
+    versions = active.select("int_site_id", "int_pi_id", "event_source", "event_date")
+    return latest_with_ties(versions, ["int_site_id"], "event_date")
+
+
 def site_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's latest active investigator, with name and primary facility.
 
     Tied versions, several names under one id and several primary facilities each give a row of their own.
     """
-    investigators = latest_with_ties(
-        read_source(spark, source, "site_history")
-        .where("active_flag = 'Y'")
-        .select("int_site_id", "int_pi_id", "event_source", "event_date"),
-        ["int_site_id"],
-        "event_date",
-    )
+    investigators = latest_active_investigators(spark, source)
     names = (
         read_source(spark, source, "persons")
         .where("person_role = 'CONTACT'")
@@ -117,10 +121,15 @@ def site_profile(spark: SparkSession, source: Source) -> DataFrame:
     return located.select("int_site_id", "int_pi_id", "pi_name", "site_name").distinct()
 
 
+def site_milestone_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
+    """One load's milestones as the site detail shows them, for readers who need no visits."""
+    return build_milestone_detail(spark, source, read_load(spark, source, processed_date))
+
+
 def site_visit_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
-    """One load's visits with their decoded type and every version of their report, including who wrote and signed it."""
-    visits = read_load(spark, source, processed_date).where("feed = 'VISIT'")
-    return _with_reports(spark, source, _distinct_facts(visits))
+    """One load's visits with their decoded type and every version of their report, and who wrote and signed it."""
+    visits = _decoded(read_load(spark, source, processed_date).where("feed = 'VISIT'"))
+    return _with_system_name(_with_reports(spark, source, visits.distinct())).selectExpr(*_VISIT_DETAIL_COLUMNS)
 
 
 def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
@@ -129,25 +138,50 @@ def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) ->
     A fact appears once for each report version, site profile and site number, and not at all if the site history
     lacks its site. Text is cut last, so rows that differ only beyond a column's width stay apart.
     """
-    profiles = site_profile(spark, source).withColumn("site_name", clean_site_name("site_name")).distinct()
-    sites = balanced_join(_site_numbers(read_source(spark, source, "site_history")), profiles, ["int_site_id"], "left")
-    numbering = F.when(from_known_system("data_source_disp"), F.col("data_source_disp")).otherwise("none")
-    reported = _with_reports(spark, source, _distinct_facts(facts)).withColumn("numbering", numbering)
-    return SITE_DETAIL.conform(balanced_join(reported, sites, [*SITE, "numbering"]), pad=True)
+    detail = _with_reports(spark, source, _with_sites(spark, source, facts))
+    return SITE_DETAIL.conform(_with_system_name(detail), pad=True)
+
+
+def build_milestone_detail(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
+    """The site detail rows of the milestones among `facts`, for which no visit report has to be read."""
+    detail = _with_sites(spark, source, facts.where("feed = 'EVENT'"))
+    return SITE_DETAIL.conform(_with_system_name(detail), pad=True)
+
+
+def tally_open_reports(spark: SparkSession, source: Source, processed_date: date) -> DataFrame:
+    """How many rows (`detail_rows`) one load's site detail has for each open report, without building those rows.
+
+    They are the product of the visit's distinct facts, open report versions and site descriptions. A caller that
+    does not use the number pays for none of the names behind it, because Spark then drops those joins.
+    """
+    versions = (
+        _report_versions(spark, source)
+        .where(IS_OPEN_REPORT)
+        .distinct()
+        .groupBy(*VISIT, "visit_end_date")
+        .agg(F.count("*").alias("versions"))
+    )
+    visits = _decoded(read_load(spark, source, processed_date).where("feed = 'VISIT'"))
+    open_visits = (
+        balanced_join(visits, versions.select(*VISIT).distinct(), VISIT, "left_semi")
+        .distinct()
+        .groupBy(*VISIT, "event_type", "numbering")
+        .agg(F.count("*").alias("facts"))
+    )
+    sites = _site_descriptions(spark, source).groupBy(*_NUMBERED_SITE).agg(F.count("*").alias("descriptions"))
+    return balanced_join(balanced_join(open_visits, versions, VISIT), sites, _NUMBERED_SITE).selectExpr(
+        *map(SITE_DETAIL.stored_form, ("project_id", "event_type", "visit_id", "visit_end_date")),
+        "facts * versions * descriptions AS detail_rows",
+    )
 
 
 def build_replica(facts: DataFrame, site_master: DataFrame) -> DataFrame:
     """The replica rows of the milestones among `facts`. Repeats stay, and so do milestones of unlisted sites."""
-    milestones = facts.where("feed = 'EVENT'").drop("hrow_id", "visit_id")
+    milestones = facts.where("feed = 'EVENT'").drop("visit_id").withColumnRenamed("data_source", "data_source_disp")
     sites = listed_sites(site_master)
-    described = left_join_many(milestones, sites, SITE, right_is_skewed=bool(heavy_keys(sites, SITE))).withColumns(
-        {
-            "hrow_id": F.concat_ws(".", "event_type", *SITE, "country_id"),
-            "data_source_disp": F.col("data_source"),
-            "data_source": decode("data_source", SYSTEM_NAMES),
-        }
-    )
-    return SITE_DETAIL_REPLICA.conform(described, pad=True)
+    described = left_join_many(milestones, sites, SITE, right_is_skewed=bool(heavy_keys(sites, SITE)))
+    replica = _with_system_name(described).withColumn("hrow_id", F.concat_ws(".", "event_type", *SITE, "country_id"))
+    return SITE_DETAIL_REPLICA.conform(replica, pad=True)
 
 
 def listed_sites(site_master: DataFrame) -> DataFrame:
@@ -162,58 +196,66 @@ def listed_sites(site_master: DataFrame) -> DataFrame:
     ).toDF(*SITE, "sponsor_ref_site_nbr", "int_pi_id", "pi_name", "site_name")
 
 
-def from_known_system(code: str = "data_source") -> Column:
-    """Whether the column `code` names one of the trial management systems. Never null."""
-    return F.col(code).isin(*SYSTEM_NAMES).eqNullSafe(True)
+def from_known_system() -> Column:
+    """Whether a fact comes from one of the trial management systems. Never null."""
+    return F.col("data_source").isin(*SYSTEM_NAMES).eqNullSafe(True)
+
+
+def _publish_newest(warehouse: Warehouse) -> None:
+    """Copy the history's newest date to the presentation table, unless that already shows a later load."""
+    newest = max(warehouse.last_commit(SITE_DETAIL_HISTORY).folders, default=None)
+    shown = warehouse.read(SITE_DETAIL).selectExpr("to_date(last_processed_date) AS load_date").first()
+    if newest and (shown is None or shown.load_date <= date.fromisoformat(newest)):
+        warehouse.replace(SITE_DETAIL, warehouse.read(SITE_DETAIL_HISTORY, [newest]))
 
 
-def _distinct_facts(facts: DataFrame) -> DataFrame:
-    """Milestones of any system and visits of the known ones, decoded into one shape in a single scan."""
-    is_visit = F.expr("feed = 'VISIT'")
+def _decoded(facts: DataFrame) -> DataFrame:
+    """Milestones of any system and visits of the known ones, brought into one shape in a single scan."""
+    is_visit, is_known = F.expr("feed = 'VISIT'"), from_known_system()
     return (
-        facts.where(F.expr("feed = 'EVENT'") | (is_visit & from_known_system()))
-        .withColumn("event_type", F.when(is_visit, decode("event_type", VISIT_TYPES)).otherwise(F.col("event_type")))
-        .selectExpr(
-            "hrow_id",
-            *SITE,
-            "country_id",
-            "event_type",
-            "data_source AS data_source_disp",
-            "event_date",
-            "last_processed_date",
-            "IF(feed = 'VISIT', to_date(event_date), NULL) AS planned_date",
-            "IF(feed = 'VISIT', visit_id, NULL) AS visit_id",
+        facts.where(F.expr("feed = 'EVENT'") | (is_visit & is_known))
+        .withColumns(
+            {
+                "event_type": F.when(is_visit, decode("event_type", VISIT_TYPES)).otherwise(F.col("event_type")),
+                "visit_id": F.when(is_visit, F.col("visit_id")),
+                "planned_date": F.when(is_visit, F.to_date("event_date")),
+                "data_source_disp": F.col("data_source"),
+                "numbering": F.when(is_known, F.col("data_source")).otherwise("none"),
+            }
         )
-        .distinct()
+        .drop("feed", "data_source")
     )
 
 
+def _with_sites(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
+    return balanced_join(_decoded(facts).distinct(), _site_descriptions(spark, source), _NUMBERED_SITE)
+
+
 def _with_reports(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
-    """Each fact with every distinct version of its report. Milestones have no visit id and so find none."""
-    reports = read_source(spark, source, "visit_reports").withColumnsRenamed(
-        {"project_code": "project_id", "int_site_visit_id": "visit_id"}
-    )
-    versions = _named_versions(reports, read_source(spark, source, "persons"))
-    return (
-        left_join_many(facts, versions, VISIT, right_is_skewed=bool(heavy_keys(reports, VISIT)))
-        .withColumn("data_source", decode("data_source_disp", SYSTEM_NAMES))
-        .selectExpr(
-            "hrow_id",
-            *SITE,
-            "country_id",
-            "event_type",
-            "data_source_disp",
-            "data_source",
-            "event_date",
-            "last_processed_date",
-            "planned_date",
-            *[column for column in versions.columns if column not in SITE],
-        )
-    )
+    """Each fact with every distinct version of its report.
+
+    Milestones have no visit id and so find none. The extra key keeps those of one site from piling up in one task.
+    """
+    facts = facts.selectExpr("*", "IF(visit_id IS NULL, hash(hrow_id, event_date), hash(visit_id)) AS _spread")
+    versions = _report_versions(spark, source).distinct().selectExpr("*", "hash(visit_id) AS _spread")
+    is_skewed = bool(heavy_keys(_keyed_reports(spark, source), VISIT))
+    return left_join_many(facts, versions, ["_spread", *VISIT], right_is_skewed=is_skewed)
+
+
+def _with_system_name(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("data_source", decode("data_source_disp", SYSTEM_NAMES))
 
 
-def _named_versions(reports: DataFrame, persons: DataFrame) -> DataFrame:
-    staff = persons.where("person_role = 'RESOURCE'").select("person_id", full_name("first_name", "last_name")).distinct()
+def _keyed_reports(spark: SparkSession, source: Source) -> DataFrame:
+    reports = read_source(spark, source, "visit_reports")
+    return reports.withColumnsRenamed({"project_code": "project_id", "int_site_visit_id": "visit_id"})
+
+
+def _report_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """The visit reports as the site detail shows them, once for each name that their monitor and signer go by."""
+    persons = read_source(spark, source, "persons").where("person_role = 'RESOURCE'")
+    staff = persons.select("person_id", full_name("first_name", "last_name")).distinct()
+    reports = _keyed_reports(spark, source)
     for person, role in (("visit_monitoring_cra", "monitor"), ("visit_approved_by_id", "reviewer")):
         reports = balanced_join(reports, staff.toDF(person, role), [person], "left")
     return reports.selectExpr(
@@ -228,16 +270,19 @@ def _named_versions(reports: DataFrame, persons: DataFrame) -> DataFrame:
         "first_draft AS report_submission_date",
         "mvr_created AS report_creation_date",
         "mvr_completion_date AS report_completion_date",
-    ).distinct()
+    )
 
 
-def _site_numbers(site_history: DataFrame) -> DataFrame:
-    """Every number a site has had, under each system's way of numbering.
+def _site_descriptions(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct combinations of a site's numbers and profiles, under each system's way of `numbering`.
 
     'MC' shows the sponsor's number, 'IC' falls back on its own where the sponsor gave none, and others show none.
     """
-    numbers = """
+    numberings = """
         stack(3, 'MC', sponsor_ref_site_nbr, 'IC', coalesce(sponsor_ref_site_nbr, string(site_id)), 'none', NULL)
         AS (numbering, sponsor_ref_site_nbr)
     """
-    return site_history.selectExpr("project_code AS project_id", "int_site_id", numbers).distinct()
+    history = read_source(spark, source, "site_history")
+    numbers = history.selectExpr("project_code AS project_id", "int_site_id", numberings).distinct()
+    profiles = site_profile(spark, source).withColumn("site_name", clean_site_name("site_name")).distinct()
+    return balanced_join(numbers, profiles, ["int_site_id"], "left")

@@ -1,12 +1,7 @@
-WITH active AS (SELECT * FROM site_history WHERE active_flag = 'Y'),
-newest AS (SELECT int_site_id, max(event_date) AS event_date FROM active GROUP BY ALL),
-links AS (SELECT int_site_id, unnest(facilities) AS link FROM site_master)
-SELECT DISTINCT active.int_site_id, active.int_pi_id,
-       persons.last_name || coalesce(', ' || persons.first_name, '') AS pi_name,
-       primaries.link.facility_name AS site_name
-FROM active
-JOIN newest ON active.int_site_id IS NOT DISTINCT FROM newest.int_site_id
-           AND active.event_date IS NOT DISTINCT FROM newest.event_date
-LEFT JOIN persons ON person_role = 'CONTACT' AND person_id = int_pi_id AND persons.event_source = active.event_source
-LEFT JOIN (SELECT * FROM links WHERE link.primary_flag = 'Y' AND link.active_flag = 'Y') primaries
-       ON primaries.int_site_id = active.int_site_id
+-- uses: latest_active_investigators
+WITH links AS (SELECT int_site_id, unnest(facilities) AS link FROM site_master)
+SELECT DISTINCT int_site_id, int_pi_id, last_name || coalesce(', ' || first_name, '') AS pi_name,
+       link.facility_name AS site_name
+FROM latest_active_investigators latest
+LEFT JOIN persons ON person_role = 'CONTACT' AND person_id = int_pi_id AND persons.event_source = latest.event_source
+LEFT JOIN (FROM links WHERE link.primary_flag = 'Y' AND link.active_flag = 'Y') USING (int_site_id)

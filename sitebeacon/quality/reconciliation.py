@@ -1,4 +1,4 @@
-"""Reconciling the site detail with its source rows and with its replica."""
+"""Reconciling the site detail with its source rows, its replica and the true backlog of reports."""
 
 from datetime import date
 
@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.defaults import RUN_DATE
+from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.operators.skew import balanced_join
-from sitebeacon.plans.site_detail import SITE, build_replica, build_site_detail, from_known_system
+from sitebeacon.plans.report_aging import of_known_type
+from sitebeacon.plans.site_detail import (
+    SITE,
+    SITE_DETAIL,
+    build_milestone_detail,
+    build_replica,
+    from_known_system,
+    tally_open_reports,
+)
 from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
 
 # Each flag of the replica reconciliation and the column that it compares.
@@ -63,7 +72,7 @@ def replica_reconciliation(spark: SparkSession, source: Source, *, processed_dat
         cells = ", ".join(f"'{flag}', {column}" for flag, column in _COMPARED.items())
         return table.selectExpr(*SITE, f"{is_replica} AS is_replica", f"stack(3, {cells}) AS (flag, value)")
 
-    detail = values(build_site_detail(spark, source, stand_ins), is_replica=False)
+    detail = values(build_milestone_detail(spark, source, stand_ins), is_replica=False)
     replica = values(build_replica(stand_ins, read_source(spark, source, "site_master")), is_replica=True)
     status = """
         CASE WHEN NOT any(in_detail) THEN 'replica_only' WHEN any(in_detail <> in_replica) THEN 'different'
@@ -77,3 +86,36 @@ def replica_reconciliation(spark: SparkSession, source: Source, *, processed_dat
         .groupBy(*SITE)
         .agg(F.expr(status), *map(F.expr, flags))
     )
+
+
+def mvr_outstanding_reconciliation(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
+    """Per project, the steps from the published number of outstanding reports to the number that is really open.
+
+    `published` counts site detail rows. Less the `repeated_rows` of visits that are shown more than once, less the
+    visits that are `no_longer_open` for the project in their current version, plus the open reports that are
+    `not_shown` at all, it equals `really_open`.
+    """
+    shown = of_known_type(tally_open_reports(spark, source, processed_date)).where("visit_id IS NOT NULL")
+    really_open = (
+        read_current_reports(spark, source, "project_code", "visit_end_date", "mvr_completion_date")
+        .where("project_code IS NOT NULL AND visit_end_date IS NOT NULL AND mvr_completion_date IS NULL")
+        .selectExpr(
+            SITE_DETAIL.stored_form("project_id", "project_code"),
+            SITE_DETAIL.stored_form("visit_id", "int_site_visit_id"),
+            "0L AS detail_rows",
+            "true AS is_open",
+        )
+    )
+    return (
+        really_open.union(shown.selectExpr("project_id", "visit_id", "detail_rows", "false"))
+        .groupBy("project_id", "visit_id")
+        .agg(F.expr("sum(detail_rows) AS detail_rows"), F.expr("any(is_open) AS is_open"))
+        .groupBy("project_id")
+        .agg(
+            F.expr("sum(detail_rows) AS published"),
+            F.expr("sum(greatest(detail_rows - 1, 0)) AS repeated_rows"),
+            F.expr("count_if(NOT is_open) AS no_longer_open"),
+            F.expr("count_if(detail_rows = 0) AS not_shown"),
+            F.expr("count_if(is_open) AS really_open"),
+        )
+    )

@@ -123,29 +123,20 @@ def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The source values that are too long for their output column, and those that cutting makes indistinguishable.
-
-    A value shorter than the width can neither be cut nor collide, so only its length is shuffled.
-    """
-
-    def values(table: str, widths: dict[str, int]) -> DataFrame:
-        cells = ", ".join(f"'{table}.{column}', {width}, {column}" for column, width in widths.items())
-        stacked = f"stack({len(widths)}, {cells}) AS (source_column, width, value)"
-        return read_source(spark, source, table).selectExpr(stacked)
-
+    """The source values that are too long for their output column, and those that cutting makes indistinguishable."""
+    values = [_long_values(read_source(spark, source, table), table) for table in OUTPUT_WIDTHS]
     every_column = _one_row_each(
         spark,
         [
-            f"'{table}.{column}', {width}, string(NULL)"
+            f"'{table}.{column}', {width}, string(NULL), int(NULL), 0L"
             for table, widths in OUTPUT_WIDTHS.items()
             for column, width in widths.items()
         ],
     )
     return (
-        reduce(DataFrame.union, [*(values(table, widths) for table, widths in OUTPUT_WIDTHS.items()), every_column])
-        .withColumn("length", F.length("value"))
-        .groupBy("source_column", "width", F.expr("IF(length >= width, value, NULL) AS value"))
-        .agg(F.expr("max(length) AS length"), F.expr("count_if(length > width) AS cut_rows"))
+        reduce(DataFrame.union, [*values, every_column])
+        .groupBy("source_column", "width", "value")
+        .agg(F.expr("max(length) AS length"), F.expr("sum(IF(length > width, occurrences, 0)) AS cut_rows"))
         .groupBy("source_column", "width", F.expr("left(value, width)"))
         .agg(
             F.expr("max(length) AS length"),
@@ -187,6 +178,21 @@ def site_number_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _long_values(rows: DataFrame, table: str) -> DataFrame:
+    """The values of a table's audited columns, from one scan.
+
+    A value shorter than its width can neither be cut nor collide. It is replaced by null, so that most rows fold
+    into one and only their greatest length is left.
+    """
+    widths = OUTPUT_WIDTHS[table]
+    cells = ", ".join(f"'{table}.{name}', {width}, {name}, {name}_length" for name, width in widths.items())
+    return (
+        rows.groupBy(*[F.expr(f"IF(length({name}) >= {width}, {name}, NULL) AS {name}") for name, width in widths.items()])
+        .agg(F.expr("count(*) AS occurrences"), *[F.expr(f"max(length({name})) AS {name}_length") for name in widths])
+        .selectExpr(f"stack({len(widths)}, {cells}) AS (source_column, width, value, length)", "occurrences")
+    )
+
+
 def _one_row_each(spark: SparkSession, rows: list[str]) -> DataFrame:
     """Rows of SQL literals that count for nothing, but give an audit its line even where a table is empty."""
     return spark.range(0, 1, 1, 1).selectExpr(f"stack({len(rows)}, {', '.join(rows)})")

@@ -113,7 +113,7 @@ def _links(clues: DataFrame) -> DataFrame:
         )
         .where("links")
     )
-    return balanced_join(clues, holders, ["clue"]).select("spelling", "first_holder").distinct()
+    return balanced_join(clues, holders.hint("merge"), ["clue"]).select("spelling", "first_holder").distinct()
 
 
 def _identities(resolved: DataFrame, site_master: DataFrame) -> DataFrame:

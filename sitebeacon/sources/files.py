@@ -18,6 +18,11 @@ class Files:
         entries = self._system.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def last_name(self, folder: str, prefix: str) -> str | None:
+        """The greatest name in `folder` that starts with `prefix`, if any."""
+        matches = self._system.globStatus(self._path(f"{folder}/{prefix}*"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def count_data_files(self, folder: str) -> int:
         """The number of entries in `folder`, apart from the hidden ones that Spark's readers skip."""
         return len(self._system.globStatus(self._path(f"{folder}/[^_.]*")))

@@ -39,17 +39,14 @@ class KeyedTable:
     ) -> list[int]:
         """Store `combine(stored rows, changes)` in the buckets that `changes` touch, and return those buckets.
 
-        A batch with the same `label` as the last one was applied before a restart and is not applied again.
+        `changes` is read twice. A batch with the same `label` as the last one was applied before a restart and is
+        not applied again.
         """
-        changes = changes.persist()
-        try:
-            touched = [bucket for (bucket,) in changes.selectExpr(self.table.partition_by).distinct().collect()]
-            applied = label is not None and label == self._warehouse.last_commit(self.table).label
-            if touched and not applied:
-                self._warehouse.replace_partitions(self.table, combine(self.read(touched), changes), touched, label)
-            return touched
-        finally:
-            changes.unpersist()
+        touched = [bucket for (bucket,) in changes.selectExpr(self.table.partition_by).distinct().collect()]
+        applied = label is not None and label == self._warehouse.last_commit(self.table).label
+        if touched and not applied:
+            self._warehouse.replace_partitions(self.table, combine(self.read(touched), changes), touched, label)
+        return touched
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert `changes`, which hold one row per key, in place of the stored rows of those keys. Null is a key."""

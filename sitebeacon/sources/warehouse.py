@@ -6,12 +6,14 @@ folders that now make up the table, so a job that stops early leaves the earlier
     <root>/<table>/data-<id>/...         ordinary ORC or Parquet files
     <root>/<table>/commit-00000007.json  the highest number counts
 
-One job at a time may write a table.
+One job at a time may write a table. A run that commits a table many times, as a stream does, removes its own
+outdated folders as it goes. What earlier runs wrote is never removed; `superseded` lists what may be expired.
 """
 
 import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +26,12 @@ _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
+# Building ORC dictionaries for ids and names takes a large part of the time to write, so only codes get one.
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "snappy"},
+    "orc": {"compression": "snappy", "orc.dictionary.key.threshold": "0.05"},
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,18 +53,22 @@ class Table:
         """The stored schema, in which text of limited width is plain text."""
         return _VARCHAR.sub("string", self.columns)
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The declared type of each column, in order."""
+        return dict(declaration.split() for declaration in self.columns.split(","))
+
+    def stored_form(self, column: str, value: str | None = None) -> str:
+        """SQL for `value`, by default the column itself, as `column` stores it: of its type and cut to its width."""
+        data_type = self.types[column]
+        if width := _VARCHAR.fullmatch(data_type):
+            return f"substring(CAST({value or column} AS string), 1, {width[1]}) AS {column}"
+        return f"CAST({value or column} AS {data_type}) AS {column}"
+
     def conform(self, rows: DataFrame, *, pad: bool = False) -> DataFrame:
-        """The declared columns of `rows`, with text cut to its width. With `pad`, missing columns are null."""
-        present = set(rows.columns)
-        expressions = []
-        for declaration in self.columns.split(","):
-            name, data_type = declaration.split()
-            value = "NULL" if pad and name not in present else name
-            if width := _VARCHAR.fullmatch(data_type):
-                expressions.append(f"substring(CAST({value} AS string), 1, {width[1]}) AS {name}")
-            else:
-                expressions.append(f"CAST({value} AS {data_type}) AS {name}")
-        return rows.selectExpr(*expressions)
+        """The declared columns of `rows` in their stored form. With `pad`, missing columns are null."""
+        missing = self.types.keys() - rows.columns if pad else ()
+        return rows.selectExpr(*[self.stored_form(name, "NULL" if name in missing else name) for name in self.types])
 
 
 @dataclass(frozen=True)
@@ -68,6 +80,11 @@ class Commit:
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def deliveries(self) -> set[str]:
+        """The data folders of which at least one partition is in use."""
+        return {folder.split("/")[0] for folder in self.folders.values()}
+
 
 class Warehouse:
     """The output tables below `root`. Without a root they go to a new place in the cluster's shared folder."""
@@ -76,11 +93,12 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
         self._files = Files(spark, self.root)
+        self._own_deliveries: dict[str, set[str]] = defaultdict(set)
 
     def last_commit(self, table: Table) -> Commit:
         """What readers of `table` see now. A table that was never published has commit number 0."""
-        commits = [name for name in self._files.names(self._path(table)) if name.startswith("commit-")]
-        return Commit(**json.loads(self._files.read_text(self._path(table, commits[-1])))) if commits else Commit()
+        name = self._files.last_name(self._path(table), "commit-")
+        return Commit(**json.loads(self._files.read_text(self._path(table, name)))) if name else Commit()
 
     def locations(self, table: Table, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold `table`, or the given partitions of it. Any ORC or Parquet reader can open them."""
@@ -115,8 +133,7 @@ class Warehouse:
 
     def superseded(self, table: Table) -> list[str]:
         """The data folders that `table` does not use, for a retention policy to expire once no job is using them."""
-        in_use = {folder.split("/")[0] for folder in self.last_commit(table).folders.values()}
-        names = self._files.names(self._path(table))
+        in_use, names = self.last_commit(table).deliveries, self._files.names(self._path(table))
         return [self._path(table, name) for name in names if name.startswith("data-") and name not in in_use]
 
     def _path(self, table: Table, *below: str) -> str:
@@ -124,14 +141,15 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
+        self._own_deliveries[table.name].add(folder)
         path, rows = self._path(table, folder), table.conform(rows)
         if table.partition_by is None:
-            rows.write.save(path, table.format, compression="snappy")
+            rows.write.save(path, table.format, **_WRITE_OPTIONS[table.format])
             return {"all": folder}
         rows = rows.selectExpr("*", f"{table.partition_by} AS {_PARTITION}")
         if table.gather:
             rows = rows.hint("rebalance", _PARTITION)
-        rows.write.save(path, table.format, partitionBy=_PARTITION, compression="snappy")
+        rows.write.save(path, table.format, partitionBy=_PARTITION, **_WRITE_OPTIONS[table.format])
         prefix = f"{_PARTITION}="
         names = [name for name in self._files.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
@@ -142,6 +160,12 @@ class Warehouse:
         self._files.write_text(draft, json.dumps(asdict(commit)))
         self._files.rename(draft, self._path(table, f"commit-{commit.number:08d}.json"))
 
+        # The commit before stays readable, for those who have just begun to read it.
+        own = self._own_deliveries[table.name]
+        for outdated in own - commit.deliveries - before.deliveries:
+            self._files.remove_folder(self._path(table, outdated))
+            own.remove(outdated)
+
 
 def _partition_names(values: Iterable) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}

@@ -3,12 +3,17 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,7 +41,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_copy[copy] = folder
+    return copy
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -44,3 +51,9 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     observation = Observation()
     aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
     return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove the files of a DataFrame that `materialize` returned and that nothing will read again."""
+    folder = _folder_of_copy.pop(copy)
+    Files(copy.sparkSession, folder).remove_folder(folder)

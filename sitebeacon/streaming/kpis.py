@@ -14,7 +14,7 @@ from sitebeacon.plans.computed_kpis import aged_query_percent
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.streaming.runtime import DEFAULT_BATCHES, read_stream, run_stream
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, keep_current, read_stream, run_stream
 
 CURRENT_VALUES = Table(
     "kpi_current_values",
@@ -100,7 +100,7 @@ def stream_kpi_review_sessions(
     def joined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return merge_sessions(stored.unionByName(arrived), ["structure_code"], "changes", timedelta(minutes=gap_minutes))
 
-    run_stream(warehouse, REVIEW_SESSIONS, changes, lambda batch, label: table.merge(batch, joined, label))
+    run_stream(warehouse, REVIEW_SESSIONS, changes, lambda batch, label: table.merge(batch, joined, label), cache=True)
     return table.read()
 
 
@@ -109,11 +109,9 @@ def stream_query_aging_kpi(
 ) -> DataFrame:
     """Keep the query aging KPI current as data queries arrive. The state is a few counters per project."""
     warehouse = Warehouse(spark, output_dir)
-    table = KeyedTable(warehouse, CURRENT_QUERY_AGING, ["project_id"])
     percentages = aged_query_percent(read_stream(warehouse, source, "data_queries", batches))
     rated = percentages.withColumn("kpi_rag", query_aging_rag(F.col("value")))
-    run_stream(warehouse, CURRENT_QUERY_AGING, rated, lambda changed, _: table.upsert(changed), mode="update")
-    return table.read()
+    return keep_current(warehouse, CURRENT_QUERY_AGING, ["project_id"], rated)
 
 
 def escalations(ratings: DataFrame) -> DataFrame:

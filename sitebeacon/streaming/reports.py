@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitebeacon.ingest.report_versions import REPORT_ID, current_versions
+from sitebeacon.ingest.report_versions import REPORT_ID, upsert_reports
 from sitebeacon.plans.site_detail import VISIT
-from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.schemas import source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.streaming.runtime import DEFAULT_BATCHES, read_stream, run_stream
@@ -32,12 +31,11 @@ def stream_open_reports(
     for the oldest open one. Each batch is merged into the current reports, and those are counted.
     """
     warehouse = Warehouse(spark, output_dir)
-    current = KeyedTable(warehouse, STREAMED_REPORTS, [REPORT_ID])
 
     def apply(batch: DataFrame, _: str) -> None:
-        current.merge(batch, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
+        upsert_reports(warehouse, batch, STREAMED_REPORTS)
         counts = (
-            current.read()
+            warehouse.read(STREAMED_REPORTS)
             .selectExpr("project_code", "IF(mvr_completion_date IS NULL, visit_end_date, NULL) AS open_since")
             .groupBy("project_code")
             .agg(

@@ -7,11 +7,12 @@ No stream sets a watermark: source rows arrive months late, and none may be drop
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from sitebeacon.sources.files import Files
+from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source, source_path
 from sitebeacon.sources.schemas import source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
@@ -40,19 +41,33 @@ def read_stream(warehouse: Warehouse, source: str, name: str, batches: int) -> D
 
 
 def run_stream(
-    warehouse: Warehouse, table: Table, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
+    warehouse: Warehouse,
+    table: Table,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], object],
+    *,
+    mode: str = "append",
+    cache: bool = False,
 ) -> None:
     """Hand each micro-batch of the stream that feeds `table` to `apply`, with a label that identifies it.
 
-    After a stop the last batch may be handed over again, with the same rows and label.
+    After a stop the last batch may be handed over again, with the same rows and label. `cache` is for stateful
+    streams whose batches `apply` reads more than once, each of which would otherwise update the state anew.
     """
     # Spark plans the batches of a stateful stream without adaptive execution, and so would not split skewed joins.
     # A union is planned by the session of its first operand, which has it.
     adaptive = warehouse.spark.createDataFrame([], stream.schema).limit(0)
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        try:
+            apply(adaptive.union(batch.persist() if cache else batch), f"batch-{number}")
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{table.name}")
-        .foreachBatch(lambda batch, number: apply(adaptive.union(batch), f"batch-{number}"))
+        .foreachBatch(hand_over)
         .trigger(availableNow=True)
         .start()
     )
@@ -62,6 +77,13 @@ def run_stream(
         query.stop()
 
 
+def keep_current(warehouse: Warehouse, table: Table, keys: Sequence[str], aggregation: DataFrame) -> DataFrame:
+    """Run a streaming aggregation, upsert the groups that each batch changes into `table`, and return the table."""
+    keyed = KeyedTable(warehouse, table, keys)
+    run_stream(warehouse, table, aggregation, lambda changed, _: keyed.upsert(changed), mode="update", cache=True)
+    return keyed.read()
+
+
 def _split_for_replay(warehouse: Warehouse, source: str, name: str, batches: int) -> str:
     spark, file = warehouse.spark, source_path(source, name)
     files, replay = Files(spark, file), Table(f"{name}_replay", source_ddl(name))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import heavy_keys, left_join_many
 from sitebeacon.plans.site_detail import SITE, listed_sites
-from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.streaming.runtime import DEFAULT_BATCHES, read_stream, run_stream
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, keep_current, read_stream, run_stream
 
 NEW_SITE_EVENTS = Table(
     "new_site_events",
@@ -40,7 +39,7 @@ def stream_new_site_events(
     def append(new_events: DataFrame, label: str) -> None:
         warehouse.append(NEW_SITE_EVENTS, left_join_many(new_events, sites, SITE, right_is_skewed=is_skewed), label)
 
-    run_stream(warehouse, NEW_SITE_EVENTS, events, append)
+    run_stream(warehouse, NEW_SITE_EVENTS, events, append, cache=is_skewed)
     return warehouse.read(NEW_SITE_EVENTS)
 
 
@@ -50,7 +49,6 @@ def stream_weekly_milestones(
     """Keep count of the different milestones per week, country and type. One that moves to another week counts in both."""
     warehouse = Warehouse(spark, output_dir)
     group = ["week_start", "country_id", "event_type"]
-    table = KeyedTable(warehouse, WEEKLY_MILESTONES, group)
     counts = (
         read_stream(warehouse, source, "site_facts", batches)
         .where("feed = 'EVENT' AND hrow_id IS NOT NULL AND event_date IS NOT NULL")
@@ -59,5 +57,4 @@ def stream_weekly_milestones(
         .groupBy(*group)
         .agg(F.count("*").alias("milestones"))
     )
-    run_stream(warehouse, WEEKLY_MILESTONES, counts, lambda changed, _: table.upsert(changed), mode="update")
-    return table.read()
+    return keep_current(warehouse, WEEKLY_MILESTONES, group, counts)
