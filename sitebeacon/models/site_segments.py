@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
@@ -18,20 +18,24 @@ def site_risk_segments(spark: SparkSession, source: Source, *, segments: int = 4
     The clusters come from k-means on the standardised measures. They are numbered by the sum of their centre's
     coordinates, so that segment 0 needs the least attention.
     """
-    moments = {f"{name}_{moment}": f"{moment}({value})" for name, value in _DIMENSIONS.items() for moment in ("avg", "stddev_pop")}
-    sites, measured = materialize_measured(_site_measures(spark, source), sites="count(*)", **moments)
-    if not measured["sites"]:
+    sites, measured = materialize_measured(
+        _site_measures(spark, source),
+        **{f"{name}_mean": f"avg({value})" for name, value in _DIMENSIONS.items()},
+        **{f"{name}_spread": f"stddev_pop({value})" for name, value in _DIMENSIONS.items()},
+    )
+    varying = [
+        (F.expr(value) - measured[f"{name}_mean"]) / measured[f"{name}_spread"]
+        for name, value in _DIMENSIONS.items()
+        if measured[f"{name}_spread"]
+    ]
+    if not varying:
         return sites.withColumn("segment", F.lit(0))
 
-    def standardised(name: str) -> Column:
-        spread = measured[f"{name}_stddev_pop"]
-        return (F.expr(_DIMENSIONS[name]) - measured[f"{name}_avg"]) / spread if spread else F.lit(0.0)
-
-    points = sites.withColumn("features", array_to_vector(F.array(*map(standardised, _DIMENSIONS))))
+    points = sites.withColumn("features", array_to_vector(F.array(*varying)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     risks = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
-    segment_of_cluster = [sorted(risks).index(risk) for risk in risks]
-    return model.transform(points).select(*sites.columns, F.get(F.lit(segment_of_cluster), "prediction").alias("segment"))
+    segment_of_cluster = F.lit([sorted(risks).index(risk) for risk in risks])
+    return model.transform(points).select(*sites.columns, F.get(segment_of_cluster, "prediction").alias("segment"))
 
 
 def _site_measures(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat plans whose generated classes outnumber Spark's default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,8 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "sitebeacon", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Whatever `settings` or the cluster's own configuration states wins over the recommendations."""
-    startup = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(name):

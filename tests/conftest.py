@@ -5,7 +5,8 @@ import pytest
 
 from sitebeacon.operators.skew import MIN_HEAVY_ROWS_SETTING
 from sitebeacon.session import build_session
-from tests.support import settings
+from tests.messy import messy_rows
+from tests.support import settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +15,9 @@ def spark():
     session = build_session(
         "sitebeacon-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -41,6 +42,16 @@ def small_tables(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_tables(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("messy"), **messy_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["plain", "sliced"])
 def either_plan(request, spark):
     """Run a test twice: as for evenly spread keys, and with even small frequent keys treated as heavy."""

@@ -20,6 +20,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -32,6 +33,13 @@ at = datetime.fromisoformat
 day = date.fromisoformat
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of flat rows. Going through Arrow keeps Python workers out of the tests."""
+    fields = [(name, _ARROW_TYPES[data_type]) for name, data_type in map(str.split, schema.split(","))]
+    records = [dict(zip(dict(fields), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(fields)), schema)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of source table `name`. Columns left out are null, and dates may be given as ISO text."""
     declared = SOURCE_SCHEMAS[name]
