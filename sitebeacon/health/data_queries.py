@@ -63,7 +63,7 @@ def site_query_outliers(spark: SparkSession, source: Source, *, threshold: float
     )
 
 
-def approx_query_age_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 2000) -> DataFrame:
+def approx_query_age_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 1000) -> DataFrame:
     """The estimated median and tail ages of open data queries per project, and with a null project for all together.
 
     Each is an age that occurs, off by at most 1 / `accuracy` in rank. Tasks exchange bounded sketches, not ages.

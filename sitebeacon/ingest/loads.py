@@ -18,9 +18,7 @@ _LOAD_DATE = "to_date(last_processed_date)"
 _CONTENT = [column for column in SOURCE_SCHEMAS["site_facts"] if column not in ("hrow_id", "last_processed_date")]
 
 ACCEPTED_FACTS = Table("site_facts_accepted", source_ddl("site_facts"), partition_by=_LOAD_DATE)
-QUARANTINED_FACTS = Table(
-    "site_facts_quarantine", f"{source_ddl('site_facts')}, outcome string", partition_by=_LOAD_DATE, gather=True
-)
+QUARANTINED_FACTS = Table("site_facts_quarantine", f"{ACCEPTED_FACTS.columns}, outcome string", partition_by=_LOAD_DATE)
 CURRENT_FACTS = Table(
     "site_facts_current",
     """

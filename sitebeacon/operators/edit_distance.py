@@ -16,7 +16,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitebeacon.operators.skew import balanced_join
+from sitebeacon.operators.skew import balanced_join, task_count
 from sitebeacon.sources.workspace import materialize, materialize_measured
 
 _MAX_EDITS = 2
@@ -30,7 +30,7 @@ def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
     The result is exact. `crowd` only sets the number of texts with one cheap signature beyond which they are
     matched by exhaustive signatures instead.
     """
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(texts.sparkSession)
     signed = materialize(_cheap_signatures(texts.toDF("text").distinct().repartition(tasks)))
     sizes = signed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     shared, measured = materialize_measured(balanced_join(signed, sizes, ["signature"]), largest="max(size)")

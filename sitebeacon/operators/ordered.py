@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitebeacon.operators.skew import heavy_keys
+from sitebeacon.operators.skew import heavy_keys, task_count
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -138,7 +138,7 @@ class OrderedGroups:
         )
 
     def _find_cuts(self, rows: DataFrame) -> list[float]:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = task_count(rows.sparkSession)
         slices = min(math.ceil(sum(self._heavy.values()) * tasks * _SLICES_PER_TASK) + 1, _MAX_SLICES)
         fractions = [cut / slices for cut in range(1, slices)]
         return sorted(set(self._with_position(rows).approxQuantile("_position", fractions, 0.25 / slices)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HEAVY_ROWS_SETTING = "spark.sitebeacon.minHeavyKeyRows"
@@ -12,17 +12,24 @@ _MAX_HEAVY_KEYS = 1024
 _COPIES_PER_CHUNK = 10_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks to spread a step over: the session's shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The keys with more than half of one shuffle task's fair share of `rows`, as their `xxhash64` and their share.
+    """The keys that alone exceed one shuffle task's fair share of `rows`, as their `xxhash64` and their share.
 
-    One pass over the key columns feeds a frequent-items sketch of fixed size, and at most 1,024 keys come back.
-    Callers only choose a plan by it, so an error of the estimate never changes a result.
+    One pass over the key columns feeds frequent-items sketches of fixed size, as many as the cluster runs tasks
+    and not as the input has files. At most 1,024 keys come back. Callers only choose a plan by them, so an error
+    of the estimate never changes a result.
     """
-    settings = rows.sparkSession.conf
-    most = min(max(2 * int(settings.get("spark.sql.shuffle.partitions")), 16), _MAX_HEAVY_KEYS)
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {most}, {8 * most})"
-    ((total, frequent),) = rows.selectExpr("count(*)", sketch).collect()
-    threshold = max(total / most, int(settings.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS))))
+    spark = rows.sparkSession
+    tasks = task_count(spark)
+    most = min(max(tasks, 8), _MAX_HEAVY_KEYS)
+    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {most}, {16 * most})"
+    ((total, frequent),) = rows.coalesce(tasks).selectExpr("count(*)", sketch).collect()
+    threshold = max(total / most, int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS))))
     return {key: count / total for key, count in frequent or [] if count >= threshold}
 
 
@@ -65,7 +72,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(f"{copies} > 0")
         .selectExpr("*", f"explode(sequence(0L, {copies} - 1L, {_COPIES_PER_CHUNK}L)) AS _done")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_count(rows.sparkSession))
         .selectExpr("*", f"explode(sequence(1L, least({copies} - _done, {_COPIES_PER_CHUNK}L))) AS _copy")
         .drop(copies, "_done", "_copy")
     )

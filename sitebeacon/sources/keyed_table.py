@@ -9,18 +9,20 @@ from sitebeacon.operators.latest import greatest_row
 from sitebeacon.sources.warehouse import Table, Warehouse
 
 BUCKETS_SETTING = "spark.sitebeacon.upsertBuckets"
+_MAX_DEFAULT_BUCKETS = 256
 
 
 class KeyedTable:
     """A table stored in hash buckets of `keys`, so that a batch reads and rewrites only the buckets it touches.
 
     A new table gets as many buckets as `spark.sitebeacon.upsertBuckets` says, by default one for each core of
-    the cluster, and keeps that number from then on.
+    the cluster up to 256, and keeps that number from then on.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
         spark = warehouse.spark
-        buckets = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+        default = min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+        buckets = int(spark.conf.get(BUCKETS_SETTING, None) or default)
         bucket = warehouse.last_commit(table).partition_by or f"pmod(xxhash64({', '.join(keys)}), {buckets})"
         self.table = replace(table, partition_by=bucket, gather=True)
         self._warehouse = warehouse

@@ -26,6 +26,9 @@ _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
+# A gathered partition is written by up to this many tasks, and by more only where Spark finds them too large.
+_LANES_PER_PARTITION = 8
+
 # Building ORC dictionaries for ids and names takes a large part of the time to write, so only codes get one.
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -148,7 +151,8 @@ class Warehouse:
             return {"all": folder}
         rows = rows.selectExpr("*", f"{table.partition_by} AS {_PARTITION}")
         if table.gather:
-            rows = rows.hint("rebalance", _PARTITION)
+            lanes = rows.selectExpr("*", f"pmod(hash(*), {_LANES_PER_PARTITION}) AS _lane")
+            rows = lanes.hint("rebalance", _PARTITION, "_lane").drop("_lane")
         rows.write.save(path, table.format, partitionBy=_PARTITION, **_WRITE_OPTIONS[table.format])
         prefix = f"{_PARTITION}="
         names = [name for name in self._files.names(path) if name.startswith(prefix)]

@@ -14,7 +14,7 @@ from sitebeacon.plans.computed_kpis import aged_query_percent
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.streaming.runtime import DEFAULT_BATCHES, keep_current, read_stream, run_stream
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, keep_current, read_stream, run_stream
 
 CURRENT_VALUES = Table(
     "kpi_current_values",
@@ -93,7 +93,7 @@ def stream_kpi_review_sessions(
     changes = (
         read_stream(warehouse, source, "attribute_history", batches)
         .where("structure_code IS NOT NULL AND action_date IS NOT NULL")
-        .dropDuplicates()
+        .transform(drop_repeats)
         .selectExpr("structure_code", "action_date AS session_start", "action_date AS session_end", "1L AS changes")
     )
 

@@ -7,7 +7,7 @@ from sitebeacon.ingest.report_versions import REPORT_ID, upsert_reports
 from sitebeacon.plans.site_detail import VISIT
 from sitebeacon.sources.schemas import source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.streaming.runtime import DEFAULT_BATCHES, read_stream, run_stream
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, read_stream, run_stream
 
 STREAMED_REPORTS = Table("visit_reports_streamed", source_ddl("visit_reports"))
 OPEN_REPORTS = Table(
@@ -72,7 +72,7 @@ def stream_visit_report_match(
         .where("feed = 'VISIT'")
         .selectExpr(*VISIT, "event_date AS planned_at")
         .dropna()
-        .dropDuplicates()
+        .transform(drop_repeats)
         .selectExpr("*", f"{stretch('planned_at', 0)} AS stretch")
     )
     completions = (
@@ -80,7 +80,7 @@ def stream_visit_report_match(
         .select("project_code", "int_site_id", REPORT_ID, "mvr_completion_date")
         .toDF(*VISIT, "completed_at")
         .dropna()
-        .dropDuplicates()
+        .transform(drop_repeats)
         .selectExpr("*", f"explode({reach}) AS stretch")
     )
     matches = (

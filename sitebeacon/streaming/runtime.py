@@ -7,8 +7,9 @@ No stream sets a watermark: source rows arrive months late, and none may be drop
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitebeacon.sources.files import Files
@@ -40,6 +41,21 @@ def read_stream(warehouse: Warehouse, source: str, name: str, batches: int) -> D
     )
 
 
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """The rows that the stream has not delivered before.
+
+    Spark's streaming deduplication has no map-side step, and would send every copy of a row to the one task that
+    holds its state. Copies are therefore first folded where they are read, one Arrow batch at a time.
+    """
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(fold_copies, stream.schema).dropDuplicates()
+
+
 def run_stream(
     warehouse: Warehouse,
     table: Table,

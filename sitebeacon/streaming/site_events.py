@@ -7,7 +7,7 @@ from sitebeacon.operators.skew import heavy_keys, left_join_many
 from sitebeacon.plans.site_detail import SITE, listed_sites
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.streaming.runtime import DEFAULT_BATCHES, keep_current, read_stream, run_stream
+from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, keep_current, read_stream, run_stream
 
 NEW_SITE_EVENTS = Table(
     "new_site_events",
@@ -33,7 +33,7 @@ def stream_new_site_events(
         read_stream(warehouse, source, "site_facts", batches)
         .where("feed = 'EVENT'")
         .select("hrow_id", *SITE, "event_type", "event_date")
-        .dropDuplicates()
+        .transform(drop_repeats)
     )
 
     def append(new_events: DataFrame, label: str) -> None:
@@ -53,7 +53,7 @@ def stream_weekly_milestones(
         read_stream(warehouse, source, "site_facts", batches)
         .where("feed = 'EVENT' AND hrow_id IS NOT NULL AND event_date IS NOT NULL")
         .selectExpr("trunc(event_date, 'week') AS week_start", "country_id", "event_type", "hrow_id")
-        .dropDuplicates()
+        .transform(drop_repeats)
         .groupBy(*group)
         .agg(F.count("*").alias("milestones"))
     )
