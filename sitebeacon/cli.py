@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--source", required=True, help="the folder that holds the source tables")
-    command.add_argument("--save-to", help="a new folder for the result as Parquet; otherwise its first rows are printed")
+    command.add_argument("--save-to", help="a new folder for the result as Parquet; without it, print the first rows")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(

@@ -1,5 +1,6 @@
 -- uses: colours
-SELECT history.structure_code, alt_structure, action_date, arg_max(colour, severity) AS colour, max(severity) AS severity
+SELECT history.structure_code, alt_structure, action_date, arg_max(colour, severity) AS colour,
+       max(severity) AS severity
 FROM attribute_history history
 JOIN plan_structure choice ON choice.structure_code = new_value
 JOIN colours ON colour = upper(description)

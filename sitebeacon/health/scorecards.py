@@ -68,7 +68,7 @@ def kpi_reported_vs_computed(
 
 
 def computed_statuses(spark: SparkSession, source: Source, as_of: date, processed_date: date) -> DataFrame:
-    """The rows of all five computed KPIs as project_id, event_type and severity, so that one grouping replaces joins."""
+    """The rows of all five computed KPIs as project_id, event_type and severity, ready to be grouped without joins."""
     open_reports = materialize(tally_open_reports(spark, source, processed_date))
     aging = age_open_reports(open_reports, as_of, processed_date)
     scorecards = read_source(spark, source, "scorecards")

@@ -14,11 +14,12 @@ from sitebeacon.sources.reader import Source, check_source, in_loads, read_load,
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 
+_FACT = source_ddl("site_facts")
 _LOAD_DATE = "to_date(last_processed_date)"
 _CONTENT = [column for column in SOURCE_SCHEMAS["site_facts"] if column not in ("hrow_id", "last_processed_date")]
 
-ACCEPTED_FACTS = Table("site_facts_accepted", source_ddl("site_facts"), partition_by=_LOAD_DATE)
-QUARANTINED_FACTS = Table("site_facts_quarantine", f"{ACCEPTED_FACTS.columns}, outcome string", partition_by=_LOAD_DATE)
+ACCEPTED_FACTS = Table("site_facts_accepted", f"{_FACT}, times_received bigint", partition_by=_LOAD_DATE)
+QUARANTINED_FACTS = Table("site_facts_quarantine", f"{_FACT}, outcome string", partition_by=_LOAD_DATE)
 CURRENT_FACTS = Table(
     "site_facts_current",
     """
@@ -37,20 +38,19 @@ def site_facts_intake(spark: SparkSession, source: Source, *, output_dir: str |
     check_source(spark, source, "site_facts")
     warehouse = Warehouse(spark, output_dir)
     facts = read_source(spark, source, "site_facts")
-    tallied = facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")).withColumn("defect", _defect()).persist()
-    try:
-        load_dates = [load_date for (load_date,) in tallied.selectExpr(_LOAD_DATE).distinct().collect()]
-        rejected = tallied.selectExpr(
-            *facts.columns, "coalesce(defect, 'repeat') AS outcome", "IF(defect IS NULL, copies - 1, copies) AS copies"
-        )
-        warehouse.replace_partitions(QUARANTINED_FACTS, repeat_rows(rejected, "copies"), load_dates)
-        warehouse.replace_partitions(ACCEPTED_FACTS, tallied.where("defect IS NULL"), load_dates)
-    finally:
-        tallied.unpersist()
+    load_dates = [load_date for (load_date,) in facts.selectExpr(_LOAD_DATE).distinct().collect()]
+    judged = facts.withColumn("outcome", _defect())
+
+    sound = judged.where("outcome IS NULL").groupBy(*facts.columns).agg(F.count("*").alias("times_received"))
+    warehouse.replace_partitions(ACCEPTED_FACTS, sound, load_dates)
+    accepted = warehouse.read(ACCEPTED_FACTS, load_dates)
 
-    accepted = warehouse.read(ACCEPTED_FACTS, load_dates).withColumn("outcome", F.lit("accepted"))
+    repeats = accepted.selectExpr(*facts.columns, "'repeat' AS outcome", "times_received - 1 AS copies")
+    rejected = judged.where("outcome IS NOT NULL").unionByName(repeat_rows(repeats, "copies"))
+    warehouse.replace_partitions(QUARANTINED_FACTS, rejected, load_dates)
     return (
-        accepted.unionByName(warehouse.read(QUARANTINED_FACTS, load_dates))
+        accepted.selectExpr(*facts.columns, "'accepted' AS outcome")
+        .unionByName(warehouse.read(QUARANTINED_FACTS, load_dates))
         .groupBy(F.expr(f"{_LOAD_DATE} AS load_date"), "feed", "outcome")
         .agg(F.count("*").alias("row_count"))
     )

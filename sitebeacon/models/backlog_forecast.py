@@ -34,7 +34,9 @@ def mvr_backlog_forecast(
     Completions after `as_of` are ignored, so a forecast from a past date can be held against what happened.
     """
     visits, past = materialize_measured(
-        _visits(spark, source, as_of, processed_date), planned="count_if(was_due)", held="count_if(was_due AND is_reported)"
+        _visits(spark, source, as_of, processed_date),
+        planned="count_if(was_due)",
+        held="count_if(was_due AND is_reported)",
     )
     report_chance = (past["held"] + 1) / (past["planned"] + 1)
     held = visits.where("age IS NOT NULL")
@@ -85,7 +87,8 @@ def _visits(spark: SparkSession, source: Source, as_of: date, processed_date: da
     ).selectExpr(f"visit_id AS {REPORT_ID}", "project_id", "to_date(event_date) AS planned_on")
     reports = read_current_reports(spark, source, "project_code", "visit_end_date", "mvr_completion_date")
 
-    planned_on, ended_on, completed_on = F.col("planned_on"), F.to_date("visit_end_date"), F.to_date("mvr_completion_date")
+    planned_on = F.col("planned_on")
+    ended_on, completed_on = F.to_date("visit_end_date"), F.to_date("mvr_completion_date")
     visits = reports.join(plans, REPORT_ID, "full").select(
         REPORT_ID,
         F.coalesce("project_code", "project_id").alias("project_code"),

@@ -49,7 +49,7 @@ def comment_colour_model(spark: SparkSession, source: Source, *, cutoff: date =
 
 
 def _with_features(comments: DataFrame) -> DataFrame:
-    """Hash the words and word pairs of the whole text into a vector of fixed size, so that no vocabulary is gathered."""
+    """Hash the words and word pairs of the whole text into a vector of fixed size, which needs no vocabulary."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False).transform(comments)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
     terms = pairs.withColumn("terms", F.concat("words", "pairs"))

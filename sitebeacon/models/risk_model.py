@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.sources.warehouse import Table, Warehouse
-from sitebeacon.sources.workspace import materialize, materialize_measured
+from sitebeacon.sources.workspace import discard, materialize, materialize_measured
 
 # Every value starts out with this many average cases, which keeps those with few cases of their own near the average.
 _PRIOR_CASES = 20
@@ -25,7 +25,7 @@ _INTERCEPT = "(intercept)"
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The log-odds of a case are the `intercept` plus the `effects` of its feature values. Unseen values add nothing."""
+    """A case's log-odds are the `intercept` plus the `effects` of its feature values. Unseen values add nothing."""
 
     features: Sequence[str]
     intercept: float
@@ -34,7 +34,9 @@ class RiskModel:
     @classmethod
     def train(cls, cases: DataFrame, features: Sequence[str], outcome: str) -> "RiskModel":
         """Learn the boolean column `outcome`. Where the cases do not show both outcomes, all get the same risk."""
-        cases, counted = materialize_measured(cases.select(*features, outcome), cases="count(*)", hits=f"count_if({outcome})")
+        cases, counted = materialize_measured(
+            cases.select(*features, outcome), cases="count(*)", hits=f"count_if({outcome})"
+        )
         average = (counted["hits"] + 1) / (counted["cases"] + 2)
         tallies = materialize(_tally(cases, features, outcome))
 
@@ -43,6 +45,7 @@ class RiskModel:
             regression = LogisticRegression(regParam=0.001, standardization=False, tol=1e-4)
             fitted = regression.fit(_summarised_by_others(cases, tallies, features, outcome, average))
             weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+        discard(cases)
 
         weight = " ".join(f"WHEN '{feature}' THEN {value:e}D" for feature, value in zip(features, weights))
         effect = f"CASE feature {weight} END * {_log_odds_shift('hits', 'cases', average)} AS effect"

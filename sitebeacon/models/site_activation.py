@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.plans.site_detail import SITE
-from sitebeacon.sites.milestones import milestone_days
+from sitebeacon.sites.milestones import MILESTONES, milestone_days
 from sitebeacon.sources.reader import Source, read_load
 from sitebeacon.sources.workspace import materialize
 
@@ -26,7 +26,8 @@ def site_activation_forecast(
     minimises the absolute error and shrugs off the sites that stall for years.
     """
     facts = read_load(spark, source, processed_date)
-    known_at_selection = facts.withColumn("country_id", F.expr("IF(event_type = 'Site Selected', upper(trim(country_id)), NULL)"))
+    country_at_selection = f"IF(event_type = '{MILESTONES['selected_on']}', upper(trim(country_id)), NULL)"
+    known_at_selection = facts.withColumn("country_id", F.expr(country_at_selection))
     sites = materialize(
         milestone_days(known_at_selection, "selected_on", "activated_on").selectExpr(
             "*", "IF(activated_on >= selected_on, datediff(activated_on, selected_on), NULL) AS actual_days"

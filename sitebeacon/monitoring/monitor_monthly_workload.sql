@@ -1,6 +1,6 @@
 -- uses: current_reports
 WITH visits AS (
-    SELECT *, if(regexp_full_match(trim(dos, ' '), '[0-9]{1,3}(\.[0-9]+)?'), try_cast(dos AS DOUBLE), NULL) AS readable, (
+    SELECT *, if(regexp_full_match(trim(dos, ' '), '[0-9]{1,3}(\.[0-9]+)?'), dos, NULL)::DOUBLE AS readable, (
         SELECT min(first_name || ' ' || last_name) FROM persons
         WHERE person_role = 'RESOURCE' AND person_id = visit_monitoring_cra
     ) AS monitor

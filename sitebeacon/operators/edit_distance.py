@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import balanced_join, task_count
-from sitebeacon.sources.workspace import materialize, materialize_measured
+from sitebeacon.sources.workspace import discard, materialize, materialize_measured
 
 _MAX_EDITS = 2
 _CLASSES = range(1, 2 ** (2 * _MAX_EDITS + 1))
@@ -34,6 +34,7 @@ def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
     signed = materialize(_cheap_signatures(texts.toDF("text").distinct().repartition(tasks)))
     sizes = signed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     shared, measured = materialize_measured(balanced_join(signed, sizes, ["signature"]), largest="max(size)")
+    discard(signed)
 
     pairs = _matches(shared.where(f"size <= {crowd}").drop("size"))
     if (measured["largest"] or 0) > crowd:
@@ -66,7 +67,7 @@ def _exhaustive_signatures(texts: DataFrame) -> DataFrame:
 
 
 def _matches(signed: DataFrame) -> DataFrame:
-    """The true pairs among texts with a common signature. Spark underestimates exploded rows, so it must not broadcast."""
+    """The true pairs among texts with a common signature. Spark underestimates exploded rows, hence the hints."""
     left, right = (signed.withColumnRenamed("text", side).hint("merge") for side in ("a", "b"))
     return (
         balanced_join(left, right, ["signature"])

@@ -85,7 +85,11 @@ def _first_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
     flagged = balanced_join(links, forks.toDF("node", "from_fork"), ["node"], "left")
     flagged = balanced_join(flagged, forks.toDF("target", "at_fork"), ["target"], "left")
     pointers = flagged.selectExpr(
-        "node", "target", "false AS is_settled", "1L AS hops", "from_fork IS TRUE AS from_fork", "at_fork IS TRUE AS at_fork"
+        *links.columns,
+        "false AS is_settled",
+        "1L AS hops",
+        "from_fork IS TRUE AS from_fork",
+        "at_fork IS TRUE AS at_fork",
     )
     return pointers.union(targets.selectExpr("node", "node", "true", "0L", "false", "false"))
 

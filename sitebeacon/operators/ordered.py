@@ -116,10 +116,11 @@ class OrderedGroups:
         if not self._cuts:
             return self._annotate_within(rows, self._keys, measures)
         sliced, slice_keys = self._sliced(rows), [*self._keys, _SLICE]
+        combined = {name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()}
         return (
             self._annotate_within(sliced, slice_keys, measures)
             .join(self._carried(sliced, measures), slice_keys, "left")
-            .withColumns({name: each.combine(F.col(name), F.col(f"_carried.{name}")) for name, each in measures.items()})
+            .withColumns(combined)
             .select(*rows.columns, *measures)
         )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.operators.ordered import OrderedGroups, running_count
 from sitebeacon.operators.skew import balanced_join
-from sitebeacon.sources.workspace import materialize, materialize_measured
+from sitebeacon.sources.workspace import discard, materialize, materialize_measured
 
 _SIDE = ["owner", "level", "block", "covers"]
 
@@ -23,8 +23,10 @@ def clashing_intervals(intervals: DataFrame, *, key: str, owner: str, place: str
     Returns their `key` and `owner`, the number of those `clashes` and the smallest of their keys, `first_clash`.
     Keys are unique, nothing is null, and each interval runs from `start` to just before a later `end`.
     """
-    plain = materialize(intervals.select(key, owner, place, start, end).toDF("key", "owner", "place", "opens", "closes"))
+    renamed = intervals.select(key, owner, place, start, end).toDF("key", "owner", "place", "opens", "closes")
+    plain = materialize(renamed)
     runs, measured = materialize_measured(_overlapped_runs(plain), longest="max(past_last - first)")
+    discard(plain)
     members = _block_members(runs, levels=(measured["longest"] or 1).bit_length())
     return (
         _opposite_summaries(members)
@@ -81,7 +83,10 @@ def _opposite_summaries(members: DataFrame) -> DataFrame:
     sides = (
         balanced_join(by_place, leaders.hint("merge"), _SIDE)
         .groupBy(*_SIDE, "leader")
-        .agg(F.sum("here").alias("everywhere"), F.expr("min(first_here) FILTER (WHERE place <> leader.place) AS second"))
+        .agg(
+            F.sum("here").alias("everywhere"),
+            F.expr("min(first_here) FILTER (WHERE place <> leader.place) AS second"),
+        )
     )
     facing = balanced_join(members.withColumn("covers", ~F.col("covers")), sides.hint("merge"), _SIDE)
     return balanced_join(facing, by_place.hint("merge"), [*_SIDE, "place"], "left").selectExpr(

@@ -47,7 +47,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of short codes for broadcast if a count shows that it is small. A larger one is left to be shuffled."""
+    """Mark a table of short codes for broadcast if a count shows that it is small. A larger one is shuffled."""
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 

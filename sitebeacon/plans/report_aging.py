@@ -140,7 +140,7 @@ def rate_report_aging(aging: DataFrame, outstanding: DataFrame, processed_date:
 
 
 def open_reports_in(detail: DataFrame) -> DataFrame:
-    """The open reports in a site detail table, in the form that `tally_open_reports` gives straight from the sources."""
+    """The open reports in a site detail table, in the form that `tally_open_reports` gives from the sources."""
     return detail.where(IS_OPEN_REPORT).selectExpr(*_BACKLOG, "visit_id", "visit_end_date", "1L AS detail_rows")
 
 

@@ -51,7 +51,8 @@ def programme_query_aging(spark: SparkSession, source: Source) -> DataFrame:
     Each code counts once, however many paths lead from it. Queries are counted per project before the roll-up.
     """
     links = _links(read_source(spark, source, "project_mapping"))
-    members = distances_to(links, links.select("master_proj_id").distinct()).toDF("project_id", "master_proj_id", "hops")
+    masters = links.select("master_proj_id").distinct()
+    members = distances_to(links, masters).selectExpr("node AS project_id", "target AS master_proj_id")
     counts = (
         read_source(spark, source, "data_queries")
         .where("query_id IS NOT NULL")

@@ -78,7 +78,9 @@ def replica_reconciliation(spark: SparkSession, source: Source, *, processed_dat
         CASE WHEN NOT any(in_detail) THEN 'replica_only' WHEN any(in_detail <> in_replica) THEN 'different'
         ELSE 'same' END AS status
     """
-    flags = [f"IF(any(in_detail), any(flag = '{flag}' AND in_detail <> in_replica), NULL) AS {flag}" for flag in _COMPARED]
+    flags = [
+        f"IF(any(in_detail), any(flag = '{flag}' AND in_detail <> in_replica), NULL) AS {flag}" for flag in _COMPARED
+    ]
     return (
         detail.union(replica)
         .groupBy(*SITE, "flag", "value")
@@ -88,7 +90,9 @@ def replica_reconciliation(spark: SparkSession, source: Source, *, processed_dat
     )
 
 
-def mvr_outstanding_reconciliation(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
+def mvr_outstanding_reconciliation(
+    spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE
+) -> DataFrame:
     """Per project, the steps from the published number of outstanding reports to the number that is really open.
 
     `published` counts site detail rows. Less the `repeated_rows` of visits that are shown more than once, less the

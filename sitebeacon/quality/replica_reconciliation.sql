@@ -9,7 +9,8 @@ WITH sets AS (
 flags AS (
     SELECT copy.project AS project_id, copy.site AS int_site_id,
            if(detail.feed IS NULL, NULL, copy.numbers IS DISTINCT FROM detail.numbers) AS number_differs,
-           if(detail.feed IS NULL, NULL, copy.investigators IS DISTINCT FROM detail.investigators) AS investigator_differs,
+           if(detail.feed IS NULL, NULL, copy.investigators IS DISTINCT FROM detail.investigators)
+               AS investigator_differs,
            if(detail.feed IS NULL, NULL, copy.names IS DISTINCT FROM detail.names) AS name_differs
     FROM (FROM sets WHERE feed = 'replica') copy
     LEFT JOIN (FROM sets WHERE feed = 'EVENT') detail

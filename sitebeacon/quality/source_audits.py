@@ -185,9 +185,10 @@ def _long_values(rows: DataFrame, table: str) -> DataFrame:
     into one and only their greatest length is left.
     """
     widths = OUTPUT_WIDTHS[table]
+    if_long = [F.expr(f"IF(length({name}) >= {width}, {name}, NULL) AS {name}") for name, width in widths.items()]
     cells = ", ".join(f"'{table}.{name}', {width}, {name}, {name}_length" for name, width in widths.items())
     return (
-        rows.groupBy(*[F.expr(f"IF(length({name}) >= {width}, {name}, NULL) AS {name}") for name, width in widths.items()])
+        rows.groupBy(*if_long)
         .agg(F.expr("count(*) AS occurrences"), *[F.expr(f"max(length({name})) AS {name}_length") for name in widths])
         .selectExpr(f"stack({len(widths)}, {cells}) AS (source_column, width, value, length)", "occurrences")
     )

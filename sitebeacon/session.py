@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,32 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "sitebeacon", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever `settings` or the cluster's own configuration states wins over the recommendations."""
-    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(app_name: str = "sitebeacon", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. `overrides` and the cluster's own configuration win over the recommended settings."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -22,10 +22,12 @@ CURRENT_VALUES = Table(
 )
 RATINGS = Table("kpi_ratings", "structure_code string, alt_structure string, action_date timestamp_ntz, severity int")
 ESCALATIONS = Table(
-    "kpi_escalations", "structure_code string, alt_structure string, turned_red_at timestamp_ntz, previous_colour string"
+    "kpi_escalations",
+    "structure_code string, alt_structure string, turned_red_at timestamp_ntz, previous_colour string",
 )
 REVIEW_SESSIONS = Table(
-    "kpi_review_sessions", "structure_code string, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint"
+    "kpi_review_sessions",
+    "structure_code string, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint",
 )
 CURRENT_QUERY_AGING = Table("query_aging_kpi_current", "project_id string, kpi_rag string, value double")
 
@@ -33,7 +35,7 @@ CURRENT_QUERY_AGING = Table("query_aging_kpi_current", "project_id string, kpi_r
 def stream_kpi_current_values(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest value of every plan attribute current. Tied values all stay, and older ones never displace them."""
+    """Keep the latest value of every plan attribute current. Ties all stay, and older values never displace them."""
     warehouse = Warehouse(spark, output_dir)
     table = KeyedTable(warehouse, CURRENT_VALUES, PLAN_KPI)
     labels = read_source(spark, source, "plan_structure").selectExpr(
@@ -88,8 +90,8 @@ def stream_kpi_review_sessions(
     Without a watermark Spark's session window can only emit all sessions after every batch. Instead the stream
     drops repeats, and its new rows are merged into the stored sessions, where a late one may join two.
     """
-    warehouse = Warehouse(spark, output_dir)
-    table = KeyedTable(warehouse, REVIEW_SESSIONS, ["structure_code"])
+    warehouse, plan = Warehouse(spark, output_dir), ["structure_code"]
+    table = KeyedTable(warehouse, REVIEW_SESSIONS, plan)
     changes = (
         read_stream(warehouse, source, "attribute_history", batches)
         .where("structure_code IS NOT NULL AND action_date IS NOT NULL")
@@ -98,7 +100,7 @@ def stream_kpi_review_sessions(
     )
 
     def joined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return merge_sessions(stored.unionByName(arrived), ["structure_code"], "changes", timedelta(minutes=gap_minutes))
+        return merge_sessions(stored.unionByName(arrived), plan, "changes", timedelta(minutes=gap_minutes))
 
     run_stream(warehouse, REVIEW_SESSIONS, changes, lambda batch, label: table.merge(batch, joined, label), cache=True)
     return table.read()

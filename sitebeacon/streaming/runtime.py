@@ -10,8 +10,9 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sitebeacon.session import is_local, settings
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source, source_path
@@ -80,13 +81,14 @@ def run_stream(
         finally:
             batch.unpersist()
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{table.name}")
         .foreachBatch(hand_over)
         .trigger(availableNow=True)
-        .start()
     )
+    with settings(warehouse.spark, _state_partitions(warehouse.spark)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -100,6 +102,13 @@ def keep_current(warehouse: Warehouse, table: Table, keys: Sequence[str], aggreg
     return keyed.read()
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Every state partition commits files in every batch, so one machine gets one per core and not Spark's 200."""
+    name = "spark.sql.shuffle.partitions"
+    is_default = spark.conf.get(name, None) is None
+    return {name: str(spark.sparkContext.defaultParallelism)} if is_default and is_local(spark) else {}
+
+
 def _split_for_replay(warehouse: Warehouse, source: str, name: str, batches: int) -> str:
     spark, file = warehouse.spark, source_path(source, name)
     files, replay = Files(spark, file), Table(f"{name}_replay", source_ddl(name))

@@ -16,7 +16,9 @@ NEW_SITE_EVENTS = Table(
     sponsor_ref_site_nbr string, int_pi_id bigint, site_name string
     """,
 )
-WEEKLY_MILESTONES = Table("weekly_milestones", "week_start date, country_id string, event_type string, milestones bigint")
+WEEKLY_MILESTONES = Table(
+    "weekly_milestones", "week_start date, country_id string, event_type string, milestones bigint"
+)
 
 
 def stream_new_site_events(
@@ -46,7 +48,7 @@ def stream_new_site_events(
 def stream_weekly_milestones(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep count of the different milestones per week, country and type. One that moves to another week counts in both."""
+    """Keep count of the different milestones per week, country and type. One that changes week counts in both."""
     warehouse = Warehouse(spark, output_dir)
     group = ["week_start", "country_id", "event_type"]
     counts = (

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from sitebeacon.operators.skew import MIN_HEAVY_ROWS_SETTING
-from sitebeacon.session import build_session
+from sitebeacon.session import build_session, settings
 from tests.messy import messy_rows
-from tests.support import settings, write_sources
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")

@@ -127,7 +127,11 @@ class _Maker:
     def listed_site(self) -> dict:
         project, site = self.one(SITES)
         links = [
-            {"facility_name": self.one([*FACILITIES, None]), "primary_flag": self.one("YYN"), "active_flag": self.one("YYy")}
+            {
+                "facility_name": self.one([*FACILITIES, None]),
+                "primary_flag": self.one("YYN"),
+                "active_flag": self.one("YYy"),
+            }
             for _ in range(self.one(range(3)))
         ]
         return {

@@ -1,9 +1,8 @@
 """Building small inputs and comparing results."""
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -28,6 +27,7 @@ _ARROW_TYPES = {
 }
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_about = partial(pytest.approx, rel=1e-9, nan_ok=True)
 
 at = datetime.fromisoformat
 day = date.fromisoformat
@@ -49,7 +49,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
         return parse(value) if parse and isinstance(value, str) else value
 
     schema = pa.schema([(column, _ARROW_TYPES[data_type]) for column, data_type in declared.items()])
-    return pa.Table.from_pylist([{column: typed(column, value) for column, value in row.items()} for row in rows], schema)
+    records = [{column: typed(column, value) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -79,7 +80,7 @@ def in_order(rows: Iterable) -> list[tuple]:
 
     def key(row):
         exact = [(0, "") if value is None or isinstance(value, float) else (1, value) for value in row]
-        return exact, [repr(value) if math.isnan(value) else f"{value:.6e}" for value in row if isinstance(value, float)]
+        return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
 
     return sorted(map(tuple, rows), key=key)
 
@@ -89,7 +90,7 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            close = [pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value for value in wanted]
+            close = [_about(value) if isinstance(value, float) else value for value in wanted]
             assert list(found) == close
 
 
@@ -104,22 +105,6 @@ def assert_matches_statement(result: DataFrame, name: str, source: str) -> int:
     return len(rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """Run `frame` and return the physical plan that adaptive execution settled on."""
     frame.collect()

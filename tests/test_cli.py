@@ -23,7 +23,8 @@ def test_options_follow_the_signature_of_the_job():
 
 def test_a_job_runs_with_the_given_dates(spark, tmp_path):
     order = {"project_code": "P", "record_type_name": "Change Order", "contract_initiation_date": "2025-01-01"}
-    source, output, saved = write_sources(tmp_path / "in", project_contracts=[order]), tmp_path / "out", tmp_path / "saved"
+    source = write_sources(tmp_path / "in", project_contracts=[order])
+    output, saved = tmp_path / "out", tmp_path / "saved"
     dates = ["--as-of", "2025-03-02", "--processed-date", "2025-03-01"]
     main(["change_order_kpi", "--source", source, *dates, "--output-dir", str(output), "--save-to", str(saved)])
     expected = [("P", "AMBER", 60, at("2025-03-01"))]

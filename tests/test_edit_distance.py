@@ -33,7 +33,8 @@ def test_finds_exactly_the_pairs_of_a_full_comparison(spark, crowd):
             text = name
             for _ in range(draw.randrange(4)):
                 position = draw.randrange(len(text) + 1)
-                text = text[:position] + draw.choice(["", *draw.choices(alphabet, k=2)]) + text[position + draw.randrange(2) :]
+                inserted = draw.choice(["", *draw.choices(alphabet, k=2)])
+                text = text[:position] + inserted + text[position + draw.randrange(2) :]
             texts.append(text or name)
     found = pairs_within_two_edits(frame(spark, zip(texts), "text string"), crowd)
     assert_same_rows(found.collect(), all_close_pairs(texts))

@@ -39,7 +39,10 @@ def passes(monkeypatch):
 def test_distances_equal_breadth_first_search(spark, links):
     targets = range(0, 100, 3)
     expected = [
-        (node, target, hops) for node in range(100) for target, hops in breadth_first(links, node).items() if target in targets
+        (node, target, hops)
+        for node in range(100)
+        for target, hops in breadth_first(links, node).items()
+        if target in targets
     ]
     found = distances_to(frame(spark, links, "a int, b int"), frame(spark, zip(targets), "node int"))
     assert_same_rows(found.collect(), expected)

@@ -64,7 +64,8 @@ def test_precision_and_recall_on_a_known_population(spark, tmp_path):
     for person_id in range(1000):
         first, last = name(2), name(4)
         slip = draw.randrange(len(last))
-        spellings = [(first, last.upper()), (f"{first[0]}.", last), (None, last[:slip] + last[slip + 1 :]), (first, name(4))]
+        misspelt = last[:slip] + last[slip + 1 :]
+        spellings = [(first, last.upper()), (f"{first[0]}.", last), (None, misspelt), (first, name(4))]
         people.append([(person_id, "MA", first, last)])
         if draw.random() < 0.2:
             people.append([(person_id, "IMPACT", name(2), name(4))])
@@ -81,5 +82,6 @@ def test_precision_and_recall_on_a_known_population(spark, tmp_path):
 
 def test_every_messy_record_is_returned_once(spark, messy_tables):
     columns = ["event_source", "person_id", "first_name", "last_name"]
-    records = connect(messy_tables).sql(f"SELECT DISTINCT {', '.join(columns)} FROM persons WHERE person_role = 'CONTACT'")
+    contacts = connect(messy_tables).sql("FROM persons WHERE person_role = 'CONTACT'")
+    records = contacts.select(", ".join(columns)).distinct()
     assert_same_rows(rows_of(investigator_identity_resolution(spark, messy_tables), *columns), records.fetchall())

@@ -116,7 +116,8 @@ def test_next_red_risk(spark, small_tables):
 
 def test_site_activation_forecast(spark, small_tables):
     sites = predictions(spark, site_activation_forecast, small_tables)
-    learned = connect(small_tables).sql(statement("milestone_days")).filter("days[2] < '2024-07-01' AND days[4] >= days[2]")
+    milestones = connect(small_tables).sql(statement("milestone_days"))
+    learned = milestones.filter("days[2] < '2024-07-01' AND days[4] >= days[2]")
     ((median,),) = learned.aggregate("median(days[4] - days[2])").fetchall()
     assert (sites.predicted_days >= 0).all()
     assert (sites.actual_days - sites.predicted_days).abs().mean() <= 0.85 * (sites.actual_days - median).abs().mean()
@@ -160,7 +161,12 @@ def test_site_segments(spark, small_tables):
 
 
 def test_a_single_site_forms_the_first_segment(spark, tmp_path):
-    report = {"int_site_visit_id": "V", "int_site_id": "S", "visit_end_date": "2025-01-01", "mvr_completion_date": "2025-01-03"}
+    report = {
+        "int_site_visit_id": "V",
+        "int_site_id": "S",
+        "visit_end_date": "2025-01-01",
+        "mvr_completion_date": "2025-01-03",
+    }
     source = write_sources(tmp_path, data_queries=[{"int_site_id": "S", "query_age": 31}], visit_reports=[report])
     assert rows_of(site_risk_segments(spark, source)) == [("S", 1, 1.0, 2.0, 0)]
 
@@ -172,7 +178,8 @@ def test_backlog_forecast_beats_assuming_no_change(spark, small_tables):
     actual = history[history.as_of > start].rename(columns={"as_of": "forecast_date"})
     weeks = forecast.merge(actual, how="outer").fillna(0)
     unchanged = weeks.project_code.map(history[history.as_of == start].set_index("project_code").open_reports).fillna(0)
-    assert ((weeks.expected_open - weeks.open_reports) ** 2).mean() < 0.7 * ((unchanged - weeks.open_reports) ** 2).mean()
+    error, error_if_unchanged = weeks.expected_open - weeks.open_reports, unchanged - weeks.open_reports
+    assert (error**2).mean() < 0.7 * (error_if_unchanged**2).mean()
     assert weeks.expected_open.sum() == pytest.approx(weeks.open_reports.sum(), rel=0.15)
     assert weeks.expected_overdue.sum() == pytest.approx(weeks.over_10_days.sum(), rel=0.15)
 

@@ -29,7 +29,7 @@ def test_touching_ends_and_the_same_place_do_not_clash(spark):
 
 
 def test_twenty_thousand_mutual_overlaps_need_no_pairs(spark):
-    intervals = spark.range(20_000).selectExpr("id", "0 AS who", "id % 2 AS site", "id AS opens", "id + 50000 AS closes")
+    intervals = spark.range(20_000).selectExpr("id", "0 who", "id % 2 site", "id opens", "id + 50000 closes")
     assert rows_of(clashes(intervals).groupBy("clashes", "first_clash").count()) == [
         (10_000, 0, 10_000),
         (10_000, 1, 10_000),

@@ -9,8 +9,9 @@ from sitebeacon.monitoring.backlog import mvr_overdue_worklist
 from sitebeacon.plans.report_aging import age_open_reports
 from sitebeacon.plans.reported_kpis import build_commented_kpis
 from sitebeacon.plans.site_detail import build_site_detail, tally_open_reports
+from sitebeacon.session import settings
 from sitebeacon.sources.reader import read_load
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 

@@ -43,7 +43,10 @@ def test_categories_and_their_presentation(spark, tmp_path):
         rating("L", "Wbs85", "R", "2025-04-01"),
     ]
     source = write_sources(
-        tmp_path / "in", plan_structure=[*CODES, plan("L", "P")], project_mapping=[mapped("P", "M")], attribute_history=history
+        tmp_path / "in",
+        plan_structure=[*CODES, plan("L", "P")],
+        project_mapping=[mapped("P", "M")],
+        attribute_history=history,
     )
     presented = project_kpi(spark, source, output_dir=tmp_path / "out")
     assert rows_of(Warehouse(spark, tmp_path / "out").read(KPI_CATEGORY_RAW)) == [
@@ -69,7 +72,11 @@ def test_masters_repeat_rows_and_short_names_find_no_comments(spark, tmp_path):
         plan_structure=[*CODES, plan("L1", "P1"), plan("L2", short_name="P2"), plan("L3", "unmapped")],
         project_mapping=[mapped("P1", "M"), mapped("P1", "M"), mapped("P1", None), mapped("P2", "M")],
         attribute_history=[rating(code, "Wbs106", "G", "2025-02-01") for code in ("L1", "L1", "L2", "L3")],
-        long_text=[comment("L1", "old", "2025-01-01"), comment("L1", "new", "2025-02-02"), comment("L2", "lost", "2025-02-02")],
+        long_text=[
+            comment("L1", "old", "2025-01-01"),
+            comment("L1", "new", "2025-02-02"),
+            comment("L2", "lost", "2025-02-02"),
+        ],
     )
     assert rows_of(kpi_raw(spark, source), "project_code", "comments") == [("P1", "new"), ("P1", "new"), ("P2", None)]
 
@@ -77,6 +84,7 @@ def test_masters_repeat_rows_and_short_names_find_no_comments(spark, tmp_path):
 def test_query_aging_tells_nothing_aged_from_aged_rows_without_ids(spark, tmp_path):
     rows = [("fresh", "Q", 30), ("no aged id", "Q", 1), ("no aged id", None, 31), ("no id", None, 31), (None, "Q", 31)]
     rows += [("half", "Q", 31), ("half", "Q", None)]
-    source = write_sources(tmp_path, data_queries=[dict(zip(("project_id", "query_id", "query_age"), row)) for row in rows])
+    columns = ("project_id", "query_id", "query_age")
+    source = write_sources(tmp_path, data_queries=[dict(zip(columns, row)) for row in rows])
     values = dict(rows_of(query_aging_kpi(spark, source), "project_id", "value"))
     assert values == {None: None, "fresh": None, "no id": None, "no aged id": 0, "half": 50}

@@ -72,7 +72,7 @@ def test_intake_keeps_every_row_once_across_deliveries_and_reruns(spark, messy_t
     site_facts_intake(spark, {"site_facts": facts.where("last_processed_date < '2025-06-20'")}, output_dir=tmp_path)
 
     warehouse = Warehouse(spark, tmp_path)
-    accepted, quarantined = warehouse.read(ACCEPTED_FACTS), warehouse.read(QUARANTINED_FACTS)
+    accepted, quarantined = warehouse.read(ACCEPTED_FACTS).drop("times_received"), warehouse.read(QUARANTINED_FACTS)
     assert rows_of(accepted.union(quarantined.drop("outcome"))) == rows_of(facts)
     assert accepted.count() == accepted.distinct().count()
 

@@ -79,7 +79,8 @@ def test_report_aging_from_the_detail_to_the_status(spark, tmp_path):
         report("done", "2025-01-06", mvr_completion_date="2025-01-07"),
         report("contact", "2025-06-19"),
     ]
-    visits = [visit(name, "SMC" if name == "contact" else "SMV") for name in {row["int_site_visit_id"] for row in reports}]
+    names = {row["int_site_visit_id"] for row in reports}
+    visits = [visit(name, "SMC" if name == "contact" else "SMV") for name in names]
     source = write_sources(tmp_path / "in", site_facts=visits, site_history=[SITE], visit_reports=reports)
 
     status = mvr_aging_kpi(spark, source, without_value=True, output_dir=tmp_path / "out")
@@ -105,7 +106,8 @@ def test_a_report_open_only_over_a_weekend_has_no_age(spark, tmp_path):
 def test_backfills_in_any_order_give_one_history_and_publish_the_newest(spark, messy_tables, tmp_path):
     oldest, middle, newest = FULL_LOADS
     site_detail_backfill(spark, messy_tables, processed_dates=[newest, middle], output_dir=tmp_path)
-    summary = site_detail_backfill(spark, messy_tables, processed_dates=[middle, oldest, day("2025-08-04")], output_dir=tmp_path)
+    dates = [middle, oldest, day("2025-08-04")]
+    summary = site_detail_backfill(spark, messy_tables, processed_dates=dates, output_dir=tmp_path)
 
     loads = [statement("site_detail").replace("2025-06-30", load.isoformat()) for load in FULL_LOADS]
     history = connect(messy_tables).sql(" UNION ALL ".join(f"({load})" for load in loads))

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from sitebeacon.operators import skew
 from sitebeacon.operators.latest import greatest_row, latest_with_ties
 from sitebeacon.operators.skew import balanced_join, broadcast_if_small, heavy_keys, left_join_many, repeat_rows
-from tests.support import executed_plan, frame, rows_of, settings
+from sitebeacon.session import settings
+from tests.support import executed_plan, frame, rows_of
 
 # Spark's thresholds, scaled down so that it treats these small frames as it would treat large ones.
 LARGE_CLUSTER = {
@@ -56,7 +57,8 @@ def test_only_small_lookups_are_broadcast(spark, skewed, monkeypatch):
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = frame(spark, [("none", 0), ("one", 1), ("chunk", 10_000), ("many", 45_001)], "name string, n bigint")
     repeated = repeat_rows(counts, "n").withColumn("task", F.spark_partition_id())
-    summary = {name: (rows, tasks) for name, rows, tasks in rows_of(repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task")))}
+    spread = rows_of(repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task")))
+    summary = {name: (rows, tasks) for name, rows, tasks in spread}
     assert summary == {"one": (1, 1), "chunk": (10_000, 1), "many": (45_001, 4)}
 
 
@@ -70,5 +72,6 @@ def test_latest_with_ties(spark):
 
 def test_greatest_row_ranks_nulls_lowest_and_keeps_the_row_whole(spark):
     rows = [("a", None, "z", 9), ("a", 1, None, 9), ("a", 1, "b", None), (None, None, None, None)]
-    best = greatest_row(frame(spark, rows, "key string, x int, y string, z int"), ["key"], ["x", "y", "z"], F.expr("count(*) n"))
+    versions = frame(spark, rows, "key string, x int, y string, z int")
+    best = greatest_row(versions, ["key"], ["x", "y", "z"], F.count("*").alias("versions"))
     assert rows_of(best) == [(None, None, None, None, 1), ("a", 1, "b", None, 3)]

@@ -80,9 +80,11 @@ def test_a_report_can_reopen_in_another_project(deliver):
 
 
 def test_a_completion_waits_for_its_plan(deliver):
-    done = {"project_code": "P", "int_site_id": "S", "int_site_visit_id": "V", "mvr_completion_date": "2025-04-01 12:00"}
+    report = {"project_code": "P", "int_site_id": "S", "int_site_visit_id": "V"}
+    visit = {"feed": "VISIT", "project_id": "P", "int_site_id": "S", "visit_id": "V"}
+    done = report | {"mvr_completion_date": "2025-04-01 12:00"}
     times = ["2025-01-01 11:59:59", "2025-01-01 12:00", "2025-05-01 12:00", "2025-05-01 12:00:01"]
-    plans = [{"feed": "VISIT", "project_id": "P", "int_site_id": "S", "visit_id": "V", "event_date": when} for when in times]
+    plans = [visit | {"event_date": when} for when in times]
     assert deliver(stream_visit_report_match, site_facts=[], visit_reports=[done]) == []
     matches = deliver(stream_visit_report_match, site_facts=plans, visit_reports=[done])
     assert [days for *_, days in matches] == [90, -30]
@@ -98,6 +100,10 @@ def test_a_replaced_source_file_is_not_silently_ignored(spark, tmp_path):
 def test_a_file_arrives_in_several_batches_that_are_planned_adaptively(spark, messy_tables, tmp_path):
     warehouse, plans = Warehouse(spark, tmp_path), []
     stream = read_stream(warehouse, messy_tables, "data_queries", batches=4).dropDuplicates()
-    run_stream(warehouse, Table("unused", "id int"), stream, lambda batch, _: plans.append(executed_plan(batch.groupBy("query_age").count())))
+
+    def record_plan(batch, _):
+        plans.append(executed_plan(batch.groupBy("query_age").count()))
+
+    run_stream(warehouse, Table("unused", "id int"), stream, record_plan)
     assert len(plans) == 4
     assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)

@@ -5,11 +5,12 @@ import pytest
 from pyarrow import orc
 from pyspark.errors import PySparkException
 
+from sitebeacon.session import settings
 from sitebeacon.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from sitebeacon.sources.reader import SchemaMismatch, check_source, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.sources.workspace import discard, materialize_measured, shared_folder
-from tests.support import day, frame, rows_of, settings
+from tests.support import day, frame, rows_of
 
 NOTES = Table("notes", "id int, text varchar(3)", format="orc")
 DAILY = Table("daily", "day date, total int", partition_by="day")
