@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 def decode(column: str, meanings: Mapping[str, str]) -> Column:
     """What the code in `column` stands for in `meanings`; null for any other code."""
-    cases = " ".join(f"WHEN {_quoted(code)} THEN {_quoted(meaning)}" for code, meaning in meanings.items())
+    cases = " ".join(f"WHEN {sql_literal(code)} THEN {sql_literal(meaning)}" for code, meaning in meanings.items())
     return F.expr(f"CASE `{column}` {cases} END")
 
 
-def _quoted(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """`text` as a string literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

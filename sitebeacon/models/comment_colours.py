@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ _TOKEN = r"[\p{L}\p{M}]+|\p{S}"
 def comment_colour_model(spark: SparkSession, source: Source, *, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The colour that each comment written from `cutoff` on reads like, beside the colour that was in force.
 
-    A naive Bayes model learns from the words and word pairs of all earlier comments. A green rating whose comment
+    A naive Bayes model learns from the words of all earlier comments. A green rating whose comment
     reads red deserves a second look. With nothing to learn from, every comment reads green.
     """
     texts = (
@@ -49,8 +49,6 @@ def comment_colour_model(spark: SparkSession, source: Source, *, cutoff: date =
 
 
 def _with_features(comments: DataFrame) -> DataFrame:
-    """Hash the words and word pairs of the whole text into a vector of fixed size, which needs no vocabulary."""
+    """Hash the words of the whole text into a vector of fixed size, which needs no vocabulary."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False).transform(comments)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    terms = pairs.withColumn("terms", F.concat("words", "pairs"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16).transform(terms)
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=2**16).transform(words)

@@ -67,8 +67,15 @@ def _letters(name: str) -> Column:
     return F.coalesce(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
+def _where_several(records: DataFrame, column: str, per: list[str]) -> DataFrame:
+    """The records of the groups in which `column` has more than one value. The others have nothing to link."""
+    varied = records.groupBy(*per).agg(F.expr(f"min({column}) <> max({column}) AS varies")).where("varies")
+    return balanced_join(records, varied, per, "left_semi")
+
+
 def _id_clues(records: DataFrame) -> DataFrame:
     """The clues that involve the id. Those from the surname carry an `initial` on which their holders must agree."""
+    records = _where_several(records, "spelling", per=["person_id"])
     slips = f"""
         IF(length(surname) < {_SHORTEST_MISSPELT_SURNAME}, array(surname),
            transform(sequence(1, length(surname) + 1), position -> overlay(surname, '', position, 1)))
@@ -94,10 +101,8 @@ def _workplaces(site_history: DataFrame, site_master: DataFrame) -> DataFrame:
 
 def _workplace_clues(records: DataFrame, workplaces: DataFrame) -> DataFrame:
     """A clue for each workplace of those full names that occur under several ids."""
-    name = ["given", "surname"]
     full_names = records.where("length(given) > 1 AND surname <> ''")
-    repeated = full_names.groupBy(*name).agg(F.expr("min(person_id) <> max(person_id) AS repeats")).where("repeats")
-    namesakes = balanced_join(full_names, repeated, name, "left_semi")
+    namesakes = _where_several(full_names, "person_id", per=["given", "surname"])
     return balanced_join(namesakes, workplaces, ["person_id", "event_source"]).selectExpr(
         "spelling", "concat_ws('/', 'workplace', given, surname, workplace) AS clue", "NULL AS initial"
     )

@@ -10,6 +10,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, location: str) -> str:
+        """`location` as an absolute path with its scheme."""
+        return self._system.makeQualified(self._path(location)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries in `folder`; none if it does not exist."""
         path = self._path(folder)

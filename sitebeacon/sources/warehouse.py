@@ -19,9 +19,13 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebeacon.functions.text import sql_literal
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.workspace import new_folder
 
+DATABASE_SETTING = "spark.sitebeacon.database"
+
+_WHOLE_TABLE = "all"
 _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
@@ -50,6 +54,7 @@ class Table:
     format: str = "parquet"
     partition_by: str | None = None
     gather: bool = False
+    rows_per_file: int | None = None
 
     @property
     def schema(self) -> str:
@@ -115,8 +120,10 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole content of `table`, and return the table as published."""
-        before = self.last_commit(table)
-        self._commit(table, before, self._write(table, rows), label)
+        before, written = self.last_commit(table), self._write(table, rows)
+        if table.partition_by is None:
+            self._point_catalog_at(table, self._path(table, written[_WHOLE_TABLE]))
+        self._commit(table, before, written, label)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable, label: str | None = None) -> None:
@@ -131,7 +138,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, label: str) -> None:
         """Add `rows` to an unpartitioned table. They take the place of any earlier rows with the same label."""
         before = self.last_commit(table)
-        (folder,) = self._write(table, rows).values()
+        folder = self._write(table, rows)[_WHOLE_TABLE]
         self._commit(table, before, before.folders | {label: folder}, label)
 
     def superseded(self, table: Table) -> list[str]:
@@ -146,18 +153,28 @@ class Warehouse:
         folder = f"data-{uuid.uuid4().hex}"
         self._own_deliveries[table.name].add(folder)
         path, rows = self._path(table, folder), table.conform(rows)
+        file_limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
+        options = _WRITE_OPTIONS[table.format] | file_limit
         if table.partition_by is None:
-            rows.write.save(path, table.format, **_WRITE_OPTIONS[table.format])
-            return {"all": folder}
+            rows.write.save(path, table.format, **options)
+            return {_WHOLE_TABLE: folder}
         rows = rows.selectExpr("*", f"{table.partition_by} AS {_PARTITION}")
         if table.gather:
             lanes = rows.selectExpr("*", f"pmod(hash(*), {_LANES_PER_PARTITION}) AS _lane")
             rows = lanes.hint("rebalance", _PARTITION, "_lane").drop("_lane")
-        rows.write.save(path, table.format, partitionBy=_PARTITION, **_WRITE_OPTIONS[table.format])
+        rows.write.save(path, table.format, partitionBy=_PARTITION, **options)
         prefix = f"{_PARTITION}="
         names = [name for name in self._files.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
+    def _point_catalog_at(self, table: Table, location: str) -> None:
+        """If the session names a database, show SQL users the finished folder as an external table in it."""
+        database = self.spark.conf.get(DATABASE_SETTING, None)
+        if database:
+            name, place = f"{database}.{table.name}", sql_literal(self._files.qualified(location))
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {table.format} LOCATION {place}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
+
     def _commit(self, table: Table, before: Commit, folders: dict[str, str], label: str | None) -> None:
         commit = Commit(before.number + 1, label, table.partition_by, folders)
         draft = self._path(table, f"_draft-{uuid.uuid4().hex}.json")

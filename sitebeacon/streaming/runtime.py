@@ -8,6 +8,7 @@ No stream sets a watermark: source rows arrive months late, and none may be drop
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,9 @@ def _split_for_replay(warehouse: Warehouse, source: str, name: str, batches: int
     version, split_version = f"{size} bytes at {files.modified_at(file)}", warehouse.last_commit(replay).label
     if split_version is None:
         per_batch = min(math.ceil(size / batches / _BYTES_PER_REPLAY_FILE), spark.sparkContext.defaultParallelism)
-        warehouse.replace(replay, read_source(spark, source, name).repartition(batches * per_batch), label=version)
+        rows = read_source(spark, source, name)
+        rows_per_file = math.ceil(rows.count() / batches / per_batch)
+        warehouse.append(replace(replay, rows_per_file=rows_per_file), rows, label=version)
     elif split_version != version:
         raise ValueError(f"{file} has changed since it was streamed. Deliver new rows as further files in a folder.")
     return warehouse.locations(replay)[0]

@@ -10,7 +10,7 @@ from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session. Its time zone has daylight saving, so any result that depended on the zone would show."""
     session = build_session(
         "sitebeacon-tests",
@@ -19,6 +19,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from sitebeacon.session import settings
 from sitebeacon.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from sitebeacon.sources.reader import SchemaMismatch, check_source, read_source
-from sitebeacon.sources.warehouse import Table, Warehouse
+from sitebeacon.sources.warehouse import DATABASE_SETTING, Table, Warehouse
 from sitebeacon.sources.workspace import discard, materialize_measured, shared_folder
 from tests.support import day, frame, rows_of
 
@@ -40,6 +40,14 @@ def test_a_failed_write_leaves_the_published_table(spark, warehouse):
     assert rows_of(Warehouse(spark, warehouse.root).read(NOTES)) == [(1, "old")]
 
 
+def test_sql_users_see_each_new_content_under_the_same_name(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/catalog'")
+    with settings(spark, {DATABASE_SETTING: "reporting"}):
+        for row in ((1, "old"), (2, "new")):
+            warehouse.replace(NOTES, notes(spark, row))
+            assert rows_of(spark.sql("SELECT * FROM reporting.notes")) == [row]
+
+
 def test_a_run_removes_only_its_own_outdated_folders(spark, warehouse):
     earlier_run = Warehouse(spark, warehouse.root).replace(NOTES, notes(spark, (0, "a")))
     versions = [warehouse.replace(NOTES, notes(spark, (number, "b"))) for number in (1, 2, 3, 4)]
