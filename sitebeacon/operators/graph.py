@@ -16,32 +16,32 @@ from sitebeacon.sources.workspace import discard, materialize, materialize_measu
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, named after its smallest node, and that one's `size`.
 
-    `edges` has two columns without nulls; an edge from a node to itself only declares the node. In each pass every
-    node merges into the neighbour, or itself, that draws the lowest random ticket. That removes a fixed share of
-    the nodes whatever the graph's shape, so the passes are few and ever smaller (randomised contraction).
+    `edges` has two columns without nulls; an edge from a node to itself only declares the node. In each pass the
+    nodes draw random tickets, and each merges into the holder of the lowest ticket within two edges of it. That
+    removes a fixed share of the nodes whatever the graph's shape, so the passes are few and ever smaller.
     """
-    graphs, merges = [materialize(edges.toDF("a", "b"))], []
+    graph, merges = materialize(edges.toDF("a", "b")), []
     while True:
-        merges.append(_leaders(graphs[-1], seed=len(merges)))
-        contracted, measured = materialize_measured(_contract(graphs[-1], merges[-1]), edges="count(*)")
-        graphs.append(contracted)
-        if measured["edges"] == 0:
+        merges.append(materialize(_leaders(graph, seed=len(merges))))
+        outdated = graph
+        graph, measured = materialize_measured(_contract(graph, merges[-1]), edges="count(*)")
+        discard(outdated)
+        if not measured["edges"]:
             break
 
     roots = materialize(reduce(_follow_merges, reversed(merges)))
-    for graph in graphs:
-        discard(graph)
+    for step in (graph, *merges):
+        discard(step)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return balanced_join(roots, components, ["leader"]).drop("leader")
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    tickets = ", ".join(f"struct(xxhash64({seed}, {end}) AS ticket, {end} AS node)" for end in ("a", "b"))
-    return (
-        graph.selectExpr("explode(array(a, b)) AS node", f"least({tickets}) AS best")
-        .groupBy("node")
-        .agg(F.expr("min(best).node AS leader"))
-    )
+    adjacent = graph.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    tickets = ", ".join(f"struct(xxhash64({seed}, {end}) AS ticket, {end} AS holder)" for end in adjacent.columns)
+    within_one = adjacent.groupBy("neighbour").agg(F.expr(f"min(least({tickets})) AS lowest"))
+    within_two = balanced_join(adjacent, within_one, ["neighbour"])
+    return within_two.groupBy("node").agg(F.expr("min(lowest).holder AS leader"))
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
