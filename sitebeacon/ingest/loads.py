@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitebeacon.defaults import FULL_LOADS, PREVIOUS_LOAD, RUN_DATE
@@ -101,6 +101,25 @@ def site_load_diff(
     )
 
 
+def load_completeness(spark: SparkSession, source: Source, *, min_share: float = 0.9) -> DataFrame:
+    """Whether each load of each feed looks complete enough to be used as the processed date.
+
+    The latest stamp may belong to a load that is still running. A load is complete if it has at least `min_share`
+    of the rows of the largest of the three before it. Rows stamped off midnight are `stray_rows`: no reporting
+    table ever sees them. The window runs over one row per day.
+    """
+    three_before = Window.partitionBy("feed").orderBy("load_date").rowsBetween(-3, -1)
+    at_midnight = f"last_processed_date = CAST({_LOAD_DATE} AS timestamp_ntz)"
+    return (
+        read_source(spark, source, "site_facts")
+        .where("last_processed_date IS NOT NULL")
+        .groupBy(F.expr(f"{_LOAD_DATE} AS load_date"), "feed")
+        .agg(F.expr(f"count_if({at_midnight}) AS load_rows"), F.expr(f"count_if(NOT {at_midnight}) AS stray_rows"))
+        .withColumn("share_of_earlier", F.try_divide("load_rows", F.max("load_rows").over(three_before)))
+        .withColumn("is_complete", F.coalesce(F.col("share_of_earlier") >= min_share, F.col("load_rows") > 0))
+    )
+
+
 def apply_load(current: DataFrame, load: DataFrame, load_date: date) -> DataFrame:
     """Insert, update and mark deleted in one aggregation. Of an id's several rows in the load, the greatest counts."""
     loaded_on = F.lit(load_date)

@@ -5,7 +5,7 @@ from sitebeacon.health.data_queries import approx_query_age_percentiles, query_a
 from sitebeacon.health.month_ends import change_order_backfill, kpi_month_end_backfill
 from sitebeacon.health.ratings import comment_colour_as_of, kpi_colour_periods, kpi_colour_transitions
 from sitebeacon.health.scorecards import kpi_reported_vs_computed, project_health_scorecard
-from sitebeacon.ingest.loads import site_facts_intake, site_facts_merge, site_load_diff
+from sitebeacon.ingest.loads import load_completeness, site_facts_intake, site_facts_merge, site_load_diff
 from sitebeacon.ingest.report_versions import visit_report_upsert
 from sitebeacon.models.backlog_forecast import mvr_backlog_forecast
 from sitebeacon.models.comment_colours import comment_colour_model
@@ -14,7 +14,7 @@ from sitebeacon.models.next_red import kpi_next_red_risk
 from sitebeacon.models.site_activation import site_activation_forecast
 from sitebeacon.models.site_segments import site_risk_segments
 from sitebeacon.monitoring.audit_sample import report_audit_sample
-from sitebeacon.monitoring.backlog import mvr_backlog_history, mvr_overdue_worklist
+from sitebeacon.monitoring.backlog import mvr_backlog_history, mvr_overdue_worklist, open_report_stages
 from sitebeacon.monitoring.coverage import approx_sites_visited
 from sitebeacon.monitoring.monitors import monitor_double_bookings, monitor_monthly_workload
 from sitebeacon.monitoring.schedule import (
@@ -106,6 +106,7 @@ JOBS = {
         site_facts_merge,
         visit_report_upsert,
         site_load_diff,
+        load_completeness,
         visit_report_checks,
         source_link_audit,
         truncation_audit,
@@ -136,6 +137,7 @@ JOBS = {
         sites_due_for_visit,
         approx_sites_visited,
         report_audit_sample,
+        open_report_stages,
         kpi_colour_periods,
         kpi_month_end_backfill,
         kpi_colour_transitions,

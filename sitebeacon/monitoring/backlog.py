@@ -68,6 +68,27 @@ def mvr_overdue_worklist(
     )
 
 
+def open_report_stages(spark: SparkSession, source: Source, *, as_of: date = RUN_DATE) -> DataFrame:
+    """Where each project's open visit reports are stuck, and for how many weekdays they have been there.
+
+    A report is 'not_started' from the visit's end, 'in_draft' from its creation, both waiting on the monitor, and
+    'awaiting_approval' from its first draft. Visits that end after `as_of` are left out.
+    """
+    stage = """
+        CASE WHEN first_draft IS NOT NULL THEN 'awaiting_approval' WHEN mvr_created IS NOT NULL THEN 'in_draft'
+             ELSE 'not_started' END AS stage
+    """
+    progress = ["first_draft", "mvr_created", "visit_end_date"]
+    return (
+        read_current_reports(spark, source, "project_code", "mvr_completion_date", *progress)
+        .where("project_code IS NOT NULL AND mvr_completion_date IS NULL")
+        .where(F.to_date("visit_end_date") <= as_of)
+        .withColumn("waiting", weekdays_through(F.coalesce(*progress), F.lit(as_of)))
+        .groupBy("project_code", F.expr(stage))
+        .agg(F.count("*").alias("reports"), F.avg("waiting").alias("mean_days"), F.max("waiting").alias("max_days"))
+    )
+
+
 def with_age_limit(reports: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the `age_limit` of each current report, which is shorter if `facts` list its visit as a mere contact."""
     contacts = (

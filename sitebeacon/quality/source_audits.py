@@ -157,7 +157,8 @@ def truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
 def site_number_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Sites recorded under several sponsor site numbers, a missing one included.
 
-    Each further number repeats the site's rows in the site detail and inflates its outstanding reports.
+    Each further number repeats the site's rows in the site detail and inflates its outstanding reports. Only a
+    site's distinct numbers are gathered, which the result lists anyway.
     """
     return (
         read_source(spark, source, "site_history")

@@ -28,8 +28,9 @@ class Files:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def count_data_files(self, folder: str) -> int:
-        """The number of entries in `folder`, apart from the hidden ones that Spark's readers skip."""
-        return len(self._system.globStatus(self._path(f"{folder}/[^_.]*")))
+        """The number of files at any depth below `folder`, apart from the marker that Spark leaves at its top."""
+        files = self._system.getContentSummary(self._path(folder)).getFileCount()
+        return files - self._system.exists(self._path(f"{folder}/_SUCCESS"))
 
     def is_folder(self, location: str) -> bool:
         """Whether `location`, which must exist, is a folder."""
