@@ -7,6 +7,7 @@ from datetime import date
 
 from sitebeacon.jobs import JOBS
 from sitebeacon.session import build_session
+from sitebeacon.sources.workspace import temporary_steps
 
 # How to read a job's keyword option from the command line, by its annotation.
 _OPTION_FORMS = {
@@ -23,11 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` name, and save its result or print the first rows."""
     options = vars(build_parser().parse_args(arguments))
     name, source, save_to = options.pop("job"), options.pop("source"), options.pop("save_to")
-    result = JOBS[name](build_session(f"sitebeacon {name}"), source, **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"sitebeacon {name}")
+    with temporary_steps(spark):
+        result = JOBS[name](spark, source, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -106,19 +106,23 @@ def sites_due_for_visit(
 ) -> DataFrame:
     """Active sites that had no visit in the last `recent_days` and have none planned in the next `soon_days`."""
     today = F.lit(as_of)
-    happened = "feed = 'EVENT' AND days_ahead <= 0 AND event_type = '{}'".format
+    meaning = f"""
+        CASE WHEN feed = 'EVENT' AND days_ahead <= 0 AND event_type = '{MILESTONES["activated_on"]}' THEN 'activated'
+             WHEN feed = 'EVENT' AND days_ahead <= 0 AND event_type = '{MILESTONES["closed_on"]}' THEN 'closed'
+             WHEN feed = 'VISIT' AND days_ahead BETWEEN 0 AND {soon_days} THEN 'visited soon' END AS meaning
+    """
     unplanned = (
         read_load(spark, source, processed_date)
-        .where("project_id IS NOT NULL AND int_site_id IS NOT NULL")
         .withColumn("days_ahead", F.datediff("event_date", today))
-        .selectExpr("*", f"{happened(MILESTONES['activated_on'])} AS activates")
-        .where(
-            f"activates OR ({happened(MILESTONES['closed_on'])})"
-            f" OR (feed = 'VISIT' AND days_ahead BETWEEN 0 AND {soon_days})"
-        )
+        .selectExpr(*SITE, "event_date", meaning)
+        .where("project_id IS NOT NULL AND int_site_id IS NOT NULL AND meaning IS NOT NULL")
         .groupBy(*SITE)
-        .agg(F.expr("IF(every(activates), to_date(min(event_date)), NULL) AS activated_on"))
-        .where("activated_on IS NOT NULL")
+        .agg(
+            F.expr("to_date(min(event_date) FILTER (WHERE meaning = 'activated')) AS activated_on"),
+            F.expr("any(meaning IN ('closed', 'visited soon')) AS needs_no_visit"),
+        )
+        .where("NOT needs_no_visit")
+        .drop("needs_no_visit")
     )
     last_visits = (
         read_source(spark, source, "visit_reports")

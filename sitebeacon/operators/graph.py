@@ -70,6 +70,7 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     logarithmically many passes. It stays at a fork, where jumping would multiply the pointers.
     """
     routes, progress = _record(_first_routes(links.toDF("node", "target"), targets.toDF("node")))
+    # No shortest path uses a link twice, so a longer pointer is only circling a loop.
     longest_path = progress["pointers"]
     while progress["pointers"]:
         outdated, before = routes, progress
@@ -81,6 +82,7 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _first_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pointers and settled distances share one table, so that a pass is one join and one write."""
     forks = links.groupBy("node").agg(F.expr("count(*) > 1 AS is_fork")).where("is_fork")
     flagged = balanced_join(links, forks.toDF("node", "from_fork"), ["node"], "left")
     flagged = balanced_join(flagged, forks.toDF("target", "at_fork"), ["target"], "left")

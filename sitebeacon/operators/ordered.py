@@ -23,7 +23,11 @@ _MAX_SLICES = 10_000
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in the four parts that let it cross slices."""
+    """A window function in the four parts that let it cross slices.
+
+    `within_slice` is the function itself. `slice_summary` aggregates one slice, `across_slices` derives from the
+    summaries what the other slices mean for this one, and `combine` joins that with a row's own result.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]

@@ -37,7 +37,11 @@ def clashing_intervals(intervals: DataFrame, *, key: str, owner: str, place: str
 
 
 def _overlapped_runs(intervals: DataFrame) -> DataFrame:
-    """Each interval that overlaps any other, with its `number` and those of the ones that start during it."""
+    """Each interval that overlaps any other, with its `number` and the run of those that start during it.
+
+    The run goes from `first` to just before `past_last`. At one instant ends sort before starts, so intervals that
+    merely touch do not overlap.
+    """
     ends = intervals.selectExpr("key", "owner", "place", "stack(2, opens, true, closes, false) AS (time, is_start)")
     timelines = OrderedGroups(ends, ["owner"], ["time", "is_start", "key"])
     is_start = F.col("is_start")
@@ -56,7 +60,11 @@ def _overlapped_runs(intervals: DataFrame) -> DataFrame:
 
 
 def _block_members(runs: DataFrame, levels: int) -> DataFrame:
-    """At each level, the block that an interval lies in, and the up to two that it `covers` and no larger one holds."""
+    """At each level, the block that an interval lies in and the up to two that it `covers`.
+
+    Its run contains the blocks from `low` to just before `high`. These pair up into blocks of the next level,
+    except for an unpaired one at either end, which is therefore covered at this level.
+    """
     blocks = """
         stack(
             3,

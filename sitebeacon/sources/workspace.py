@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -14,6 +16,7 @@ from sitebeacon.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_live_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
+    _live_folders.add(folder)
     rows.write.parquet(folder)
     copy = spark.read.schema(rows.schema).parquet(folder)
     _folder_of_copy[copy] = folder
@@ -56,5 +60,20 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
 
 def discard(copy: DataFrame) -> None:
     """Remove the files of a DataFrame that `materialize` returned and that nothing will read again."""
-    folder = _folder_of_copy.pop(copy)
-    Files(copy.sparkSession, folder).remove_folder(folder)
+    _remove(copy.sparkSession, _folder_of_copy.pop(copy))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what this process materializes during a block once it ends. Results must be used within the block."""
+    earlier = set(_live_folders)
+    try:
+        yield
+    finally:
+        for folder in _live_folders - earlier:
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    _live_folders.remove(own_folder)
+    Files(spark, own_folder).remove_folder(own_folder)

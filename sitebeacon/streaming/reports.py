@@ -1,8 +1,9 @@
 """Streams over the versions of visit reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.functions.dates import each_between
 from sitebeacon.ingest.report_versions import REPORT_ID, upsert_reports
 from sitebeacon.plans.site_detail import VISIT
 from sitebeacon.sources.schemas import source_ddl
@@ -65,15 +66,19 @@ def stream_visit_report_match(
     stretch of the calendar as long as that range, so a row is kept with, and compared to, only rows near its time.
     """
     warehouse = Warehouse(spark, output_dir)
-    stretch = f"floor((unix_date(to_date({{}})) + {{}}) / {days_before + days_after + 1})".format
-    reach = f"sequence({stretch('completed_at', -days_after)}, {stretch('completed_at', days_before)})"
+
+    def stretch_of(day: Column | str) -> Column:
+        return F.floor(F.unix_date(F.to_date(day)) / (days_before + days_after + 1))
+
+    first_stretch = stretch_of(F.date_sub("completed_at", days_after))
+    last_stretch = stretch_of(F.date_add("completed_at", days_before))
     plans = (
         read_stream(warehouse, source, "site_facts", batches)
         .where("feed = 'VISIT'")
         .selectExpr(*VISIT, "event_date AS planned_at")
         .dropna()
         .transform(drop_repeats)
-        .selectExpr("*", f"{stretch('planned_at', 0)} AS stretch")
+        .withColumn("stretch", stretch_of("planned_at"))
     )
     completions = (
         read_stream(warehouse, source, "visit_reports", batches)
@@ -81,7 +86,7 @@ def stream_visit_report_match(
         .toDF(*VISIT, "completed_at")
         .dropna()
         .transform(drop_repeats)
-        .selectExpr("*", f"explode({reach}) AS stretch")
+        .withColumn("stretch", each_between(first_stretch, last_stretch))
     )
     matches = (
         plans.join(completions, [*VISIT, "stretch"])

@@ -9,7 +9,7 @@ from sitebeacon.session import settings
 from sitebeacon.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from sitebeacon.sources.reader import SchemaMismatch, check_source, read_source
 from sitebeacon.sources.warehouse import DATABASE_SETTING, Table, Warehouse
-from sitebeacon.sources.workspace import discard, materialize_measured, shared_folder
+from sitebeacon.sources.workspace import discard, materialize, materialize_measured, shared_folder, temporary_steps
 from tests.support import day, frame, rows_of
 
 NOTES = Table("notes", "id int, text varchar(3)", format="orc")
@@ -101,6 +101,15 @@ def test_intermediate_results_lie_in_the_shared_folder_until_discarded(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_block_removes_only_the_intermediate_results_made_in_it(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_steps(spark):
+        files = [Path(file.removeprefix("file:")) for file in materialize(earlier).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
