@@ -44,14 +44,13 @@ from sitebeacon.plans.reported_kpis import (
     project_kpi,
 )
 from sitebeacon.plans.site_detail import (
-    latest_active_investigators,
     site_detail,
     site_detail_backfill,
     site_detail_replica,
     site_milestone_details,
-    site_profile,
     site_visit_details,
 )
+from sitebeacon.plans.site_lookups import latest_active_investigators, site_profile
 from sitebeacon.portfolio.hierarchy import programme_query_aging, project_families, project_top_masters
 from sitebeacon.quality.kpi_audits import aged_query_counts, conflicting_kpi_ratings, kpi_plan_reconciliation
 from sitebeacon.quality.reconciliation import (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.operators.skew import balanced_join
-from sitebeacon.plans.site_detail import SITE
+from sitebeacon.plans.site_lookups import SITE
 from sitebeacon.sites.milestones import MILESTONES, milestone_days
 from sitebeacon.sources.reader import Source, read_load
 from sitebeacon.sources.workspace import materialize

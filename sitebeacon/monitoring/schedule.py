@@ -9,7 +9,7 @@ from sitebeacon.defaults import RUN_DATE
 from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.operators.timelines import steps
-from sitebeacon.plans.site_detail import SITE, VISIT
+from sitebeacon.plans.site_lookups import SITE, VISIT
 from sitebeacon.sites.milestones import MILESTONES
 from sitebeacon.sources.reader import Source, read_load, read_source
 

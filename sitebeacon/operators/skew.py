@@ -1,6 +1,7 @@
 """Finding the keys that dominate a table, and keeping joins balanced in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,27 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     and not as the input has files. At most 1,024 keys come back. Callers only choose a plan by them, so an error
     of the estimate never changes a result.
     """
-    spark = rows.sparkSession
-    tasks = task_count(spark)
+    return _heavy_keys_of_each([rows.selectExpr(*keys)])[0]
+
+
+def which_are_skewed(keys_by_name: Mapping[str, DataFrame]) -> set[str]:
+    """The names of those tables of key columns that have `heavy_keys`. All are measured side by side in one job."""
+    found = _heavy_keys_of_each(list(keys_by_name.values()))
+    return {name for name, heavy in zip(keys_by_name, found) if heavy}
+
+
+def _heavy_keys_of_each(tables: Sequence[DataFrame]) -> list[dict[int, float]]:
+    spark = tables[0].sparkSession
+    tasks, fewest_rows = task_count(spark), int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS)))
     most = min(max(tasks, 8), _MAX_HEAVY_KEYS)
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {most}, {16 * most})"
-    ((total, frequent),) = rows.coalesce(tasks).selectExpr("count(*)", sketch).collect()
-    threshold = max(total / most, int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS))))
-    return {key: count / total for key, count in frequent or [] if count >= threshold}
+    sketches = [
+        keys.coalesce(tasks).selectExpr(str(position), "count(*)", f"approx_top_k(xxhash64(*), {most}, {16 * most})")
+        for position, keys in enumerate(tables)
+    ]
+    return [
+        {key: count / total for key, count in frequent or [] if count >= max(total / most, fewest_rows)}
+        for _, total, frequent in sorted(reduce(DataFrame.union, sketches).collect())
+    ]
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,7 +70,8 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, ri
     """A left join in which one key may have very many rows on the right.
 
     Spark cannot split the right side of an outer join, but it can split either side of an inner join. Where the
-    right side is skewed, the matches and the unmatched rows are therefore found separately.
+    right side is skewed, the matches and the unmatched rows are therefore found separately. The hint rules out a
+    broadcast, which would leave all matches of a left row to the task that holds it.
     """
     if not right_is_skewed:
         return balanced_join(left, right, keys, "left")

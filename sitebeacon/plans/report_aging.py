@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import midnight, weekdays_through
 from sitebeacon.functions.rag import report_aging_rag
-from sitebeacon.plans.site_detail import IS_OPEN_REPORT, SITE_DETAIL, VISIT_TYPES, build_site_detail, tally_open_reports
+from sitebeacon.plans.site_detail import (
+    IS_OPEN_REPORT,
+    SITE_DETAIL,
+    VISIT_TYPES,
+    build_site_detail,
+    list_open_reports,
+    tally_open_reports,
+)
 from sitebeacon.sources.reader import Source, read_load
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -42,7 +49,7 @@ def mvr_aging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvr_aging: the age in business days of every visit report that is still open."""
-    aging = age_open_reports(tally_open_reports(spark, source, processed_date), as_of, processed_date)
+    aging = age_open_reports(list_open_reports(spark, source, processed_date), as_of, processed_date)
     return Warehouse(spark, output_dir).replace(MVR_AGING, aging)
 
 
@@ -63,7 +70,7 @@ def mvrs_overdue(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvrs_overdue: the visit reports that are open beyond their limit, per project and visit type."""
-    aging = age_open_reports(tally_open_reports(spark, source, processed_date), as_of, processed_date)
+    aging = age_open_reports(list_open_reports(spark, source, processed_date), as_of, processed_date)
     return Warehouse(spark, output_dir).replace(MVRS_OVERDUE, count_overdue(aging))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.defaults import FULL_LOADS, RUN_DATE
-from sitebeacon.functions.text import clean_site_name, decode, full_name, surname_first
-from sitebeacon.operators.latest import latest_with_ties
+from sitebeacon.functions.text import clean_site_name, decode, surname_first
 from sitebeacon.operators.skew import balanced_join, heavy_keys, left_join_many
+from sitebeacon.plans.site_lookups import NUMBERED_SITE, SITE, UNNUMBERED, VISIT, SiteLookups
 from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -41,11 +41,8 @@ SITE_DETAIL = Table(
 SITE_DETAIL_REPLICA = replace(SITE_DETAIL, name="pd_site_detail_replica")
 SITE_DETAIL_HISTORY = replace(SITE_DETAIL, name="pd_site_detail_history", partition_by="to_date(last_processed_date)")
 
-SITE = ["project_id", "int_site_id"]
-VISIT = [*SITE, "visit_id"]
 IS_OPEN_REPORT = "visit_end_date IS NOT NULL AND report_completion_date IS NULL"
 
-_NUMBERED_SITE = [*SITE, "numbering"]
 _NOT_OF_THE_VISIT = {"sponsor_ref_site_nbr", "int_pi_id", "pi_name", "site_name", "high", "low", "ceiling", "value"}
 _VISIT_DETAIL_COLUMNS = [column for column in SITE_DETAIL.types if column not in _NOT_OF_THE_VISIT]
 
@@ -89,38 +86,6 @@ def site_detail_backfill(
     )
 
 
-def latest_active_investigators(spark: SparkSession, source: Source) -> DataFrame:
-    """The investigator named in each site's latest active version, and that version's date. Ties all stay."""
-    active = read_source(spark, source, "site_history").where("active_flag = 'Y'")
-    versions = active.select("int_site_id", "int_pi_id", "event_source", "event_date")
-    return latest_with_ties(versions, ["int_site_id"], "event_date")
-
-
-def site_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Each site's latest active investigator, with name and primary facility.
-
-    Tied versions, several names under one id and several primary facilities each give a row of their own.
-    """
-    investigators = latest_active_investigators(spark, source)
-    names = (
-        read_source(spark, source, "persons")
-        .where("person_role = 'CONTACT'")
-        .select("person_id", "event_source", surname_first("first_name", "last_name"))
-        .toDF("int_pi_id", "event_source", "pi_name")
-        .distinct()
-    )
-    facilities = (
-        read_source(spark, source, "site_master")
-        .selectExpr("int_site_id", "inline(facilities)")
-        .where("primary_flag = 'Y' AND active_flag = 'Y'")
-        .selectExpr("int_site_id", "facility_name AS site_name")
-        .distinct()
-    )
-    named = balanced_join(investigators, names, ["int_pi_id", "event_source"], "left")
-    located = balanced_join(named, facilities, ["int_site_id"], "left")
-    return located.select("int_site_id", "int_pi_id", "pi_name", "site_name").distinct()
-
-
 def site_milestone_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """One load's milestones as the site detail shows them, for readers who need no visits."""
     return build_milestone_detail(spark, source, read_load(spark, source, processed_date))
@@ -129,7 +94,8 @@ def site_milestone_details(spark: SparkSession, source: Source, *, processed_dat
 def site_visit_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """One load's visits with their decoded type and every version of their report, and who wrote and signed it."""
     visits = _decoded(read_load(spark, source, processed_date).where("feed = 'VISIT'"))
-    return _with_system_name(_with_reports(spark, source, visits.distinct())).selectExpr(*_VISIT_DETAIL_COLUMNS)
+    lookups = SiteLookups(spark, source, measure=["persons", "visit_reports"])
+    return _with_system_name(_with_reports(visits.distinct(), lookups)).selectExpr(*_VISIT_DETAIL_COLUMNS)
 
 
 def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
@@ -138,38 +104,43 @@ def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) ->
     A fact appears once for each report version, site profile and site number, and not at all if the site history
     lacks its site. Text is cut last, so rows that differ only beyond a column's width stay apart.
     """
-    detail = _with_reports(spark, source, _with_sites(spark, source, facts))
+    lookups = SiteLookups(spark, source, measure=["persons", "site_master", "visit_reports"])
+    detail = _with_reports(_with_sites(facts, lookups), lookups)
     return SITE_DETAIL.conform(_with_system_name(detail), pad=True)
 
 
 def build_milestone_detail(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
     """The site detail rows of the milestones among `facts`, for which no visit report has to be read."""
-    detail = _with_sites(spark, source, facts.where("feed = 'EVENT'"))
+    lookups = SiteLookups(spark, source, measure=["persons", "site_master"])
+    detail = _with_sites(facts.where("feed = 'EVENT'"), lookups)
     return SITE_DETAIL.conform(_with_system_name(detail), pad=True)
 
 
+def list_open_reports(spark: SparkSession, source: Source, processed_date: date) -> DataFrame:
+    """The open reports that one load's site detail shows. Names cannot change which these are, so Spark reads none."""
+    lookups = SiteLookups(spark, source, measure=[])
+    return _tally(read_load(spark, source, processed_date), lookups).drop("detail_rows")
+
+
 def tally_open_reports(spark: SparkSession, source: Source, processed_date: date) -> DataFrame:
-    """How many rows (`detail_rows`) one load's site detail has for each open report, without building those rows.
+    """The open reports that one load's site detail shows, each with the number of its `detail_rows`."""
+    lookups = SiteLookups(spark, source, measure=["persons", "site_master"])
+    return _tally(read_load(spark, source, processed_date), lookups)
 
-    They are the product of the visit's distinct facts, open report versions and site descriptions. A caller that
-    does not use the number pays for none of the names behind it, because Spark then drops those joins.
-    """
-    versions = (
-        _report_versions(spark, source)
-        .where(IS_OPEN_REPORT)
-        .distinct()
-        .groupBy(*VISIT, "visit_end_date")
-        .agg(F.count("*").alias("versions"))
-    )
-    visits = _decoded(read_load(spark, source, processed_date).where("feed = 'VISIT'"))
+
+def _tally(facts: DataFrame, lookups: SiteLookups) -> DataFrame:
+    """The rows are not built: their number is the product of a visit's facts, open versions and site descriptions."""
+    open_versions = lookups.report_versions().where(IS_OPEN_REPORT)
+    versions = open_versions.groupBy(*VISIT, "visit_end_date").agg(F.count("*").alias("versions"))
+    visits = _decoded(facts.where("feed = 'VISIT'"))
     open_visits = (
         balanced_join(visits, versions.select(*VISIT).distinct(), VISIT, "left_semi")
         .distinct()
         .groupBy(*VISIT, "event_type", "numbering")
         .agg(F.count("*").alias("facts"))
     )
-    sites = _site_descriptions(spark, source).groupBy(*_NUMBERED_SITE).agg(F.count("*").alias("descriptions"))
-    return balanced_join(balanced_join(open_visits, versions, VISIT), sites, _NUMBERED_SITE).selectExpr(
+    sites = lookups.site_descriptions().groupBy(*NUMBERED_SITE).agg(F.count("*").alias("descriptions"))
+    return balanced_join(balanced_join(open_visits, versions, VISIT), sites, NUMBERED_SITE).selectExpr(
         *map(SITE_DETAIL.stored_form, ("project_id", "event_type", "visit_id", "visit_end_date")),
         "facts * versions * descriptions AS detail_rows",
     )
@@ -220,69 +191,26 @@ def _decoded(facts: DataFrame) -> DataFrame:
                 "visit_id": F.when(is_visit, F.col("visit_id")),
                 "planned_date": F.when(is_visit, F.to_date("event_date")),
                 "data_source_disp": F.col("data_source"),
-                "numbering": F.when(is_known, F.col("data_source")).otherwise("none"),
+                "numbering": F.when(is_known, F.col("data_source")).otherwise(UNNUMBERED),
             }
         )
         .drop("feed", "data_source")
     )
 
 
-def _with_sites(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
-    return balanced_join(_decoded(facts).distinct(), _site_descriptions(spark, source), _NUMBERED_SITE)
+def _with_sites(facts: DataFrame, lookups: SiteLookups) -> DataFrame:
+    return balanced_join(_decoded(facts).distinct(), lookups.site_descriptions(), NUMBERED_SITE)
 
 
-def _with_reports(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
-    """Each fact with every distinct version of its report.
+def _with_reports(facts: DataFrame, lookups: SiteLookups) -> DataFrame:
+    """Each fact with every version of its report.
 
     Milestones have no visit id and so find none. The extra key keeps those of one site from piling up in one task.
     """
     facts = facts.selectExpr("*", "IF(visit_id IS NULL, hash(hrow_id, event_date), hash(visit_id)) AS _spread")
-    versions = _report_versions(spark, source).distinct().selectExpr("*", "hash(visit_id) AS _spread")
-    is_skewed = bool(heavy_keys(_keyed_reports(spark, source), VISIT))
-    return left_join_many(facts, versions, ["_spread", *VISIT], right_is_skewed=is_skewed)
+    versions = lookups.report_versions().selectExpr("*", "hash(visit_id) AS _spread")
+    return lookups.attach(facts, versions, ["_spread", *VISIT], "visit_reports")
 
 
 def _with_system_name(facts: DataFrame) -> DataFrame:
     return facts.withColumn("data_source", decode("data_source_disp", SYSTEM_NAMES))
-
-
-def _keyed_reports(spark: SparkSession, source: Source) -> DataFrame:
-    reports = read_source(spark, source, "visit_reports")
-    return reports.withColumnsRenamed({"project_code": "project_id", "int_site_visit_id": "visit_id"})
-
-
-def _report_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """The visit reports as the site detail shows them, once for each name that their monitor and signer go by."""
-    persons = read_source(spark, source, "persons").where("person_role = 'RESOURCE'")
-    staff = persons.select("person_id", full_name("first_name", "last_name")).distinct()
-    reports = _keyed_reports(spark, source)
-    for person, role in (("visit_monitoring_cra", "monitor"), ("visit_approved_by_id", "reviewer")):
-        reports = balanced_join(reports, staff.toDF(person, role), [person], "left")
-    return reports.selectExpr(
-        *VISIT,
-        "visit_mode",
-        "reviewer",
-        "visit_start_date",
-        "visit_end_date",
-        "sys_update_date",
-        "dos AS days_on_site",
-        "monitor",
-        "first_draft AS report_submission_date",
-        "mvr_created AS report_creation_date",
-        "mvr_completion_date AS report_completion_date",
-    )
-
-
-def _site_descriptions(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct combinations of a site's numbers and profiles, under each system's way of `numbering`.
-
-    'MC' shows the sponsor's number, 'IC' falls back on its own where the sponsor gave none, and others show none.
-    """
-    numberings = """
-        stack(3, 'MC', sponsor_ref_site_nbr, 'IC', coalesce(sponsor_ref_site_nbr, string(site_id)), 'none', NULL)
-        AS (numbering, sponsor_ref_site_nbr)
-    """
-    history = read_source(spark, source, "site_history")
-    numbers = history.selectExpr("project_code AS project_id", "int_site_id", numberings).distinct()
-    profiles = site_profile(spark, source).withColumn("site_name", clean_site_name("site_name")).distinct()
-    return balanced_join(numbers, profiles, ["int_site_id"], "left")

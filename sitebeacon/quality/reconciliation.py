@@ -10,13 +10,13 @@ from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.plans.report_aging import of_known_type
 from sitebeacon.plans.site_detail import (
-    SITE,
     SITE_DETAIL,
     build_milestone_detail,
     build_replica,
     from_known_system,
     tally_open_reports,
 )
+from sitebeacon.plans.site_lookups import SITE
 from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
 
 # Each flag of the replica reconciliation and the column that it compares.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import each_between, month_number, month_start
-from sitebeacon.plans.site_detail import SITE
+from sitebeacon.plans.site_lookups import SITE
 from sitebeacon.sources.reader import Source, read_load
 
 # The milestones in their proper order, by the column that holds their day. The first five are the start-up stages.

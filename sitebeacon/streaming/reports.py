@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.functions.dates import each_between
 from sitebeacon.ingest.report_versions import REPORT_ID, upsert_reports
-from sitebeacon.plans.site_detail import VISIT
+from sitebeacon.plans.site_lookups import VISIT
 from sitebeacon.sources.schemas import source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, read_stream, run_stream

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import heavy_keys, left_join_many
-from sitebeacon.plans.site_detail import SITE, listed_sites
+from sitebeacon.plans.site_detail import listed_sites
+from sitebeacon.plans.site_lookups import SITE
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, keep_current, read_stream, run_stream

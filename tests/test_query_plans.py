@@ -8,7 +8,7 @@ from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.monitoring.backlog import mvr_overdue_worklist
 from sitebeacon.plans.report_aging import age_open_reports
 from sitebeacon.plans.reported_kpis import build_commented_kpis
-from sitebeacon.plans.site_detail import build_site_detail, tally_open_reports
+from sitebeacon.plans.site_detail import build_site_detail, list_open_reports
 from sitebeacon.session import settings
 from sitebeacon.sources.reader import read_load
 from tests.support import executed_plan
@@ -38,7 +38,7 @@ def test_the_reported_kpis_scan_each_history_once_and_force_no_broadcast(spark,
 
 def test_jobs_leave_unread_what_cannot_change_their_result(spark, tiny_tables):
     with settings(spark, NOTHING_IS_SMALL):
-        aging = executed_plan(age_open_reports(tally_open_reports(spark, tiny_tables, RUN_DATE), RUN_DATE, RUN_DATE))
+        aging = executed_plan(age_open_reports(list_open_reports(spark, tiny_tables, RUN_DATE), RUN_DATE, RUN_DATE))
         matrix = executed_plan(project_kpi_matrix(spark, tiny_tables))
         reports = executed_plan(read_current_reports(spark, tiny_tables, "int_site_id"))
     assert scans(aging, "site_facts") and not scans(aging, "persons") and not scans(aging, "site_master")

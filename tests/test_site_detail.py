@@ -4,7 +4,14 @@ import pytest
 
 from sitebeacon.defaults import FULL_LOADS
 from sitebeacon.plain_sql import statement
-from sitebeacon.plans.report_aging import MVR_AGING, MVRS_OUTSTANDING, MVRS_OVERDUE, mvr_aging, mvr_aging_kpi
+from sitebeacon.plans.report_aging import (
+    MVR_AGING,
+    MVRS_OUTSTANDING,
+    MVRS_OVERDUE,
+    mvr_aging,
+    mvr_aging_kpi,
+    mvrs_outstanding,
+)
 from sitebeacon.plans.site_detail import (
     SITE_DETAIL,
     SITE_DETAIL_HISTORY,
@@ -58,13 +65,19 @@ def test_rows_are_made_distinct_after_cleaning_but_before_cutting(spark, tmp_pat
     assert rows_of(site_detail(spark, source), "site_name") == [("North",), ("x" * 60,), ("x" * 60,)]
 
 
-@pytest.mark.parametrize("job", [site_detail, site_detail_replica])
-def test_one_key_may_hold_a_third_of_the_reports_or_of_the_site_list(spark, tmp_path, either_plan, job):
+@pytest.mark.parametrize("job", [site_detail, site_detail_replica, mvrs_outstanding])
+def test_one_key_may_hold_a_third_of_each_lookup_table(spark, tmp_path, either_plan, job):
     tables = messy_rows(seed=2)
     tables["site_facts"] += [visit("hot"), milestone()]
-    tables["site_history"].append(SITE)
-    tables["visit_reports"] += [report("hot", "2025-06-02", dos=str(number % 100)) for number in range(150)]
-    tables["site_master"] += [{"project_code": "P", "int_site_id": "S", "pi_int_id": n % 15} for n in range(20)]
+    tables["site_history"].append(SITE | {"int_pi_id": 99, "event_source": "MA"})
+    tables["visit_reports"] += [
+        report("hot", "2025-06-02", dos=str(number % 100), visit_monitoring_cra=99) for number in range(150)
+    ]
+    for number in range(20):
+        facility = {"facility_name": str(number % 5), "primary_flag": "Y", "active_flag": "Y"}
+        tables["site_master"].append({"project_code": "P", "int_site_id": "S", "facilities": [facility]})
+        person = {"person_id": 99, "event_source": "MA", "first_name": "A", "last_name": str(number % 3)}
+        tables["persons"] += [person | {"person_role": role} for role in ("CONTACT", "RESOURCE")]
     source = write_sources(tmp_path, **tables)
     assert_matches_statement(job(spark, source), job.__name__, source)
 

@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 
 from sitebeacon.operators import skew
 from sitebeacon.operators.latest import greatest_row, latest_with_ties
-from sitebeacon.operators.skew import balanced_join, broadcast_if_small, heavy_keys, left_join_many, repeat_rows
+from sitebeacon.operators.skew import (
+    balanced_join,
+    broadcast_if_small,
+    heavy_keys,
+    left_join_many,
+    repeat_rows,
+    which_are_skewed,
+)
 from sitebeacon.session import settings
 from tests.support import executed_plan, frame, rows_of
 
@@ -27,6 +34,7 @@ def test_heavy_keys_finds_the_key_with_a_third_of_the_rows(spark, skewed):
     assert heavy_keys(skewed, ["key"]) == {key_hash: pytest.approx(1 / 3, abs=0.02)}
     assert heavy_keys(skewed, ["payload"]) == {}
     assert heavy_keys(skewed.limit(0), ["key"]) == {}
+    assert which_are_skewed({"pairs": skewed, "keys": skewed.select("key"), "none": skewed.limit(0)}) == {"keys"}
 
 
 def test_balanced_join_is_split_where_a_plain_join_is_not(spark, skewed):
