@@ -8,53 +8,66 @@ from pyspark.sql import DataFrame
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.sources.warehouse import Table, Warehouse
 
-BUCKETS_SETTING = "spark.sitebeacon.upsertBuckets"
-_MAX_DEFAULT_BUCKETS = 256
+BUCKET_BYTES_SETTING = "spark.sitebeacon.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 256 * 2**20
+_MAX_BUCKETS = 4096
+_ONLY_BUCKET = "0"
+
+Buckets = list[int] | None
+"""Some buckets of a table by number, or None for the whole table."""
 
 
 class KeyedTable:
     """A table stored in hash buckets of `keys`, so that a batch reads and rewrites only the buckets it touches.
 
-    A new table gets as many buckets as `spark.sitebeacon.upsertBuckets` says, by default one for each core of
-    the cluster up to 256, and keeps that number from then on.
+    It starts as one bucket. Their number doubles whenever the average one outgrows `spark.sitebeacon.bucketBytes`.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
-        spark = warehouse.spark
-        default = min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
-        buckets = int(spark.conf.get(BUCKETS_SETTING, None) or default)
-        bucket = warehouse.last_commit(table).partition_by or f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-        self.table = replace(table, partition_by=bucket, gather=True)
-        self._warehouse = warehouse
-        self._keys = list(keys)
-
-    def bucketed_alike(self, other: Table) -> Table:
-        """`other` in the same buckets as this table, so that each of its buckets can be derived from one of these."""
-        return replace(other, partition_by=self.table.partition_by, gather=True)
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of all buckets, or of the given ones."""
-        return self._warehouse.read(self.table, buckets)
+        self._warehouse, self._table, self._keys = warehouse, table, list(keys)
+
+    def read(self, buckets: Buckets = None) -> DataFrame:
+        """The current rows."""
+        return self._warehouse.read(self._table, buckets)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
-    ) -> list[int]:
+    ) -> Buckets:
         """Store `combine(stored rows, changes)` in the buckets that `changes` touch, and return those buckets.
 
-        `changes` is read twice. A batch with the same `label` as the last one was applied before a restart and is
-        not applied again.
+        Finding the buckets reads `changes` one more time.
         """
-        touched = [bucket for (bucket,) in changes.selectExpr(self.table.partition_by).distinct().collect()]
-        applied = label is not None and label == self._warehouse.last_commit(self.table).label
-        if touched and not applied:
-            self._warehouse.replace_partitions(self.table, combine(self.read(touched), changes), touched, label)
+        layout, touched = self._layout_for_size(), None
+        if layout.partition_by != _ONLY_BUCKET and self._is_stored_as(layout):
+            touched = [bucket for (bucket,) in changes.selectExpr(layout.partition_by).distinct().collect()]
+        self._warehouse.replace_partitions(layout, combine(self.read(touched), changes), touched, label)
         return touched
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert `changes`, which hold one row per key, in place of the stored rows of those keys. Null is a key."""
         self.merge(changes, self._prefer_changes)
 
+    def refresh(self, derived: Table, derive: Callable[[DataFrame], DataFrame], changed: Buckets) -> None:
+        """Update a table whose rows for each key `derive` from this table's rows for that key, bucket by bucket."""
+        bucket = self._warehouse.last_commit(self._table).partition_by
+        layout = _in_buckets(derived, bucket)
+        outdated = changed if self._is_stored_as(layout) else None
+        self._warehouse.replace_partitions(layout, derive(self.read(outdated)), outdated)
+
+    def _layout_for_size(self) -> Table:
+        bucket_bytes = int(self._warehouse.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        buckets = min(2 ** (self._warehouse.size(self._table) // bucket_bytes).bit_length(), _MAX_BUCKETS)
+        bucket = f"pmod(xxhash64({', '.join(self._keys)}), {buckets})" if buckets > 1 else _ONLY_BUCKET
+        return _in_buckets(self._table, bucket)
+
+    def _is_stored_as(self, layout: Table) -> bool:
+        return self._warehouse.last_commit(layout).partition_by == layout.partition_by
+
     def _prefer_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         both = stored.selectExpr("*", "false AS is_change").unionByName(changes.selectExpr("*", "true AS is_change"))
         values = [column for column in stored.columns if column not in self._keys]
         return greatest_row(both, self._keys, ["is_change", *values])
+
+
+def _in_buckets(table: Table, bucket: str) -> Table:
+    return replace(table, partition_by=bucket, gather=bucket != _ONLY_BUCKET)

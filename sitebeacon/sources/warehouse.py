@@ -114,6 +114,10 @@ class Warehouse:
         wanted = folders.keys() if partitions is None else _partition_names(partitions)
         return [self._path(table, folder) for name, folder in folders.items() if name in wanted]
 
+    def size(self, table: Table) -> int:
+        """The bytes that the published rows of `table` take."""
+        return sum(map(self._files.size, self.locations(table)))
+
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The published rows of `table`, or of the given partitions; none before its first commit."""
         return self.spark.read.format(table.format).schema(table.schema).load(self.locations(table, partitions))
@@ -126,10 +130,12 @@ class Warehouse:
         self._commit(table, before, written, label)
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable, label: str | None = None) -> None:
-        """Make `rows` the content of these partitions, emptying those without rows. All others stay as they are."""
-        before, replaced = self.last_commit(table), _partition_names(partitions)
-        written = self._write(table, rows)
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Iterable | None, label: str | None = None
+    ) -> None:
+        """Make `rows` the content of the given partitions, or of all, emptying those without rows. Others stay."""
+        before, written = self.last_commit(table), self._write(table, rows)
+        replaced = {*before.folders, *written} if partitions is None else _partition_names(partitions)
         if strays := written.keys() - replaced:
             raise ValueError(f"{table.name}: rows lie outside the partitions to replace, in {sorted(strays)}")
         kept = {name: folder for name, folder in before.folders.items() if name not in replaced}

@@ -63,18 +63,17 @@ def stream_kpi_escalations(
     """
     warehouse = Warehouse(spark, output_dir)
     history = KeyedTable(warehouse, RATINGS, PLAN_KPI)
-    alerts = history.bucketed_alike(ESCALATIONS)
     colours = colour_codes(read_source(spark, source, "plan_structure"))
 
     def worst(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return stored.unionByName(arrived).groupBy(*PLAN_KPI, "action_date").agg(F.max("severity").alias("severity"))
 
     def apply(batch: DataFrame, _: str) -> None:
-        if touched := history.merge(ratings_in(batch, colours), worst):
-            warehouse.replace_partitions(alerts, escalations(history.read(touched)), touched)
+        touched = history.merge(ratings_in(batch, colours), worst)
+        history.refresh(ESCALATIONS, escalations, touched)
 
-    run_stream(warehouse, alerts, read_stream(warehouse, source, "attribute_history", batches), apply)
-    return warehouse.read(alerts)
+    run_stream(warehouse, ESCALATIONS, read_stream(warehouse, source, "attribute_history", batches), apply)
+    return warehouse.read(ESCALATIONS)
 
 
 def stream_kpi_review_sessions(
@@ -102,7 +101,14 @@ def stream_kpi_review_sessions(
     def joined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return merge_sessions(stored.unionByName(arrived), plan, "changes", timedelta(minutes=gap_minutes))
 
-    run_stream(warehouse, REVIEW_SESSIONS, changes, lambda batch, label: table.merge(batch, joined, label), cache=True)
+    def apply_once(batch: DataFrame, label: str) -> None:
+        if warehouse.last_commit(REVIEW_SESSIONS).label != label:
+            table.merge(batch, joined, label)
+        else:
+            # Its changes were counted before a restart, but the stream's state advances only if the batch is read.
+            batch.count()
+
+    run_stream(warehouse, REVIEW_SESSIONS, changes, apply_once, cache=True)
     return table.read()
 
 

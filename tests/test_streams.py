@@ -46,6 +46,8 @@ def test_stops_just_before_and_after_a_commit_lose_and_double_nothing(spark, mes
         if fate != "commit":
             raise OSError(fate)
 
+    # Every table looks large from its first commit on, so the stops also hit it while it is being split into buckets.
+    monkeypatch.setattr(Warehouse, "size", lambda warehouse, table: 2**29 * bool(warehouse.locations(table)))
     monkeypatch.setattr(Files, "rename", unreliable)
     for stop in ("stop before", "stop after"):
         with pytest.raises(StreamingQueryException, match=stop):
@@ -64,6 +66,16 @@ def test_late_ratings_amend_and_withdraw_alerts(deliver):
     assert alerts == [("L", "K", at("2025-02-01"), "GREEN")]
 
 
+def test_alerts_in_untouched_buckets_stay(deliver, monkeypatch):
+    monkeypatch.setattr(Warehouse, "size", lambda warehouse, table: 2**30)
+    codes = [{"structure_code": "R", "kind": "VALUE", "description": "Red"}]
+    history = [rating("2025-01-01") | {"structure_code": f"L{number}"} for number in range(30)]
+    earlier = deliver(stream_kpi_escalations, plan_structure=codes, attribute_history=history)
+    assert len(earlier) == 30
+    assert deliver(stream_kpi_escalations, attribute_history=[rating("2025-02-01", "no colour")]) == earlier
+    assert deliver(stream_kpi_escalations, attribute_history=[rating("2025-02-01")])[1:] == earlier
+
+
 def test_a_late_change_joins_two_sessions(deliver):
     first, last = rating("2025-01-01 09:00"), rating("2025-01-01 10:00")
     assert len(deliver(stream_kpi_review_sessions, attribute_history=[first, last])) == 2

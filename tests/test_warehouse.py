@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyarrow import orc
 from pyspark.errors import PySparkException
 
 from sitebeacon.session import settings
-from sitebeacon.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import SchemaMismatch, check_source, read_source
 from sitebeacon.sources.warehouse import DATABASE_SETTING, Table, Warehouse
 from sitebeacon.sources.workspace import discard, materialize, materialize_measured, shared_folder, temporary_steps
@@ -71,17 +72,18 @@ def test_appending_under_the_same_label_adds_no_copy(spark, warehouse):
     assert rows_of(warehouse.read(NOTES)) == [(1, "one"), (2, "two")]
 
 
-def test_an_upsert_rewrites_only_the_touched_buckets(spark, warehouse):
-    stored = [(None, "old"), *[(key, "old") for key in range(100)]]
-    with settings(spark, {BUCKETS_SETTING: "10"}):
-        KeyedTable(warehouse, NOTES, ["id"]).upsert(notes(spark, *stored))
-    before = set(warehouse.locations(NOTES))
+def test_a_grown_table_is_split_and_an_upsert_rewrites_only_the_touched_buckets(spark, warehouse):
+    stored, table = [(None, "old"), *[(key, "old") for key in range(100)]], KeyedTable(warehouse, NOTES, ["id"])
+    table.upsert(notes(spark, *stored[:50]))
+    assert len(warehouse.locations(NOTES)) == 1
 
-    table = KeyedTable(warehouse, NOTES, ["id"])
-    table.upsert(notes(spark, (None, "new"), (0, None)))
+    with patch.object(warehouse, "size", return_value=2**30):
+        table.upsert(notes(spark, *stored[50:]))
+        before = set(warehouse.locations(NOTES))
+        table.upsert(notes(spark, (None, "new"), (0, None)))
     assert rows_of(table.read()) == [(None, "new"), (0, None), *stored[2:]]
-    assert len(before) == 10
-    assert len(before & set(warehouse.locations(NOTES))) >= 8
+    assert len(before) == 8
+    assert len(before & set(warehouse.locations(NOTES))) >= 6
 
 
 def test_a_source_with_another_schema_is_refused(spark, tiny_tables):
