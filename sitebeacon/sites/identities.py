@@ -74,11 +74,14 @@ def _where_several(records: DataFrame, column: str, per: list[str]) -> DataFrame
 
 
 def _id_clues(records: DataFrame) -> DataFrame:
-    """The clues that involve the id. Those from the surname carry an `initial` on which their holders must agree."""
+    """The clues that involve the id. Those from the surname carry an `initial` on which their holders must agree.
+
+    Two surnames are a slip apart if leaving out at most one letter of each makes them equal.
+    """
     records = _where_several(records, "spelling", per=["person_id"])
     slips = f"""
-        IF(length(surname) < {_SHORTEST_MISSPELT_SURNAME}, array(surname),
-           transform(sequence(1, length(surname) + 1), position -> overlay(surname, '', position, 1)))
+        IF(length(surname) < {_SHORTEST_MISSPELT_SURNAME}, array(xxhash64(surname)),
+           transform(sequence(1, length(surname) + 1), position -> xxhash64(overlay(surname, '', position, 1))))
     """
     by_surname = records.selectExpr("*", f"explode({slips}) AS variant").selectExpr(
         "spelling", "concat_ws('/', 'surname', person_id, variant) AS clue", "nullif(left(given, 1), '') AS initial"
