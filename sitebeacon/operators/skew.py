@@ -49,7 +49,7 @@ def _heavy_keys_of_each(tables: Sequence[DataFrame]) -> list[dict[int, float]]:
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose heavy keys adaptive execution can always split over several tasks.
+    """An equi-join whose heavy keys adaptive execution can split over several tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. A side that was just grouped by the keys, or a grouping by them afterwards, silently

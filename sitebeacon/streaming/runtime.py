@@ -13,7 +13,7 @@ from dataclasses import replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebeacon.session import is_local, settings
+from sitebeacon.session import STATE_ON_DISK, is_local, settings
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source, source_path
@@ -88,7 +88,7 @@ def run_stream(
         .foreachBatch(hand_over)
         .trigger(availableNow=True)
     )
-    with settings(warehouse.spark, _state_partitions(warehouse.spark)):
+    with settings(warehouse.spark, state_defaults(warehouse.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -103,11 +103,15 @@ def keep_current(warehouse: Warehouse, table: Table, keys: Sequence[str], aggreg
     return keyed.read()
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Every state partition commits files in every batch, so one machine gets one per core and not Spark's 200."""
-    name = "spark.sql.shuffle.partitions"
-    is_default = spark.conf.get(name, None) is None
-    return {name: str(spark.sparkContext.defaultParallelism)} if is_default and is_local(spark) else {}
+def state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream starts with where the session has made no choice of its own.
+
+    A cluster keeps the state on disk. One machine gets a state partition per core instead of Spark's 200, since
+    each of them commits files in every batch.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = per_core if is_local(spark) else STATE_ON_DISK
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def _split_for_replay(warehouse: Warehouse, source: str, name: str, batches: int) -> str:

@@ -1,17 +1,19 @@
 """Streams survive stops, take in files that land later, and correct themselves for late rows."""
 
 import uuid
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sitebeacon.jobs import JOBS
+from sitebeacon.session import STATE_ON_DISK
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.streaming.kpis import stream_kpi_escalations, stream_kpi_review_sessions, stream_query_aging_kpi
 from sitebeacon.streaming.reports import stream_open_reports, stream_visit_report_match
-from sitebeacon.streaming.runtime import read_stream, run_stream
+from sitebeacon.streaming.runtime import read_stream, run_stream, state_defaults
 from tests.support import arrow_table, assert_matches_statement, at, executed_plan, rows_of, write_sources
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")] + ["visit_report_upsert"]
@@ -119,3 +121,13 @@ def test_a_file_arrives_in_several_batches_that_are_planned_adaptively(spark, me
     run_stream(warehouse, Table("unused", "id int"), stream, record_plan)
     assert len(plans) == 4
     assert all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
+
+
+def test_state_defaults_yield_to_the_settings_of_the_session():
+    def defaults(master, conf):
+        context = SimpleNamespace(master=master, defaultParallelism=2)
+        return state_defaults(SimpleNamespace(conf=conf, sparkContext=context))
+
+    assert defaults("yarn", {}) == STATE_ON_DISK
+    assert defaults("yarn", dict.fromkeys(STATE_ON_DISK, "chosen")) == {}
+    assert defaults("local[2]", {}) == {"spark.sql.shuffle.partitions": "2"}
