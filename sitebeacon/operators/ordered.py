@@ -109,11 +109,13 @@ class OrderedGroups:
         """One row per key and position in the order, with these aggregates.
 
         Light groups are shuffled once for both this and `annotate`. Heavy ones may consist of copies, which
-        have to be folded before any shuffle.
+        have to be folded before any shuffle. Their rows then carry a column with their slice, so that one
+        partitioning serves every following `annotate`.
         """
+        position = [*self._keys, *self._order, *also_by]
         if not self._cuts:
-            rows = rows.repartition(*self._keys)
-        return rows.groupBy(*self._keys, *self._order, *also_by).agg(*aggregates)
+            return rows.repartition(*self._keys).groupBy(*position).agg(*aggregates)
+        return self._sliced(rows.groupBy(*position).agg(*aggregates))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """`rows` with a column for each measure."""
@@ -149,6 +151,8 @@ class OrderedGroups:
         return sorted(set(self._with_position(rows).approxQuantile("_position", fractions, 0.25 / slices)))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
+        if _SLICE in rows.columns:
+            return rows
         cutter = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_range")
         numbered = f"coalesce(CAST(_range AS int), {_UNSLICED}) AS {_SLICE}"
         return cutter.transform(self._with_position(rows)).selectExpr(*rows.columns, numbered)

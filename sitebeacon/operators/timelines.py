@@ -17,7 +17,8 @@ def steps(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFr
     """One row per key and instant, with the `previous_time` and `previous_value` of that key."""
     timelines = OrderedGroups(rows, keys, [time])
     instants = timelines.collapse(rows, F.max(value).alias(value))
-    return timelines.annotate(instants, previous_time=previous(time), previous_value=previous(value))
+    stepped = timelines.annotate(instants, previous_time=previous(time), previous_value=previous(value))
+    return stepped.selectExpr(*keys, time, value, "previous_time", "previous_value")
 
 
 def periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
