@@ -54,9 +54,13 @@ class Files:
 
     def write_text(self, file: str, text: str) -> None:
         """Create a small text file. Fails if it exists."""
+        self.write_bytes(file, text.encode())
+
+    def write_bytes(self, file: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
         stream = self._system.create(self._path(file), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
