@@ -18,6 +18,7 @@ from functools import cached_property, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +157,7 @@ class _RecordWriter:
     """The record files of one attempt of one task."""
 
     def __init__(self, folder: str, file_bytes: int):
-        self._system, self._folder = FileSystem.from_uri(folder)
+        self._system, self._folder = _open_folder(folder)
         self._file_bytes, self._part, self._attempt = file_bytes, TaskContext.get().partitionId(), uuid.uuid4().hex
         self._stream, self._name, self._files, self._tokens = None, None, 0, 0
 
@@ -187,8 +188,12 @@ class _RecordWriter:
             self._stream = None
 
 
+def _open_folder(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(folder, safe=":/@"))
+
+
 def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _open_folder(folder)
     rows, held_bytes = [], 0
     for name, entries in groupby((entry for batch in batches for entry in rows_in(batch)), key=itemgetter(0)):
         with system.open_input_file(f"{path}/{name}") as file:
