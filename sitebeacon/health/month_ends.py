@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import HISTORY_START, RUN_DATE
 from sitebeacon.functions.dates import each_between, last_month_ended_by, month_ends, month_number, month_start
 from sitebeacon.functions.rag import AMBER, GREEN, RED, change_order_rag, colour_of
@@ -21,6 +22,7 @@ KPI_MONTH_ENDS = Table(
 )
 
 
+@command
 def kpi_month_end_backfill(
     spark: SparkSession,
     source: Source,
@@ -33,12 +35,14 @@ def kpi_month_end_backfill(
 
     Only the months of the range are replaced, and only they are returned.
     """
-    warehouse, months = Warehouse(spark, output_dir), month_ends(first_day, last_day)
+    warehouse = Warehouse.fed_by(spark, source, ["attribute_history", "plan_structure"], output_dir)
+    months = month_ends(first_day, last_day)
     snapshots = colours_at_month_ends(read_ratings(spark, source), first_day, last_day)
     warehouse.replace_partitions(KPI_MONTH_ENDS, snapshots, months)
     return warehouse.read(KPI_MONTH_ENDS, months)
 
 
+@command
 def change_order_backfill(
     spark: SparkSession, source: Source, *, first_day: date = HISTORY_START, last_day: date = RUN_DATE
 ) -> DataFrame:

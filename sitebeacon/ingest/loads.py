@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import FULL_LOADS, PREVIOUS_LOAD, RUN_DATE
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.operators.skew import repeat_rows
 from sitebeacon.plans.site_detail import VISIT_TYPES, from_known_system
-from sitebeacon.sources.reader import Source, check_source, in_loads, read_load, read_source
+from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_source
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -29,25 +30,29 @@ CURRENT_FACTS = Table(
 )
 
 
+@command
 def site_facts_intake(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Validate the milestone and visit feeds, store the good rows by load and quarantine the rest with a reason.
 
-    Input with another schema is refused. The load dates in the input replace what was stored for them, so a rerun
-    adds no second copy and earlier loads stay. Returns the stored rows of those loads per feed and outcome.
+    Input with another schema is refused. A delivery is merged into what is stored for its load dates: each row is
+    kept as often as any one delivery had it, so late rows are added and a rerun adds no second copy. Returns the
+    stored rows of those loads per feed and outcome.
     """
-    check_source(spark, source, "site_facts")
+    check_sources(spark, source, "site_facts", strict=True)
     warehouse = Warehouse(spark, output_dir)
     facts = read_source(spark, source, "site_facts")
     load_dates = [load_date for (load_date,) in facts.selectExpr(_LOAD_DATE).distinct().collect()]
-    judged = facts.withColumn("outcome", _defect())
 
-    sound = judged.where("outcome IS NULL").groupBy(*facts.columns).agg(F.count("*").alias("times_received"))
+    sound = _most_received(warehouse.read(ACCEPTED_FACTS, load_dates), facts.where(_defect().isNull()))
     warehouse.replace_partitions(ACCEPTED_FACTS, sound, load_dates)
     accepted = warehouse.read(ACCEPTED_FACTS, load_dates)
 
-    repeats = accepted.selectExpr(*facts.columns, "'repeat' AS outcome", "times_received - 1 AS copies")
-    rejected = judged.where("outcome IS NOT NULL").unionByName(repeat_rows(repeats, "copies"))
-    warehouse.replace_partitions(QUARANTINED_FACTS, rejected, load_dates)
+    held = warehouse.read(QUARANTINED_FACTS, load_dates).where("outcome <> 'repeat'")
+    defective = _most_received(held.withColumn("times_received", F.lit(1)), facts.where(_defect().isNotNull()))
+    rejected = defective.withColumn("outcome", _defect()).union(
+        accepted.selectExpr(*facts.columns, "times_received - 1", "'repeat'")
+    )
+    warehouse.replace_partitions(QUARANTINED_FACTS, repeat_rows(rejected, "times_received"), load_dates)
     return (
         accepted.selectExpr(*facts.columns, "'accepted' AS outcome")
         .unionByName(warehouse.read(QUARANTINED_FACTS, load_dates))
@@ -56,6 +61,7 @@ def site_facts_intake(spark: SparkSession, source: Source, *, output_dir: str |
     )
 
 
+@command
 def site_facts_merge(
     spark: SparkSession, source: Source, *, load_dates: Sequence[date] = FULL_LOADS, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,7 +70,7 @@ def site_facts_merge(
     The table is published after each load together with that load's date. Loads up to that date are skipped, so a
     stopped run resumes where it was.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["site_facts"], output_dir)
     for load_date in sorted(load_dates):
         applied = warehouse.last_commit(CURRENT_FACTS).label
         if applied is None or date.fromisoformat(applied) < load_date:
@@ -73,6 +79,7 @@ def site_facts_merge(
     return warehouse.read(CURRENT_FACTS)
 
 
+@command
 def site_load_diff(
     spark: SparkSession, source: Source, *, old_load: date = PREVIOUS_LOAD, new_load: date = RUN_DATE
 ) -> DataFrame:
@@ -101,22 +108,32 @@ def site_load_diff(
     )
 
 
+@command
 def load_completeness(spark: SparkSession, source: Source, *, min_share: float = 0.9) -> DataFrame:
     """Whether each load of each feed looks complete enough to be used as the processed date.
 
     The latest stamp may belong to a load that is still running. A load is complete if it has at least `min_share`
-    of the rows of the largest of the three before it. Rows stamped off midnight are `stray_rows`: no reporting
-    table ever sees them. The window runs over one row per day.
+    of the rows of the last complete load before it; the first is taken to be complete. Rows stamped off midnight
+    are `stray_rows`: no reporting table ever sees them, and they make no load. The window runs over one row per day.
     """
-    three_before = Window.partitionBy("feed").orderBy("load_date").rowsBetween(-3, -1)
+    before = Window.partitionBy("feed").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def is_complete(rows: Column, last_complete: Column) -> Column:
+        return F.coalesce(F.try_divide(rows, last_complete) >= min_share, F.lit(True)) & (rows > 0)
+
+    last_complete = F.aggregate(
+        "earlier", F.lit(0).cast("bigint"), lambda last, rows: F.when(is_complete(rows, last), rows).otherwise(last)
+    )
     at_midnight = f"last_processed_date = CAST({_LOAD_DATE} AS timestamp_ntz)"
     return (
         read_source(spark, source, "site_facts")
         .where("last_processed_date IS NOT NULL")
         .groupBy(F.expr(f"{_LOAD_DATE} AS load_date"), "feed")
         .agg(F.expr(f"count_if({at_midnight}) AS load_rows"), F.expr(f"count_if(NOT {at_midnight}) AS stray_rows"))
-        .withColumn("share_of_earlier", F.try_divide("load_rows", F.max("load_rows").over(three_before)))
-        .withColumn("is_complete", F.coalesce(F.col("share_of_earlier") >= min_share, F.col("load_rows") > 0))
+        .withColumn("earlier", F.collect_list("load_rows").over(before))
+        .withColumn("share_of_earlier", F.try_divide("load_rows", last_complete))
+        .withColumn("is_complete", is_complete(F.col("load_rows"), last_complete))
+        .drop("earlier")
     )
 
 
@@ -129,6 +146,13 @@ def apply_load(current: DataFrame, load: DataFrame, load_date: date) -> DataFram
     return merged.withColumn("is_deleted", F.col("last_seen") < loaded_on)
 
 
+def _most_received(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each distinct row with the greater of its stored `times_received` and its count in the delivery."""
+    earlier = stored.selectExpr(*delivered.columns, "times_received AS before", "0 AS now")
+    both = earlier.union(delivered.selectExpr("*", "0", "1"))
+    return both.groupBy(*delivered.columns).agg(F.expr("greatest(sum(before), sum(now)) AS times_received"))
+
+
 def _defect() -> Column:
     """The first rule that a row breaks; null for a sound row."""
     lacks_key = "hrow_id IS NULL OR project_id IS NULL OR int_site_id IS NULL OR (feed = 'VISIT' AND visit_id IS NULL)"

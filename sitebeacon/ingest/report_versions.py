@@ -1,7 +1,10 @@
 """The current version of each visit report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebeacon.commands import command
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import Source, read_source
@@ -16,6 +19,7 @@ _SAVED_AT = "sys_update_date"
 _PRECEDENCE = [_SAVED_AT, *[name for name in SOURCE_SCHEMAS["visit_reports"] if name not in (REPORT_ID, _SAVED_AT)]]
 
 
+@command
 def visit_report_upsert(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
@@ -23,19 +27,19 @@ def visit_report_upsert(
 
     A later run with the same output folder takes only the files that have arrived since.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["visit_reports"], output_dir)
+    current = KeyedTable(warehouse, CURRENT_REPORTS, [REPORT_ID])
     deliveries = read_stream(warehouse, source, "visit_reports", batches)
-    run_stream(warehouse, CURRENT_REPORTS, deliveries, lambda delivery, _: upsert_reports(warehouse, delivery))
-    return warehouse.read(CURRENT_REPORTS)
+    run_stream(warehouse, CURRENT_REPORTS, deliveries, partial(upsert_reports, current))
+    return current.read()
 
 
-def upsert_reports(warehouse: Warehouse, delivery: DataFrame, table: Table = CURRENT_REPORTS) -> None:
-    """Merge a delivery of report versions into a stored table of current reports.
+def upsert_reports(current: KeyedTable, delivery: DataFrame, label: str) -> DataFrame:
+    """Merge a delivery of report versions into a stored table of current reports, and return what changed.
 
     A stored row only yields to a greater one, so a late, repeated or replayed delivery does no harm.
     """
-    current = KeyedTable(warehouse, table, [REPORT_ID])
-    current.merge(delivery, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
+    return current.merge(delivery, lambda stored, arrived: current_versions(stored.unionByName(arrived)), label)
 
 
 def current_versions(reports: DataFrame, *columns: str) -> DataFrame:

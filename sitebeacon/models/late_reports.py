@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import TRAINING_CUTOFF
 from sitebeacon.functions.dates import weekdays_through
 from sitebeacon.ingest.report_versions import REPORT_ID, read_current_reports
@@ -21,6 +22,7 @@ _REPORT_FEATURES = ["project_code", "visit_mode", "visit_monitoring_cra"]
 _FEATURES = [*_REPORT_FEATURES, "end_weekday"]
 
 
+@command
 def late_report_risk(
     spark: SparkSession,
     source: Source,
@@ -34,7 +36,7 @@ def late_report_risk(
     A report is late if it is unfinished or took more than ten weekdays. The result shows the outcome beside the
     risk, so that the model can be judged on visits that it has not seen.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["visit_reports"], output_dir)
     on_time = weekdays_through("visit_end_date", "mvr_completion_date") <= VISIT_LIMIT
     ended_on = F.to_date("visit_end_date")
     visits = materialize(

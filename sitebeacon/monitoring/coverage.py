@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -14,12 +15,14 @@ MONTHLY_SITE_SKETCHES = Table("monthly_site_sketches", "month_start date, report
 _REGISTER_BITS = 14
 
 
+@command
 def approx_sites_visited(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """The estimated number of different sites visited in each month, and in the twelve months that end with it.
 
     One sketch of bounded size per month is stored, from which `sites_visited_between` answers for any range.
     Ids are hashed first, because the sketch would skip an empty text.
     """
+    warehouse = Warehouse.fed_by(spark, source, ["visit_reports"], output_dir)
     sketches = (
         read_source(spark, source, "visit_reports")
         .where("int_site_id IS NOT NULL AND visit_start_date IS NOT NULL")
@@ -30,8 +33,7 @@ def approx_sites_visited(spark: SparkSession, source: Source, *, output_dir: str
         )
     )
     return (
-        Warehouse(spark, output_dir)
-        .replace(MONTHLY_SITE_SKETCHES, sketches)
+        warehouse.replace(MONTHLY_SITE_SKETCHES, sketches)
         .selectExpr("*", "explode(sequence(0, 11)) AS months_later")
         .groupBy(F.expr("add_months(month_start, months_later) AS month_start"))
         .agg(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import midnight
 from sitebeacon.functions.rag import change_order_rag, data_entry_rag, payment_rag, query_aging_rag
@@ -21,6 +22,7 @@ QUERY_AGING_KPI = Table("query_aging_kpi", f"project_id string, {_RATING.format(
 DATA_ENTRY_KPI = Table("site_data_entry_kpi", f"project_id string, {_RATING.format('double')}")
 
 
+@command
 def change_order_kpi(
     spark: SparkSession,
     source: Source,
@@ -30,32 +32,39 @@ def change_order_kpi(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table co_status_kpi: each project rated by the age of its unsigned change orders."""
+    warehouse = Warehouse.fed_by(spark, source, ["project_contracts"], output_dir)
     rated = rate_change_orders(read_source(spark, source, "project_contracts"), as_of, processed_date)
-    return Warehouse(spark, output_dir).replace(CHANGE_ORDER_KPI, rated)
+    return warehouse.replace(CHANGE_ORDER_KPI, rated)
 
 
+@command
 def investigator_payments_kpi(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table investigator_payments_kpi: every investigator payment score with its band."""
+    warehouse = Warehouse.fed_by(spark, source, ["scorecards"], output_dir)
     rated = rate_payments(read_source(spark, source, "scorecards"), processed_date)
-    return Warehouse(spark, output_dir).replace(PAYMENTS_KPI, rated)
+    return warehouse.replace(PAYMENTS_KPI, rated)
 
 
+@command
 def query_aging_kpi(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table query_aging_kpi: each project rated by the percentage of its data queries older than 30 days."""
+    warehouse = Warehouse.fed_by(spark, source, ["data_queries"], output_dir)
     rated = rate_query_aging(read_source(spark, source, "data_queries"), processed_date)
-    return Warehouse(spark, output_dir).replace(QUERY_AGING_KPI, rated)
+    return warehouse.replace(QUERY_AGING_KPI, rated)
 
 
+@command
 def site_data_entry_kpi(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table site_data_entry_kpi: each project rated by its median time to data entry."""
+    warehouse = Warehouse.fed_by(spark, source, ["scorecards"], output_dir)
     rated = rate_data_entry(read_source(spark, source, "scorecards"), processed_date)
-    return Warehouse(spark, output_dir).replace(DATA_ENTRY_KPI, rated)
+    return warehouse.replace(DATA_ENTRY_KPI, rated)
 
 
 def rate_change_orders(contracts: DataFrame, as_of: date, processed_date: date) -> DataFrame:

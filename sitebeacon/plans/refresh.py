@@ -1,20 +1,20 @@
-"""Refreshing all thirteen reporting tables in one run that can be resumed."""
+"""Refreshing all thirteen reporting tables in one run."""
 
-import hashlib
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebeacon.defaults import RUN_DATE
+from sitebeacon.commands import command
+from sitebeacon.defaults import PREVIOUS_LOAD, RUN_DATE
 from sitebeacon.plans import computed_kpis, report_aging, reported_kpis, site_detail
+from sitebeacon.session import side_by_side
 from sitebeacon.sources.files import Files
-from sitebeacon.sources.reader import check_source, read_load, read_source, source_path
+from sitebeacon.sources.fixed_places import FixedPlaces
+from sitebeacon.sources.reader import Source, check_sources, read_load, read_source, source_path
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS
-from sitebeacon.sources.warehouse import Warehouse
+from sitebeacon.sources.warehouse import Table, Warehouse
 
 TABLE_OF_JOB = {
     "site_detail": site_detail.SITE_DETAIL,
@@ -33,6 +33,7 @@ TABLE_OF_JOB = {
 }
 
 
+@command
 def full_refresh(
     spark: SparkSession,
     source: str,
@@ -40,36 +41,80 @@ def full_refresh(
     as_of: date = RUN_DATE,
     processed_date: date = RUN_DATE,
     output_dir: str | None = None,
-    run_id: str | None = None,
 ) -> DataFrame:
     """Refresh all thirteen reporting tables from the sources, and count the rows of each.
 
-    Nothing is written unless every source has its declared schema. Each table is published with `run_id`, and a
-    run skips the tables that already carry its id, so after a stop it is simply started again. The id defaults to
-    a digest of the dates and of the sources' sizes and modification times; name a new one to force a rebuild.
+    Nothing is written if a source lacks a declared column. A run that was stopped is simply started again: it skips
+    the tables that it had finished, unless the dates or any source file have changed since. After a run that
+    finished, the next one rebuilds everything.
     """
-    _for_each(spark, list(SOURCE_SCHEMAS), lambda name: check_source(spark, source, name))
-    warehouse = Warehouse(spark, output_dir)
-    run_id = run_id or f"{processed_date}/{as_of}/{_fingerprint(spark, source)}"
-    run = _Run(warehouse, source, as_of, processed_date, run_id)
-    chains = [run.refresh_report_aging, run.refresh_reported_kpis, run.refresh_computed_kpis, run.refresh_replica]
-    _for_each(spark, chains, lambda refresh: refresh())
-
-    counts = [
-        warehouse.read(table).selectExpr(f"'{job}' AS job", "count(*) AS row_count")
-        for job, table in TABLE_OF_JOB.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    warehouse = Warehouse.fed_by(spark, source, SOURCE_SCHEMAS, output_dir)
+    files, log = Files(spark, warehouse.root), f"{warehouse.root}/_refreshes"
+    number = int((files.last_name(log, "finished-") or "0").removeprefix("finished-")) + 1
+    run_id = f"{number}/{processed_date}/{as_of}/{_fingerprint(spark, source)}"
+
+    def store(job: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = TABLE_OF_JOB[job]
+        if warehouse.holds(table, run_id):
+            return warehouse.read(table)
+        return warehouse.replace(table, build(), label=run_id)
+
+    _Refresh(spark, source, as_of, processed_date, store).run()
+    files.write_text(f"{log}/finished-{number:08d}", run_id)
+    return _row_counts({job: warehouse.read(table) for job, table in TABLE_OF_JOB.items()})
+
+
+@command
+def reporting_publish(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_date: date = PREVIOUS_LOAD,
+    second_date: date = RUN_DATE,
+    first_with_value: bool = False,
+    second_without_value: bool = False,
+    database: str = "trial_reporting",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish two successive refreshes under fixed names and places that any tool can open.
+
+    Each date serves as both the as-of and the processed date of its refresh. By default the first has the older
+    layout of mvr_aging_kpi, without `value`, and the second the current one. Returns the rows and columns that each
+    table showed under its name after each refresh.
+    """
+    with FixedPlaces(spark, output_dir, database) as places:
+        first = publish_refresh(places, source, first_date, first_date, without_value=not first_with_value)
+        second = publish_refresh(places, source, second_date, second_date, without_value=second_without_value)
+    return first.union(second)
+
+
+def publish_refresh(
+    places: FixedPlaces, source: Source, as_of: date, processed_date: date, *, without_value: bool = False
+) -> DataFrame:
+    """Build all thirteen tables out of sight, publish them, and report what each then shows under its name."""
+    spark, tables = places.spark, _tables(without_value)
+    check_sources(spark, source, *SOURCE_SCHEMAS)
+    _Refresh(spark, source, as_of, processed_date, lambda job, build: places.stage(tables[job], build())).run()
+    places.publish()
+    shown = {job: spark.table(places.name(table)) for job, table in tables.items()}
+    report = [(processed_date, job, rows, ",".join(shown[job].columns)) for job, rows in _row_counts(shown).collect()]
+    return spark.createDataFrame(report, "processed_date date, job string, row_count bigint, column_names string")
+
 
+class _Refresh:
+    """The four chains of tables in one refresh. No chain reads the tables of another.
 
-class _Run:
-    """The four chains of tables in one refresh. No chain reads the tables of another."""
+    `store` takes the name of a job and a function that builds its rows, and returns them as stored.
+    """
 
-    def __init__(self, warehouse: Warehouse, source: str, as_of: date, processed_date: date, run_id: str):
-        self.warehouse, self.spark, self.source = warehouse, warehouse.spark, source
-        self.as_of, self.processed_date, self.run_id = as_of, processed_date, run_id
+    def __init__(self, spark: SparkSession, source: Source, as_of: date, processed_date: date, store: Callable):
+        self.spark, self.source, self.as_of, self.processed_date = spark, source, as_of, processed_date
+        self._store = store
 
-    def refresh_report_aging(self) -> None:
+    def run(self) -> None:
+        side_by_side(self.spark, [self._report_aging, self._reported_kpis, self._computed_kpis, self._replica])
+
+    def _report_aging(self) -> None:
         facts = read_load(self.spark, self.source, self.processed_date)
         detail = self._table("site_detail", site_detail.build_site_detail, self.spark, self.source, facts)
         reports = report_aging.open_reports_in(detail)
@@ -78,19 +123,19 @@ class _Run:
         self._table("mvrs_overdue", report_aging.count_overdue, aging)
         self._table("mvr_aging_kpi", report_aging.rate_report_aging, aging, outstanding, self.processed_date)
 
-    def refresh_reported_kpis(self) -> None:
+    def _reported_kpis(self) -> None:
         kpis = self._table("kpi_raw", reported_kpis.build_commented_kpis, self.spark, self.source, self.processed_date)
         categories = self._table("kpi_category_raw", reported_kpis.roll_up, kpis)
         self._table("project_kpi", reported_kpis.present, kpis, categories, self.processed_date)
 
-    def refresh_computed_kpis(self) -> None:
+    def _computed_kpis(self) -> None:
         contracts, scorecards, data_queries = map(self._source, ("project_contracts", "scorecards", "data_queries"))
         self._table("change_order_kpi", computed_kpis.rate_change_orders, contracts, self.as_of, self.processed_date)
         self._table("investigator_payments_kpi", computed_kpis.rate_payments, scorecards, self.processed_date)
         self._table("query_aging_kpi", computed_kpis.rate_query_aging, data_queries, self.processed_date)
         self._table("site_data_entry_kpi", computed_kpis.rate_data_entry, scorecards, self.processed_date)
 
-    def refresh_replica(self) -> None:
+    def _replica(self) -> None:
         facts = read_load(self.spark, self.source, self.processed_date)
         self._table("site_detail_replica", site_detail.build_replica, facts, self._source("site_master"))
 
@@ -98,23 +143,20 @@ class _Run:
         return read_source(self.spark, self.source, name)
 
     def _table(self, job: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:
-        """The published table of `job`, built from `inputs` first unless this run has finished it before."""
-        table = TABLE_OF_JOB[job]
-        if self.warehouse.last_commit(table).label == self.run_id:
-            return self.warehouse.read(table)
-        return self.warehouse.replace(table, build(*inputs), label=self.run_id)
+        return self._store(job, partial(build, *inputs))
+
 
+def _tables(without_value: bool) -> dict[str, Table]:
+    return TABLE_OF_JOB | ({"mvr_aging_kpi": report_aging.MVR_AGING_KPI_WITHOUT_VALUE} if without_value else {})
 
-def _for_each(spark: SparkSession, items: list, action: Callable) -> None:
-    """Act on all items side by side, so that small Spark jobs fill the gaps of large ones. Raises the first error."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for future in futures:
-        future.result()
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = [rows.selectExpr(f"'{job}' AS job", "count(*) AS row_count") for job, rows in tables.items()]
+    return reduce(DataFrame.union, counts)
 
 
-def _fingerprint(spark: SparkSession, source: str) -> str:
+def _fingerprint(spark: SparkSession, source: str) -> int:
+    """A digest of the path, length and modification time of every source file. No content is read."""
     paths = [source_path(source, name) for name in SOURCE_SCHEMAS]
-    files = Files(spark, paths[0])
-    state = [(path, files.size(path), files.modified_at(path)) for path in paths]
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    leaves = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return leaves.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

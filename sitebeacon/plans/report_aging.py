@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import midnight, weekdays_through
 from sitebeacon.functions.rag import report_aging_rag
 from sitebeacon.plans.site_detail import (
+    DETAIL_SOURCES,
     IS_OPEN_REPORT,
     SITE_DETAIL,
     VISIT_TYPES,
@@ -40,6 +42,7 @@ MVR_AGING_KPI_WITHOUT_VALUE = Table(
 _BACKLOG = ["project_id", "event_type"]
 
 
+@command
 def mvr_aging(
     spark: SparkSession,
     source: Source,
@@ -49,18 +52,22 @@ def mvr_aging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvr_aging: the age in business days of every visit report that is still open."""
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     aging = age_open_reports(list_open_reports(spark, source, processed_date), as_of, processed_date)
-    return Warehouse(spark, output_dir).replace(MVR_AGING, aging)
+    return warehouse.replace(MVR_AGING, aging)
 
 
+@command
 def mvrs_outstanding(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table mvrs_outstanding: the open visit reports per project and visit type."""
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     outstanding = count_outstanding(tally_open_reports(spark, source, processed_date))
-    return Warehouse(spark, output_dir).replace(MVRS_OUTSTANDING, outstanding)
+    return warehouse.replace(MVRS_OUTSTANDING, outstanding)
 
 
+@command
 def mvrs_overdue(
     spark: SparkSession,
     source: Source,
@@ -70,10 +77,12 @@ def mvrs_overdue(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish table mvrs_overdue: the visit reports that are open beyond their limit, per project and visit type."""
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     aging = age_open_reports(list_open_reports(spark, source, processed_date), as_of, processed_date)
-    return Warehouse(spark, output_dir).replace(MVRS_OVERDUE, count_overdue(aging))
+    return warehouse.replace(MVRS_OVERDUE, count_overdue(aging))
 
 
+@command
 def mvr_aging_kpi(
     spark: SparkSession,
     source: Source,
@@ -87,7 +96,7 @@ def mvr_aging_kpi(
 
     Each table is built from those published before it. `without_value` selects the older layout of the last.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     detail = warehouse.replace(SITE_DETAIL, build_site_detail(spark, source, read_load(spark, source, processed_date)))
     open_reports = open_reports_in(detail)
     aging = warehouse.replace(MVR_AGING, age_open_reports(open_reports, as_of, processed_date))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import midnight
 from sitebeacon.functions.rag import colour_of, severity_of
@@ -16,10 +17,13 @@ from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 
 PLANNING_SYSTEM = "PV"
+REPORTED_ATTRIBUTES = (*COMMENT_FIELDS, CALCULATED_OVERALL)
 NEVER_COMMENTED = date(1900, 1, 1)
 NO_COLOUR_NUMBER = 4
 NOT_APPLICABLE = "N/A"
 
+_SOURCES = ("attribute_history", "plan_structure", "project_mapping", "long_text")
+
 # The published layouts.
 KPI_RAW = Table(
     "kpi_raw",
@@ -43,28 +47,34 @@ PROJECT_KPI = Table(
 )
 
 
+@command
 def kpi_raw(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table kpi_raw: each project's latest reported KPI values with their latest comments."""
-    return Warehouse(spark, output_dir).replace(KPI_RAW, build_commented_kpis(spark, source, processed_date))
+    warehouse = Warehouse.fed_by(spark, source, _SOURCES, output_dir)
+    return warehouse.replace(KPI_RAW, build_commented_kpis(spark, source, processed_date))
 
 
+@command
 def kpi_category_raw(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Publish table kpi_category_raw: each project's worst colour and latest change per KPI category."""
-    return Warehouse(spark, output_dir).replace(KPI_CATEGORY_RAW, roll_up(build_commented_kpis(spark, source)))
+    warehouse = Warehouse.fed_by(spark, source, _SOURCES, output_dir)
+    return warehouse.replace(KPI_CATEGORY_RAW, roll_up(build_commented_kpis(spark, source)))
 
 
+@command
 def project_kpi(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish kpi_raw, kpi_category_raw and from them pd_project_kpi: detail and category rows with colour codes."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, _SOURCES, output_dir)
     kpis = warehouse.replace(KPI_RAW, build_commented_kpis(spark, source, processed_date))
     categories = warehouse.replace(KPI_CATEGORY_RAW, roll_up(kpis))
     return warehouse.replace(PROJECT_KPI, present(kpis, categories, processed_date))
 
 
+@command
 def kpi_latest_values(spark: SparkSession, source: Source) -> DataFrame:
     """The latest value of every attribute of every mapped plan, decoded and linked to its master projects.
 
@@ -91,6 +101,7 @@ def kpi_latest_values(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def kpi_latest_comments(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's latest comment in each KPI comment field, across all its plans. Tied texts all stay."""
     plans = (
@@ -124,7 +135,7 @@ def build_uncommented_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_reported_values(spark: SparkSession, source: Source) -> DataFrame:
     """The latest values of those attributes that are reported as KPIs."""
-    return kpi_latest_values(spark, source).where(F.col("alt_structure").isin(*COMMENT_FIELDS, CALCULATED_OVERALL))
+    return kpi_latest_values(spark, source).where(F.col("alt_structure").isin(*REPORTED_ATTRIBUTES))
 
 
 def plan_projects(plan_structure: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import FULL_LOADS, RUN_DATE
 from sitebeacon.functions.text import clean_site_name, decode, surname_first
 from sitebeacon.operators.skew import balanced_join, heavy_keys, left_join_many
@@ -41,28 +42,34 @@ SITE_DETAIL = Table(
 SITE_DETAIL_REPLICA = replace(SITE_DETAIL, name="pd_site_detail_replica")
 SITE_DETAIL_HISTORY = replace(SITE_DETAIL, name="pd_site_detail_history", partition_by="to_date(last_processed_date)")
 
+DETAIL_SOURCES = ("site_facts", "visit_reports", "persons", "site_history", "site_master")
 IS_OPEN_REPORT = "visit_end_date IS NOT NULL AND report_completion_date IS NULL"
 
 _NOT_OF_THE_VISIT = {"sponsor_ref_site_nbr", "int_pi_id", "pi_name", "site_name", "high", "low", "ceiling", "value"}
 _VISIT_DETAIL_COLUMNS = [column for column in SITE_DETAIL.types if column not in _NOT_OF_THE_VISIT]
 
 
+@command
 def site_detail(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table pd_site_detail: one load's milestones and visits with investigator, facility and site number."""
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     detail = build_site_detail(spark, source, read_load(spark, source, processed_date))
-    return Warehouse(spark, output_dir).replace(SITE_DETAIL, detail)
+    return warehouse.replace(SITE_DETAIL, detail)
 
 
+@command
 def site_detail_replica(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish table pd_site_detail_replica: one load's milestones, described from the conformed site list."""
+    warehouse = Warehouse.fed_by(spark, source, ["site_facts", "site_master"], output_dir)
     replica = build_replica(read_load(spark, source, processed_date), read_source(spark, source, "site_master"))
-    return Warehouse(spark, output_dir).replace(SITE_DETAIL_REPLICA, replica)
+    return warehouse.replace(SITE_DETAIL_REPLICA, replica)
 
 
+@command
 def site_detail_backfill(
     spark: SparkSession, source: Source, *, processed_dates: Sequence[date] = FULL_LOADS, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,7 +78,7 @@ def site_detail_backfill(
     All dates are built in one pass and replace only their own part of the history. Backfilling an old date
     leaves a newer one published. Returns the rows, sites and visits of the whole history per date and project.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
     warehouse.replace_partitions(SITE_DETAIL_HISTORY, build_site_detail(spark, source, facts), processed_dates)
     _publish_newest(warehouse)
@@ -86,11 +93,13 @@ def site_detail_backfill(
     )
 
 
+@command
 def site_milestone_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """One load's milestones as the site detail shows them, for readers who need no visits."""
     return build_milestone_detail(spark, source, read_load(spark, source, processed_date))
 
 
+@command
 def site_visit_details(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """One load's visits with their decoded type and every version of their report, and who wrote and signed it."""
     visits = _decoded(read_load(spark, source, processed_date).where("feed = 'VISIT'"))

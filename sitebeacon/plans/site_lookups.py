@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebeacon.commands import command
 from sitebeacon.functions.text import clean_site_name, full_name, surname_first
 from sitebeacon.operators.latest import latest_with_ties
 from sitebeacon.operators.skew import left_join_many, which_are_skewed
@@ -22,6 +23,7 @@ _LOOKUP_KEYS = {
 }
 
 
+@command
 def site_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's latest active investigator, with name and primary facility.
 
@@ -30,6 +32,7 @@ def site_profile(spark: SparkSession, source: Source) -> DataFrame:
     return SiteLookups(spark, source, measure=["persons", "site_master"]).profiles()
 
 
+@command
 def latest_active_investigators(spark: SparkSession, source: Source) -> DataFrame:
     """The investigator named in each site's latest active version, and that version's date. Ties all stay."""
     active = read_source(spark, source, "site_history").where("active_flag = 'Y'")

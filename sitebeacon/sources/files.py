@@ -32,6 +32,10 @@ class Files:
         files = self._system.getContentSummary(self._path(folder)).getFileCount()
         return files - self._system.exists(self._path(f"{folder}/_SUCCESS"))
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at `location`."""
+        return self._system.exists(self._path(location))
+
     def is_folder(self, location: str) -> bool:
         """Whether `location`, which must exist, is a folder."""
         return self._system.getFileStatus(self._path(location)).isDirectory()
@@ -65,8 +69,9 @@ class Files:
             stream.close()
 
     def rename(self, file: str, target: str) -> None:
-        """Give a file a new name in one step. Fails if the name is taken."""
+        """Give a file or folder a new name in one step. Fails if the name is taken."""
         path = self._path(target)
+        self._system.mkdirs(path.getParent())
         if self._system.exists(path) or not self._system.rename(self._path(file), path):
             raise FileExistsError(target)
 

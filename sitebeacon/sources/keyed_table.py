@@ -1,73 +1,77 @@
-"""Upserts into an output table."""
+"""Upserts whose writes follow the size of the batch, not that of the table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sitebeacon.operators.latest import greatest_row
+from sitebeacon.operators.skew import balanced_join
 from sitebeacon.sources.warehouse import Table, Warehouse
 
-BUCKET_BYTES_SETTING = "spark.sitebeacon.bucketBytes"
-_DEFAULT_BUCKET_BYTES = 256 * 2**20
-_MAX_BUCKETS = 4096
-_ONLY_BUCKET = "0"
-
-Buckets = list[int] | None
-"""Some buckets of a table by number, or None for the whole table."""
+MAX_BATCH_FOLDERS = 16
 
 
 class KeyedTable:
-    """A table stored in hash buckets of `keys`, so that a batch reads and rewrites only the buckets it touches.
+    """A table stored as a log of changes: rows with `copies` 1 where they came, and -1 where they went.
+
+    Each batch appends its changes, and reading adds them up. Now and then the newest folders of the log are folded
+    into one, an older one only once they have grown to its size, so a row is rewritten logarithmically often.
 
-    It starts as one bucket. Their number doubles whenever the average one outgrows `spark.sitebeacon.bucketBytes`.
+    A batch has a `label`. If the last batch is handed over again after a stop, it is not applied a second time.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
-        self._warehouse, self._table, self._keys = warehouse, table, list(keys)
-
-    def read(self, buckets: Buckets = None) -> DataFrame:
-        """The current rows."""
-        return self._warehouse.read(self._table, buckets)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
-    ) -> Buckets:
-        """Store `combine(stored rows, changes)` in the buckets that `changes` touch, and return those buckets.
-
-        Finding the buckets reads `changes` one more time.
-        """
-        layout, touched = self._layout_for_size(), None
-        if layout.partition_by != _ONLY_BUCKET and self._is_stored_as(layout):
-            touched = [bucket for (bucket,) in changes.selectExpr(layout.partition_by).distinct().collect()]
-        self._warehouse.replace_partitions(layout, combine(self.read(touched), changes), touched, label)
-        return touched
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert `changes`, which hold one row per key, in place of the stored rows of those keys. Null is a key."""
-        self.merge(changes, self._prefer_changes)
-
-    def refresh(self, derived: Table, derive: Callable[[DataFrame], DataFrame], changed: Buckets) -> None:
-        """Update a table whose rows for each key `derive` from this table's rows for that key, bucket by bucket."""
-        bucket = self._warehouse.last_commit(self._table).partition_by
-        layout = _in_buckets(derived, bucket)
-        outdated = changed if self._is_stored_as(layout) else None
-        self._warehouse.replace_partitions(layout, derive(self.read(outdated)), outdated)
-
-    def _layout_for_size(self) -> Table:
-        bucket_bytes = int(self._warehouse.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-        buckets = min(2 ** (self._warehouse.size(self._table) // bucket_bytes).bit_length(), _MAX_BUCKETS)
-        bucket = f"pmod(xxhash64({', '.join(self._keys)}), {buckets})" if buckets > 1 else _ONLY_BUCKET
-        return _in_buckets(self._table, bucket)
-
-    def _is_stored_as(self, layout: Table) -> bool:
-        return self._warehouse.last_commit(layout).partition_by == layout.partition_by
-
-    def _prefer_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.selectExpr("*", "false AS is_change").unionByName(changes.selectExpr("*", "true AS is_change"))
-        values = [column for column in stored.columns if column not in self._keys]
-        return greatest_row(both, self._keys, ["is_change", *values])
-
-
-def _in_buckets(table: Table, bucket: str) -> Table:
-    return replace(table, partition_by=bucket, gather=bucket != _ONLY_BUCKET)
+        self._warehouse, self._keys, self._columns = warehouse, list(keys), list(table.types)
+        view = f"SELECT {', '.join(self._columns)} FROM {{}} GROUP BY ALL HAVING sum(copies) > 0"
+        self._log = replace(table, columns=f"{table.columns}, copies bigint", view=view)
+
+    def read(self, having: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys occur in `having`. Null is a key."""
+        return self.read_counted(having).drop("copies")
+
+    def read_counted(self, having: DataFrame | None = None) -> DataFrame:
+        """`read`, with the number of `copies` of each row."""
+        log = self._warehouse.read(self._log)
+        if having is not None:
+            key = F.struct(*self._keys).alias("_key")
+            log = balanced_join(log.select("*", key), having.select(key).distinct(), ["_key"], "left_semi")
+        return self._fold(log)
+
+    def has_applied(self, label: str) -> bool:
+        """Whether `label` is that of the last batch."""
+        return self._warehouse.holds(self._log, label)
+
+    def merge(self, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str) -> DataFrame:
+        """Put `combine(stored rows, arrived)` in place of the stored rows of the keys that arrived."""
+        return self.revise(self.read(arrived), lambda stored: combine(stored, arrived), label)
+
+    def upsert(self, rows: DataFrame, label: str) -> DataFrame:
+        """Put `rows` in place of the stored rows of their keys."""
+        return self.revise(self.read(rows), lambda _: rows, label)
+
+    def revise(self, stored: DataFrame, rework: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+        """Put `rework(stored)` in place of some `stored` rows. Only the difference is written, and returned."""
+        if not self.has_applied(label):
+            coming = rework(stored).selectExpr(*self._columns, "1L AS copies")
+            self.add(coming.union(stored.selectExpr(*self._columns, "-1L")), label)
+        return self._warehouse.read(self._log, [label])
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Append rows that bring their own number of `copies`, without reading any stored row."""
+        if not self.has_applied(label):
+            self._warehouse.append(self._log, self._fold(changes), label)
+            self._compact(label)
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self._columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+    def _compact(self, label: str) -> None:
+        """The last batch keeps its folder, since the tables that derive from this one may still need its changes."""
+        *earlier, _ = self._warehouse.last_commit(self._log).folders
+        if len(earlier) < MAX_BATCH_FOLDERS:
+            return
+        folded = [earlier.pop(), earlier.pop()]
+        while earlier and self._warehouse.size(self._log, earlier[-1:]) <= self._warehouse.size(self._log, folded):
+            folded.append(earlier.pop())
+        self._warehouse.consolidate(self._log, self._fold(self._warehouse.read(self._log, folded)), folded, label)

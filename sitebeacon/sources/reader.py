@@ -2,16 +2,22 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitebeacon.functions.dates import midnight
+from sitebeacon.session import side_by_side
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 
 Source = str | Mapping[str, DataFrame]
 """A folder with a Parquet file or folder `<table>.parquet` for each table, or DataFrames by table name."""
 
+BLOCKING = ("missing", "retyped")
+
 
 class SchemaMismatch(ValueError):
     """A source table differs from its declared schema."""
@@ -29,23 +35,44 @@ def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(source_ddl(name)).parquet(source_path(source, name))
 
 
-def check_source(spark: SparkSession, source: Source, name: str) -> None:
-    """Raise `SchemaMismatch` unless the table has exactly the declared columns and types.
+def read_as_delivered(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Table `name` with the columns that it really has. An absent table has neither columns nor rows."""
+    absent = spark.range(0).select()
+    if isinstance(source, Mapping):
+        return source.get(name, absent)
+    try:
+        return spark.read.parquet(source_path(source, name), mergeSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return absent
+        raise
+
+
+def column_statuses(delivered: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    """Whether each declared or delivered column, in lower case, is 'ok', 'missing', 'retyped' or 'unexpected'."""
+    wanted = StructType.fromDDL(", ".join(f"`{column}` {data_type}" for column, data_type in declared.items()))
+    expected, found = (
+        {field.name.lower(): field.dataType.simpleString().lower() for field in schema}
+        for schema in (wanted, delivered.schema)
+    )
+    common = {column: "ok" if found[column] == expected[column] else "retyped" for column in expected.keys() & found}
+    return dict.fromkeys(expected, "missing") | dict.fromkeys(found, "unexpected") | common
+
+
+def check_sources(spark: SparkSession, source: Source, *names: str, strict: bool = False) -> None:
+    """Raise `SchemaMismatch` if a declared column of these tables is missing or retyped; if `strict`, for any more.
 
     Reading with a declared schema would turn a renamed column into nulls without a word.
     """
-    if isinstance(source, Mapping):
-        found = dict(source[name].dtypes)
-    else:
-        found = dict(spark.read.parquet(source_path(source, name), mergeSchema=True).dtypes)
-    declared = SOURCE_SCHEMAS[name]
-    differences = [
-        f"{column} is {found.get(column, 'missing')}, expected {declared.get(column, 'no such column')}"
-        for column in declared | found
-        if found.get(column) != declared.get(column)
+    tables = side_by_side(spark, [partial(read_as_delivered, spark, source, name) for name in names])
+    faults = [
+        f"{name}.{column} is {status}"
+        for name, delivered in zip(names, tables)
+        for column, status in column_statuses(delivered, SOURCE_SCHEMAS[name]).items()
+        if status in BLOCKING or strict and status != "ok"
     ]
-    if differences:
-        raise SchemaMismatch(f"{name}: {'; '.join(differences)}")
+    if faults:
+        raise SchemaMismatch("; ".join(faults))
 
 
 def in_loads(load_dates: Iterable[date]) -> Column:

@@ -8,19 +8,24 @@ folders that now make up the table, so a job that stops early leaves the earlier
 
 One job at a time may write a table. A run that commits a table many times, as a stream does, removes its own
 outdated folders as it goes. What earlier runs wrote is never removed; `superseded` lists what may be expired.
+
+If the session names a database in `spark.sitebeacon.database`, every table also opens there by its name: as an
+external table if it is one folder, and otherwise as a view. The catalog follows each commit.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitebeacon.functions.text import sql_literal
+from sitebeacon.sources.catalog import show_folder
 from sitebeacon.sources.files import Files
+from sitebeacon.sources.reader import Source, check_sources
 from sitebeacon.sources.workspace import new_folder
 
 DATABASE_SETTING = "spark.sitebeacon.database"
@@ -28,13 +33,14 @@ DATABASE_SETTING = "spark.sitebeacon.database"
 _WHOLE_TABLE = "all"
 _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWN_ENTRY = re.compile(r"data-[0-9a-f]{32}|commit-\d{8}\.json|_draft-[0-9a-f]{32}\.json")
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 # A gathered partition is written by up to this many tasks, and by more only where Spark finds them too large.
 _LANES_PER_PARTITION = 8
 
 # Building ORC dictionaries for ids and names takes a large part of the time to write, so only codes get one.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "orc": {"compression": "snappy", "orc.dictionary.key.threshold": "0.05"},
 }
@@ -46,7 +52,8 @@ class Table:
 
     `columns` lists 'name type' pairs, separated by commas. `partition_by` is a SQL expression that gives a date
     or an integer. `gather` brings each partition's rows together before writing, which costs a shuffle but
-    spares a table with many partitions from many small files.
+    spares a table with many partitions from many small files. `view` is the SQL that turns the stored rows, which
+    stand for its braces, into those that users of the catalog see.
     """
 
     name: str
@@ -55,6 +62,7 @@ class Table:
     partition_by: str | None = None
     gather: bool = False
     rows_per_file: int | None = None
+    view: str = "SELECT * FROM {}"
 
     @property
     def schema(self) -> str:
@@ -94,29 +102,50 @@ class Commit:
         return {folder.split("/")[0] for folder in self.folders.values()}
 
 
+def output_root(spark: SparkSession, root: str | None) -> str:
+    """`root`, or else a new place in the cluster's shared folder, which is logged."""
+    if not root:
+        root = new_folder(spark, "warehouse")
+        logging.getLogger(__name__).info("No output folder was named, so tables go to %s", root)
+    return str(root).rstrip("/")
+
+
 class Warehouse:
     """The output tables below `root`. Without a root they go to a new place in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
+        self.root = output_root(spark, root)
         self._files = Files(spark, self.root)
         self._own_deliveries: dict[str, set[str]] = defaultdict(set)
 
+    @classmethod
+    def fed_by(cls, spark: SparkSession, source: Source, names: Iterable[str], root: str | None) -> "Warehouse":
+        """The warehouse of a job that reads the source tables `names`. It opens only if they have their columns."""
+        check_sources(spark, source, *names)
+        return cls(spark, root)
+
     def last_commit(self, table: Table) -> Commit:
         """What readers of `table` see now. A table that was never published has commit number 0."""
         name = self._files.last_name(self._path(table), "commit-")
         return Commit(**json.loads(self._files.read_text(self._path(table, name)))) if name else Commit()
 
+    def holds(self, table: Table, label: str) -> bool:
+        """Whether the run or batch `label` wrote `table` last. If so, the catalog catches up on a stop after that."""
+        if self.last_commit(table).label != label:
+            return False
+        self.show_in_catalog(table)
+        return True
+
     def locations(self, table: Table, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold `table`, or the given partitions of it. Any ORC or Parquet reader can open them."""
         folders = self.last_commit(table).folders
         wanted = folders.keys() if partitions is None else _partition_names(partitions)
         return [self._path(table, folder) for name, folder in folders.items() if name in wanted]
 
-    def size(self, table: Table) -> int:
-        """The bytes that the published rows of `table` take."""
-        return sum(map(self._files.size, self.locations(table)))
+    def size(self, table: Table, partitions: Iterable | None = None) -> int:
+        """The bytes that the published rows of `table`, or of the given partitions, take."""
+        return sum(map(self._files.size, self.locations(table, partitions)))
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The published rows of `table`, or of the given partitions; none before its first commit."""
@@ -125,17 +154,12 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole content of `table`, and return the table as published."""
         before, written = self.last_commit(table), self._write(table, rows)
-        if table.partition_by is None:
-            self._point_catalog_at(table, self._path(table, written[_WHOLE_TABLE]))
         self._commit(table, before, written, label)
         return self.read(table)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Iterable | None, label: str | None = None
-    ) -> None:
-        """Make `rows` the content of the given partitions, or of all, emptying those without rows. Others stay."""
-        before, written = self.last_commit(table), self._write(table, rows)
-        replaced = {*before.folders, *written} if partitions is None else _partition_names(partitions)
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable, label: str | None = None) -> None:
+        """Make `rows` the content of the given partitions, emptying those without rows. Others stay."""
+        before, written, replaced = self.last_commit(table), self._write(table, rows), _partition_names(partitions)
         if strays := written.keys() - replaced:
             raise ValueError(f"{table.name}: rows lie outside the partitions to replace, in {sorted(strays)}")
         kept = {name: folder for name, folder in before.folders.items() if name not in replaced}
@@ -147,10 +171,36 @@ class Warehouse:
         folder = self._write(table, rows)[_WHOLE_TABLE]
         self._commit(table, before, before.folders | {label: folder}, label)
 
-    def superseded(self, table: Table) -> list[str]:
-        """The data folders that `table` does not use, for a retention policy to expire once no job is using them."""
-        in_use, names = self.last_commit(table).deliveries, self._files.names(self._path(table))
-        return [self._path(table, name) for name in names if name.startswith("data-") and name not in in_use]
+    def consolidate(self, table: Table, rows: DataFrame, appended: Collection[str], label: str) -> None:
+        """Put `rows` in the place of what was `appended` under several labels. They keep the first one's position."""
+        before, folder = self.last_commit(table), self._write(table, rows)[_WHOLE_TABLE]
+        first = next(name for name in before.folders if name in appended)
+        kept = {name: old for name, old in before.folders.items() if name == first or name not in appended}
+        self._commit(table, before, kept | {first: folder}, label)
+
+    def show_in_catalog(self, table: Table) -> None:
+        """If the session names a database, let the name of `table` there stand for its last commit."""
+        database = self.spark.conf.get(DATABASE_SETTING, None)
+        if not database:
+            return
+        name, folders = f"{database}.{table.name}", self.last_commit(table).folders
+        root = self._files.qualified(self._path(table))
+        if _WHOLE_TABLE in folders:
+            show_folder(self.spark, name, table.schema, table.format, f"{root}/{folders[_WHOLE_TABLE]}")
+            return
+        nothing = f"(SELECT {', '.join(table.stored_form(column, 'NULL') for column in table.types)} WHERE false)"
+        stored = f"{table.format}.`{root}/{{{','.join(folders.values())}}}`" if folders else nothing
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.view.format(stored)}")
+
+    def superseded(self) -> list[str]:
+        """The data folders and commit files that no table uses, for a retention policy to expire between runs."""
+        unused = []
+        for table in (Table(name, columns="") for name in self._files.names(self.root)):
+            commit = self.last_commit(table)
+            in_use = {*commit.deliveries, _commit_name(commit)}
+            names = filter(_OWN_ENTRY.fullmatch, self._files.names(self._path(table)))
+            unused += [self._path(table, name) for name in names if name not in in_use]
+        return unused
 
     def _path(self, table: Table, *below: str) -> str:
         return "/".join([self.root, table.name, *below])
@@ -160,7 +210,7 @@ class Warehouse:
         self._own_deliveries[table.name].add(folder)
         path, rows = self._path(table, folder), table.conform(rows)
         file_limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
-        options = _WRITE_OPTIONS[table.format] | file_limit
+        options = WRITE_OPTIONS[table.format] | file_limit
         if table.partition_by is None:
             rows.write.save(path, table.format, **options)
             return {_WHOLE_TABLE: folder}
@@ -173,19 +223,12 @@ class Warehouse:
         names = [name for name in self._files.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
-    def _point_catalog_at(self, table: Table, location: str) -> None:
-        """If the session names a database, show SQL users the finished folder as an external table in it."""
-        database = self.spark.conf.get(DATABASE_SETTING, None)
-        if database:
-            name, place = f"{database}.{table.name}", sql_literal(self._files.qualified(location))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {table.format} LOCATION {place}")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
-
     def _commit(self, table: Table, before: Commit, folders: dict[str, str], label: str | None) -> None:
         commit = Commit(before.number + 1, label, table.partition_by, folders)
         draft = self._path(table, f"_draft-{uuid.uuid4().hex}.json")
         self._files.write_text(draft, json.dumps(asdict(commit)))
-        self._files.rename(draft, self._path(table, f"commit-{commit.number:08d}.json"))
+        self._files.rename(draft, self._path(table, _commit_name(commit)))
+        self.show_in_catalog(table)
 
         # The commit before stays readable, for those who have just begun to read it.
         own = self._own_deliveries[table.name]
@@ -194,5 +237,9 @@ class Warehouse:
             own.remove(outdated)
 
 
+def _commit_name(commit: Commit) -> str:
+    return f"commit-{commit.number:08d}.json"
+
+
 def _partition_names(values: Iterable) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.rag import RED, colour_of, query_aging_rag
 from sitebeacon.health.ratings import PLAN_KPI, colour_codes, ratings_in
 from sitebeacon.operators.latest import latest_with_ties
@@ -32,11 +33,12 @@ REVIEW_SESSIONS = Table(
 CURRENT_QUERY_AGING = Table("query_aging_kpi_current", "project_id string, kpi_rag string, value double")
 
 
+@command
 def stream_kpi_current_values(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest value of every plan attribute current. Ties all stay, and older values never displace them."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["attribute_history", "plan_structure"], output_dir)
     table = KeyedTable(warehouse, CURRENT_VALUES, PLAN_KPI)
     labels = read_source(spark, source, "plan_structure").selectExpr(
         "structure_code AS new_value", "description AS event_value"
@@ -49,33 +51,33 @@ def stream_kpi_current_values(
         values = latest_with_ties(stored.drop("event_value").unionByName(arrived), PLAN_KPI, "action_date")
         return balanced_join(values, labels, ["new_value"], "left")
 
-    run_stream(warehouse, CURRENT_VALUES, changes, lambda batch, _: table.merge(batch, latest))
+    run_stream(warehouse, CURRENT_VALUES, changes, lambda batch, label: table.merge(batch, latest, label))
     return table.read()
 
 
+@command
 def stream_kpi_escalations(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of alerts, one for each time that a reported KPI turned red.
 
     A late rating can fall anywhere in a KPI's history and overturn the alert after it. The ratings are therefore
-    kept too, in the same buckets as the alerts, and the alerts of the buckets that a batch touches are derived anew.
+    kept too. The alerts of the KPIs that a batch rates are derived anew, and those that differ are written.
     """
-    warehouse = Warehouse(spark, output_dir)
-    history = KeyedTable(warehouse, RATINGS, PLAN_KPI)
+    warehouse = Warehouse.fed_by(spark, source, ["attribute_history", "plan_structure"], output_dir)
+    history, alerts = KeyedTable(warehouse, RATINGS, PLAN_KPI), KeyedTable(warehouse, ESCALATIONS, PLAN_KPI)
     colours = colour_codes(read_source(spark, source, "plan_structure"))
 
-    def worst(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy(*PLAN_KPI, "action_date").agg(F.max("severity").alias("severity"))
-
-    def apply(batch: DataFrame, _: str) -> None:
-        touched = history.merge(ratings_in(batch, colours), worst)
-        history.refresh(ESCALATIONS, escalations, touched)
+    def apply(batch: DataFrame, label: str) -> None:
+        rated = ratings_in(batch, colours)
+        history.add(rated.withColumn("copies", F.lit(1)), label)
+        alerts.merge(rated, lambda *_: escalations(history.read(rated)), label)
 
     run_stream(warehouse, ESCALATIONS, read_stream(warehouse, source, "attribute_history", batches), apply)
-    return warehouse.read(ESCALATIONS)
+    return alerts.read()
 
 
+@command
 def stream_kpi_review_sessions(
     spark: SparkSession,
     source: str,
@@ -87,9 +89,10 @@ def stream_kpi_review_sessions(
     """Group each plan's rating changes into review sittings, which a pause of more than `gap_minutes` ends.
 
     Without a watermark Spark's session window can only emit all sessions after every batch. Instead the stream
-    drops repeats, and its new rows are merged into the stored sessions, where a late one may join two.
+    drops repeats, and its new rows are merged into the stored sessions within their reach. A late one may join two.
     """
-    warehouse, plan = Warehouse(spark, output_dir), ["structure_code"]
+    warehouse = Warehouse.fed_by(spark, source, ["attribute_history"], output_dir)
+    plan, gap = ["structure_code"], timedelta(minutes=gap_minutes)
     table = KeyedTable(warehouse, REVIEW_SESSIONS, plan)
     changes = (
         read_stream(warehouse, source, "attribute_history", batches)
@@ -98,25 +101,27 @@ def stream_kpi_review_sessions(
         .selectExpr("structure_code", "action_date AS session_start", "action_date AS session_end", "1L AS changes")
     )
 
-    def joined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return merge_sessions(stored.unionByName(arrived), plan, "changes", timedelta(minutes=gap_minutes))
-
-    def apply_once(batch: DataFrame, label: str) -> None:
-        if warehouse.last_commit(REVIEW_SESSIONS).label != label:
-            table.merge(batch, joined, label)
-        else:
-            # Its changes were counted before a restart, but the stream's state advances only if the batch is read.
-            batch.count()
-
-    run_stream(warehouse, REVIEW_SESSIONS, changes, apply_once, cache=True)
+    def apply(batch: DataFrame, label: str) -> None:
+        reach = batch.groupBy(*plan).agg(
+            (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
+        )
+        near = balanced_join(table.read(reach), reach, plan).where("session_end >= since AND session_start <= until")
+        table.revise(
+            near.drop("since", "until"),
+            lambda stored: merge_sessions(stored.unionByName(batch), plan, "changes", gap),
+            label,
+        )
+
+    run_stream(warehouse, REVIEW_SESSIONS, changes, apply, cache=True)
     return table.read()
 
 
+@command
 def stream_query_aging_kpi(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the query aging KPI current as data queries arrive. The state is a few counters per project."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["data_queries"], output_dir)
     percentages = aged_query_percent(read_stream(warehouse, source, "data_queries", batches))
     rated = percentages.withColumn("kpi_rag", query_aging_rag(F.col("value")))
     return keep_current(warehouse, CURRENT_QUERY_AGING, ["project_id"], rated)

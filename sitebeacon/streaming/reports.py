@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.dates import each_between
 from sitebeacon.ingest.report_versions import REPORT_ID, upsert_reports
 from sitebeacon.plans.site_lookups import VISIT
+from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.schemas import source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, read_stream, run_stream
 
 STREAMED_REPORTS = Table("visit_reports_streamed", source_ddl("visit_reports"))
+REPORT_STATES = Table("report_states", "project_code string, open_since timestamp_ntz")
 OPEN_REPORTS = Table(
     "open_reports", "project_code string, reports bigint, open_reports bigint, oldest_open_end timestamp_ntz"
 )
@@ -23,34 +26,36 @@ VISIT_REPORT_MATCHES = Table(
 )
 
 
+@command
 def stream_open_reports(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each project's count of open visit reports current.
 
     A new version can close a report, reopen it or move it to another project, which no running total could undo
-    for the oldest open one. Each batch is merged into the current reports, and those are counted.
+    for the oldest open one. Reports are therefore counted per project and open end time. A changed report leaves its
+    old count and joins its new one, and only the projects concerned are summed up again.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["visit_reports"], output_dir)
+    reports = KeyedTable(warehouse, STREAMED_REPORTS, [REPORT_ID])
+    states, totals = (KeyedTable(warehouse, table, ["project_code"]) for table in (REPORT_STATES, OPEN_REPORTS))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        upsert_reports(warehouse, batch, STREAMED_REPORTS)
-        counts = (
-            warehouse.read(STREAMED_REPORTS)
-            .selectExpr("project_code", "IF(mvr_completion_date IS NULL, visit_end_date, NULL) AS open_since")
-            .groupBy("project_code")
-            .agg(
-                F.count("*").alias("reports"),
-                F.count("open_since").alias("open_reports"),
-                F.min("open_since").alias("oldest_open_end"),
-            )
+    def apply(batch: DataFrame, label: str) -> None:
+        changed = upsert_reports(reports, batch, label)
+        open_since = F.when(F.isnull("mvr_completion_date"), F.col("visit_end_date"))
+        states.add(changed.withColumn("open_since", open_since), label)
+        counts = states.read_counted(changed).groupBy("project_code").agg(
+            F.sum("copies").alias("reports"),
+            F.expr("sum(IF(open_since IS NULL, 0, copies)) AS open_reports"),
+            F.min("open_since").alias("oldest_open_end"),
         )
-        warehouse.replace(OPEN_REPORTS, counts)
+        totals.merge(changed, lambda *_: counts, label)
 
     run_stream(warehouse, OPEN_REPORTS, read_stream(warehouse, source, "visit_reports", batches), apply)
-    return warehouse.read(OPEN_REPORTS)
+    return totals.read()
 
 
+@command
 def stream_visit_report_match(
     spark: SparkSession,
     source: str,
@@ -65,7 +70,7 @@ def stream_visit_report_match(
     The completion must lie from `days_before` the planned time through `days_after` it. The join key includes a
     stretch of the calendar as long as that range, so a row is kept with, and compared to, only rows near its time.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["site_facts", "visit_reports"], output_dir)
 
     def stretch_of(day: Column | str) -> Column:
         return F.floor(F.unix_date(F.to_date(day)) / (days_before + days_after + 1))

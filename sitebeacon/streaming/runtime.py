@@ -70,7 +70,7 @@ def run_stream(
     """Hand each micro-batch of the stream that feeds `table` to `apply`, with a label that identifies it.
 
     After a stop the last batch may be handed over again, with the same rows and label. `cache` is for stateful
-    streams whose batches `apply` reads more than once, each of which would otherwise update the state anew.
+    streams whose batches `apply` may read twice or not at all, since it is reading a batch that updates the state.
     """
     # Spark plans the batches of a stateful stream without adaptive execution, and so would not split skewed joins.
     # A union is planned by the session of its first operand, which has it.
@@ -78,7 +78,9 @@ def run_stream(
 
     def hand_over(batch: DataFrame, number: int) -> None:
         try:
-            apply(adaptive.union(batch.persist() if cache else batch), f"batch-{number}")
+            if cache:
+                batch.persist().count()
+            apply(adaptive.union(batch), f"batch-{number}")
         finally:
             batch.unpersist()
 
@@ -99,7 +101,7 @@ def run_stream(
 def keep_current(warehouse: Warehouse, table: Table, keys: Sequence[str], aggregation: DataFrame) -> DataFrame:
     """Run a streaming aggregation, upsert the groups that each batch changes into `table`, and return the table."""
     keyed = KeyedTable(warehouse, table, keys)
-    run_stream(warehouse, table, aggregation, lambda changed, _: keyed.upsert(changed), mode="update", cache=True)
+    run_stream(warehouse, table, aggregation, keyed.upsert, mode="update", cache=True)
     return keyed.read()
 
 

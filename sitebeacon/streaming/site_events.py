@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.operators.skew import heavy_keys, left_join_many
 from sitebeacon.plans.site_detail import listed_sites
 from sitebeacon.plans.site_lookups import SITE
@@ -22,6 +23,7 @@ WEEKLY_MILESTONES = Table(
 )
 
 
+@command
 def stream_new_site_events(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,7 +31,7 @@ def stream_new_site_events(
 
     A milestone whose date was corrected is a new event. Only new events are joined to the site list.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["site_facts", "site_master"], output_dir)
     listed = listed_sites(read_source(spark, source, "site_master")).drop("pi_name")
     sites, is_skewed = listed.distinct(), bool(heavy_keys(listed, SITE))
     events = (
@@ -46,11 +48,12 @@ def stream_new_site_events(
     return warehouse.read(NEW_SITE_EVENTS)
 
 
+@command
 def stream_weekly_milestones(
     spark: SparkSession, source: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep count of the different milestones per week, country and type. One that changes week counts in both."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, ["site_facts"], output_dir)
     group = ["week_start", "country_id", "event_type"]
     counts = (
         read_stream(warehouse, source, "site_facts", batches)

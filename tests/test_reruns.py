@@ -1,16 +1,24 @@
 """Jobs that store tables can be stopped, resumed and repeated."""
 
+import inspect
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from sitebeacon.health.month_ends import KPI_MONTH_ENDS, kpi_month_end_backfill
 from sitebeacon.ingest.loads import ACCEPTED_FACTS, QUARANTINED_FACTS, site_facts_intake, site_facts_merge
-from sitebeacon.ingest.report_versions import CURRENT_REPORTS, upsert_reports
+from sitebeacon.ingest.report_versions import CURRENT_REPORTS, REPORT_ID, upsert_reports
+from sitebeacon.jobs import JOBS
 from sitebeacon.plans.refresh import TABLE_OF_JOB, full_refresh
+from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import SchemaMismatch, read_source
+from sitebeacon.sources.schemas import SOURCE_SCHEMAS
 from sitebeacon.sources.warehouse import Warehouse
 from tests.support import arrow_table, assert_matches_statement, day, rows_of, write_sources
 
+PUBLISHING = [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
+
 
 class Stopped(Exception):
     pass
@@ -36,15 +44,16 @@ def writes(monkeypatch):
     return record
 
 
-def test_a_stopped_refresh_resumes_and_writes_every_table_once(spark, messy_tables, tmp_path, writes):
+def test_a_stopped_refresh_resumes_and_a_finished_one_is_redone(spark, messy_tables, tmp_path, writes):
     writes.stop_at = "mvrs_overdue"
     with pytest.raises(Stopped):
         full_refresh(spark, messy_tables, output_dir=tmp_path)
     assert len(writes) == 11
 
     counts = dict(rows_of(full_refresh(spark, messy_tables, output_dir=tmp_path)))
-    assert dict(rows_of(full_refresh(spark, messy_tables, output_dir=tmp_path))) == counts
     assert sorted(name for name, _ in writes) == sorted(table.name for table in TABLE_OF_JOB.values())
+    assert dict(rows_of(full_refresh(spark, messy_tables, output_dir=tmp_path))) == counts
+    assert len(writes) == 26
     warehouse = Warehouse(spark, tmp_path)
     assert counts == {
         job: assert_matches_statement(warehouse.read(table), job, messy_tables) for job, table in TABLE_OF_JOB.items()
@@ -57,15 +66,49 @@ def test_a_refresh_of_changed_sources_is_a_new_run(spark, tmp_path):
     assert dict(rows_of(full_refresh(spark, source, output_dir=tmp_path / "out")))["investigator_payments_kpi"] == 1
 
 
-@pytest.mark.parametrize("job", [full_refresh, site_facts_intake])
-def test_nothing_is_written_if_a_source_has_drifted(spark, tmp_path, job):
-    source = write_sources(tmp_path / "in")
-    pq.write_table(arrow_table("site_facts", []).drop_columns("country_id"), f"{source}/site_facts.parquet")
-    with pytest.raises(SchemaMismatch, match="country_id is missing"):
-        job(spark, source, output_dir=tmp_path / "out")
+def test_an_edit_of_equal_size_inside_a_folder_reaches_a_resumed_refresh(spark, tmp_path, writes):
+    folder = tmp_path / "in" / "scorecards.parquet"
+    folder.mkdir(parents=True)
+    for name in SOURCE_SCHEMAS.keys() - {"scorecards"}:
+        pq.write_table(arrow_table(name, []), folder.with_name(f"{name}.parquet"))
+
+    def deliver(score):
+        pq.write_table(arrow_table("scorecards", [{"card": "PAYMENTS", "total_score": score}]), folder / "part.parquet")
+        return os.stat(folder).st_mtime, os.stat(folder / "part.parquet").st_size
+
+    looks, writes.stop_at = deliver(9.0), "mvrs_overdue"
+    with pytest.raises(Stopped):
+        full_refresh(spark, str(folder.parent), output_dir=tmp_path / "out")
+    assert deliver(2.0) == looks
+    full_refresh(spark, str(folder.parent), output_dir=tmp_path / "out")
+    payments = Warehouse(spark, tmp_path / "out").read(TABLE_OF_JOB["investigator_payments_kpi"])
+    assert rows_of(payments, "value", "kpi_rag") == [(2.0, "RAW")]
+
+
+@pytest.mark.parametrize("name", PUBLISHING)
+def test_nothing_is_written_if_a_source_has_drifted(spark, tmp_path, name):
+    for table, columns in SOURCE_SCHEMAS.items():
+        renamed = arrow_table(table, []).rename_columns([*list(columns)[:-1], "renamed"])
+        pq.write_table(renamed, tmp_path / f"{table}.parquet")
+    with pytest.raises(SchemaMismatch, match=r"\w+\.\w+ is missing"):
+        JOBS[name](spark, str(tmp_path), output_dir=tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
 
+def test_a_late_delivery_adds_to_its_load_and_to_the_quarantine(spark, tmp_path):
+    fact = {"feed": "EVENT", "project_id": "P", "int_site_id": "S", "data_source": "MC"}
+    dated = [fact | {"hrow_id": f"H{number}", "last_processed_date": "2025-06-23"} for number in range(101)]
+    first = write_sources(tmp_path / "first", site_facts=[*dated[:100], fact | {"hrow_id": "undated"}])
+    late = write_sources(tmp_path / "late", site_facts=[dated[100], fact | {"hrow_id": "undated too"}] * 2)
+    site_facts_intake(spark, first, output_dir=tmp_path / "out")
+    for _ in range(2):
+        assert rows_of(site_facts_intake(spark, late, output_dir=tmp_path / "out"), "outcome", "row_count") == [
+            ("accepted", 101),
+            ("no_load_date", 3),
+            ("repeat", 1),
+        ]
+
+
 def test_intake_keeps_every_row_once_across_deliveries_and_reruns(spark, messy_tables, tmp_path):
     facts = read_source(spark, messy_tables, "site_facts")
     site_facts_intake(spark, messy_tables, output_dir=tmp_path)
@@ -90,9 +133,10 @@ def test_a_stopped_merge_resumes_at_the_first_load_not_applied(spark, messy_tabl
 def test_late_and_replayed_report_versions_change_nothing(spark, messy_tables, tmp_path):
     reports, warehouse = read_source(spark, messy_tables, "visit_reports"), Warehouse(spark, tmp_path)
     newer, older = (reports.where(f"(sys_update_date >= '2025-07-01') IS {test}") for test in ("TRUE", "NOT TRUE"))
-    for delivery in (newer, older, older):
-        upsert_reports(warehouse, delivery)
-    assert_matches_statement(warehouse.read(CURRENT_REPORTS), "current_reports", messy_tables)
+    current = KeyedTable(warehouse, CURRENT_REPORTS, [REPORT_ID])
+    for number, delivery in enumerate((newer, older, older)):
+        upsert_reports(current, delivery, f"delivery-{number}")
+    assert_matches_statement(current.read(), "current_reports", messy_tables)
 
 
 def test_a_month_end_backfill_replaces_only_its_months(spark, tmp_path):

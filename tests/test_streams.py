@@ -1,6 +1,7 @@
 """Streams survive stops, take in files that land later, and correct themselves for late rows."""
 
 import uuid
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -48,8 +49,7 @@ def test_stops_just_before_and_after_a_commit_lose_and_double_nothing(spark, mes
         if fate != "commit":
             raise OSError(fate)
 
-    # Every table looks large from its first commit on, so the stops also hit it while it is being split into buckets.
-    monkeypatch.setattr(Warehouse, "size", lambda warehouse, table: 2**29 * bool(warehouse.locations(table)))
+    monkeypatch.setattr("sitebeacon.sources.keyed_table.MAX_BATCH_FOLDERS", 2)
     monkeypatch.setattr(Files, "rename", unreliable)
     for stop in ("stop before", "stop after"):
         with pytest.raises(StreamingQueryException, match=stop):
@@ -68,8 +68,7 @@ def test_late_ratings_amend_and_withdraw_alerts(deliver):
     assert alerts == [("L", "K", at("2025-02-01"), "GREEN")]
 
 
-def test_alerts_in_untouched_buckets_stay(deliver, monkeypatch):
-    monkeypatch.setattr(Warehouse, "size", lambda warehouse, table: 2**30)
+def test_alerts_of_untouched_kpis_stay(deliver):
     codes = [{"structure_code": "R", "kind": "VALUE", "description": "Red"}]
     history = [rating("2025-01-01") | {"structure_code": f"L{number}"} for number in range(30)]
     earlier = deliver(stream_kpi_escalations, plan_structure=codes, attribute_history=history)
@@ -78,6 +77,32 @@ def test_alerts_in_untouched_buckets_stay(deliver, monkeypatch):
     assert deliver(stream_kpi_escalations, attribute_history=[rating("2025-02-01")])[1:] == earlier
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "visit_report_upsert",
+        "stream_open_reports",
+        "stream_kpi_current_values",
+        "stream_kpi_escalations",
+        "stream_kpi_review_sessions",
+    ],
+)
+def test_a_small_batch_writes_little_into_a_large_table(deliver, tmp_path, name):
+    def rows_written_by(numbers, when):
+        before = set((tmp_path / "out").rglob("*.parquet"))
+        report = {"visit_end_date": when, "sys_update_date": when}
+        deliver(
+            JOBS[name],
+            plan_structure=[{"structure_code": "R", "kind": "VALUE", "description": "Red"}] * (not before),
+            attribute_history=[rating(when) | {"structure_code": f"L{number}"} for number in numbers],
+            visit_reports=[report | {"int_site_visit_id": f"V{n}", "project_code": f"P{n // 3}"} for n in numbers],
+        )
+        return sum(pq.read_metadata(file).num_rows for file in set((tmp_path / "out").rglob("*.parquet")) - before)
+
+    assert rows_written_by(range(60_000), "2025-01-01 09:00") >= 60_000
+    assert 100 <= rows_written_by(range(59_900, 60_100), "2025-01-01 09:10") <= 4 * 200
+
+
 def test_a_late_change_joins_two_sessions(deliver):
     first, last = rating("2025-01-01 09:00"), rating("2025-01-01 10:00")
     assert len(deliver(stream_kpi_review_sessions, attribute_history=[first, last])) == 2
@@ -85,6 +110,12 @@ def test_a_late_change_joins_two_sessions(deliver):
     assert sessions == [("L", at("2025-01-01 09:00"), at("2025-01-01 10:00"), 3)]
 
 
+def test_the_gap_between_sessions_can_be_chosen(deliver):
+    changes = [rating(f"2025-01-01 09:{minute}") for minute in ("00", "10", "21")]
+    sessions = deliver(partial(stream_kpi_review_sessions, gap_minutes=10), attribute_history=changes)
+    assert [count for *_, count in sessions] == [2, 1]
+
+
 def test_a_report_can_reopen_in_another_project(deliver):
     report = {"int_site_visit_id": "V", "visit_end_date": "2025-01-01"}
     closed = report | {"project_code": "A", "mvr_completion_date": "2025-01-02", "sys_update_date": "2025-01-02"}
@@ -104,6 +135,14 @@ def test_a_completion_waits_for_its_plan(deliver):
     assert [days for *_, days in matches] == [90, -30]
 
 
+def test_the_range_of_a_match_can_be_chosen(deliver):
+    done = {"project_code": "P", "int_site_id": "S", "int_site_visit_id": "V", "mvr_completion_date": "2025-04-15"}
+    visit = {"feed": "VISIT", "project_id": "P", "int_site_id": "S", "visit_id": "V"}
+    plans = [visit | {"event_date": f"2025-04-{number}"} for number in range(10, 20)]
+    narrow = partial(stream_visit_report_match, days_before=1, days_after=2)
+    assert [days for *_, days in deliver(narrow, site_facts=plans, visit_reports=[done])] == [2, 1, 0, -1]
+
+
 def test_a_replaced_source_file_is_not_silently_ignored(spark, tmp_path):
     stream_query_aging_kpi(spark, write_sources(tmp_path / "in"), output_dir=tmp_path / "out")
     source = write_sources(tmp_path / "in", data_queries=[{"query_id": "Q"}])

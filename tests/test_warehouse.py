@@ -1,3 +1,5 @@
+import uuid
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -8,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from sitebeacon.session import settings
 from sitebeacon.sources.keyed_table import KeyedTable
-from sitebeacon.sources.reader import SchemaMismatch, check_source, read_source
+from sitebeacon.sources.reader import SchemaMismatch, check_sources, read_source
 from sitebeacon.sources.warehouse import DATABASE_SETTING, Table, Warehouse
 from sitebeacon.sources.workspace import discard, materialize, materialize_measured, shared_folder, temporary_steps
 from tests.support import day, frame, rows_of
@@ -41,18 +43,54 @@ def test_a_failed_write_leaves_the_published_table(spark, warehouse):
     assert rows_of(Warehouse(spark, warehouse.root).read(NOTES)) == [(1, "old")]
 
 
-def test_sql_users_see_each_new_content_under_the_same_name(spark, warehouse, tmp_path):
-    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/catalog'")
-    with settings(spark, {DATABASE_SETTING: "reporting"}):
-        for row in ((1, "old"), (2, "new")):
-            warehouse.replace(NOTES, notes(spark, row))
-            assert rows_of(spark.sql("SELECT * FROM reporting.notes")) == [row]
+@pytest.fixture
+def database(spark):
+    name = f"reporting_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    with settings(spark, {DATABASE_SETTING: name}):
+        yield name
+
+
+def test_sql_users_see_each_new_content_and_layout_under_the_same_name(spark, warehouse, database):
+    narrow = replace(NOTES, columns="id int")
+    for number, table in enumerate((NOTES, NOTES, narrow, NOTES)):
+        warehouse.replace(table, notes(spark, (number, "new")))
+        assert rows_of(spark.table(f"{database}.notes")) == [(number, "new")[: len(table.types)]]
+
+
+def test_partitioned_appended_and_upserted_tables_open_by_name(spark, warehouse, database):
+    first, second = day("2025-01-01"), day("2025-01-02")
+    for rows, shown in [([], 0), ([(first, 1), (None, 0)], 2), ([(second, 2)], 3)]:
+        warehouse.replace_partitions(DAILY, frame(spark, rows, DAILY.schema), dict(rows))
+        assert rows_of(spark.table(f"{database}.daily")) == [(None, 0), (first, 1), (second, 2)][:shown]
+    for label in ("old", "new"):
+        KeyedTable(warehouse, NOTES, ["id"]).upsert(notes(spark, (1, label)), label)
+        warehouse.append(replace(NOTES, name="log"), notes(spark, (1, label)), label)
+    assert rows_of(spark.table(f"{database}.notes")) == [(1, "new")]
+    assert rows_of(spark.table(f"{database}.log")) == [(1, "new"), (1, "old")]
+
+
+def test_the_catalog_never_runs_ahead_of_the_commit_and_catches_up_after_a_stop(spark, warehouse, database):
+    warehouse.replace(NOTES, notes(spark, (1, "old")))
+    for failing in ("sitebeacon.sources.files.Files.rename", "sitebeacon.sources.warehouse.show_folder"):
+        with patch(failing, side_effect=OSError), pytest.raises(OSError):
+            warehouse.replace(NOTES, notes(spark, (2, "new")), label="run")
+        assert rows_of(spark.table(f"{database}.notes")) == [(1, "old")]
+    assert warehouse.holds(NOTES, "run")
+    assert rows_of(spark.table(f"{database}.notes")) == [(2, "new")]
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, database):
+    spark.range(1).write.saveAsTable(f"{database}.notes")
+    with pytest.raises(ValueError, match="no external table"):
+        warehouse.replace(NOTES, notes(spark, (1, "new")))
+    assert rows_of(spark.table(f"{database}.notes")) == [(0,)]
 
 
 def test_a_run_removes_only_its_own_outdated_folders(spark, warehouse):
     earlier_run = Warehouse(spark, warehouse.root).replace(NOTES, notes(spark, (0, "a")))
     versions = [warehouse.replace(NOTES, notes(spark, (number, "b"))) for number in (1, 2, 3, 4)]
-    assert len(warehouse.superseded(NOTES)) == 2
+    assert [Path(path).name.split("-")[0] for path in warehouse.superseded()] == ["commit"] * 4 + ["data"] * 2
     assert [rows_of(kept, "id") for kept in (earlier_run, *versions[-2:])] == [[(0,)], [(3,)], [(4,)]]
 
 
@@ -72,26 +110,26 @@ def test_appending_under_the_same_label_adds_no_copy(spark, warehouse):
     assert rows_of(warehouse.read(NOTES)) == [(1, "one"), (2, "two")]
 
 
-def test_a_grown_table_is_split_and_an_upsert_rewrites_only_the_touched_buckets(spark, warehouse):
-    stored, table = [(None, "old"), *[(key, "old") for key in range(100)]], KeyedTable(warehouse, NOTES, ["id"])
-    table.upsert(notes(spark, *stored[:50]))
-    assert len(warehouse.locations(NOTES)) == 1
-
-    with patch.object(warehouse, "size", return_value=2**30):
-        table.upsert(notes(spark, *stored[50:]))
-        before = set(warehouse.locations(NOTES))
-        table.upsert(notes(spark, (None, "new"), (0, None)))
+def test_upserts_are_folded_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sitebeacon.sources.keyed_table.MAX_BATCH_FOLDERS", 3)
+    stored, table = [(None, "old"), *[(key**2, "old") for key in range(5000)]], KeyedTable(warehouse, NOTES, ["id"])
+    table.upsert(notes(spark, *stored), "first")
+    (large,) = warehouse.locations(NOTES)
+    for label in ("a", "b", "c", "d", "new", "new"):
+        changes = table.upsert(notes(spark, (None, label), (0, None), (1, "old")), label)
+    assert rows_of(changes) == [(None, "d", -1), (None, "new", 1)]
     assert rows_of(table.read()) == [(None, "new"), (0, None), *stored[2:]]
-    assert len(before) == 8
-    assert len(before & set(warehouse.locations(NOTES))) >= 6
+    assert warehouse.locations(NOTES)[0] == large
+    assert len(warehouse.locations(NOTES)) <= 3
 
 
 def test_a_source_with_another_schema_is_refused(spark, tiny_tables):
-    check_source(spark, tiny_tables, "site_master")
+    check_sources(spark, tiny_tables, "site_master", strict=True)
     queries = read_source(spark, tiny_tables, "data_queries")
+    check_sources(spark, {"data_queries": queries.selectExpr("*", "1 AS more")}, "data_queries")
     drifted = queries.selectExpr("query_id", "project_id AS project", "int_site_id", "string(query_age) AS query_age")
-    with pytest.raises(SchemaMismatch, match="project_id is missing.*query_age is string, expected int.*project is"):
-        check_source(spark, {"data_queries": drifted}, "data_queries")
+    with pytest.raises(SchemaMismatch, match="project_id is missing.*query_age is retyped.*project is unexpected"):
+        check_sources(spark, {"data_queries": drifted}, "data_queries", strict=True)
 
 
 def test_intermediate_results_lie_in_the_shared_folder_until_discarded(spark):
