@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins.
+"""Connected components as a loop of joins.
 
 Every pass is written to the shared folder, which cuts its lineage and yields the counts that end the loop. There
 is no limit on depth, and no step gathers a node's neighbours in one place.
@@ -58,64 +58,3 @@ def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
         .distinct()
     )
-
-
-def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each `node` with every `target` that it reaches along directed `links`, and the fewest `hops` that takes.
-
-    `links` holds distinct (from, to) pairs and `targets` distinct nodes. A target reaches itself in 0 hops.
-
-    Beside the distances settled so far, every node keeps a pointer for each of its links and takes over the
-    distances of the node pointed at. A pointer jumps past any node that has a single link, so it covers a chain in
-    logarithmically many passes. It stays at a fork, where jumping would multiply the pointers.
-    """
-    routes, progress = _record(_first_routes(links.toDF("node", "target"), targets.toDF("node")))
-    # No shortest path uses a link twice, so a longer pointer is only circling a loop.
-    longest_path = progress["pointers"]
-    while progress["pointers"]:
-        outdated, before = routes, progress
-        routes, progress = _record(_extend(routes).where(f"hops <= {longest_path}"))
-        discard(outdated)
-        if (progress["settled"], progress["total_hops"]) == (before["settled"], before["total_hops"]):
-            break
-    return routes.where("is_settled").select("node", "target", "hops")
-
-
-def _first_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pointers and settled distances share one table, so that a pass is one join and one write."""
-    forks = links.groupBy("node").agg(F.expr("count(*) > 1 AS is_fork")).where("is_fork")
-    flagged = balanced_join(links, forks.toDF("node", "from_fork"), ["node"], "left")
-    flagged = balanced_join(flagged, forks.toDF("target", "at_fork"), ["target"], "left")
-    pointers = flagged.selectExpr(
-        *links.columns,
-        "false AS is_settled",
-        "1L AS hops",
-        "from_fork IS TRUE AS from_fork",
-        "at_fork IS TRUE AS at_fork",
-    )
-    return pointers.union(targets.selectExpr("node", "node", "true", "0L", "false", "false"))
-
-
-def _extend(routes: DataFrame) -> DataFrame:
-    pointers = routes.where("NOT is_settled").selectExpr("node", "target AS via", "hops AS hops_so_far", "from_fork")
-    onward = routes.where("is_settled OR NOT from_fork").selectExpr(
-        "node AS via", "target", "is_settled", "hops", "at_fork"
-    )
-    extended = balanced_join(pointers, onward, ["via"]).selectExpr(
-        "node", "target", "is_settled", "hops_so_far + hops AS hops", "from_fork", "at_fork"
-    )
-    return (
-        routes.where("is_settled OR at_fork")
-        .union(extended)
-        .groupBy("node", "target", "is_settled")
-        .agg(F.expr("min(hops) AS hops"), F.expr("any(from_fork) AS from_fork"), F.expr("any(at_fork) AS at_fork"))
-    )
-
-
-def _record(routes: DataFrame) -> tuple[DataFrame, dict]:
-    return materialize_measured(
-        routes,
-        pointers="count_if(NOT is_settled)",
-        settled="count_if(is_settled)",
-        total_hops="sum(IF(is_settled, hops, 0))",
-    )

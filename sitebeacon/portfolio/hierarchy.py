@@ -6,13 +6,15 @@ A mapping row of any system links a child to a different master. Codes may have
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.rag import query_aging_rag
-from sitebeacon.operators.graph import connected_components, distances_to
-from sitebeacon.operators.skew import balanced_join
+from sitebeacon.operators.graph import connected_components
+from sitebeacon.operators.reachability import distances_to, sum_beneath
 from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
 from sitebeacon.sources.reader import Source, read_source
 
 
+@command
 def project_top_masters(spark: SparkSession, source: Source) -> DataFrame:
     """Every project code with the top-level masters that it reaches, and by how few links.
 
@@ -34,6 +36,7 @@ def project_top_masters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def project_families(spark: SparkSession, source: Source) -> DataFrame:
     """Every project code with its family: all codes that mappings connect it to, in either direction."""
     edges = (
@@ -45,14 +48,13 @@ def project_families(spark: SparkSession, source: Source) -> DataFrame:
     return connected_components(edges).toDF("project_id", "family_id", "family_size")
 
 
+@command
 def programme_query_aging(spark: SparkSession, source: Source) -> DataFrame:
     """Data query aging for every master project, over itself and all codes beneath it.
 
     Each code counts once, however many paths lead from it. Queries are counted per project before the roll-up.
     """
     links = _links(read_source(spark, source, "project_mapping"))
-    masters = links.select("master_proj_id").distinct()
-    members = distances_to(links, masters).selectExpr("node AS project_id", "target AS master_proj_id")
     counts = (
         read_source(spark, source, "data_queries")
         .where("query_id IS NOT NULL")
@@ -60,13 +62,9 @@ def programme_query_aging(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("queries"), F.expr(f"count_if({IS_AGED_QUERY}) AS aged"))
     )
     return (
-        balanced_join(members, counts, ["project_id"], "left")
-        .groupBy("master_proj_id")
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr("coalesce(sum(queries), 0) AS queries"),
-            F.expr("coalesce(sum(aged), 0) AS aged"),
-        )
+        sum_beneath(links, counts)
+        .where("members > 1")
+        .withColumnRenamed("node", "master_proj_id")
         .selectExpr("*", "try_divide(100 * aged, queries) AS aged_percent")
         .withColumn("kpi_rag", query_aging_rag(F.col("aged_percent")))
     )

@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from sitebeacon.operators import graph
-from sitebeacon.operators.graph import connected_components, distances_to
+from sitebeacon.operators import graph, reachability
+from sitebeacon.operators.graph import connected_components
+from sitebeacon.operators.reachability import distances_to, sum_beneath
 from sitebeacon.portfolio.hierarchy import project_top_masters
+from sitebeacon.sources import workspace
 from tests.support import assert_same_rows, frame, rows_of, write_sources
 
 
@@ -32,7 +34,8 @@ def links(request):
 @pytest.fixture
 def passes(monkeypatch):
     counter = Mock(wraps=graph.materialize_measured)
-    monkeypatch.setattr(graph, "materialize_measured", counter)
+    for module in (graph, reachability):
+        monkeypatch.setattr(module, "materialize_measured", counter)
     return counter
 
 
@@ -48,6 +51,32 @@ def test_distances_equal_breadth_first_search(spark, links):
     assert_same_rows(found.collect(), expected)
 
 
+def test_sums_count_each_member_once_through_diamonds_and_loops(spark, links):
+    links = [*links, (200, 201), (201, 202), (202, 200), (203, 201), (204, 203), (205, 203), (205, 202)]
+    members = defaultdict(list)
+    for node in {node for link in links for node in link}:
+        for reached in breadth_first(links, node):
+            members[reached].append(node)
+    expected = [(node, len(below), sum(member for member in below if member % 2)) for node, below in members.items()]
+    values = frame(spark, [(node, node) for node in range(1, 300, 2)], "node int, value bigint")
+    assert_same_rows(sum_beneath(frame(spark, links, "a int, b int"), values).collect(), expected)
+
+
+def test_a_long_chain_is_summed_in_n_log_n_rows(spark, monkeypatch):
+    length, stored, materialize = 20_000, [], workspace.materialize
+
+    def counting(rows):
+        copy = materialize(rows)
+        stored.append(copy.count())
+        return copy
+
+    for module in (workspace, reachability):
+        monkeypatch.setattr(module, "materialize", counting)
+    summed = sum_beneath(spark.range(1, length + 1).selectExpr("id", "id - 1 AS master"), spark.range(0))
+    assert rows_of(summed) == [(node, length + 1 - node) for node in range(length + 1)]
+    assert sum(stored) <= length * (length.bit_length() + 4)
+
+
 def test_components_equal_breadth_first_search(spark, links):
     edges = [*links, *links[:5], (500, 500)]
     both_ways = edges + [(b, a) for a, b in edges]
