@@ -8,7 +8,9 @@ the 31 hyperplanes, so with that hyperplane's characters left out the two texts
 Pagh 2016). This costs 31 rows per text, however long it is and whatever words it shares with others.
 
 Where more texts share a cheap signature than should be compared with each other, these get exhaustive signatures:
-all that remains after deleting up to two characters. Only texts that are nearly equal can share one of those.
+all that remains after deleting up to two characters. Only texts that are nearly equal can share one of those. What
+all texts of such a crowd have in common at their start and end needs no edit, so deletions are tried only in between:
+names that differ in a number cost a few rows each, however long they are.
 """
 
 import string
@@ -36,10 +38,10 @@ def pairs_within_two_edits(texts: DataFrame, crowd: int = 64) -> DataFrame:
     shared, measured = materialize_measured(balanced_join(signed, sizes, ["signature"]), largest="max(size)")
     discard(signed)
 
-    pairs = _matches(shared.where(f"size <= {crowd}").drop("size"))
+    pairs = _verified(_meeting(shared.where(f"size <= {crowd}"), "text"))
     if (measured["largest"] or 0) > crowd:
-        crowded = shared.where(f"size > {crowd}").select("text").distinct().repartition(tasks)
-        pairs = pairs.union(_matches(_exhaustive_signatures(crowded)))
+        crowded = materialize(_differing_parts(shared.where(f"size > {crowd}")).repartition(tasks))
+        pairs = pairs.union(_crowded_matches(crowded))
     return pairs.distinct()
 
 
@@ -55,23 +57,59 @@ def _cheap_signatures(texts: DataFrame) -> DataFrame:
     ).selectExpr("text", f"explode(array({', '.join(signatures)})) AS signature")
 
 
-def _exhaustive_signatures(texts: DataFrame) -> DataFrame:
-    """Deleting at the position just past the end leaves a text as it is, which covers fewer than two deletions."""
+def _differing_parts(crowds: DataFrame) -> DataFrame:
+    """Each text with an `id`, and the characters at its `head` and `tail` that it shares with all of its crowds.
+
+    The least and the greatest text of a crowd begin alike for just as long as all of its texts do.
+    """
+
+    def shared_start(text: str) -> str:
+        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (one, other) -> one <=> other)"
+        return f"int(array_position({alike}, false)) - 1"
+
+    margins = crowds.groupBy("signature").agg(
+        F.expr(f"{shared_start('text')} AS head"),
+        F.expr(f"{shared_start('reverse(text)')} AS tail"),
+        F.expr("min(length(text)) AS shortest"),
+    )
     return (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS first")
-        .selectExpr("text", "first", "overlay(text, '', first, 1) AS shorter")
-        .selectExpr("text", "shorter", "explode(sequence(first, length(shorter) + 1)) AS second")
-        .selectExpr("text", "xxhash64(overlay(shorter, '', second, 1)) AS signature")
-        .distinct()
+        balanced_join(crowds, margins, ["signature"])
+        .groupBy("text")
+        .agg(F.min("head").alias("head"), F.expr("min(least(tail, shortest - head)) AS tail"))
+        .withColumn("id", F.xxhash64("text"))
     )
 
 
-def _matches(signed: DataFrame) -> DataFrame:
-    """The true pairs among texts with a common signature. Spark underestimates exploded rows, hence the hints."""
-    left, right = (signed.withColumnRenamed("text", side).hint("merge") for side in ("a", "b"))
+def _exhaustive_signatures(texts: DataFrame) -> DataFrame:
+    """Position 0 stands for no deletion."""
+
+    def without(text: str, position: str) -> str:
+        return f"IF({position} = 0, {text}, overlay({text}, '', {position}, 1))"
+
+    def positions(last: str) -> str:
+        return f"explode(IF(head < {last}, array_append(sequence(head + 1, {last}), 0), array(0)))"
+
     return (
-        balanced_join(left, right, ["signature"])
-        .where("a < b")
-        .selectExpr("a", "b", f"levenshtein(a, b, {_MAX_EDITS}) AS distance")
-        .where("distance > 0")
+        texts.selectExpr("*", f"{positions('length(text) - tail')} AS later")
+        .selectExpr("*", f"{positions('later - 1')} AS earlier")
+        .selectExpr("id", f"xxhash64({without(without('text', 'later'), 'earlier')}) AS signature")
+        .distinct()
     )
+
+
+def _crowded_matches(texts: DataFrame) -> DataFrame:
+    """Only ids travel with the signatures. The texts are looked up once for each distinct pair."""
+    pairs = _meeting(_exhaustive_signatures(texts), "id").distinct().toDF("a_id", "b_id")
+    for side in ("a", "b"):
+        pairs = balanced_join(pairs, texts.selectExpr(f"id AS {side}_id", f"text AS {side}"), [f"{side}_id"])
+    return _verified(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
+
+
+def _meeting(signed: DataFrame, column: str) -> DataFrame:
+    """The values `a` < `b` of `column` with a common signature. Spark underestimates exploded rows, hence the hints."""
+    left, right = (signed.selectExpr("signature", f"{column} AS {side}").hint("merge") for side in ("a", "b"))
+    return balanced_join(left, right, ["signature"]).where("a < b").select("a", "b")
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("a", "b", f"levenshtein(a, b, {_MAX_EDITS}) AS distance").where("distance > 0")

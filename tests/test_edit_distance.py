@@ -1,9 +1,10 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from sitebeacon.operators.edit_distance import pairs_within_two_edits
+from sitebeacon.operators.edit_distance import _meeting, pairs_within_two_edits
 from sitebeacon.sites.facilities import facility_name_matches
 from tests.support import assert_same_rows, connect, frame
 
@@ -40,6 +41,15 @@ def test_finds_exactly_the_pairs_of_a_full_comparison(spark, crowd):
     assert_same_rows(found.collect(), all_close_pairs(texts))
 
 
+def test_numbered_names_need_few_signatures_however_long_they_are(spark):
+    numbers, name = [str(number) for number in range(1, 400)], "the royal infirmary no. {} of the northern counties"
+    with patch("sitebeacon.operators.edit_distance._meeting", wraps=_meeting) as meeting:
+        found = pairs_within_two_edits(frame(spark, zip(map(name.format, numbers)), "text string"), crowd=8)
+    expected = [(*sorted(map(name.format, pair)), distance) for *pair, distance in all_close_pairs(numbers)]
+    assert_same_rows(found.collect(), expected)
+    assert meeting.call_args.args[0].count() <= 7 * len(numbers)
+
+
 @pytest.mark.parametrize("tables", ["tiny_tables", "messy_tables"])
 def test_facility_names(spark, request, tables):
     source = request.getfixturevalue(tables)
