@@ -5,11 +5,11 @@ quantiles of their order into slices, which are sorted apart. One summary row pe
 row needs to know of the other slices. Where no group is heavy, the plan is that of an ordinary window.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ _SLICE = "_slice"
 _UNSLICED = -1
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 10_000
+_SAMPLES_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,8 @@ class OrderedGroups:
     """Groups of equal `keys`, each in ascending `order`. None of these columns may be null.
 
     Creating it measures `rows`. It can then be applied to those rows or to any that derive from them, so the
-    measuring is best done before expensive steps. The first order column is a number, a date or a timestamp.
+    measuring is best done before expensive steps. Slices follow the whole order, so only rows that
+    are tied in all its columns have to stay together.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -144,25 +146,33 @@ class OrderedGroups:
             .select(*self._keys, _SLICE, F.struct(*carried).alias("_carried"))
         )
 
-    def _find_cuts(self, rows: DataFrame) -> list[float]:
+    def _find_cuts(self, rows: DataFrame) -> list[dict[str, str]]:
+        """Evenly spaced positions, with their fields as text, from a bounded sample of the heavy groups' rows."""
         tasks = task_count(rows.sparkSession)
         slices = min(math.ceil(sum(self._heavy.values()) * tasks * _SLICES_PER_TASK) + 1, _MAX_SLICES)
-        fractions = [cut / slices for cut in range(1, slices)]
-        return sorted(set(self._with_position(rows).approxQuantile("_position", fractions, 0.25 / slices)))
+        heavy = rows.where(self._is_heavy()).select(self._position().alias("position"), F.rand(0).alias("ticket"))
+        sample = heavy.orderBy("ticket").limit(slices * _SAMPLES_PER_SLICE).orderBy("position").select("position.*")
+        as_text = sample.select(*(F.col(name).cast("string") for name in sample.columns)).collect()
+        return [position.asDict() for position in dict.fromkeys(as_text[:: max(len(as_text) // slices, 1)])]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts up to its position, found by binary search."""
         if _SLICE in rows.columns:
             return rows
-        cutter = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_range")
-        numbered = f"coalesce(CAST(_range AS int), {_UNSLICED}) AS {_SLICE}"
-        return cutter.transform(self._with_position(rows)).selectExpr(*rows.columns, numbered)
-
-    def _with_position(self, rows: DataFrame) -> DataFrame:
-        """Add the first order column as a number for the rows of heavy groups, and null for the others."""
-        first = self._order[0]
-        number = {
-            "timestamp_ntz": f"CAST({first} - TIMESTAMP_NTZ'1970-01-01' AS decimal(20, 6))",
-            "date": f"unix_date({first})",
-        }.get(dict(rows.dtypes)[first], first)
-        is_heavy = F.xxhash64(*self._keys).isin(list(self._heavy))
-        return rows.withColumn("_position", F.when(is_heavy, F.expr(f"CAST({number} AS double)")))
+        position = self._position()
+        position_type = rows.select(position).schema[0].dataType
+        as_text = f"array<struct<{', '.join(f'{name}: string' for name in position_type.names)}>>"
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), as_text).cast(f"array<{position_type.simpleString()}>")
+        strides = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        number = F.when(self._is_heavy(), F.aggregate(strides, F.lit(0), advance))
+        return rows.withColumn(_SLICE, F.coalesce(number, F.lit(_UNSLICED)))
+
+    def _is_heavy(self) -> Column:
+        return F.xxhash64(*self._keys).isin(list(self._heavy))
+
+    def _position(self) -> Column:
+        return F.struct(F.xxhash64(*self._keys).alias("_group"), *self._order)

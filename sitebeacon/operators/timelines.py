@@ -42,15 +42,16 @@ def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time:
     timeline, so no probe is ever paired with all the history of its key.
     """
     details = [column for column in probes.columns if column not in {*keys, time}]
-    entries = history.select(*keys, time, value).unionByName(
-        probes.selectExpr("*", "true AS _is_probe"), allowMissingColumns=True
-    )
-    timelines = OrderedGroups(entries, keys, [time])
-    instants = timelines.collapse(entries, F.max(value).alias(value), also_by=["_is_probe", *details])
+    # At one instant the history comes first. The probes follow in any fixed order, by which they can be sliced.
+    turn = F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("_turn")
+    entries = history.select(*keys, time, value, F.lit(-1).alias("_turn"))
+    entries = entries.unionByName(probes.select("*", turn), allowMissingColumns=True)
+    timelines = OrderedGroups(entries, keys, [time, "_turn"])
+    instants = timelines.collapse(entries, F.max(value).alias(value), also_by=details)
     given = F.expr(f"IF({value} IS NULL, NULL, struct({time}, {value}))")
     return (
         timelines.annotate(instants, _latest=running_max(given))
-        .where("_is_probe")
+        .where("_turn >= 0")
         .selectExpr(*probes.columns, f"_latest.{value}", f"_latest.{time} AS value_since")
     )
 

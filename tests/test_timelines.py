@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitebeacon.operators.ordered import Measure, OrderedGroups, group_size
 from sitebeacon.operators.sampling import stratified_sample
 from sitebeacon.operators.timelines import as_of_join, merge_sessions, periods, steps
+from sitebeacon.session import settings
 from tests.support import assert_same_rows, at, frame, rows_of
 
 START = at("2025-03-09 00:00")
@@ -43,6 +44,16 @@ def test_steps(spark, history, either_plan):
     assert_same_rows(steps(frame(spark, history, SCHEMA), ["key"], "time", "value").collect(), expected)
 
 
+def test_probes_that_share_a_heavy_key_and_one_instant_are_spread_over_tasks(spark):
+    history = frame(spark, [("hot", START, 1), ("hot", START + timedelta(days=1), 2)], SCHEMA)
+    probes = spark.range(5000).selectExpr("'hot' AS key", f"TIMESTAMP_NTZ'{START}' AS time", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = as_of_join(probes, history, ["key"], "time", "value")
+        per_task = found.groupBy("value", F.spark_partition_id()).count().collect()
+    assert {row.value for row in per_task} == {1}
+    assert 2 * max(row["count"] for row in per_task) < sum(row["count"] for row in per_task) == 5000
+
+
 def test_periods(spark, history, either_plan):
     expected = []
     for key, entries in by_key(history).items():
