@@ -4,7 +4,8 @@ The two trial management systems mostly agree on an investigator's id, but spell
 give one id to different people. Neither an id nor a name is therefore enough by itself. Each spelling yields clues
 that combine two pieces of evidence; spellings with a clue in common are linked, and linked ones form an identity:
 
-- the same id and surname, give or take a slip of the hand, unless the first names begin with different letters;
+- the same id and surname, give or take a slip of the hand, and the same initial; a missing first name
+  takes the initial that goes with that id and surname, provided there is only one;
 - the same id and full first name, for a changed surname;
 - the same id in the same system and the same first name, even a mere initial or none, also for a changed surname;
 - the same full name at the same site or facility, for someone registered under two ids.
@@ -15,6 +16,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.text import clean_site_name, surname_first
 from sitebeacon.operators.graph import connected_components
 from sitebeacon.operators.latest import greatest_row
@@ -31,6 +33,7 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 _RECORD = ["event_source", "person_id", "first_name", "last_name"]
 
 
+@command
 def investigator_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Every distinct contact record with the investigator that it describes.
 
@@ -74,7 +77,7 @@ def _where_several(records: DataFrame, column: str, per: list[str]) -> DataFrame
 
 
 def _id_clues(records: DataFrame) -> DataFrame:
-    """The clues that involve the id. Those from the surname carry an `initial` on which their holders must agree.
+    """The clues that involve the id.
 
     Two surnames are a slip apart if leaving out at most one letter of each makes them equal.
     """
@@ -83,14 +86,20 @@ def _id_clues(records: DataFrame) -> DataFrame:
         IF(length(surname) < {_SHORTEST_MISSPELT_SURNAME}, array(xxhash64(surname)),
            transform(sequence(1, length(surname) + 1), position -> xxhash64(overlay(surname, '', position, 1))))
     """
-    by_surname = records.selectExpr("*", f"explode({slips}) AS variant").selectExpr(
-        "spelling", "concat_ws('/', 'surname', person_id, variant) AS clue", "nullif(left(given, 1), '') AS initial"
+    variants = records.selectExpr(
+        "spelling", "person_id", "nullif(left(given, 1), '') AS initial", f"explode({slips}) AS variant"
+    )
+    sole = variants.groupBy("person_id", "variant").agg(
+        F.expr("IF(min(initial) = max(initial), min(initial), NULL) AS sole_initial")
+    )
+    by_surname = balanced_join(variants, sole.hint("merge"), ["person_id", "variant"]).selectExpr(
+        "spelling", "concat_ws('/', 'surname', person_id, variant, coalesce(initial, sole_initial)) AS clue"
     )
     by_first_name = """
         stack(2, IF(length(given) > 1, concat_ws('/', 'given', person_id, given), NULL),
                  concat('record/', person_id, '/', given, '/', event_source)) AS clue
     """
-    return by_surname.union(records.selectExpr("spelling", by_first_name, "NULL")).where("clue IS NOT NULL")
+    return by_surname.union(records.selectExpr("spelling", by_first_name)).where("clue IS NOT NULL")
 
 
 def _workplaces(site_history: DataFrame, site_master: DataFrame) -> DataFrame:
@@ -107,7 +116,7 @@ def _workplace_clues(records: DataFrame, workplaces: DataFrame) -> DataFrame:
     full_names = records.where("length(given) > 1 AND surname <> ''")
     namesakes = _where_several(full_names, "person_id", per=["given", "surname"])
     return balanced_join(namesakes, workplaces, ["person_id", "event_source"]).selectExpr(
-        "spelling", "concat_ws('/', 'workplace', given, surname, workplace) AS clue", "NULL AS initial"
+        "spelling", "concat_ws('/', 'workplace', given, surname, workplace) AS clue"
     )
 
 
@@ -117,7 +126,7 @@ def _links(clues: DataFrame) -> DataFrame:
         clues.groupBy("clue")
         .agg(
             F.expr("min(spelling) AS first_holder"),
-            F.expr("min(spelling) <> max(spelling) AND min(initial) <=> max(initial) AS links"),
+            F.expr("min(spelling) <> max(spelling) AS links"),
         )
         .where("links")
     )

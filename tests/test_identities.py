@@ -32,6 +32,9 @@ def test_each_kind_of_evidence(spark, tmp_path):
         {(6, "IMPACT", "Brit", "Kest")},
         {(7, "MA", "Udo", "Fennick"), (8, "IMPACT", "Udo", "Fennick")},
         {(9, "MA", "Udo", "Fennick")},
+        {(10, "MA", "John", "Miller"), (10, "IMPACT", "J.", "Miller")},
+        {(10, "MA", "Anna", "Miller")},
+        {(10, None, None, "Miller")},
     ]
     posts = [(7, "MA", "S7", "North Clinic"), (8, "IMPACT", "S8", "/NORTH CLINIC"), (9, "MA", "S9", "South Clinic")]
     source = write_sources(
@@ -45,7 +48,7 @@ def test_each_kind_of_evidence(spark, tmp_path):
     )
     result = investigator_identity_resolution(spark, source)
     assert groups_in(result) == set(map(frozenset, people))
-    assert set(rows_of(result.where("id_is_reused"), "person_id")) == {(5,), (6,)}
+    assert set(rows_of(result.where("id_is_reused"), "person_id")) == {(5,), (6,), (10,)}
     assert set(rows_of(result.where("person_id <= 4"), "canonical_name", "identity_records")) == {
         ("Torsméd, Ilva", 3),
         ("Quillbach, Oren", 2),
