@@ -3,41 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.rag import colour_of, severity_of
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
-from sitebeacon.plans.reported_kpis import latest_reported_values, plan_projects, planning_masters
+from sitebeacon.plans.reported_kpis import REPORTED_ATTRIBUTES, latest_reported_values, plan_projects, planning_masters
 from sitebeacon.sources.reader import Source, read_source
 
 
+@command
 def kpi_plan_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """For every plan, whether its ratings reach the reported KPI tables, and if not, where they are lost.
 
     The `outcome` is the first that applies: 'unknown_plan' for ratings of a code that is no plan, 'never_rated'
-    without a dated rating, 'no_project', 'unmapped', 'repeated' for a project whose several masters multiply its
-    rows, and else 'reported'.
+    without a dated rating, 'no_kpi_rated' if none is for an attribute that is both listed and reported as a KPI,
+    'no_project', 'unmapped', 'repeated' for a project whose several masters multiply its rows, and else 'reported'.
     """
+    codes = read_source(spark, source, "plan_structure")
+    kpis = codes.where(F.col("structure_code").isin(*REPORTED_ATTRIBUTES))
+    kpis = kpis.selectExpr("structure_code AS alt_structure", "true AS is_kpi").distinct()
     rated = (
         read_source(spark, source, "attribute_history")
         .where("structure_code IS NOT NULL AND action_date IS NOT NULL")
+        .join(F.broadcast(kpis), "alt_structure", "left")
         .groupBy("structure_code")
-        .agg(F.count("*").alias("ratings"), F.max("action_date").alias("last_rated"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.count("is_kpi").alias("kpi_ratings"),
+            F.max("action_date").alias("last_rated"),
+        )
     )
-    plans = plan_projects(read_source(spark, source, "plan_structure")).withColumn("is_plan", F.lit(True))
+    plans = plan_projects(codes).withColumn("is_plan", F.lit(True))
     masters = planning_masters(read_source(spark, source, "project_mapping"))
     master_counts = masters.groupBy("project_code").agg(F.count("*").alias("masters"))
     outcome = """
         CASE WHEN is_plan IS NULL THEN 'unknown_plan' WHEN ratings = 0 THEN 'never_rated'
+             WHEN kpi_ratings = 0 THEN 'no_kpi_rated'
              WHEN project_code IS NULL THEN 'no_project' WHEN masters = 0 THEN 'unmapped'
              WHEN masters > 1 THEN 'repeated' ELSE 'reported' END AS outcome
     """
     return (
         balanced_join(plans.join(rated, "structure_code", "full"), master_counts, ["project_code"], "left")
-        .fillna(0, ["ratings", "masters"])
-        .selectExpr("structure_code", "project_code", "ratings", "last_rated", "masters", outcome)
+        .fillna(0, ["ratings", "kpi_ratings", "masters"])
+        .selectExpr("structure_code", "project_code", "ratings", "kpi_ratings", "last_rated", "masters", outcome)
     )
 
 
+@command
 def conflicting_kpi_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """The KPIs that a project shows in several colours at once.
 
@@ -59,6 +71,7 @@ def conflicting_kpi_ratings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def aged_query_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The counts behind each project's query aging KPI, and the reason wherever the KPI leaves a project unrated."""
     reason = f"""
