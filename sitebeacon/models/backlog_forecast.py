@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import each_between, weekdays_through
-from sitebeacon.ingest.report_versions import REPORT_ID, read_current_reports
+from sitebeacon.ingest.report_versions import REPORT_ID, current_versions
 from sitebeacon.monitoring.backlog import with_age_limit
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.operators.survival import survival_curve
-from sitebeacon.sources.reader import Source, read_load
+from sitebeacon.sources.reader import Source, read_load, read_source
 from sitebeacon.sources.workspace import materialize, materialize_measured
 
 # Every project starts out with this many completions at the average pace, which steadies the pace of small ones.
@@ -21,6 +22,7 @@ _PRIOR_COMPLETIONS = 30
 _CURVE_POINT = ["age_limit", "age"]
 
 
+@command
 def mvr_backlog_forecast(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, processed_date: date = RUN_DATE, weeks: int = 8
 ) -> DataFrame:
@@ -31,7 +33,7 @@ def mvr_backlog_forecast(
     age given its present one (`from_backlog`). A planned visit adds the chance that it yields a report which is
     then still open (`from_planned_visits`). A project has no row for weeks in which neither applies.
 
-    Completions after `as_of` are ignored, so a forecast from a past date can be held against what happened.
+    Visits and completions after `as_of` are ignored, so a forecast from a past date can be held against what happened.
     """
     visits, past = materialize_measured(
         _visits(spark, source, as_of, processed_date),
@@ -85,7 +87,10 @@ def _visits(spark: SparkSession, source: Source, as_of: date, processed_date: da
     plans = greatest_row(
         facts.where("feed = 'VISIT' AND visit_id IS NOT NULL"), ["visit_id"], ["event_date", "project_id"]
     ).selectExpr(f"visit_id AS {REPORT_ID}", "project_id", "to_date(event_date) AS planned_on")
-    reports = read_current_reports(spark, source, "project_code", "visit_end_date", "mvr_completion_date")
+    # A version saved later still tells of a visit that had ended by then. Of a visit yet to come it knows too much.
+    was_known = (F.to_date(F.least("sys_update_date", "visit_end_date")) <= today).eqNullSafe(True)
+    versions = read_source(spark, source, "visit_reports").where(was_known)
+    reports = current_versions(versions, "project_code", "visit_end_date", "mvr_completion_date")
 
     planned_on = F.col("planned_on")
     ended_on, completed_on = F.to_date("visit_end_date"), F.to_date("mvr_completion_date")

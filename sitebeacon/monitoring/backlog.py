@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import HISTORY_START, RUN_DATE
 from sitebeacon.functions.dates import each_between, weekdays_through
 from sitebeacon.ingest.report_versions import REPORT_ID, read_current_reports
@@ -12,6 +13,7 @@ from sitebeacon.plans.report_aging import CONTACT_LIMIT, CONTACT_TYPE, VISIT_LIM
 from sitebeacon.sources.reader import Source, read_load
 
 
+@command
 def mvr_backlog_history(
     spark: SparkSession, source: Source, *, first_day: date = HISTORY_START, last_day: date = RUN_DATE
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def mvr_backlog_history(
     )
 
 
+@command
 def mvr_overdue_worklist(
     spark: SparkSession,
     source: Source,
@@ -68,21 +71,24 @@ def mvr_overdue_worklist(
     )
 
 
+@command
 def open_report_stages(spark: SparkSession, source: Source, *, as_of: date = RUN_DATE) -> DataFrame:
     """Where each project's open visit reports are stuck, and for how many weekdays they have been there.
 
     A report is 'not_started' from the visit's end, 'in_draft' from its creation, both waiting on the monitor, and
-    'awaiting_approval' from its first draft. Visits that end after `as_of` are left out.
+    'awaiting_approval' from its first draft. What happened after `as_of`, be it the visit's end or any step of its
+    report, counts as not having happened yet.
     """
     stage = """
         CASE WHEN first_draft IS NOT NULL THEN 'awaiting_approval' WHEN mvr_created IS NOT NULL THEN 'in_draft'
              ELSE 'not_started' END AS stage
     """
     progress = ["first_draft", "mvr_created", "visit_end_date"]
+    known = {step: F.when(F.to_date(step) <= as_of, F.col(step)) for step in (*progress, "mvr_completion_date")}
     return (
-        read_current_reports(spark, source, "project_code", "mvr_completion_date", *progress)
-        .where("project_code IS NOT NULL AND mvr_completion_date IS NULL")
-        .where(F.to_date("visit_end_date") <= as_of)
+        read_current_reports(spark, source, "project_code", *known)
+        .withColumns(known)
+        .where("project_code IS NOT NULL AND visit_end_date IS NOT NULL AND mvr_completion_date IS NULL")
         .withColumn("waiting", weekdays_through(F.coalesce(*progress), F.lit(as_of)))
         .groupBy("project_code", F.expr(stage))
         .agg(F.count("*").alias("reports"), F.avg("waiting").alias("mean_days"), F.max("waiting").alias("max_days"))
