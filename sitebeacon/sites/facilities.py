@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.text import clean_site_name
 from sitebeacon.operators.edit_distance import pairs_within_two_edits
 from sitebeacon.sources.reader import Source, read_source
 
 
+@command
 def facility_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of facility names that are probably misspellings of each other: one or two edits apart in lower case."""
     names = (

@@ -1,16 +1,22 @@
-"""Who was a site's principal investigator, and when."""
+"""Who was a site's principal investigator and when, and how their sites have done."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.operators.timelines import as_of_join, periods
+from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
+from sitebeacon.plans.site_lookups import SiteLookups
+from sitebeacon.sites.milestones import first_day_of
 from sitebeacon.sources.reader import Source, read_load, read_source
 
 
+@command
 def site_investigator_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The gapless periods in which each site had one principal investigator. One who returns starts a new period."""
     return periods(_appointments(spark, source), ["int_site_id"], "event_date", "int_pi_id").selectExpr(
@@ -18,6 +24,7 @@ def site_investigator_periods(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def visit_investigator_as_of(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """The investigator in charge on each visit's date, beside the site's present one."""
     appointments = _appointments(spark, source)
@@ -35,6 +42,42 @@ def visit_investigator_as_of(spark: SparkSession, source: Source, *, processed_d
     )
 
 
+@command
+def investigator_track_record(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
+    """Each investigator's record across projects, for choosing the sites of a new study.
+
+    It counts the sites that they lead now, how many of these were activated and then enrolled, the mean days from
+    selection to activation, and the sites' data queries. A site with several investigators counts fully for each.
+    """
+    investigator = ["int_pi_id", "pi_name"]
+    profiles = SiteLookups(spark, source, measure=["persons"]).profiles()
+    posts = profiles.select(*investigator, "int_site_id").dropna(subset=["int_pi_id", "int_site_id"]).distinct()
+    events = read_load(spark, source, processed_date).where("feed = 'EVENT' AND event_date IS NOT NULL")
+    days = events.groupBy("int_site_id").agg(*map(first_day_of, ("selected_on", "activated_on", "first_subject_on")))
+    queries = (
+        read_source(spark, source, "data_queries")
+        .where("query_id IS NOT NULL")
+        .groupBy("int_site_id")
+        .agg(F.count("*").alias("queries"), F.expr(f"count_if({IS_AGED_QUERY}) AS aged"))
+    )
+    sites = balanced_join(posts, days.join(queries, "int_site_id", "full"), ["int_site_id"], "left")
+    projects = balanced_join(posts, events.select("int_site_id", "project_id").distinct(), ["int_site_id"])
+    startup_days = F.datediff("activated_on", "selected_on")
+    return (
+        sites.unionByName(projects.drop("int_site_id").distinct(), allowMissingColumns=True)
+        .groupBy(*investigator)
+        .agg(
+            F.expr("count(int_site_id) AS sites"),
+            F.expr("count(project_id) AS projects"),
+            F.expr("count(activated_on) AS activated_sites"),
+            F.expr("count(activated_on, first_subject_on) AS enrolling_sites"),
+            F.avg(F.when(startup_days >= 0, startup_days)).alias("mean_startup_days"),
+            F.expr("coalesce(sum(queries), 0) AS queries"),
+            F.expr("coalesce(sum(aged), 0) AS aged_queries"),
+        )
+    )
+
+
 def _appointments(spark: SparkSession, source: Source) -> DataFrame:
     """The active, dated versions of each site that name an investigator, whatever their project or system."""
     return (

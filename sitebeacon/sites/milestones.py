@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import each_between, month_number, month_start
 from sitebeacon.plans.site_lookups import SITE
@@ -22,6 +23,7 @@ MILESTONES = {
 STARTUP_STAGES = list(MILESTONES)[:5]
 
 
+@command
 def site_milestone_summary(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """One row per site with the days of its milestones side by side, and whether they are out of order."""
     known_days = f"array_compact(array({', '.join(MILESTONES)}))"
@@ -33,6 +35,7 @@ def site_milestone_summary(spark: SparkSession, source: Source, *, processed_dat
     )
 
 
+@command
 def site_startup_funnel(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """Per country, how many sites pass each start-up stage in order, and the median days that the stage takes.
 
@@ -56,6 +59,7 @@ def site_startup_funnel(spark: SparkSession, source: Source, *, processed_date:
     )
 
 
+@command
 def site_activation_curve(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, processed_date: date = RUN_DATE
 ) -> DataFrame:
@@ -95,8 +99,10 @@ def milestone_days(facts: DataFrame, *only: str) -> DataFrame:
     events = facts.where("feed = 'EVENT' AND project_id IS NOT NULL AND int_site_id IS NOT NULL")
     if only:
         events = events.where(F.col("event_type").isin([MILESTONES[column] for column in only]))
-    days = [
-        F.expr(f"to_date(min(event_date) FILTER (WHERE event_type = '{MILESTONES[column]}')) AS {column}")
-        for column in only or MILESTONES
-    ]
+    days = map(first_day_of, only or MILESTONES)
     return events.where("event_date IS NOT NULL").groupBy(*SITE).agg(F.min("country_id").alias("country_id"), *days)
+
+
+def first_day_of(milestone: str) -> Column:
+    """The aggregate that gives the earliest day of one of the `MILESTONES` among some events."""
+    return F.expr(f"to_date(min(event_date) FILTER (WHERE event_type = '{MILESTONES[milestone]}')) AS {milestone}")
