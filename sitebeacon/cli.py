@@ -1,8 +1,9 @@
-"""Run one clinical-trial reporting job. `<job> --help` shows what it does and the options it takes."""
+"""Run one job. `<job> --help` shows what it does and the options it takes."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from sitebeacon.jobs import JOBS
@@ -14,30 +15,33 @@ _OPTION_FORMS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
+    str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that `arguments` name, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("sitebeacon").setLevel(logging.INFO)
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, save_to = options.pop("job"), options.pop("source"), options.pop("save_to")
     spark = build_session(f"sitebeacon {name}")
     with temporary_steps(spark):
-        result = JOBS[name](spark, source, **options)
+        result = jobs[name](spark, source, **options)
         if save_to:
             result.write.parquet(save_to)
         else:
             result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="sitebeacon", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="<job>", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -65,5 +69,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _help_for(parameter: inspect.Parameter) -> str:
     if parameter.name == "output_dir":
         return "the warehouse that holds the job's tables; default: a new folder below spark.checkpoint.dir"
+    if parameter.default is None:
+        return "optional"
     values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
     return f"default: {' '.join(map(str, values))}"

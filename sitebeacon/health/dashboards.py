@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.rag import RED, colour_of, severity_of
 from sitebeacon.plans.reported_kpis import build_commented_kpis, build_uncommented_kpis, in_group, kpi_latest_values
@@ -13,6 +14,7 @@ from sitebeacon.sources.reader import Source
 _MATRIX_GROUPS = ("OVERALL", "SCHEDULE", "QUALITY", "RESOURCE", "BUDGET")
 
 
+@command
 def project_kpi_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """One row per project with its worst reported colour in each KPI group, the budget included."""
     worst = [
@@ -31,6 +33,7 @@ def project_kpi_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def master_project_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Per master project and attribute, the worst latest colour among the projects directly beneath it."""
     return (
@@ -49,6 +52,7 @@ def master_project_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def unexplained_red_kpis(spark: SparkSession, source: Source, *, as_of: date = RUN_DATE) -> DataFrame:
     """Red KPIs whose latest comment is missing, blank, or from a day before the rating."""
     has_words = F.col("comments").rlike(r"[^ \t\r\n]")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
 from sitebeacon.sources.reader import Source, read_source
@@ -16,6 +17,7 @@ AGE_BANDS = {
 }
 
 
+@command
 def query_aging_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The open data queries in age bands, per site, per project and in total.
 
@@ -37,6 +39,7 @@ def query_aging_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def site_query_outliers(spark: SparkSession, source: Source, *, threshold: float = 3.0) -> DataFrame:
     """Each site's count of aged data queries as a z-score against its project's share, flagged above `threshold`.
 
@@ -63,6 +66,7 @@ def site_query_outliers(spark: SparkSession, source: Source, *, threshold: float
     )
 
 
+@command
 def approx_query_age_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 1000) -> DataFrame:
     """The estimated median and tail ages of open data queries per project, and with a null project for all together.
 

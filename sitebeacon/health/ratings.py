@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.rag import colour_of, severity_of
 from sitebeacon.functions.text import decode
@@ -16,6 +17,7 @@ from sitebeacon.sources.reader import Source, read_source
 PLAN_KPI = ["structure_code", "alt_structure"]
 
 
+@command
 def kpi_colour_periods(spark: SparkSession, source: Source, *, as_of: date = RUN_DATE) -> DataFrame:
     """The periods in which each KPI of each plan kept its colour. The last one is measured up to `as_of`."""
     days = F.datediff(F.coalesce(F.to_date("valid_to"), F.lit(as_of)), "valid_from")
@@ -29,6 +31,7 @@ def kpi_colour_periods(spark: SparkSession, source: Source, *, as_of: date = RUN
     )
 
 
+@command
 def kpi_colour_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how fast each KPI moves from one colour to another, or stays, between two reviews of a plan."""
     from_same_colour = Window.partitionBy("alt_structure", "previous_value")
@@ -48,6 +51,7 @@ def kpi_colour_transitions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def comment_colour_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Every past KPI comment with the colour that was in force when it was written."""
     comments = (

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.rag import RED, colour_of, severity_of
 from sitebeacon.plans.computed_kpis import rate_change_orders, rate_data_entry, rate_payments, rate_query_aging
@@ -25,6 +26,7 @@ COMPUTED_KPIS = {
 }
 
 
+@command
 def project_health_scorecard(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, processed_date: date = RUN_DATE
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def project_health_scorecard(
     )
 
 
+@command
 def kpi_reported_vs_computed(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, processed_date: date = RUN_DATE
 ) -> DataFrame:

@@ -1,171 +1,18 @@
-"""Every job by name. A job takes a session, the source tables and keyword options, and returns a DataFrame."""
+"""All reporting jobs by name: the functions marked `@command` in the packages of their subjects."""
 
-from sitebeacon.health.dashboards import master_project_rollup, project_kpi_matrix, unexplained_red_kpis
-from sitebeacon.health.data_queries import approx_query_age_percentiles, query_aging_rollup, site_query_outliers
-from sitebeacon.health.month_ends import change_order_backfill, kpi_month_end_backfill
-from sitebeacon.health.ratings import comment_colour_as_of, kpi_colour_periods, kpi_colour_transitions
-from sitebeacon.health.scorecards import kpi_reported_vs_computed, project_health_scorecard
-from sitebeacon.ingest.loads import load_completeness, site_facts_intake, site_facts_merge, site_load_diff
-from sitebeacon.ingest.report_versions import visit_report_upsert
-from sitebeacon.models.backlog_forecast import mvr_backlog_forecast
-from sitebeacon.models.comment_colours import comment_colour_model
-from sitebeacon.models.late_reports import late_report_risk
-from sitebeacon.models.next_red import kpi_next_red_risk
-from sitebeacon.models.site_activation import site_activation_forecast
-from sitebeacon.models.site_segments import site_risk_segments
-from sitebeacon.monitoring.audit_sample import report_audit_sample
-from sitebeacon.monitoring.backlog import mvr_backlog_history, mvr_overdue_worklist, open_report_stages
-from sitebeacon.monitoring.coverage import approx_sites_visited
-from sitebeacon.monitoring.monitors import monitor_double_bookings, monitor_monthly_workload
-from sitebeacon.monitoring.schedule import (
-    monitoring_visit_gaps,
-    sites_due_for_visit,
-    visit_replanning,
-    visit_schedule_adherence,
-)
-from sitebeacon.monitoring.turnaround import (
-    report_completion_curve,
-    report_on_time_trend,
-    report_turnaround_percentiles,
-)
-from sitebeacon.plans.computed_kpis import (
-    change_order_kpi,
-    investigator_payments_kpi,
-    query_aging_kpi,
-    site_data_entry_kpi,
-)
-from sitebeacon.plans.refresh import full_refresh
-from sitebeacon.plans.report_aging import mvr_aging, mvr_aging_kpi, mvrs_outstanding, mvrs_overdue
-from sitebeacon.plans.reported_kpis import (
-    kpi_category_raw,
-    kpi_latest_comments,
-    kpi_latest_values,
-    kpi_raw,
-    project_kpi,
-)
-from sitebeacon.plans.site_detail import (
-    site_detail,
-    site_detail_backfill,
-    site_detail_replica,
-    site_milestone_details,
-    site_visit_details,
-)
-from sitebeacon.plans.site_lookups import latest_active_investigators, site_profile
-from sitebeacon.portfolio.hierarchy import programme_query_aging, project_families, project_top_masters
-from sitebeacon.quality.kpi_audits import aged_query_counts, conflicting_kpi_ratings, kpi_plan_reconciliation
-from sitebeacon.quality.reconciliation import (
-    mvr_outstanding_reconciliation,
-    replica_reconciliation,
-    site_row_reconciliation,
-)
-from sitebeacon.quality.source_audits import (
-    site_number_conflicts,
-    source_link_audit,
-    truncation_audit,
-    visit_report_checks,
-)
-from sitebeacon.sites.facilities import facility_name_matches
-from sitebeacon.sites.identities import investigator_identity_resolution
-from sitebeacon.sites.investigators import site_investigator_periods, visit_investigator_as_of
-from sitebeacon.sites.milestones import site_activation_curve, site_milestone_summary, site_startup_funnel
-from sitebeacon.streaming.kpis import (
-    stream_kpi_current_values,
-    stream_kpi_escalations,
-    stream_kpi_review_sessions,
-    stream_query_aging_kpi,
-)
-from sitebeacon.streaming.reports import stream_open_reports, stream_visit_report_match
-from sitebeacon.streaming.site_events import stream_new_site_events, stream_weekly_milestones
+from importlib import import_module
+from pkgutil import iter_modules
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        site_detail,
-        site_detail_replica,
-        mvr_aging,
-        mvrs_outstanding,
-        mvrs_overdue,
-        mvr_aging_kpi,
-        change_order_kpi,
-        investigator_payments_kpi,
-        query_aging_kpi,
-        site_data_entry_kpi,
-        kpi_raw,
-        kpi_category_raw,
-        project_kpi,
-        full_refresh,
-        site_detail_backfill,
-        site_profile,
-        site_visit_details,
-        kpi_latest_values,
-        kpi_latest_comments,
-        latest_active_investigators,
-        site_milestone_details,
-        site_facts_intake,
-        site_facts_merge,
-        visit_report_upsert,
-        site_load_diff,
-        load_completeness,
-        visit_report_checks,
-        source_link_audit,
-        truncation_audit,
-        site_row_reconciliation,
-        replica_reconciliation,
-        site_number_conflicts,
-        aged_query_counts,
-        mvr_outstanding_reconciliation,
-        kpi_plan_reconciliation,
-        conflicting_kpi_ratings,
-        site_investigator_periods,
-        visit_investigator_as_of,
-        site_milestone_summary,
-        site_startup_funnel,
-        site_activation_curve,
-        facility_name_matches,
-        investigator_identity_resolution,
-        mvr_backlog_history,
-        visit_replanning,
-        mvr_overdue_worklist,
-        report_turnaround_percentiles,
-        report_on_time_trend,
-        report_completion_curve,
-        monitor_monthly_workload,
-        monitor_double_bookings,
-        visit_schedule_adherence,
-        monitoring_visit_gaps,
-        sites_due_for_visit,
-        approx_sites_visited,
-        report_audit_sample,
-        open_report_stages,
-        kpi_colour_periods,
-        kpi_month_end_backfill,
-        kpi_colour_transitions,
-        comment_colour_as_of,
-        change_order_backfill,
-        project_health_scorecard,
-        kpi_reported_vs_computed,
-        project_kpi_matrix,
-        master_project_rollup,
-        unexplained_red_kpis,
-        query_aging_rollup,
-        site_query_outliers,
-        approx_query_age_percentiles,
-        project_top_masters,
-        project_families,
-        programme_query_aging,
-        stream_new_site_events,
-        stream_kpi_current_values,
-        stream_kpi_escalations,
-        stream_kpi_review_sessions,
-        stream_open_reports,
-        stream_visit_report_match,
-        stream_weekly_milestones,
-        stream_query_aging_kpi,
-        late_report_risk,
-        site_activation_forecast,
-        kpi_next_red_risk,
-        comment_colour_model,
-        site_risk_segments,
-        mvr_backlog_forecast,
-    )
-}
+from sitebeacon.commands import COMMANDS
+
+SUBJECTS = ("plans", "ingest", "quality", "sites", "monitoring", "health", "portfolio", "streaming", "models")
+
+
+def _find_jobs() -> dict:
+    for package in (import_module(f"sitebeacon.{subject}") for subject in SUBJECTS):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(COMMANDS.items()))
+
+
+JOBS = _find_jobs()

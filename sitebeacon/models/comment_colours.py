@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import TRAINING_CUTOFF
 from sitebeacon.functions.dates import midnight
 from sitebeacon.health.ratings import comment_colour_as_of
@@ -19,6 +20,7 @@ _COMMENT = ["key2", "key1", "last_updated_on"]
 _TOKEN = r"[\p{L}\p{M}]+|\p{S}"
 
 
+@command
 def comment_colour_model(spark: SparkSession, source: Source, *, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The colour that each comment written from `cutoff` on reads like, beside the colour that was in force.
 

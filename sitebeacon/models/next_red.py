@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import TRAINING_CUTOFF
 from sitebeacon.functions.dates import midnight
 from sitebeacon.functions.rag import GREEN, RED, colour_of
@@ -17,6 +18,7 @@ from sitebeacon.sources.workspace import materialize
 _FEATURES = ["last_two_colours", "green_record", *PLAN_KPI]
 
 
+@command
 def kpi_next_red_risk(spark: SparkSession, source: Source, *, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance that each KPI rated before `cutoff` is red at its next rating, beside what that rating was.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.plans.site_lookups import SITE
@@ -16,6 +17,7 @@ from sitebeacon.sources.workspace import materialize
 _PRIOR_SITES = 2
 
 
+@command
 def site_activation_forecast(
     spark: SparkSession, source: Source, *, cutoff: date = date(2024, 7, 1), processed_date: date = RUN_DATE
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.plans.computed_kpis import IS_AGED_QUERY
 from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.workspace import materialize_measured
@@ -12,6 +13,7 @@ from sitebeacon.sources.workspace import materialize_measured
 _DIMENSIONS = {"load": "ln(queries)", "aging": "aged_share", "delay": "mean_report_days"}
 
 
+@command
 def site_risk_segments(spark: SparkSession, source: Source, *, segments: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the sites by their number of data queries, the aged share of these, and their mean report delay.
 

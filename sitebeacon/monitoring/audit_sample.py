@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitebeacon.commands import command
 from sitebeacon.ingest.report_versions import REPORT_ID, read_current_reports
 from sitebeacon.operators.sampling import stratified_sample
 from sitebeacon.sources.reader import Source
 
 
+@command
 def report_audit_sample(spark: SparkSession, source: Source, *, one_in: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each project's completed visit reports: one in `one_in`, and at least one."""
     completed = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.functions.text import full_name
 from sitebeacon.ingest.report_versions import REPORT_ID, read_current_reports
 from sitebeacon.operators.overlaps import clashing_intervals
@@ -14,6 +15,7 @@ MONITOR = "visit_monitoring_cra"
 _READABLE_DAYS = r"\A *[0-9]{1,3}(\.[0-9]+)? *\z"
 
 
+@command
 def monitor_monthly_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Each monitor's visits, sites, open reports and days on site per month."""
     names = (
@@ -40,6 +42,7 @@ def monitor_monthly_workload(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def monitor_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """On-site visits during which the same monitor is also recorded on site somewhere else.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.operators.skew import balanced_join
@@ -14,6 +15,7 @@ from sitebeacon.sites.milestones import MILESTONES
 from sitebeacon.sources.reader import Source, read_load, read_source
 
 
+@command
 def visit_schedule_adherence(
     spark: SparkSession,
     source: Source,
@@ -52,6 +54,7 @@ def visit_schedule_adherence(
     )
 
 
+@command
 def visit_replanning(spark: SparkSession, source: Source) -> DataFrame:
     """The visits whose planned day moved from one load to the next, with how often and how far.
 
@@ -75,6 +78,7 @@ def visit_replanning(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def monitoring_visit_gaps(
     spark: SparkSession, source: Source, *, as_of: date = RUN_DATE, max_gap_days: int = 90
 ) -> DataFrame:
@@ -95,6 +99,7 @@ def monitoring_visit_gaps(
     )
 
 
+@command
 def sites_due_for_visit(
     spark: SparkSession,
     source: Source,

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.functions.dates import weekdays_through
 from sitebeacon.ingest.report_versions import read_current_reports
@@ -17,6 +18,7 @@ from sitebeacon.plans.report_aging import VISIT_LIMIT
 from sitebeacon.sources.reader import Source
 
 
+@command
 def report_turnaround_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The exact median and 90th percentile of the business days to complete a report, per project and quarter."""
     return (
@@ -40,6 +42,7 @@ def report_turnaround_percentiles(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+@command
 def report_on_time_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's share of reports completed on time in the 90 days up to each day on which it completed one."""
     last_90_days = Window.partitionBy("project_code").orderBy("day_number").rangeBetween(-89, 0)
@@ -58,6 +61,7 @@ def report_on_time_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def report_completion_curve(spark: SparkSession, source: Source, *, as_of: date = RUN_DATE) -> DataFrame:
     """Per visit mode, the chance that a report is still open so many calendar days after the visit.
 

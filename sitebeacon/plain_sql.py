@@ -2,6 +2,7 @@
 
 Each `.sql` file states one result in DuckDB's dialect, in the most direct way and with no regard for scale.
 The tests compare every job with its statement. A first line `-- uses: a, b` names the statements it builds on.
+The statements belong to a source checkout and are not installed with the package.
 """
 
 from functools import cache

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.defaults import RUN_DATE
 from sitebeacon.ingest.report_versions import read_current_reports
 from sitebeacon.operators.skew import balanced_join
@@ -23,6 +24,7 @@ from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
 _COMPARED = {"number_differs": "sponsor_ref_site_nbr", "investigator_differs": "pi_name", "name_differs": "site_name"}
 
 
+@command
 def site_row_reconciliation(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """Per project and feed, how many rows the site detail keeps, and why it drops the others.
 
@@ -56,6 +58,7 @@ def site_row_reconciliation(spark: SparkSession, source: Source, *, processed_da
     )
 
 
+@command
 def replica_reconciliation(spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE) -> DataFrame:
     """Per site, whether the site detail and its replica show the same numbers, investigators and names.
 
@@ -90,6 +93,7 @@ def replica_reconciliation(spark: SparkSession, source: Source, *, processed_dat
     )
 
 
+@command
 def mvr_outstanding_reconciliation(
     spark: SparkSession, source: Source, *, processed_date: date = RUN_DATE
 ) -> DataFrame:

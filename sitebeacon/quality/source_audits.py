@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitebeacon.commands import command
 from sitebeacon.sources.reader import Source, read_source
 
 # What makes a version of a visit report suspect.
@@ -77,6 +78,7 @@ LINKS = {
 }
 
 
+@command
 def visit_report_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Visit reports with an impossible date order or a missing or improper sign-off.
 
@@ -95,6 +97,7 @@ def visit_report_checks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Missing and dangling keys on each link between sources that the reporting jobs rely on.
 
@@ -122,6 +125,7 @@ def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The source values that are too long for their output column, and those that cutting makes indistinguishable."""
     values = [_long_values(read_source(spark, source, table), table) for table in OUTPUT_WIDTHS]
@@ -154,6 +158,7 @@ def truncation_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@command
 def site_number_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Sites recorded under several sponsor site numbers, a missing one included.
 
