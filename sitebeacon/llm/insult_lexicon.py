@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitebeacon.llm.steps import Steps
@@ -37,11 +37,11 @@ def learn_insults(sample: DataFrame) -> list[str]:
         )
         candidates = [row.term for row in _candidates(uses).collect()]
         matching = uses.select("word").distinct().select("word", _terms()).where(F.col("term").isin(candidates))
-        found = uses.join(matching, "word").groupBy("term", "doc_id", "label", "length").agg(F.expr("sum(hits) AS hits"))
-        return _choose(found.toArrow().to_pandas())
+        found = uses.join(matching, "word").groupBy("term", "doc_id", "label", "length")
+        return _choose(found.agg(F.sum("hits").alias("hits")).toArrow().to_pandas())
 
 
-def _terms():
+def _terms() -> Column:
     stems = [f"left(word, {length}) || '{STEM_MARK}'" for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)]
     usable = f"greatest(length(word) - {_SHORTEST_STEM} + 2, 1)"
     return F.explode(F.expr(f"slice(array(word, {', '.join(stems)}), 1, {usable})")).alias("term")

@@ -121,7 +121,8 @@ def keep_identified(
 ) -> DataFrame:
     """The documents that are mostly in one of `languages`, by default in any that the model knows, each id once."""
     accepted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    return without(docs, identify_languages(document_texts(docs), model).where(~accepted | (F.col("score") < min_score)))
+    identified = identify_languages(document_texts(docs), model)
+    return without(docs, identified.where(~accepted | (F.col("score") < min_score)))
 
 
 def _identify(model: LanguageModel, batch: pa.RecordBatch) -> Columns:

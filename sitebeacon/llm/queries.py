@@ -43,7 +43,8 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of each document. A third of them is `held_out` from training, to measure the model on."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(1, folds=3)
     identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:

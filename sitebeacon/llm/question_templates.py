@@ -87,6 +87,6 @@ def canonicalise(words: LetterWords) -> Template:
 @cache
 def _vocabulary() -> tuple[pd.Index, np.ndarray, np.ndarray]:
     listed = [(NUMBER, NUMBER_WORDS), (UNIT, UNITS), (FIXED, PRONOUNS + SENTENCE_OPENERS)]
-    entries = [(word, kind, entry.split("/")[0]) for kind, group in listed for entry in group for word in entry.split("/")]
-    spellings, kinds, meanings = zip(*entries)
+    entries = [(kind, entry.split("/")) for kind, group in listed for entry in group]
+    spellings, kinds, meanings = zip(*((word, kind, words[0]) for kind, words in entries for word in words))
     return pd.Index(hash_terms(spellings)), np.array(kinds, np.uint8), hash_terms(meanings)

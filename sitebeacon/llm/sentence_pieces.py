@@ -81,8 +81,8 @@ def _cut(model: Broadcast, chunk_chars: int, batch: pa.RecordBatch) -> Columns:
     for doc_id, original in rows_in(batch):
         text, digest = model.value.normalise(original), _digest(original)
         for number, start in enumerate(range(0, len(text) or 1, chunk_chars)):
-            shown_from, end = max(start - margin, 0), min(start + chunk_chars, len(text))
-            chunks.append((doc_id, number, text[shown_from : end + margin], start - shown_from, end - shown_from, digest))
+            first, end = max(start - margin, 0), min(start + chunk_chars, len(text))
+            chunks.append((doc_id, number, text[first : end + margin], start - first, end - first, digest))
     return as_columns(chunks)
 
 

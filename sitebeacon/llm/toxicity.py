@@ -113,7 +113,8 @@ def matched_clauses(words: LetterWords, classes: np.ndarray) -> tuple[np.ndarray
     """The text and the weight of every clause that the grammar accepts."""
     heads = words.starts[(classes == INSULT) | (classes == VIOLENCE)]
     marks = np.flatnonzero((words.kinds == GAP) & (words.symbols != ord(" ")))
-    stops, quotes = (marks[np.isin(words.symbols[marks], list(map(ord, kind)))] for kind in (_CLAUSE_ENDS, _QUOTATION_MARKS))
+    stops = marks[np.isin(words.symbols[marks], list(map(ord, _CLAUSE_ENDS)))]
+    quotes = marks[np.isin(words.symbols[marks], list(map(ord, _QUOTATION_MARKS)))]
     bounds = np.sort(np.concatenate([stops, words.text_bounds]))
     after = np.unique(np.searchsorted(bounds, heads, side="right"))
     starts, ends = bounds[after - 1], bounds[after]
@@ -131,7 +132,7 @@ def _clause_weight(symbols: bytes) -> float:
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray, prior: Sequence[float]) -> list[float]:
-    """Logistic regression drawn towards `prior`, one coefficient at a time, in which more abuse never lowers a score."""
+    """Logistic regression by coordinate ascent, drawn towards `prior`. More abuse never lowers a score."""
     coefficients, curvatures = np.array(prior), weights @ features**2 / 4 + _PRIOR_STRENGTH
     for _ in range(500):
         for column, curvature in enumerate(curvatures):

@@ -11,7 +11,7 @@ from tests.support import rows_of
 
 QUESTION = "{0} has {1} {2} of flour and gives {3} {2} of it to {4}. How many {5} does {6} have left?"
 ORIGINAL = QUESTION.format("Tom", 12, "kg", 5, "Anna", "kg", "Tom")
-ITEMS = [(1, ORIGINAL), (2, "What is the boiling point of pure water?"), (3, "Why not?"), (4, None), (5, "1 a 2 b 3 4 5")]
+ITEMS = list(enumerate([ORIGINAL, "What is the boiling point of pure water?", "Why not?", None, "1 a 2 b 3 4 5"], 1))
 CASES = {
     100: (f"Homework follows. {ORIGINAL} Good luck.", 1),
     101: (ORIGINAL.upper().replace(" ", "!\n"), 1),
@@ -56,7 +56,8 @@ def test_items_of_one_template_give_one_leak_with_its_place(spark):
 
 
 def test_an_item_without_an_id_still_contaminates(spark):
-    assert by_id(flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [(None, ORIGINAL)]))) == {1: (True, None)}
+    flagged = flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [(None, ORIGINAL)]))
+    assert by_id(flagged) == {1: (True, None)}
 
 
 def test_empty_tables(spark):

@@ -57,7 +57,8 @@ def test_a_unigram_model_gets_its_best_segmentation(spark, tmp_path):
     file.write_bytes(unigram_model({piece: -chance.randint(64, 640) / 64 for piece in pieces if "▁▁" not in piece}))
     texts = dict(enumerate("".join(chance.choices("aaaabbbb é", k=chance.randint(1, 150))) for _ in range(80)))
     library = SentencePieceProcessor(model_file=str(file))
-    for doc_id, (_, ids, round_trip) in by_id(encode_pieces(documents(spark, texts.items()), str(file), chunk_chars=8)).items():
+    encoded = encode_pieces(documents(spark, texts.items()), str(file), chunk_chars=8)
+    for doc_id, (_, ids, round_trip) in by_id(encoded).items():
         assert round_trip
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(texts[doc_id])))
 

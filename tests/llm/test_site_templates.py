@@ -28,7 +28,8 @@ def unmarked_page(number: int, article: str) -> str:
     "markup, expected",
     [
         ("just text", "just text"),
-        ("<p>a <b>bo</b>ld\n\t word<br>next<p>one &amp;lt; two &#233;&#x21; &copy</p>", "a bold word next one &lt; two é! ©"),
+        ("<p>a <b>bo</b>ld\n\t word<br>next<p>last", "a bold word next last"),
+        ("<p>one &amp;lt; two &#233;&#x21; &copy</p>", "one &lt; two é! ©"),
         ("<title>T</title><script>'</p>'</script><style>p{}</style><!-- <p>x --><p>1 < 2 > 0", "1 < 2 > 0"),
         ("<p title='a > b'>kept</p><script>never closed <p>lost", "kept"),
         ("<header><h1>Site</h1></header><nav>Menu</nav><p>Body<aside>Side</aside><footer>Foot</footer>", "Body"),
@@ -39,7 +40,7 @@ def unmarked_page(number: int, article: str) -> str:
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>See <a href=/b>this</a>.", "See this."),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two a b c"),
         ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
-        ("<div><div><h1>Title</h1></div><div><p>A body that is long</p></div></div><div>By me</div>", "Title A body that is long"),
+        ("<div><div><h1>Title</h1></div><div><p>Long body</p></div></div><div>By me</div>", "Title Long body"),
         ("<nav>Only a menu</nav>", ""),
         pytest.param("<div>" * 5000 + "deep" + "&#" + "9" * 5000, "deep�", id="absurd"),
     ],
@@ -73,7 +74,7 @@ def test_what_recurs_on_a_host_is_removed_there_and_only_there(spark, no_broadca
 
 
 def test_every_odd_row_gets_a_result(spark):
-    rows = [(None, None, None), (1, None, "<p>a"), (1, None, "<p>a"), (2, "no url %", ""), (3, "//x", f"<p>{LONG_TEXT}")]
+    rows = [(None, None, None), (1, None, "<p>a"), (1, None, "<p>a"), (2, "% ?", ""), (3, "//x", f"<p>{LONG_TEXT}")]
     texts = ["", "a", "a", "", " ".join(LONG_TEXT.split())]
     result = extract_main_text(documents(spark, rows, PAGES))
     assert rows_of(result, "page_id", "url", "text") == in_order((*row[:2], text) for row, text in zip(rows, texts))

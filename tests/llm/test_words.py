@@ -26,7 +26,8 @@ def test_letter_words_ignore_case_and_keep_their_marks():
 
 def test_strings_that_defeat_polynomial_hashes_stay_apart():
     thue_morse = np.array([number.bit_count() % 2 for number in range(2048)], np.uint8)
-    first, second = SpanHasher(np.concatenate([thue_morse, 1 - thue_morse]))(np.array([0, 2048]), np.array([2048, 4096]))
+    starts = np.array([0, 2048])
+    first, second = SpanHasher(np.concatenate([thue_morse, 1 - thue_morse]))(starts, starts + 2048)
     assert first != second
 
 
