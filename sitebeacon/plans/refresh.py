@@ -13,7 +13,7 @@ from sitebeacon.session import side_by_side
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.fixed_places import FixedPlaces
 from sitebeacon.sources.reader import Source, check_sources, read_load, read_source, source_path
-from sitebeacon.sources.schemas import SOURCE_SCHEMAS
+from sitebeacon.sources.schemas import REPORTING_SOURCES
 from sitebeacon.sources.warehouse import Table, Warehouse
 
 TABLE_OF_JOB = {
@@ -48,7 +48,7 @@ def full_refresh(
     the tables that it had finished, unless the dates or any source file have changed since. After a run that
     finished, the next one rebuilds everything.
     """
-    warehouse = Warehouse.fed_by(spark, source, SOURCE_SCHEMAS, output_dir)
+    warehouse = Warehouse.fed_by(spark, source, REPORTING_SOURCES, output_dir)
     files, log = Files(spark, warehouse.root), f"{warehouse.root}/_refreshes"
     number = int((files.last_name(log, "finished-") or "0").removeprefix("finished-")) + 1
     run_id = f"{number}/{processed_date}/{as_of}/{_fingerprint(spark, source)}"
@@ -93,7 +93,7 @@ def publish_refresh(
 ) -> DataFrame:
     """Build all thirteen tables out of sight, publish them, and report what each then shows under its name."""
     spark, tables = places.spark, _tables(without_value)
-    check_sources(spark, source, *SOURCE_SCHEMAS)
+    check_sources(spark, source, *REPORTING_SOURCES)
     _Refresh(spark, source, as_of, processed_date, lambda job, build: places.stage(tables[job], build())).run()
     places.publish()
     shown = {job: spark.table(places.name(table)) for job, table in tables.items()}
@@ -157,6 +157,6 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _fingerprint(spark: SparkSession, source: str) -> int:
     """A digest of the path, length and modification time of every source file. No content is read."""
-    paths = [source_path(source, name) for name in SOURCE_SCHEMAS]
+    paths = [source_path(source, name) for name in REPORTING_SOURCES]
     leaves = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return leaves.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from sitebeacon.commands import command
 from sitebeacon.session import side_by_side
 from sitebeacon.sources.reader import BLOCKING, Source, column_statuses, read_as_delivered
-from sitebeacon.sources.schemas import SOURCE_SCHEMAS
+from sitebeacon.sources.schemas import REPORTING_SOURCES
 
 
 @command
 def source_schema_check(
-    spark: SparkSession, source: Source, declared: Mapping[str, Mapping[str, str]] = SOURCE_SCHEMAS
+    spark: SparkSession, source: Source, declared: Mapping[str, Mapping[str, str]] = REPORTING_SOURCES
 ) -> DataFrame:
     """Every declared or delivered source column with its status and its number of nulls.
 

@@ -9,6 +9,12 @@ that combine two pieces of evidence; spellings with a clue in common are linked,
 - the same id and full first name, for a changed surname;
 - the same id in the same system and the same first name, even a mere initial or none, also for a changed surname;
 - the same full name at the same site or facility, for someone registered under two ids.
+
+The sites' own registrations add two clues, since a site has few investigators and often registers one anew:
+
+- the same site and surname, give or take a slip, and the same first name, for which an initial may stand unless
+  relatives there share it;
+- the same site and full first name, for a changed surname.
 """
 
 import unicodedata
@@ -22,6 +28,7 @@ from sitebeacon.operators.graph import connected_components
 from sitebeacon.operators.latest import greatest_row
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.sources.reader import Source, read_source
+from sitebeacon.sources.schemas import SOURCE_SCHEMAS
 from sitebeacon.sources.workspace import materialize
 
 # In a shorter surname, one different letter is more likely another name than a slip.
@@ -42,20 +49,9 @@ def investigator_identity_resolution(spark: SparkSession, source: Source) -> Dat
     `id_is_reused` marks ids that stand for more than one investigator.
     """
     site_master = read_source(spark, source, "site_master")
-    records = materialize(
-        read_source(spark, source, "persons")
-        .where("person_role = 'CONTACT'")
-        .select(*_RECORD)
-        .distinct()
-        .withColumns({"given": _letters("first_name"), "surname": _letters("last_name")})
-        .withColumn("spelling", F.concat_ws("/", "person_id", "given", "surname"))
-    )
-    workplaces = _workplaces(read_source(spark, source, "site_history"), site_master)
-    components = connected_components(_links(_id_clues(records).union(_workplace_clues(records, workplaces))))
-    resolved = materialize(
-        balanced_join(records, components.selectExpr("node AS spelling", "component"), ["spelling"], "left")
-        .selectExpr(*records.columns, "md5(coalesce(component, spelling)) AS identity_id")
-    )
+    records = materialize(_spelt(_contacts(spark, source)))
+    posts = balanced_join(records, _posts(spark, source), ["person_id", "event_source"])
+    resolved = _resolve(records, _id_clues(records).union(_workplace_clues(posts, site_master)))
 
     reuse = resolved.groupBy("person_id").agg(F.expr("min(identity_id) <> max(identity_id) AS id_is_reused"))
     named = balanced_join(resolved, _identities(resolved, site_master), ["identity_id"])
@@ -64,6 +60,59 @@ def investigator_identity_resolution(spark: SparkSession, source: Source) -> Dat
     )
 
 
+@command
+def registration_identities(spark: SparkSession, source: Source) -> DataFrame:
+    """Every distinct registration of an investigator by a site, and whether it needlessly opened a new id.
+
+    `identity_id` is the same for all registrations of one person. `main_person_id` is the smallest id that the
+    contact list has for them, or else the id of their first registration. The `status` is 'known' if the contact
+    list has this person under the registered id, 'newcomer' for the first id of someone that it lacks, and
+    'duplicate' for any other id.
+    """
+    registrations = _spelt(read_source(spark, source, "contact_registrations").distinct())
+    contacts = _spelt(_contacts(spark, source)).withColumn("is_contact", F.lit(True))
+    records = materialize(registrations.unionByName(contacts, allowMissingColumns=True))
+    listed, registered = records.where("is_contact").drop("int_site_id"), records.where("is_contact IS NULL")
+    posts = balanced_join(listed, _posts(spark, source), ["person_id", "event_source"]).unionByName(
+        registered.where("int_site_id IS NOT NULL")
+    )
+    workplace_clues = _workplace_clues(posts, read_source(spark, source, "site_master"))
+    resolved = _resolve(records, _id_clues(records).union(workplace_clues).union(_site_clues(posts)))
+
+    ids = resolved.groupBy("identity_id", "person_id").agg(
+        F.expr("any(is_contact) IS TRUE AS is_known"), F.min("registered_on").alias("since")
+    )
+    precedence = "struct(NOT is_known, is_known OR since IS NULL, IF(is_known, NULL, since), person_id)"
+    mains = ids.groupBy("identity_id").agg(F.expr(f"min({precedence}).person_id AS main_person_id"))
+    status = "CASE WHEN is_known THEN 'known' WHEN person_id = main_person_id THEN 'newcomer' ELSE 'duplicate' END"
+    judged = balanced_join(resolved.where("is_contact IS NULL"), ids, ["identity_id", "person_id"], "left")
+    return balanced_join(judged, mains, ["identity_id"]).selectExpr(
+        *SOURCE_SCHEMAS["contact_registrations"], "identity_id", "main_person_id", f"{status} AS status"
+    )
+
+
+def _contacts(spark: SparkSession, source: Source) -> DataFrame:
+    return read_source(spark, source, "persons").where("person_role = 'CONTACT'").select(*_RECORD).distinct()
+
+
+def _posts(spark: SparkSession, source: Source) -> DataFrame:
+    """The sites of which each contact has been investigator."""
+    history = read_source(spark, source, "site_history")
+    return history.selectExpr("int_pi_id AS person_id", "event_source", "int_site_id").dropna().distinct()
+
+
+def _spelt(records: DataFrame) -> DataFrame:
+    named = records.withColumns({"given": _letters("first_name"), "surname": _letters("last_name")})
+    return named.withColumn("spelling", F.concat_ws("/", "person_id", "given", "surname"))
+
+
+def _resolve(records: DataFrame, clues: DataFrame) -> DataFrame:
+    """The records with the `identity_id` that `clues` lead to."""
+    components = connected_components(_links(clues)).selectExpr("node AS spelling", "component")
+    linked = balanced_join(records, components, ["spelling"], "left")
+    return materialize(linked.selectExpr(*records.columns, "md5(coalesce(component, spelling)) AS identity_id"))
+
+
 def _letters(name: str) -> Column:
     """The letters and digits of a name in lower case and without accents; empty for a missing name."""
     unaccented = F.translate(F.lower(name), _ACCENTED, _UNACCENTED)
@@ -76,19 +125,22 @@ def _where_several(records: DataFrame, column: str, per: list[str]) -> DataFrame
     return balanced_join(records, varied, per, "left_semi")
 
 
-def _id_clues(records: DataFrame) -> DataFrame:
-    """The clues that involve the id.
+def _surname_variants(records: DataFrame) -> DataFrame:
+    """Each record with its `initial`, once per `variant` of its surname. Surnames a slip apart share a variant.
 
-    Two surnames are a slip apart if leaving out at most one letter of each makes them equal.
+    They are a slip apart if leaving out at most one letter of each makes them equal.
     """
-    records = _where_several(records, "spelling", per=["person_id"])
     slips = f"""
         IF(length(surname) < {_SHORTEST_MISSPELT_SURNAME}, array(xxhash64(surname)),
            transform(sequence(1, length(surname) + 1), position -> xxhash64(overlay(surname, '', position, 1))))
     """
-    variants = records.selectExpr(
-        "spelling", "person_id", "nullif(left(given, 1), '') AS initial", f"explode({slips}) AS variant"
-    )
+    return records.selectExpr("*", "nullif(left(given, 1), '') AS initial", f"explode({slips}) AS variant")
+
+
+def _id_clues(records: DataFrame) -> DataFrame:
+    """The clues that involve the id."""
+    records = _where_several(records, "spelling", per=["person_id"])
+    variants = _surname_variants(records)
     sole = variants.groupBy("person_id", "variant").agg(
         F.expr("IF(min(initial) = max(initial), min(initial), NULL) AS sole_initial")
     )
@@ -102,22 +154,26 @@ def _id_clues(records: DataFrame) -> DataFrame:
     return by_surname.union(records.selectExpr("spelling", by_first_name)).where("clue IS NOT NULL")
 
 
-def _workplaces(site_history: DataFrame, site_master: DataFrame) -> DataFrame:
-    """Where each contact has been investigator: the site's facility, or the site itself if that is unknown."""
-    posts = site_history.selectExpr("int_pi_id AS person_id", "event_source", "int_site_id").dropna().distinct()
+def _workplace_clues(posts: DataFrame, site_master: DataFrame) -> DataFrame:
+    """A clue for each full name and workplace: the site's facility, or the site itself if that is unknown."""
+    namesakes = _where_several(posts.where("length(given) > 1 AND surname <> ''"), "person_id", ["given", "surname"])
     facilities = site_master.groupBy("int_site_id").agg(F.max(F.lower(clean_site_name("facility_name"))).alias("name"))
-    return balanced_join(posts, facilities, ["int_site_id"], "left").selectExpr(
-        "person_id", "event_source", "IF(name <> '', 'facility/' || name, 'site/' || int_site_id) AS workplace"
+    workplace = "IF(name <> '', 'facility/' || name, 'site/' || int_site_id)"
+    return balanced_join(namesakes, facilities, ["int_site_id"], "left").selectExpr(
+        "spelling", f"concat_ws('/', 'workplace', given, surname, {workplace}) AS clue"
     )
 
 
-def _workplace_clues(records: DataFrame, workplaces: DataFrame) -> DataFrame:
-    """A clue for each workplace of those full names that occur under several ids."""
-    full_names = records.where("length(given) > 1 AND surname <> ''")
-    namesakes = _where_several(full_names, "person_id", per=["given", "surname"])
-    return balanced_join(namesakes, workplaces, ["person_id", "event_source"]).selectExpr(
-        "spelling", "concat_ws('/', 'workplace', given, surname, workplace) AS clue"
+def _site_clues(posts: DataFrame) -> DataFrame:
+    """The clues that are safe only among the few people of one site."""
+    family, full = ["int_site_id", "variant", "initial"], "IF(length(given) > 1, given, NULL)"
+    variants = _surname_variants(posts.where("given <> '' AND surname <> ''"))
+    sole = variants.groupBy(*family).agg(F.expr(f"IF(min({full}) = max({full}), min({full}), NULL) AS sole_name"))
+    by_surname = balanced_join(variants, sole.hint("merge"), family).selectExpr(
+        "spelling", f"concat_ws('/', 'family', int_site_id, variant, coalesce({full}, sole_name, initial)) AS clue"
     )
+    by_first_name = posts.where("length(given) > 1").selectExpr("spelling", "concat_ws('/', 'at', int_site_id, given)")
+    return by_surname.union(by_first_name)
 
 
 def _links(clues: DataFrame) -> DataFrame:

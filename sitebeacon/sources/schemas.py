@@ -1,6 +1,7 @@
-"""The declared schemas of the twelve source tables, in column order."""
+"""The declared schemas of the source tables, in column order."""
 
-SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
+# The twelve tables from which the reporting tables are built.
+REPORTING_SOURCES: dict[str, dict[str, str]] = {
     # A site milestone (feed 'EVENT') or a planned visit (feed 'VISIT'), resent with every load.
     "site_facts": {
         "hrow_id": "string",
@@ -112,6 +113,18 @@ SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+SOURCE_SCHEMAS = REPORTING_SOURCES | {
+    # A site's registration of an investigator, under the id of a known contact or under a fresh one.
+    "contact_registrations": {
+        "person_id": "bigint",
+        "event_source": "string",
+        "first_name": "string",
+        "last_name": "string",
+        "int_site_id": "string",
+        "registered_on": "timestamp_ntz",
+    },
+}
+
 
 def source_ddl(name: str) -> str:
     """The schema of source table `name` in the form that Spark's readers take."""

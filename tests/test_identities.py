@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
-from sitebeacon.sites.identities import investigator_identity_resolution
+from sitebeacon.sites.identities import investigator_identity_resolution, registration_identities
 from tests.support import assert_same_rows, connect, rows_of, write_sources
 
 
@@ -57,6 +57,35 @@ def test_each_kind_of_evidence(spark, tmp_path):
     }
 
 
+def test_registrations_under_fresh_ids_are_traced_to_the_people_behind_them(spark, tmp_path):
+    cases = [
+        (1, "I.", "Torsmed", "S1", 1, "known"),
+        (101, "Ilva", "TORSMDE", "S1", 1, "duplicate"),
+        (102, "Ilva", "Torsmed", "S2", 1, "duplicate"),
+        (103, "Ilva", "Birchwood", "S1", 1, "duplicate"),
+        (104, "Ilva", "Torsmed", "S3", 104, "newcomer"),
+        (105, "Oren", "Torsmed", "S1", 105, "newcomer"),
+        (107, "Pia", "Alder", "S3", 107, "newcomer"),
+        (106, "P.", "Aldder", "S3", 107, "duplicate"),
+        (108, "Anno", "Kest", "S3", 108, "newcomer"),
+        (109, "Arvid", "Kest", "S3", 109, "newcomer"),
+        (110, "A.", "Kest", "S3", 110, "newcomer"),
+    ]
+    columns = ("person_id", "first_name", "last_name", "int_site_id")
+    facilities = {"S1": "North Clinic", "S2": "NORTH CLINIC", "S3": "South Clinic"}
+    source = write_sources(
+        tmp_path,
+        persons=[contact(1, "MA", "Ilva", "Torsmed")],
+        site_history=[{"int_pi_id": 1, "event_source": "MA", "int_site_id": "S1"}],
+        site_master=[{"int_site_id": site, "facility_name": name} for site, name in facilities.items()],
+        contact_registrations=[
+            dict(zip(columns, case), registered_on=f"2025-01-{number:02}") for number, case in enumerate(cases, 1)
+        ],
+    )
+    result = rows_of(registration_identities(spark, source), *columns, "main_person_id", "status")
+    assert result == sorted(cases)
+
+
 def test_precision_and_recall_on_a_known_population(spark, tmp_path):
     draw = random.Random(5)
 
