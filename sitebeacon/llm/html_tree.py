@@ -24,6 +24,11 @@ _FURNITURE_WORDS = frozenset(
     disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Headings that open the readers' part of a page, in English, German, French and Spanish.
+_READERS_HEADING = re.compile(
+    r"[\W\d]*(reader.?.? )?(comments?|replies|responses|leave a \w+|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME_TAGS = frozenset(("html", "head", "body"))
 # The open elements that a start tag closes, and those beyond which it does not look for them.
@@ -153,6 +158,8 @@ class _TreeBuilder:
         if element.content:
             below = "\0".join([part if isinstance(part, str) else str(part.digest) for part in element.content])
             element.digest = xxhash.xxh3_64_intdigest(below.encode(), element.digest) >> 1
+            if element.tag in HEADINGS and not (parent.content or element.holds_title or parent.is_article):
+                parent.is_furniture |= bool(_READERS_HEADING.fullmatch(below))
             parent.content.append(element)
             parent.chars += element.chars
             parent.link_chars += element.link_chars

@@ -137,38 +137,60 @@ def _outermost(root: Element, matches: Callable[[Element], bool]) -> list[Elemen
 
 def _is_furniture(element: Element, body: Element) -> bool:
     """Whether the markup shows that an element is no article text. A wrapper of the whole article may claim so too."""
-    if element.holds_main or element.holds_title and element.tag in ("div", "form") and 2 * element.chars > body.chars:
+    is_wrapper = element.is_article or element.tag in ("div", "form") and 2 * element.chars > body.chars
+    if element.holds_main or element.holds_title and is_wrapper:
         return False
     is_link_list = element.link_chars > _MAX_LINK_SHARE * element.chars and element.tag in ("div", "ul", "ol", "td")
     return element.is_furniture or is_link_list and not element.holds_title
 
 
 def _find_article(body: Element, recurring: Collection[int], pervasive: Collection[int]) -> Element:
-    """The innermost element that holds the page's own prose: what is left when template and furniture are gone."""
+    """The element that the markup calls the article, or else the innermost one with the title and the main prose."""
     elements = _elements(body, lambda element: not _is_furniture(element, body))
-    own: dict[Element, float] = {}
-    for element in reversed([body, *elements]):
-        chars = sum(len(part) if isinstance(part, str) else own.get(part, 0) for part in element.content)
-        # What recurs still counts a little, so that a page made only of recurring parts keeps the largest of them.
-        share = 0.01 if element.digest in pervasive else 0.1 if element.digest in recurring else 1
-        own[element] = min(chars, share * element.chars)
-
+    weights = _prose_weights([body, *elements], recurring, pervasive)
     marked = [element for element in elements if element.is_article]
-    article = max([element for element in marked if element.tag == "article"] or marked or [body], key=own.get)
+    article = max([element for element in marked if element.tag == "article"] or marked or [body], key=weights.get)
     while article.tag != "article":
-        children = [child for child in article.children if child in own]
-        largest = max(children, key=own.get, default=None)
+        children = [child for child in article.children if child in weights]
+        best = max(children, key=weights.get, default=None)
         has_prose = len(article.children) < len(article.content) or any(
-            child.tag in _PROSE_TAGS or child.holds_title and not largest.holds_title
+            child.tag in _PROSE_TAGS or child.holds_title and not best.holds_title
             for child in children
-            if child is largest or child.digest not in recurring
+            if child is best or child.digest not in recurring
         )
-        if not children or has_prose or own[largest] < 0.6 * own[article]:
+        if not children or has_prose:
+            break
+        # Parts of one article look alike, so a sibling of the same shape counts for more than any other.
+        others = [child for child in children if child is not best]
+        if weights[best] < sum(weights[child] * (10 if child.shape == best.shape else 1.5) for child in others):
             break
-        article = largest
+        article = best
     return article
 
 
+def _prose_weights(
+    elements: list[Element], recurring: Collection[int], pervasive: Collection[int]
+) -> dict[Element, float]:
+    """For elements in page order, the most text that stands in sibling blocks anywhere within each.
+
+    Text beside the title counts double. What recurs still counts a little, so that a page made only of recurring parts
+    keeps the largest of them.
+    """
+    weights = {}
+    for element in reversed(elements):
+        blocks, nested = 0, 0
+        for part in element.content:
+            if isinstance(part, str):
+                blocks += len(part)
+            elif isinstance(part.content[0], str):
+                blocks += weights.get(part, 0) * (1 + element.holds_title)
+            else:
+                nested = max(nested, weights.get(part, 0))
+        share = 0.01 if element.digest in pervasive else 0.1 if element.digest in recurring else 2
+        weights[element] = min(max(blocks, nested), share * element.chars)
+    return weights
+
+
 def _template_test(
     article: Element, recurring: Collection[int], pervasive: Collection[int]
 ) -> Callable[[Element], bool]:

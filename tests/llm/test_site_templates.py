@@ -40,7 +40,11 @@ def unmarked_page(number: int, article: str) -> str:
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>See <a href=/b>this</a>.", "See this."),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></article>", "one two a b c"),
         ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
-        ("<div><div><h1>Title</h1></div><div><p>Long body</p></div></div><div>By me</div>", "Title Long body"),
+        ("<div><div><h1>Title</h1></div><div><p>Long body</p></div></div><div class=x>Me</div>", "Title Long body"),
+        ("<section><p>The first and longer part</p></section><section><p>End", "The first and longer part End"),
+        ("<article><p>Story</p><div><h3>2 Comments</h3><p>A much longer remark</div></article>", "Story"),
+        ("<div class=a><h1>A</h1><p>short story</div><div class=b>" + "<div><p>Ann<p>Nice!</div>" * 9, "A short story"),
+        ("<article class=comments-open><h1>Title</h1><p>Body</article><p>Much more text outside", "Title Body"),
         ("<nav>Only a menu</nav>", ""),
         pytest.param("<div>" * 5000 + "deep" + "&#" + "9" * 5000, "deep�", id="absurd"),
     ],
