@@ -16,7 +16,7 @@ class KeyedTable:
     """A table stored as a log of changes: rows with `copies` 1 where they came, and -1 where they went.
 
     Each batch appends its changes, and reading adds them up. Now and then the newest folders of the log are folded
-    into one, an older one only once they have grown to its size, so a row is rewritten logarithmically often.
+    into one, an older one only once they have grown to its size, so a row is seldom written again.
 
     A batch has a `label`. If the last batch is handed over again after a stop, it is not applied a second time.
     """

@@ -22,6 +22,9 @@ from sitebeacon.sources.warehouse import Table, Warehouse
 
 DEFAULT_BATCHES = 3
 
+# Spark would skip a file that lands with a modification time more than a week behind the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_REPLAY_FILE = 2**20
 
@@ -39,6 +42,7 @@ def read_stream(warehouse: Warehouse, source: str, name: str, batches: int) -> D
     return (
         spark.readStream.schema(source_ddl(name))
         .option("maxFilesPerTrigger", min(max(files_per_batch, 1), _MAX_FILES_PER_BATCH))
+        .options(**FILES_OF_ANY_AGE)
         .parquet(folder)
     )
 

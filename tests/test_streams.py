@@ -1,5 +1,6 @@
 """Streams survive stops, take in files that land later, and correct themselves for late rows."""
 
+import os
 import uuid
 from functools import partial
 from types import SimpleNamespace
@@ -143,6 +144,14 @@ def test_the_range_of_a_match_can_be_chosen(deliver):
     assert [days for *_, days in deliver(narrow, site_facts=plans, visit_reports=[done])] == [2, 1, 0, -1]
 
 
+def test_a_file_that_lands_with_an_old_date_is_taken_in(deliver, tmp_path):
+    deliver(stream_open_reports, visit_reports=[{"int_site_visit_id": "new"}])
+    copied = tmp_path / "in" / "visit_reports.parquet" / "copied.parquet"
+    pq.write_table(arrow_table("visit_reports", [{"int_site_visit_id": "old"}]), copied)
+    os.utime(copied, (1, 1))
+    assert deliver(stream_open_reports) == [(None, 2, 0, None)]
+
+
 def test_a_replaced_source_file_is_not_silently_ignored(spark, tmp_path):
     stream_query_aging_kpi(spark, write_sources(tmp_path / "in"), output_dir=tmp_path / "out")
     source = write_sources(tmp_path / "in", data_queries=[{"query_id": "Q"}])
