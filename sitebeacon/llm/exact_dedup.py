@@ -22,7 +22,7 @@ from sitebeacon.session import STATE_ON_DISK, settings
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.warehouse import Table, Warehouse
 from sitebeacon.sources.workspace import new_folder
-from sitebeacon.streaming.runtime import run_stream
+from sitebeacon.streaming.runtime import FILES_OF_ANY_AGE, run_stream
 
 # `first_id` names the first document with the digest. `other_content` is null unless the two differ all the same.
 LEDGER = Table("exact_dedup_ledger", "doc_id bigint, digest string, length int, first_id bigint, other_content string")
@@ -97,7 +97,7 @@ def _read_stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
         # A file stream takes a single file only as the match of a pattern.
         path = re.sub(r".$", r"[\g<0>]", path)
     reader = spark.readStream.schema("doc_id long, text string").option("maxBytesPerTrigger", batch_bytes)
-    return _with_files(reader.parquet(path))
+    return _with_files(reader.options(**FILES_OF_ANY_AGE).parquet(path))
 
 
 def _record_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:

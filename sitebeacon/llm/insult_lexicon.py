@@ -23,9 +23,9 @@ def hits_per_hundred_words(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
 def learn_insults(sample: DataFrame) -> list[str]:
     """The terms that explain the toxic documents of a bounded `sample` with `doc_id`, `text` and `label`.
 
-    A term is a word, or a stem followed by `STEM_MARK`. Terms far more frequent in toxic documents are candidates.
-    They are chosen one by one for what they add in toxic documents that earlier ones left unexplained, so words
-    that merely accompany insults stay out.
+    A term is a word, or a stem followed by `STEM_MARK`. The 2,000 terms that lean most towards toxic documents are
+    candidates. They are chosen one by one for what they add in toxic documents that earlier ones left unexplained, so
+    words that merely accompany insults stay out.
     """
     with Steps() as steps:
         words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitebeacon.llm.arrays import bounds_of, expand, first_uses, list_array, mix, run_bounds
 from sitebeacon.llm.chain_crf import forward_backward
-from sitebeacon.llm.corpus import document_texts, row_texts, training_sample, without
+from sitebeacon.llm.corpus import document_texts, one_row_per_id, row_texts, training_sample, without
 from sitebeacon.llm.tasks import Columns, map_batches
 from sitebeacon.llm.words import Words, letter_words
 
@@ -119,7 +119,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The documents that are mostly in one of `languages`, by default in any that the model knows, each id once."""
+    """The documents that are mostly in one of `languages`, by default in any that the model knows, each id once.
+
+    A model that knows no language cannot judge, and rejects nothing.
+    """
+    if not model.languages:
+        return one_row_per_id(docs)
     accepted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     identified = identify_languages(document_texts(docs), model)
     return without(docs, identified.where(~accepted | (F.col("score") < min_score)))

@@ -59,6 +59,7 @@ def test_the_filter_rejects_mixed_unwanted_and_letterless_texts(spark, model):
     docs = documents(spark, [*enumerate(PROSE.values()), (3, " ".join(PROSE.values())), (4, "123"), (5, None)])
     assert rows_of(keep_identified(docs, model), "doc_id") == [(0,), (1,), (2,)]
     assert rows_of(keep_identified(docs, model, languages=["de"]), "doc_id") == [(1,)]
+    assert keep_identified(docs, fit_language_model([], [])).count() == 6
 
 
 @pytest.mark.parametrize(
