@@ -34,10 +34,11 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     per_document = runs.groupBy("doc_id").agg(F.expr("collect_list(struct(first_line, n_lines)) AS runs"))
     opening = f"slice(lines, run.first_line + 1, least(run.n_lines, {min_chars}))"
     is_long = f"aggregate({opening}, 0L, (chars, line) -> chars + length({_TRIMMED.format('line')})) >= {min_chars}"
-    covered = f"transform(filter(runs, run -> {is_long}), run -> sequence(run.first_line, run.first_line + run.n_lines - 1))"
+    places = "sequence(run.first_line, run.first_line + run.n_lines - 1)"
+    removed = f"coalesce(flatten(transform(filter(runs, run -> {is_long}), run -> {places})), array())"
     return (
-        split.join(Steps().lookup(per_document, "32 + 32 * size(runs)"), "doc_id", "left")
-        .withColumn("kept", F.expr(f"array_except(sequence(0, size(lines) - 1), coalesce(flatten({covered}), array()))"))
+        split.join(per_document, "doc_id", "left")
+        .withColumn("kept", F.expr(f"array_except(sequence(0, size(lines) - 1), {removed})"))
         .selectExpr(
             "doc_id",
             f"bigint(size(lines) - int({_TRIMMED.format('lines[0]')} = '')) AS n_lines",
@@ -66,12 +67,12 @@ def _repeated_runs(split: DataFrame) -> DataFrame:
 
 
 def _line_sequences(steps: Steps, split: DataFrame) -> DataFrame:
-    """The lines that stand more than once, each with a 128-bit id as `symbol` and the `length` of its suffix."""
+    """The lines that stand more than once, each with a 128-bit id as `symbol`, as `rank_suffixes` takes them."""
     lines = split.selectExpr("doc_id", "posexplode_outer(lines) AS (place, line)")
     lines = lines.selectExpr("doc_id", "place", f"{_TRIMMED.format('line')} AS line").where("line <> ''")
     lines = steps.store(lines.selectExpr("doc_id", "place", "unhex(left(sha2(line, 256), 32)) AS symbol"))
     repeated = balanced_join(lines, lines.groupBy("symbol").count().where("count > 1"), ["symbol"], "left_semi")
-    sequence = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    last = F.max("place").over(Window.partitionBy("doc_id", "sequence"))
-    numbered = repeated.withColumn("sequence", sequence)
-    return steps.store(numbered.select("doc_id", "place", "symbol", (last - F.col("place") + 1).alias("length")))
+    gaps_before = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    repeated, whole = repeated.withColumn("sequence", gaps_before), Window.partitionBy("doc_id", "sequence")
+    length = (F.max("place").over(whole) - F.col("place") + 1).alias("length")
+    return steps.store(repeated.select("*", length, F.count("*").over(whole).alias("sequence_length")))

@@ -5,6 +5,7 @@ of the array, in a task.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,23 @@ _ROW_NUMBER_BITS = 33
 def rank_suffixes(steps: Steps, symbols: DataFrame) -> DataFrame:
     """Order the suffixes by prefix doubling.
 
-    `symbols` has a row per position: `doc_id`, `place`, `symbol`, and the `length` of the suffix that starts there.
-    It comes back with `ranks` for `symbol`. Element k of them orders the first 2**k symbols of all suffixes, and
-    the last one the whole suffixes; equal prefixes have equal ranks.
+    `symbols` has a row per position: `doc_id`, `place`, `symbol`, the `length` of the suffix that starts there, and
+    the `sequence_length`. Each suffix comes back with `ranks`, whose element k orders its first 2**k symbols among
+    those of all others, up to the first k that covers it. These arrays compare just as the suffixes do.
+
+    A sequence leaves the loop once it is covered, so a few very long ones cost the others no further round.
     """
-    suffixes = symbols.selectExpr(*_POSITION, "length", "cast(array() AS array<bigint>) AS ranks", "symbol")
-    suffixes, longest = steps.measure(_append_rank(suffixes, ["symbol"]), "max(length)")
-    in_order, covered = Window.partitionBy("doc_id").orderBy("place"), 1
-    while covered < longest:
-        head = F.element_at("ranks", -1)
-        tail = F.when(F.col("length") > covered, F.lead(head, covered).over(in_order)).otherwise(-1)
-        with Steps() as this_round:
-            paired = this_round.store(suffixes.withColumns({"head": head, "tail": tail}))
-            steps.discard(suffixes)
-            suffixes = steps.store(_append_rank(paired, ["head", "tail"]))
-        covered *= 2
-    return suffixes
+    in_order, covered, finished = Window.partitionBy("doc_id").orderBy("place"), 1, []
+    active, keys = symbols.withColumn("ranks", F.array().cast("array<bigint>")), ["symbol"]
+    while True:
+        tail = F.when(F.col("length") > covered, F.lead("head", covered).over(in_order)).otherwise(-1)
+        ranked, longest = steps.measure(_append_rank(active, keys).withColumn("tail", tail), "max(sequence_length)")
+        finished.append(ranked.where(F.col("sequence_length") <= covered))
+        if longest <= covered:
+            needed = "IF(length = 1, 1, length(bin(length - 1)) + 1)"
+            suffixes = reduce(DataFrame.union, finished)
+            return suffixes.selectExpr(*_POSITION, "length", f"slice(ranks, 1, {needed}) AS ranks")
+        active, keys, covered = ranked.where(F.col("sequence_length") > covered), ["head", "tail"], 2 * covered
 
 
 def longest_earlier_repeats(steps: Steps, suffixes: DataFrame) -> DataFrame:
@@ -48,9 +50,8 @@ def longest_earlier_repeats(steps: Steps, suffixes: DataFrame) -> DataFrame:
     A suffix that equals an earlier one repeats as a whole. The first of each kind make up the suffix array, in which
     the best earlier match of an entry is the nearest earlier one on either side within its common-prefix intervals.
     """
-    ranked = suffixes.withColumn("rank", F.element_at("ranks", -1))
-    kinds = ranked.groupBy("rank").agg(F.expr("min(struct(doc_id, place, ranks)) AS first"))
-    array, size = _numbered(steps, kinds.select("rank", "first.*").orderBy("rank"))
+    kinds = suffixes.groupBy("ranks").agg(F.expr("min(struct(doc_id, place)) AS first"))
+    array, size = _numbered(steps, kinds.select("ranks", "first.*").orderBy("ranks"))
     copies = suffixes.join(array, _POSITION, "left_anti").selectExpr(*_POSITION, "length AS repeat")
     matches = _nearest_earlier_matches(steps, _with_common_prefixes(steps, array, suffixes), size)
     return copies.union(matches.where("repeat > 0")).groupBy(*_POSITION).agg(F.max("repeat").alias("repeat"))
@@ -59,7 +60,9 @@ def longest_earlier_repeats(steps: Steps, suffixes: DataFrame) -> DataFrame:
 def _append_rank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Only distinct keys are sorted, so a frequent one is no burden. Ranks rise with the keys but have gaps."""
     names = suffixes.select(*keys).distinct().orderBy(*keys).withColumn("rank", F.monotonically_increasing_id())
-    return balanced_join(suffixes, names, keys).selectExpr(*_POSITION, "length", "array_append(ranks, rank) AS ranks")
+    return balanced_join(suffixes, names, keys).selectExpr(
+        *_POSITION, "length", "sequence_length", "array_append(ranks, rank) AS ranks", "rank AS head"
+    )
 
 
 def _numbered(steps: Steps, ordered: DataFrame) -> tuple[DataFrame, int]:
@@ -102,7 +105,8 @@ def _with_ranks(pairs: DataFrame, count: int, suffixes: DataFrame) -> DataFrame:
         .agg(F.expr("collect_list(struct(doc_id, place, ranks)) AS sides"))
         .where("size(sides) = 2")
         .selectExpr("number", "get(sides, 0) AS one", "get(sides, 1) AS other")
-        .selectExpr("number", "one.*", "other.doc_id AS other_id", "other.place AS other_place", "other.ranks AS others")
+        .select("number", "one.*", "other.*")
+        .toDF("number", *_POSITION, "ranks", "other_id", "other_place", "others")
     )
 
 
