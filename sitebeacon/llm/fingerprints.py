@@ -6,7 +6,7 @@ bucket, which takes half the bytes of a row per fingerprint and a small part of
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from sitebeacon.llm.arrays import binary_array, bytes_of, expand, mix, run_bounds
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, map_batches, map_groups
+from sitebeacon.operators.skew import task_count
 
 FINGERPRINTS_PER_BUCKET = 1_000_000
 SURVEY_RATE = 1024
 
+_MAX_TASKS_PER_PARTITION = 4
 _HEAVY_IN_SURVEY = 4
 _MAX_HEAVY = 500_000
 _HEAVY_HOLDERS = 2**31 - 1
@@ -53,26 +55,41 @@ class Repeats(NamedTuple):
 
 
 class Parcel:
-    """The layout of rows that carry arrays of equal length to a bucket."""
+    """The layout of rows that carry integer arrays of equal length to a bucket.
 
-    def __init__(self, **types: type):
-        self._types = types
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in types)])
+    Each array travels as its least value and the differences from that, in as few bytes as these need.
+    """
+
+    def __init__(self, *names: str):
+        self._names = names
+        self.schema = ", ".join(["bucket int, length int", *(f"least_{name} long, {name} binary" for name in names)])
 
     def pack(self, buckets: np.ndarray, *arrays: np.ndarray) -> Columns:
         """One row for each bucket, with the elements that `buckets` sends there."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        if not len(buckets):
+            return []
+        order = np.argsort(_narrowed(buckets), kind="stable")
         bounds = run_bounds(buckets[order])
-        packed = [array.astype(kind, copy=False)[order] for array, kind in zip(arrays, self._types.values())]
-        return [buckets[order[bounds[:-1]]], *(binary_array(bounds, array) for array in packed)]
+        columns = [buckets[order[bounds[:-1]]], np.diff(bounds)]
+        for array in arrays:
+            least = array.min()
+            columns += [np.full(len(bounds) - 1, least), binary_array(bounds, _narrowed(array - least)[order])]
+        return columns
 
-    def unpack(self, rows: pa.RecordBatch) -> list[np.ndarray]:
+    def unpack(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The arrays that `rows` carry, each joined into one."""
-        return [bytes_of(rows[name])[0].view(kind) for name, kind in self._types.items()]
+        lengths = rows["length"].to_numpy()
+        for name in self._names:
+            values = np.repeat(rows[f"least_{name}"].to_numpy(), lengths)
+            widths = np.diff(bytes_of(rows[name])[1]) // lengths
+            for width in np.unique(widths):
+                differences = bytes_of(rows[name].filter(widths == width))[0].view(f"u{width}")
+                values[np.repeat(widths == width, lengths)] += differences.astype(np.int64)
+            yield values
 
 
 # Within a bucket 48 bits tell a fingerprint from all others, but for one chance in 2**28.
-_OUTWARD = Parcel(high=np.uint32, low=np.uint16, doc_id=np.int64, tag=np.int32)
+_OUTWARD = Parcel("high", "low", "doc_id", "tag")
 
 
 def map_repeats(
@@ -92,14 +109,19 @@ def map_repeats(
 
     def send(batch: pa.RecordBatch) -> Columns:
         found = extract(batch)
-        return _OUTWARD.pack(plan.value.buckets_of(found), found.key >> 32, found.key >> 16, found.doc_id, found.tag)
+        high, low = np.divmod(_short(found.key), 2**16)
+        return _OUTWARD.pack(plan.value.buckets_of(found), high, low, found.doc_id, found.tag)
 
     def answer(bucket: pa.RecordBatch) -> Columns:
         arrays = reply(plan.value.repeats_in(bucket))
         return parcel.pack(mix(arrays[0]) % plan.value.buckets, *arrays)
 
-    answers = map_groups(map_batches(texts, send, _OUTWARD.schema), ["bucket"], answer, parcel.schema)
-    return map_groups(answers, ["bucket"], lambda bucket: report(*parcel.unpack(bucket)), schema)
+    def per_bucket(parcels: DataFrame, work: Callable[[pa.RecordBatch], Columns], result: str) -> DataFrame:
+        tasks = min(plan.value.buckets, _MAX_TASKS_PER_PARTITION * task_count(texts.sparkSession))
+        return map_groups(parcels.repartitionById(tasks, "bucket"), ["bucket"], work, result)
+
+    answers = per_bucket(map_batches(texts, send, _OUTWARD.schema), answer, parcel.schema)
+    return per_bucket(answers, lambda bucket: report(*parcel.unpack(bucket)), schema)
 
 
 class _Plan:
@@ -125,7 +147,7 @@ class _Plan:
 
     def repeats_in(self, bucket: pa.RecordBatch) -> Repeats:
         high, low, doc_ids, tags = _OUTWARD.unpack(bucket)
-        keys = high.astype(np.int64) << 16 | low
+        keys = high << 16 | low
         order = np.argsort(keys)
         bounds = run_bounds(keys[order])
         counts = np.diff(bounds)
@@ -138,10 +160,10 @@ class _Plan:
         keys, doc_ids, tags, firsts = keys[chosen], doc_ids[chosen], tags[chosen], np.flatnonzero(places == 0)
         source_ids = np.minimum.reduceat(doc_ids, firsts)[groups]
         source_tags = np.minimum.reduceat(np.where(doc_ids == source_ids, tags, 2**31 - 1), firsts)[groups]
-        tokens, holders = bucket["bucket"][0].as_py() << 28 | groups, counts[groups]
+        tokens, holders = groups * (self.buckets + 1) + bucket["bucket"][0].as_py(), counts[groups]
 
         heavy, entries = self._find_heavy(keys)
-        tokens[heavy], holders[heavy] = self.buckets << 28 | entries, _HEAVY_HOLDERS
+        tokens[heavy], holders[heavy] = entries * (self.buckets + 1) + self.buckets, _HEAVY_HOLDERS
         is_late = source_ids[heavy] > self._heavy.doc_id[entries]
         source_ids[heavy[is_late]] = self._heavy.doc_id[entries[is_late]]
         source_tags[heavy[is_late]] = self._heavy.tag[entries[is_late]]
@@ -178,3 +200,8 @@ def _survey(texts: DataFrame, extract: Callable[[pa.RecordBatch], Fingerprints])
 
 def _short(keys: np.ndarray) -> np.ndarray:
     return (keys >> 16).view(np.int64)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    unsigned = values.view(f"u{values.itemsize}")
+    return unsigned.astype(np.min_scalar_type(unsigned.max()))

@@ -6,8 +6,9 @@
 2. Each set is indexed by signatures from its prefix: rare tokens one by one, frequent ones in pairs or triples from
    an extended prefix (Wang et al., "Local Similarity Search for Unstructured Text", 2016). Similar sets cannot avoid
    sharing a signature, and a passage that is merely common makes few candidates.
-3. Each set is compared with its anchor, the smallest set that shares a signature with it. Those close to one anchor
-   are linked to each other by the triangle inequality, which settles a large family of near copies in linear time.
+3. Each set is compared with its anchor: of the sets that share a signature with it, the one with the most frequent
+   tokens, which in a family of near copies is the least edited. Those close to one anchor are linked to each other by
+   the triangle inequality, and that settles a large family in linear time.
 4. All other candidates are verified cell against cell, as matrix products over a bounded number of sets. Only link
    counts and enough edges to connect them come out, never the pairs.
 """
@@ -22,10 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitebeacon.llm.arrays import bounds_of, expand, list_array, mix, run_bounds
+from sitebeacon.llm.arrays import bounds_of, expand, first_uses, list_array, mix, run_bounds
 from sitebeacon.llm.corpus import document_texts, without
 from sitebeacon.llm.fingerprints import Fingerprints, Parcel, Repeats, map_repeats
-from sitebeacon.llm.steps import Steps
+from sitebeacon.llm.steps import Steps, broadcast_if_within
 from sitebeacon.llm.tasks import Columns, map_batches
 from sitebeacon.llm.words import spaced_words
 from sitebeacon.operators.graph import connected_components
@@ -38,7 +39,7 @@ _TOKENS_PER_PRODUCT = 4096
 # A token's top byte is the binary logarithm of its document count. From these on, it is indexed in pairs and triples.
 _LEVEL_SHIFT = 56
 _COMBINATION_LEVELS = (4, 8)
-_TOKENS = Parcel(doc_id=np.int64, size=np.int32, token=np.int64)
+_TOKENS = Parcel("doc_id", "level", "token")
 
 
 def jaccard_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
@@ -54,24 +55,24 @@ def jaccard_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
     if not 50 <= percent <= 100:
         raise ValueError("Prefixes of token combinations need a similarity between 50 and 100 percent.")
     texts, shingles = document_texts(docs), partial(_shingles, shingle_words)
+    sizes = Steps().store(map_batches(texts, partial(_set_sizes, shingle_words), "doc_id long, size long"))
     with Steps() as steps:
-        members, sets = _distinct_sets(steps, texts, shingles, percent)
+        members, sets = _distinct_sets(steps, texts, shingles, sizes, percent)
         index = steps.store(_shared_signatures(steps, sets, percent))
-        placed = steps.store(_place_in_cells(steps, sets, index, (100 + percent) / 2 if count_links else percent))
-        verified = steps.store(_verify(_tiles(steps, sets, index, placed), percent))
+        core_percent = (100 + percent) / 2 if count_links else percent
+        placed = steps.lookup(_place_in_cells(steps, sets, index, core_percent), "96")
+        in_cores = placed.where("is_core").select("set_id", "unit.anchor", "links")
+        edges = steps.store(_verify(_tiles(steps, sets, index, placed), percent).union(in_cores))
 
-        edges = placed.where("is_core").select("set_id", "unit.anchor").union(verified.select("set_id", "linked_to"))
-        components = connected_components(edges).selectExpr("node AS set_id", "component")
-        links = placed.select("set_id", "links").union(verified.select("set_id", "links"))
-        per_set = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
+        components = connected_components(edges.drop("links")).selectExpr("node AS set_id", "component")
+        per_set = edges.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
         linked = Steps().store(
             balanced_join(members, per_set, ["set_id"], "left").selectExpr(
                 "doc_id", "coalesce(component, set_id) AS component", "weight - 1 + coalesce(links, 0) AS links"
             )
         )
-    sizes = map_batches(texts, partial(_set_sizes, shingle_words), "doc_id long, n_shingles long")
     result = sizes.join(linked, "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
+        "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
     return result if count_links else result.drop("n_links")
 
@@ -112,42 +113,40 @@ def _set_sizes(width: int, batch: pa.RecordBatch) -> Columns:
 
 def _shingles(width: int, batch: pa.RecordBatch) -> Fingerprints:
     keys, sizes = _shingle_sets(width, batch["text"])
-    return Fingerprints(keys, np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes))
+    return Fingerprints(keys, np.repeat(batch["doc_id"].to_numpy(), sizes), np.zeros(len(keys), np.uint8))
 
 
-def _distinct_sets(steps: Steps, texts: DataFrame, shingles: partial, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The documents that share enough shingles to have a link, each with its `set_id`, and those sets."""
-    schema = "doc_id long, size long, digest binary, tokens array<long>"
+def _distinct_sets(
+    steps: Steps, texts: DataFrame, shingles: partial, sizes: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that share enough shingles to have a link, each with its `set_id`, and those sets.
+
+    Documents with equal tokens and size have the same partners. They are one set if they also link to each other.
+    """
+    schema, shared, size = "doc_id long, shared long, digest binary, tokens array<long>", F.col("shared"), F.col("size")
     with Steps() as own_steps:
-        report = partial(_token_sets, percent)
-        by_document = own_steps.store(map_repeats(texts, shingles, _ordered_tokens, _TOKENS, report, schema))
-        twins = by_document.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("weight"))
-        members = steps.store(balanced_join(by_document.select("doc_id", "digest"), twins, ["digest"]).drop("digest"))
-        firsts = members.where("doc_id = set_id").join(by_document, "doc_id")
+        by_document = own_steps.store(map_repeats(texts, shingles, _tokens_by_document, _TOKENS, _token_sets, schema))
+        kind = F.struct("digest", "size", F.when(~_is_similar(shared, size, size, percent), F.col("doc_id")))
+        hopeful = by_document.join(sizes, "doc_id").where(100 * shared >= percent * size)
+        hopeful = hopeful.select("doc_id", "size", kind.alias("kind"))
+        twins = hopeful.groupBy("kind").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("weight"))
+        members, count = steps.measure(balanced_join(hopeful, twins, ["kind"]).drop("kind"), "count(*)")
+        firsts = by_document.join(broadcast_if_within(members.where("doc_id = set_id"), 64 * count), "doc_id")
         return members, steps.store(firsts.select("set_id", "size", "weight", "tokens"))
 
 
-def _ordered_tokens(repeats: Repeats) -> Columns:
-    tokens = np.log2(repeats.holders).astype(np.int64) << _LEVEL_SHIFT | repeats.token
-    by_document = np.argsort(repeats.doc_id)
-    return repeats.doc_id[by_document], repeats.tag[by_document], tokens[by_document]
+def _tokens_by_document(repeats: Repeats) -> Columns:
+    order = np.argsort(repeats.doc_id)
+    return repeats.doc_id[order], np.log2(repeats.holders).astype(np.uint8)[order], repeats.token[order]
 
 
-def _token_sets(percent: int, doc_ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> Columns:
-    """Documents with equal tokens and size have the same partners. They get one digest if they also link."""
+def _token_sets(doc_ids: np.ndarray, levels: np.ndarray, numbers: np.ndarray) -> Columns:
     order = np.argsort(doc_ids, kind="stable")
-    bounds = run_bounds(doc_ids[order])
-    doc_ids, sizes, counts = doc_ids[order[bounds[:-1]]], sizes[order[bounds[:-1]]].astype(np.int64), np.diff(bounds)
-    can_link = 100 * counts >= percent * sizes
-    tokens = tokens[order[np.repeat(can_link, counts)]]
-    doc_ids, sizes, bounds = doc_ids[can_link], sizes[can_link], bounds_of(counts[can_link])
-    digests = []
-    for doc_id, size, (start, end) in zip(doc_ids, sizes, pairwise(bounds)):
+    tokens, bounds, digests = (levels << _LEVEL_SHIFT | numbers)[order], run_bounds(doc_ids[order]), []
+    for start, end in pairwise(bounds.tolist()):
         tokens[start:end].sort()
-        links_to_twins = _is_similar(end - start, size, size, percent)
-        name = f"{size} {'' if links_to_twins else doc_id} "
-        digests.append(xxhash.xxh3_128_digest(name.encode() + tokens[start:end].tobytes()))
-    return doc_ids, sizes, digests, list_array(bounds, tokens)
+        digests.append(xxhash.xxh3_128_digest(tokens[start:end]))
+    return doc_ids[order[bounds[:-1]]], np.diff(bounds), digests, list_array(bounds, tokens)
 
 
 def _is_similar(common, size, other_size, percent):
@@ -190,17 +189,23 @@ def _signatures_in_band(sizes: np.ndarray, sets: pa.ListArray, bands: np.ndarray
 
 
 def _shared_signatures(steps: Steps, sets: DataFrame, percent: int) -> DataFrame:
-    """Each `signature` that several sets have, with every such `set_id` and the `lowest` of them."""
+    """Each `signature` that several sets have, with every such `set_id`, and the most `typical` one as `anchor`."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        signatures, owners = prefix_signatures(batch["size"].to_numpy(), batch["tokens"], percent)
-        entries = pa.table({"signature": signatures, "set_id": batch["set_id"].take(owners)})
-        distinct = entries.group_by(entries.column_names, use_threads=False).aggregate([])
-        return [column.combine_chunks() for column in distinct.columns]
-
-    index = steps.store(map_batches(sets, sign, "signature long, set_id long"))
-    shared = index.groupBy("signature").agg(F.min("set_id").alias("lowest"), F.count("*").alias("holders"))
-    return balanced_join(index, shared.where("holders > 1").drop("holders"), ["signature"])
+        set_ids, sizes, tokens = batch["set_id"].to_numpy(), batch["size"].to_numpy(), batch["tokens"]
+        signatures, owners = prefix_signatures(sizes, tokens, percent)
+        distinct, _ = first_uses(signatures + mix(owners).view(np.int64))
+        firsts = bounds_of(tokens.value_lengths().to_numpy())[:-1]
+        levels = np.add.reduceat(tokens.flatten().to_numpy() >> _LEVEL_SHIFT, firsts)
+        # The small second term decides ties, the same way under every signature.
+        typical = levels / sizes + mix(set_ids) * 2.0**-84
+        return signatures[distinct], set_ids[owners[distinct]], typical[owners[distinct]]
+
+    index = steps.store(map_batches(sets, sign, "signature long, set_id long, typical double"))
+    shared = index.groupBy("signature").agg(
+        F.max_by("set_id", "typical").alias("anchor"), F.max("typical").alias("typical"), F.count("*").alias("holders")
+    )
+    return balanced_join(index.drop("typical"), shared.where("holders > 1").drop("holders"), ["signature"])
 
 
 def _place_in_cells(steps: Steps, sets: DataFrame, index: DataFrame, core_percent: float) -> DataFrame:
@@ -209,9 +214,9 @@ def _place_in_cells(steps: Steps, sets: DataFrame, index: DataFrame, core_percen
     The sets close to an anchor form its core: one unit, however many cells, within which nothing is left to verify.
     Every other cell is a unit of its own.
     """
-    anchors = index.groupBy("set_id").agg(F.min("lowest").alias("anchor")).join(sets, "set_id")
+    anchors = steps.lookup(index.groupBy("set_id").agg(F.max_by("anchor", "typical").alias("anchor")))
     anchor_sets = sets.selectExpr("set_id AS anchor", "size AS anchor_size", "tokens AS anchor_tokens")
-    compared = balanced_join(anchors, anchor_sets, ["anchor"]).withColumn(
+    compared = balanced_join(sets.join(anchors, "set_id"), anchor_sets, ["anchor"]).withColumn(
         "common", F.expr("IF(set_id = anchor, size, size(array_intersect(tokens, anchor_tokens)))")
     )
     is_core = _is_similar(F.col("common"), F.col("size"), F.col("anchor_size"), core_percent)
@@ -237,8 +242,7 @@ def _tiles(steps: Steps, sets: DataFrame, index: DataFrame, placed: DataFrame) -
     paired = unit_pairs.selectExpr("explode(array(unit, other)) AS unit")
     wanted = paired.union(placed.where("NOT is_core").select("unit")).distinct()
     cells = steps.store(
-        balanced_join(placed, wanted, ["unit"])
-        .join(sets, "set_id")
+        sets.join(steps.lookup(balanced_join(placed, wanted, ["unit"]), "96"), "set_id")
         .groupBy("unit", "cell", "is_core")
         .agg(F.expr("collect_list(struct(set_id, size, weight, tokens)) AS sets"))
     )

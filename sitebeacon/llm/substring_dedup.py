@@ -34,7 +34,7 @@ WINDOWS_PER_PIECE = 128
 PIECES_PER_SHARD = 256
 BORROWERS_PER_TASK = 2048
 
-_LOANS = Parcel(doc_id=np.int64, piece=np.int32, source_id=np.int64, source_piece=np.int32)
+_LOANS = Parcel("doc_id", "piece", "source_id", "source_piece")
 _SPANS = "doc_id long, start long, end long"
 
 
