@@ -62,6 +62,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """`texts` joined by `doc_id` to lists of findings that most documents have.
+
+    These grow with the corpus, and Spark would judge them by their compressed size, so a broadcast is ruled out.
+    """
+    return texts.join(findings.hint("merge"), "doc_id", how)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """At most `size` documents with `text`, `label` and `label_count`, about equally many for every label.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebeacon.llm.arrays import binary_array, bounds_of, expand, run_bounds
-from sitebeacon.llm.corpus import document_texts
+from sitebeacon.llm.corpus import document_texts, with_findings
 from sitebeacon.llm.fingerprints import Fingerprints, Parcel, Repeats, map_repeats
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.suffix_automaton import SuffixAutomaton
@@ -54,9 +54,9 @@ def remove_repeated_substrings(docs: DataFrame, *, min_words: int = 13, broadcas
         pieces = steps.store(_cut_pieces(steps, texts, min_words))
         spans = _match(steps, pieces, min_words, broadcast_shards)
         per_document = spans.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS spans"))
-        removals = Steps().lookup(per_document, "32 + 32 * size(spans)")
+        removals = Steps().store(per_document)
     schema = "doc_id long, n_words long, n_removed long, text string"
-    return map_batches(texts.join(removals, "doc_id", "left"), _remove_spans, schema)
+    return map_batches(with_findings(texts, removals), _remove_spans, schema)
 
 
 def _cut_pieces(steps: Steps, texts: DataFrame, width: int) -> DataFrame:
@@ -77,7 +77,7 @@ def _cut_pieces(steps: Steps, texts: DataFrame, width: int) -> DataFrame:
     )
     wanted = roles.distinct().groupBy("doc_id").agg(F.expr("collect_list(struct(piece, shard, lends)) AS wanted"))
     return map_batches(
-        texts.join(steps.lookup(wanted, "32 + 32 * size(wanted)"), "doc_id"),
+        with_findings(texts, wanted, "inner"),
         partial(_cut, stride, width),
         "shard int, lends boolean, doc_id long, first_word long, words binary",
     )
