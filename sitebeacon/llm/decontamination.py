@@ -22,7 +22,7 @@ from sitebeacon.llm.corpus import document_texts, valid_text, without
 from sitebeacon.llm.question_templates import FIXED, NAME, Template, canonicalise
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, map_partitions
-from sitebeacon.llm.words import Words, letter_words
+from sitebeacon.llm.words import LETTER_BATCH_BYTES, Words, letter_words
 from sitebeacon.operators.skew import balanced_join
 
 MAX_FILTER_CELLS = 2**21
@@ -78,8 +78,8 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_item_wo
                 for width in wanted.value.widths:
                     yield _describe(batch["doc_id"], words, *wanted.value.find(words, width))
 
-    hits = balanced_join(map_partitions(texts, document_windows, _WINDOWS), items, ["verbatim", "key"])
-    return _check_slots(hits)
+    windows = map_partitions(texts, document_windows, _WINDOWS, LETTER_BATCH_BYTES)
+    return _check_slots(balanced_join(windows, items, ["verbatim", "key"]))
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:

@@ -19,7 +19,7 @@ from sitebeacon.llm.arrays import bounds_of, expand, first_uses, list_array, mix
 from sitebeacon.llm.chain_crf import forward_backward
 from sitebeacon.llm.corpus import document_texts, one_row_per_id, row_texts, training_sample, without
 from sitebeacon.llm.tasks import Columns, map_batches
-from sitebeacon.llm.words import Words, letter_words
+from sitebeacon.llm.words import LETTER_BATCH_BYTES, Words, letter_words
 
 UNDETERMINED = "und"
 CHAIN_WORDS = 256
@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
-    return map_batches(row_texts(docs), lambda batch: _identify(shared.value, batch), schema)
+    return map_batches(row_texts(docs), lambda batch: _identify(shared.value, batch), schema, LETTER_BATCH_BYTES)
 
 
 def keep_identified(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from sitebeacon.llm.corpus import document_texts
 from sitebeacon.llm.max_plus import best_states
-from sitebeacon.llm.memo_encoder import MEMO_BATCH_BYTES
 from sitebeacon.llm.piece_lattice import PieceLattice
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, as_columns, map_batches, rows_in
@@ -43,7 +42,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *, chunk_chars: int = 16_384
         raise ValueError(f"A chunk must hold two of the longest pieces: {2 * lattice.longest_piece} characters.")
     model, texts = spark.sparkContext.broadcast(lattice), document_texts(docs)
     is_giant = F.octet_length("text") > chunk_chars
-    whole = map_batches(texts.where(~is_giant), partial(_encode_whole, model), _ENCODED, MEMO_BATCH_BYTES // 2)
+    whole = map_batches(texts.where(~is_giant), partial(_encode_whole, model), _ENCODED)
     return whole.union(_encode_by_scan(texts.where(is_giant), model, chunk_chars))
 
 

@@ -18,6 +18,9 @@ from sitebeacon.sources.workspace import new_folder
 
 BATCH_BYTES = 2**21
 
+# Spark's default of 64 MiB is held several times over outside the heap, only to be cut into small batches here.
+_TRANSFER_BYTES_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
+
 Columns = Sequence[Sequence]
 """The columns of a result in the order of its schema, as Arrow arrays, NumPy arrays or lists."""
 
@@ -43,7 +46,10 @@ def map_partitions(
 
     def run(batches):
         parts = (part for batch in batches for part in _halves(batch, batch_bytes))
-        return (_record_batch(columns, layout) for columns in work(parts))
+        for columns in work(parts):
+            yield _record_batch(columns, layout)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -87,6 +93,8 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, _TRANSFER_BYTES)
     with _supplying:
         if spark.sparkContext not in _supplied_contexts:
             _supply_library(spark)

@@ -22,7 +22,7 @@ from sitebeacon.llm.corpus import row_texts, training_sample
 from sitebeacon.llm.insult_lexicon import STEM_MARK, hits_per_hundred_words, learn_insults
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, map_batches
-from sitebeacon.llm.words import GAP, LetterWords, hash_terms, letter_words
+from sitebeacon.llm.words import GAP, LETTER_BATCH_BYTES, LetterWords, hash_terms, letter_words
 
 _CLAUSE_ENDS, _QUOTATION_MARKS = ".!?;\n。！？", '"“”„«»'
 _UNINFORMATIVE_RUN = re.compile(re.escape(bytes([OTHER])) + b"{%d,}" % REACH)
@@ -106,7 +106,7 @@ def measure_abuse(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return batch["doc_id"], clauses, abuse, hits_per_hundred_words(abuse, words.counts), worst
 
     schema = "doc_id long, n_clauses long, abuse double, density double, worst_clause double"
-    return map_batches(row_texts(docs), measure, schema)
+    return map_batches(row_texts(docs), measure, schema, LETTER_BATCH_BYTES)
 
 
 def matched_clauses(words: LetterWords, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

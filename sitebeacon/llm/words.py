@@ -12,6 +12,9 @@ from sitebeacon.llm.arrays import SpanHasher, bounds_of, bytes_of, expand
 
 GAP, MARK, LETTER, CAPITAL, DIGIT = range(5)
 
+LETTER_BATCH_BYTES = 2**20
+"""A batch size for `letter_words`, whose code points take several times the room of the text."""
+
 _KIND_OF_CATEGORY = {
     **dict.fromkeys(("Mn", "Mc", "Me"), MARK),
     **dict.fromkeys(("Ll", "Lm", "Lo"), LETTER),
