@@ -114,7 +114,7 @@ def _differing(steps: Steps, hits: DataFrame) -> DataFrame:
     """The hits whose bytes are not those of the first document with their digest, each with its content."""
     locators = hits.selectExpr("stack(2, doc_id, file, first_id, first_file) AS (doc_id, file)").distinct()
     locators = steps.store(locators)
-    # The driver learns the names of the files to read, as it does for any scan, but nothing about their documents.
+    # Only the names of the files to read are collected, as for any scan, and nothing about their documents.
     names = locators.selectExpr("url_decode(replace(file, '+', '%2B'))").distinct().collect()
     if not names:
         return hits.limit(0).selectExpr("doc_id", "digest", "string(NULL) AS other_content")

@@ -22,10 +22,10 @@ from sitebeacon.llm.tasks import Columns, map_batches, map_groups
 from sitebeacon.operators.skew import task_count
 
 FINGERPRINTS_PER_BUCKET = 1_000_000
-SURVEY_RATE = 1024
+PREVIEW_RATE = 1024
 
 _MAX_TASKS_PER_PARTITION = 4
-_HEAVY_IN_SURVEY = 4
+_HEAVY_IN_PREVIEW = 4
 _MAX_HEAVY = 500_000
 _HEAVY_HOLDERS = 2**31 - 1
 
@@ -105,7 +105,7 @@ def map_repeats(
     `extract` finds the fingerprints of a batch of `texts`. `reply` picks the arrays, laid out as `parcel` with
     the document ids first, that go back. `report` receives them for some documents at a time, complete for each.
     """
-    plan = texts.sparkSession.sparkContext.broadcast(_survey(texts, extract))
+    plan = texts.sparkSession.sparkContext.broadcast(_preview(texts, extract))
 
     def send(batch: pa.RecordBatch) -> Columns:
         found = extract(batch)
@@ -175,9 +175,9 @@ class _Plan:
         return heavy, entries[heavy]
 
 
-def _survey(texts: DataFrame, extract: Callable[[pa.RecordBatch], Fingerprints]) -> _Plan:
-    """Plan the buckets by one in `SURVEY_RATE` occurrences. The plan decides where work is done, never its result."""
-    rate = SURVEY_RATE
+def _preview(texts: DataFrame, extract: Callable[[pa.RecordBatch], Fingerprints]) -> _Plan:
+    """Plan the buckets by one in `PREVIEW_RATE` occurrences. The plan decides where work is done, never its result."""
+    rate = PREVIEW_RATE
 
     def thin_out(batch: pa.RecordBatch) -> Columns:
         found = extract(batch)
@@ -185,11 +185,11 @@ def _survey(texts: DataFrame, extract: Callable[[pa.RecordBatch], Fingerprints])
         return _short(found.key[chosen]), found.doc_id[chosen], found.tag[chosen]
 
     with Steps() as steps:
-        survey, size = steps.measure(map_batches(texts, thin_out, "key long, doc_id long, tag int"), "count(*)")
+        preview, size = steps.measure(map_batches(texts, thin_out, "key long, doc_id long, tag int"), "count(*)")
         heavy = (
-            survey.groupBy("key")
+            preview.groupBy("key")
             .agg(F.count("*").alias("seen"), F.expr("min(struct(doc_id, tag)) AS holder"))
-            .where(F.col("seen") >= _HEAVY_IN_SURVEY)
+            .where(F.col("seen") >= _HEAVY_IN_PREVIEW)
             .orderBy(F.desc("seen"), "key")
             .limit(_MAX_HEAVY)
         )

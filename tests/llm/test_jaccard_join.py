@@ -48,7 +48,7 @@ def test_families_and_odd_rows_match_brute_force(spark, families):
 
 @pytest.mark.parametrize("count_links", [True, False])
 def test_heavy_shingles_and_split_families_change_nothing(spark, families, no_broadcasts, monkeypatch, count_links):
-    monkeypatch.setattr("sitebeacon.llm.fingerprints.SURVEY_RATE", 8)
+    monkeypatch.setattr("sitebeacon.llm.fingerprints.PREVIEW_RATE", 8)
     monkeypatch.setattr("sitebeacon.llm.fingerprints.FINGERPRINTS_PER_BUCKET", 3000)
     monkeypatch.setattr("sitebeacon.llm.jaccard_join.TOKENS_PER_CELL", 900)
     expected = {doc_id: row if count_links else row[:2] for doc_id, row in brute_force(families).items()}

@@ -42,7 +42,7 @@ def test_passages_and_odd_rows_match_brute_force(spark, borrowing_texts):
 
 
 def test_small_shards_that_are_copied_or_broadcast_change_nothing(spark, borrowing_texts, no_broadcasts, monkeypatch):
-    monkeypatch.setattr("sitebeacon.llm.fingerprints.SURVEY_RATE", 4)
+    monkeypatch.setattr("sitebeacon.llm.fingerprints.PREVIEW_RATE", 4)
     for name, value in {"WINDOWS_PER_PIECE": 5, "PIECES_PER_SHARD": 20, "BORROWERS_PER_TASK": 15}.items():
         monkeypatch.setattr(f"sitebeacon.llm.substring_dedup.{name}", value)
     result = remove_repeated_substrings(documents(spark, borrowing_texts.items()), min_words=10, broadcast_shards=2)
