@@ -7,7 +7,7 @@ the suffix array covers the rest.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitebeacon.llm.corpus import document_texts
+from sitebeacon.llm.corpus import document_texts, with_findings
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.suffix_array import longest_earlier_repeats, rank_suffixes
 from sitebeacon.operators.skew import balanced_join
@@ -37,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, min_chars: int
     places = "sequence(run.first_line, run.first_line + run.n_lines - 1)"
     removed = f"coalesce(flatten(transform(filter(runs, run -> {is_long}), run -> {places})), array())"
     return (
-        split.join(per_document, "doc_id", "left")
+        with_findings(split, per_document)
         .withColumn("kept", F.expr(f"array_except(sequence(0, size(lines) - 1), {removed})"))
         .selectExpr(
             "doc_id",

@@ -29,7 +29,7 @@ def rank_suffixes(steps: Steps, symbols: DataFrame) -> DataFrame:
     the `sequence_length`. Each suffix comes back with `ranks`, whose element k orders its first 2**k symbols among
     those of all others, up to the first k that covers it. These arrays compare just as the suffixes do.
 
-    A sequence leaves the loop once it is covered, so a few very long ones cost the others no further round.
+    A sequence leaves the loop once it is covered, so a few very long ones cost the others no further pass.
     """
     in_order, covered, finished = Window.partitionBy("doc_id").orderBy("place"), 1, []
     active, keys = symbols.withColumn("ranks", F.array().cast("array<bigint>")), ["symbol"]
@@ -40,7 +40,7 @@ def rank_suffixes(steps: Steps, symbols: DataFrame) -> DataFrame:
         if longest <= covered:
             needed = "IF(length = 1, 1, length(bin(length - 1)) + 1)"
             suffixes = reduce(DataFrame.union, finished)
-            return suffixes.selectExpr(*_POSITION, "length", f"slice(ranks, 1, {needed}) AS ranks")
+            return steps.store(suffixes.selectExpr(*_POSITION, "length", f"slice(ranks, 1, {needed}) AS ranks"))
         active, keys, covered = ranked.where(F.col("sequence_length") > covered), ["head", "tail"], 2 * covered
 
 
@@ -99,7 +99,7 @@ def _with_common_prefixes(steps: Steps, array: DataFrame, suffixes: DataFrame) -
 def _with_ranks(pairs: DataFrame, count: int, suffixes: DataFrame) -> DataFrame:
     """The pairs of which neither side has run off the end of its sequence, with the ranks of both."""
     sides = pairs.selectExpr("number", "stack(2, doc_id, place, other_id, other_place) AS (doc_id, place)")
-    found = suffixes.join(broadcast_if_within(sides, 64 * count), _POSITION)
+    found = suffixes.join(broadcast_if_within(sides, 256 * count), _POSITION)
     return (
         found.groupBy("number")
         .agg(F.expr("collect_list(struct(doc_id, place, ranks)) AS sides"))
