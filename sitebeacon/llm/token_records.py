@@ -10,6 +10,7 @@ attempt of a task writes files of its own, and only those in the index belong to
 last, so a lost executor leaves at most files that nothing refers to.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -39,6 +40,7 @@ from sitebeacon.sources.files import Files
 _HEADER, _CHECKSUM, _PAYLOAD_HEAD = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<qB")
 _MASK_DELTA = 0xA282EAD8
 _SPACING_PROBE = "It's  3 o'clock,\n\tsaid Élodie . "
+_PARTING_WORD, _WORDS_PER_TEXT = "^", 128
 
 
 class CorruptRecord(ValueError):
@@ -120,6 +122,8 @@ class _PayloadEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -127,7 +131,7 @@ class _PayloadEncoder:
 
     @cached_property
     def _memo(self) -> MemoEncoder:
-        return MemoEncoder(self._encode)
+        return MemoEncoder(self._encode_words if self._encodes_word_by_word else self._encode)
 
     @cached_property
     def _id_type(self) -> np.dtype:
@@ -149,6 +153,16 @@ class _PayloadEncoder:
         for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), pairwise(encoded.offsets.to_pylist())):
             yield doc_id, last - first + 1, _PAYLOAD_HEAD.pack(doc_id, ids.itemsize) + ids[first:last].tobytes() + end
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Many words take half as long in one text. They are told apart by a parting word, unless one has its token."""
+        (parting,), encoded = self._encode([_PARTING_WORD]), []
+        groups = [words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT)]
+        for group, ids in zip(groups, self._encode([f" {_PARTING_WORD} ".join(group) for group in groups])):
+            cuts = [-1, *(place for place, token in enumerate(ids) if token in parting), len(ids)]
+            is_clear = len(parting) == 1 and len(cuts) == len(group) + 1
+            encoded += [ids[start + 1 : end] for start, end in pairwise(cuts)] if is_clear else self._encode(group)
+        return encoded
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

@@ -18,7 +18,7 @@ from sitebeacon.llm.token_records import (
 from tests.llm.corpora import ODD_DOCUMENTS, ODD_ROWS, documents
 from tests.support import rows_of
 
-AWKWARD = {30: "  It's <|endoftext|> ΟΔΟΣ a ́b c\x1cd 's\n\n", 31: "x" * 3000}
+AWKWARD = {30: "  It's <|endoftext|> ΟΔΟΣ a ́b c\x1cd 's\n\n", 31: "x" * 3000, 32: "2^3 ^ x^"}
 
 
 def encoded_one_by_one(texts: dict[int, str], name: str, end_id: int = 1) -> list[tuple]:
