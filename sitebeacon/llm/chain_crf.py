@@ -1,38 +1,76 @@
-"""Inference in linear-chain conditional random fields, for many chains at once."""
+"""Inference in linear-chain conditional random fields, for many chains of any length at once."""
 
 import numpy as np
 
 from sitebeacon.llm.arrays import bounds_of, expand
 
+BLOCK_LENGTH = 256
+
+_ROUNDING_STEPS = 64
+
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label at each position, and how often each label is expected to follow each other.
 
     `scores` holds a row of log-potentials per label, and a column per position of consecutive chains of these
-    `lengths`. `transitions[a, b]` is the log-potential of label b after label a. All chains advance in step, the
-    longest first, so that each step is one matrix product.
+    `lengths`. `transitions[a, b]` is the log-potential of label b after label a.
     """
-    running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
-    step_of, chain_of = expand(running)
-    order = bounds_of(lengths)[np.argsort(-lengths, kind="stable")][chain_of] + step_of
-    local = np.exp(scores - scores.max(axis=0)).take(order, axis=1)
+    local = np.exp(scores - scores.max(axis=0))
     moves = np.exp(transitions).astype(local.dtype)
-    edges = bounds_of(running).tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    forward = local * _messages(local, lengths, moves)
+    backward = _messages(local[:, ::-1], lengths[::-1], moves.T)[:, ::-1]
 
-    forward = local / local.sum(axis=0)
-    for before, now in steps:
-        reached = local[:, now] * (moves.T @ forward[:, before])
-        forward[:, now] = reached / reached.sum(axis=0)
+    before, after = forward[:, :-1], (local * backward)[:, 1:]
+    in_one_chain = expand(lengths)[1][1:] > 0
+    pairs = (before * in_one_chain / (before * (moves @ after)).sum(axis=0)) @ after.T
+    both = forward * backward
+    return both / both.sum(axis=0), pairs * moves
 
-    backward, pairs = np.ones_like(local), np.zeros_like(moves)
-    for before, now in reversed(steps):
-        ahead = local[:, now] * backward[:, now]
-        onward = moves @ ahead
-        total = (forward[:, before] * onward).sum(axis=0)
-        backward[:, before] = onward / total
-        pairs += (forward[:, before] / total) @ ahead.T
 
+def block_lengths(lengths: np.ndarray, longest: int) -> np.ndarray:
+    """The lengths of the blocks that consecutive chains fall into if each is cut after every `longest` positions."""
+    chains, places = expand(-(-lengths // longest))
+    return np.minimum(lengths[chains] - places * longest, longest)
+
+
+def _messages(local: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """What all earlier positions of its chain say for the labels of each position, up to a factor.
+
+    The chains are cut into blocks that advance in step, so a very long one takes no more steps than a short one.
+    Each block then takes the message of the block before and passes it on for as long as that changes anything.
+    A chain soon forgets its past, so this mostly ends after a few positions.
+    """
+    sizes = block_lengths(lengths, BLOCK_LENGTH)
+    order, steps = _in_step(sizes)
     place_in_order = np.empty_like(order)
     place_in_order[order] = np.arange(len(order))
-    return (forward * backward).take(place_in_order, axis=1), pairs * moves
+    cuts = np.setdiff1d(bounds_of(sizes), bounds_of(lengths))
+    local = local.take(order, axis=1)
+    messages, rounding = np.ones_like(local), _ROUNDING_STEPS * np.finfo(local.dtype).eps
+
+    def passed_on(columns: slice | np.ndarray) -> np.ndarray:
+        reached = moves.T @ (messages[:, columns] * local[:, columns])
+        return reached / reached.sum(axis=0)
+
+    def revise(before: slice | np.ndarray, now: slice | np.ndarray) -> bool:
+        revised = passed_on(before)
+        has_changed = (np.abs(revised - messages[:, now]) > rounding * revised).any()
+        messages[:, now] = revised
+        return has_changed
+
+    for before, now in steps:
+        messages[:, now] = passed_on(before)
+    while revise(place_in_order[cuts - 1], place_in_order[cuts]):
+        for before, now in steps:
+            if not revise(before, now):
+                break
+    return messages.take(place_in_order, axis=1)
+
+
+def _in_step(sizes: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """The first positions of all blocks, then the second ones and so on, and the slices that each step connects."""
+    running = np.cumsum(np.bincount(sizes)[:0:-1])[::-1]
+    step_of, block_of = expand(running)
+    edges = bounds_of(running).tolist()
+    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    return bounds_of(sizes)[np.argsort(-sizes, kind="stable")][block_of] + step_of, steps

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitebeacon.llm.arrays import bounds_of, expand, first_uses, list_array, mix, run_bounds
-from sitebeacon.llm.chain_crf import forward_backward
+from sitebeacon.llm.chain_crf import block_lengths, forward_backward
 from sitebeacon.llm.corpus import document_texts, one_row_per_id, row_texts, training_sample, without
 from sitebeacon.llm.tasks import Columns, map_batches
 from sitebeacon.llm.words import LETTER_BATCH_BYTES, Words, letter_words
 
 UNDETERMINED = "und"
-CHAIN_WORDS = 256
 
 _FEATURE_SLOTS = 2**18
 _AFFIX_LENGTHS = (1, 2, 3, 4)
@@ -63,10 +62,10 @@ class LanguageModel:
         return np.array([np.bincount(owners, row.take(slots)) for row in self.weights], np.float32)
 
     def word_probabilities(self, words: Words) -> np.ndarray:
-        """The probability of each language for each word. A text is read as consecutive chains of `CHAIN_WORDS`."""
+        """The probability of each language for each word. A text is one chain, however long it is."""
         distinct, which = first_uses(words.hashes)
         scores = self.scores(*self.features(words, distinct)).take(which, axis=1)
-        return forward_backward(scores, _chain_lengths(words.counts, CHAIN_WORDS), self.transitions)[0]
+        return forward_backward(scores, words.counts, self.transitions)[0]
 
 
 def train_language_model(docs: DataFrame, *, max_documents: int = 1200, excerpt_chars: int = 1000) -> LanguageModel:
@@ -150,11 +149,6 @@ def _identify(model: LanguageModel, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], predicted, shares.max(axis=0).round(5).clip(0, 1), span_lists
 
 
-def _chain_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
-    texts, places = expand(-(-counts // longest))
-    return np.minimum(counts[texts] - places * longest, longest)
-
-
 def _lexicon(words: Words, labels: np.ndarray) -> pd.Series:
     uses = set(zip(words.hashes.tolist(), labels.tolist(), expand(words.counts)[0].tolist()))
     language_codes, codes = mix(np.arange(labels.max(initial=0) + 1) + 1).tolist(), defaultdict(int)
@@ -176,7 +170,7 @@ def _splice(words: Words, random: np.random.Generator) -> np.ndarray:
 def _gradients(model: LanguageModel, words: Words, chosen: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """Observed less expected counts, of the features and of the transitions."""
     slots, owners = model.features(words, chosen)
-    lengths = _chain_lengths(np.array([len(chosen)]), _TRAINING_CHAIN_WORDS)
+    lengths = block_lengths(np.array([len(chosen)]), _TRAINING_CHAIN_WORDS)
     probabilities, expected_pairs = forward_backward(model.scores(slots, owners), lengths, model.transitions)
     observed = np.eye(len(model.languages))[:, labels]
     continues = np.arange(1, len(chosen)) % _TRAINING_CHAIN_WORDS > 0

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitebeacon.llm.chain_crf import forward_backward
+from sitebeacon.llm import chain_crf
+from sitebeacon.llm.chain_crf import BLOCK_LENGTH, forward_backward
 from sitebeacon.llm.corpus import read_table
 from sitebeacon.llm.language_id import fit_language_model, identify_languages, keep_identified, train_language_model
 from sitebeacon.llm.queries import document_languages
@@ -23,7 +24,9 @@ def model():
     return fit_language_model(list(PROSE.values()) * 20, list(PROSE) * 20)
 
 
-def test_forward_backward_equals_the_sum_over_all_labellings():
+@pytest.mark.parametrize("block_length", [1, 2, 3, BLOCK_LENGTH])
+def test_forward_backward_equals_the_sum_over_all_labellings(monkeypatch, block_length):
+    monkeypatch.setattr(chain_crf, "BLOCK_LENGTH", block_length)
     chance, lengths = np.random.default_rng(2), np.array([2, 5, 1, 4])
     scores, transitions = chance.normal(size=(3, lengths.sum())), chance.normal(size=(3, 3))
     expected, expected_pairs = np.zeros_like(scores), np.zeros_like(transitions)
@@ -38,6 +41,15 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert pairs == pytest.approx(expected_pairs)
 
 
+def test_evidence_reaches_across_many_blocks_but_not_into_the_next_chain():
+    lengths, stay = np.array([0, 5 * BLOCK_LENGTH, 0, 3]), 0.999
+    scores, telling = np.zeros((2, lengths.sum())), 2 * BLOCK_LENGTH + 7
+    scores[0, telling] = 50
+    probabilities, _ = forward_backward(scores, lengths, np.log([[stay, 1 - stay], [1 - stay, stay]]))
+    distances = np.abs(np.arange(lengths[1]) - telling)
+    assert probabilities[0] == pytest.approx([*(1 + (2 * stay - 1) ** distances) / 2, 0.5, 0.5, 0.5])
+
+
 def test_a_word_of_two_languages_takes_that_of_its_neighbours(spark, model):
     parts = ["The children were in the garden", "und die Mutter war in dem Garten", "пока дети играли"]
     text = ", ".join(parts)
