@@ -1,5 +1,6 @@
 """Finding the keys that dominate a table, and keeping joins balanced in spite of them."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 MIN_HEAVY_ROWS_SETTING = "spark.sitebeacon.minHeavyKeyRows"
 MAX_BROADCAST_ROWS = 100_000
 _DEFAULT_MIN_HEAVY_ROWS = 2000
-_MAX_HEAVY_KEYS = 1024
+_KEYS_PER_SKETCH = 1024
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -22,8 +23,9 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The keys that alone exceed one shuffle task's fair share of `rows`, as their `xxhash64` and their share.
 
     One pass over the key columns feeds frequent-items sketches of fixed size, as many as the cluster runs tasks
-    and not as the input has files. At most 1,024 keys come back. Callers only choose a plan by them, so an error
-    of the estimate never changes a result.
+    and not as the input has files. On a large cluster the keys are dealt into lanes, whose sketches merge apart.
+    About one key per task can come back. Callers only choose a plan by them, so an error of the estimate never
+    changes a result.
     """
     return _heavy_keys_of_each([rows.selectExpr(*keys)])[0]
 
@@ -37,17 +39,29 @@ def which_are_skewed(keys_by_name: Mapping[str, DataFrame]) -> set[str]:
 def _heavy_keys_of_each(tables: Sequence[DataFrame]) -> list[dict[int, float]]:
     spark = tables[0].sparkSession
     tasks, fewest_rows = task_count(spark), int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS)))
-    most = min(max(tasks, 8), _MAX_HEAVY_KEYS)
+    shares = max(tasks, 8)
     sketches = [
-        keys.coalesce(tasks).selectExpr(str(position), "count(*)", f"approx_top_k(xxhash64(*), {most}, {16 * most})")
+        _frequent_per_lane(keys.coalesce(tasks), shares).selectExpr(str(position), "total", "frequent")
         for position, keys in enumerate(tables)
     ]
+    totals, counts = [0] * len(tables), [{} for _ in tables]
+    for position, total, frequent in reduce(DataFrame.union, sketches).collect():
+        totals[position] += total
+        counts[position].update(frequent or [])
     return [
-        {key: count / total for key, count in frequent or [] if count >= max(total / most, fewest_rows)}
-        for _, total, frequent in sorted(reduce(DataFrame.union, sketches).collect())
+        {key: count / total for key, count in frequent.items() if count >= max(total / shares, fewest_rows)}
+        for total, frequent in zip(totals, counts)
     ]
 
 
+def _frequent_per_lane(keys: DataFrame, wanted: int) -> DataFrame:
+    """For each of enough lanes to hold `wanted` keys, the `total` of its rows and its most `frequent` key hashes."""
+    lanes, most = math.ceil(wanted / _KEYS_PER_SKETCH), min(wanted, _KEYS_PER_SKETCH)
+    lane = [F.expr(f"pmod(key, {lanes})")] if lanes > 1 else []
+    frequent = F.expr(f"approx_top_k(key, {most}, {16 * most}) AS frequent")
+    return keys.selectExpr("xxhash64(*) AS key").groupBy(*lane).agg(F.count("*").alias("total"), frequent)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose heavy keys adaptive execution can split over several tasks.
 

@@ -37,6 +37,15 @@ def test_heavy_keys_finds_the_key_with_a_third_of_the_rows(spark, skewed):
     assert which_are_skewed({"pairs": skewed, "keys": skewed.select("key"), "none": skewed.limit(0)}) == {"keys"}
 
 
+def test_heavy_keys_follow_the_fair_share_of_a_large_cluster(spark):
+    # Each of 1,500 keys holds 1/3000 of the rows, which is more than two tasks' share of 8,000.
+    rows = spark.range(0, 300_000, 1, 4).selectExpr("IF(id < 150000, id % 1500, id) AS key")
+    expected = {key_hash for (key_hash,) in spark.range(1500).selectExpr("xxhash64(id)").collect()}
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000", skew.MIN_HEAVY_ROWS_SETTING: "2"}):
+        assert heavy_keys(rows, ["key"]).keys() == expected
+        assert which_are_skewed({"none": rows.limit(0), "keys": rows, "even": spark.range(20_000)}) == {"keys"}
+
+
 def test_balanced_join_is_split_where_a_plain_join_is_not(spark, skewed):
     totals = skewed.groupBy("key").count()
     with settings(spark, LARGE_CLUSTER):
