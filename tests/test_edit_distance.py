@@ -50,6 +50,16 @@ def test_numbered_names_need_few_signatures_however_long_they_are(spark):
     assert meeting.call_args.args[0].count() <= 7 * len(numbers)
 
 
+def test_twenty_thousand_numbered_names_need_fewer_signatures_than_characters(spark):
+    name = "the royal infirmary of the northern counties no. "
+    names = spark.range(1, 20_001).selectExpr(f"concat('{name}', id)")
+    with patch("sitebeacon.operators.edit_distance._meeting", wraps=_meeting) as meeting:
+        pairs_within_two_edits(names)
+    cheap, exhaustive = (call.args[0].count() for call in meeting.call_args_list)
+    assert exhaustive <= 16 * 20_000, "five digits allow sixteen ways to delete up to two"
+    assert cheap + exhaustive <= len(name) * 20_000
+
+
 @pytest.mark.parametrize("tables", ["tiny_tables", "messy_tables"])
 def test_facility_names(spark, request, tables):
     source = request.getfixturevalue(tables)
