@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -17,13 +17,17 @@ BLOCK_TAGS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, ARIA roles, and words in a class or id, by which a page declares that something is not its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer form header label menu nav object select svg video".split()
+)
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Those of the words that also name the layout of a whole page, as in "sidebar-left".
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar".split())
 # Headings that open the readers' part of a page, in English, German, French and Spanish.
 _READERS_HEADING = re.compile(
     r"[\W\d]*(reader.?.? )?(comments?|replies|responses|leave a \w+|kommentare?|commentaires?|comentarios?)[\W\d]*",
@@ -41,8 +45,9 @@ _CLOSED_BY = {
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|iframe|template)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1[^>]*>|\Z))
+        !--(?:-?>|.*?(?:--!?>|\Z))
+      | (script|style|title|textarea|noscript|iframe|template)(?=[\s/>])
+        (?:[^<>]*/>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | [!?/][^>]*+(?:>|\Z)
     )""",
@@ -60,12 +65,14 @@ class Element:
     shape: str
     is_furniture: bool
     is_article: bool
+    may_be_layout: bool
     digest: int
     content: list["Element | str"] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
     holds_main: bool = False
     holds_title: bool = False
+    holds_article: bool = False
 
     @property
     def children(self) -> list["Element"]:
@@ -89,38 +96,40 @@ def parse_page(markup: str, site: int) -> Element:
 
 class _TreeBuilder:
     def __init__(self, site: int):
-        self._stack = [Element("body", "body", False, False, site)]
-        self._open_tags = Counter()
+        self._stack = [Element("body", *_declarations("body", ""), site)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._nested: list[int] = [0]
         self._pending: list[str] = []
-        self._in_link = False
+        self._link_holder: Element | None = None
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
         self._pending.append(text)
-        if self._in_link:
+        if self._link_holder:
             self._stack[-1].link_chars += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._close_implied(tag)
-            self._push(tag, *_declarations(tag, attributes))
-        elif tag in _VOID_TAGS or tag in _FRAME_TAGS or attributes.endswith((" /", '"/')):
+            self._push(tag, attributes)
+        elif tag in _VOID_TAGS or tag in _FRAME_TAGS or f" {attributes[-2:]}".endswith((" /", '"/', "'/")):
             if tag in ("br", "hr"):
                 self._pending.append(" ")
         elif tag == self._stack[-1].tag:
             self._nested[-1] += 1
         else:
-            self._in_link |= tag == "a"
-            if not (self._open_tags["pre"] or self._stack[-1].is_furniture) and _declarations(tag, attributes)[1]:
-                self._push(tag, tag, True, False)
+            if tag == "a":
+                self._link_holder = self._stack[-1] if "href" in attributes.lower() else None
+            if not (self._depths["pre"] or self._stack[-1].is_furniture) and _declarations(tag, attributes)[1]:
+                self._push(tag, attributes)
 
     def close(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_holder = None
         if tag == self._stack[-1].tag and self._nested[-1]:
             self._nested[-1] -= 1
-        elif self._open_tags[tag]:
+        elif self._depths[tag]:
             while self._pop().tag != tag:
                 pass
         elif tag in BLOCK_TAGS:
@@ -133,28 +142,31 @@ class _TreeBuilder:
         return self._stack[0]
 
     def _close_implied(self, tag: str) -> None:
-        if self._open_tags["p"]:
+        if self._depths["p"]:
             self.close("p")
         if self._stack[-1].tag in HEADINGS and (tag == "p" or tag in HEADINGS):
             self._pop()
-        closed, scope = _CLOSED_BY.get(tag, ((), ()))
-        if any(self._open_tags[name] for name in closed):
-            nearest = next(element.tag for element in reversed(self._stack) if element.tag in closed + scope)
-            if nearest in closed:
-                self.close(nearest)
+        if tag in _CLOSED_BY:
+            closed, scope = _CLOSED_BY[tag]
+            nearest = max((self._depths[name][-1] for name in closed + scope if self._depths[name]), default=0)
+            if self._stack[nearest].tag in closed:
+                self.close(self._stack[nearest].tag)
 
-    def _push(self, tag: str, shape: str, is_furniture: bool, is_article: bool) -> None:
+    def _push(self, tag: str, attributes: str) -> None:
         self._end_block()
         path = xxhash.xxh3_64_intdigest(tag.encode(), self._stack[-1].digest)
-        self._stack.append(Element(tag, shape, is_furniture, is_article, path, [], 0, 0, tag == "main", tag == "h1"))
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(Element(tag, *_declarations(tag, attributes), path, [], 0, 0, tag == "main", tag == "h1"))
         self._nested.append(0)
-        self._open_tags[tag] += 1
 
     def _pop(self) -> Element:
         self._end_block()
         element, parent = self._stack.pop(), self._stack[-1]
         self._nested.pop()
-        self._open_tags[element.tag] -= 1
+        self._depths[element.tag].pop()
+        # A link that is never closed ends with the block in which it began.
+        if element is self._link_holder:
+            self._link_holder = None
         if element.content:
             below = "\0".join([part if isinstance(part, str) else str(part.digest) for part in element.content])
             element.digest = xxhash.xxh3_64_intdigest(below.encode(), element.digest) >> 1
@@ -165,6 +177,7 @@ class _TreeBuilder:
             parent.link_chars += element.link_chars
             parent.holds_main |= element.holds_main
             parent.holds_title |= element.holds_title
+            parent.holds_article |= element.holds_article or element.is_article
         return element
 
     def _end_block(self) -> None:
@@ -176,8 +189,8 @@ class _TreeBuilder:
 
 
 @lru_cache(maxsize=2**12)
-def _declarations(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's tag and class, whether it declares itself furniture, and whether the article."""
+def _declarations(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's tag and class, and whether it declares itself furniture, the article, or perhaps just a layout."""
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
     # Names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
@@ -192,4 +205,5 @@ def _declarations(tag: str, attributes: str) -> tuple[str, bool, bool]:
         or bool(hidden or "hidden" in values or values.get("aria-hidden") == "true")
     )
     is_article = tag in ("article", "main") or role in ("article", "main")
-    return f"{tag}.{values.get('class', '')}", is_furniture, is_article
+    may_be_layout = (tag == "form" or bool(words & _LAYOUT_WORDS)) and words & _FURNITURE_WORDS <= _LAYOUT_WORDS
+    return f"{tag}.{values.get('class', '')}", is_furniture, is_article, may_be_layout

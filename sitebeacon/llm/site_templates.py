@@ -138,7 +138,7 @@ def _outermost(root: Element, matches: Callable[[Element], bool]) -> list[Elemen
 def _is_furniture(element: Element, body: Element) -> bool:
     """Whether the markup shows that an element is no article text. A wrapper of the whole article may claim so too."""
     is_wrapper = element.is_article or element.tag in ("div", "form") and 2 * element.chars > body.chars
-    if element.holds_main or element.holds_title and is_wrapper:
+    if element.holds_main or is_wrapper and (element.holds_title or element.holds_article and element.may_be_layout):
         return False
     is_link_list = element.link_chars > _MAX_LINK_SHARE * element.chars and element.tag in ("div", "ul", "ol", "td")
     return element.is_furniture or is_link_list and not element.holds_title

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +47,16 @@ def unmarked_page(number: int, article: str) -> str:
         ("<div class=a><h1>A</h1><p>short story</div><div class=b>" + "<div><p>Ann<p>Nice!</div>" * 9, "A short story"),
         ("<article class=comments-open><h1>Title</h1><p>Body</article><p>Much more text outside", "Title Body"),
         ("<nav>Only a menu</nav>", ""),
+        ("<p>one<!--><p>two<!---><p>three<!-- x --!><p>four<!-- y -->", "one two three four"),
+        ("<script>end = '</scripts>'; run()</script ><p>Body", "Body"),
+        ("<p>Watch<video>No video in this browser</video><canvas>No canvas</canvas><p>this", "Watch this"),
+        ("<article><svg/><p>One<span class='share'/> two</p></article>", "One two"),
+        ("<article><h1>Title</h1><a name=top><div><p>Body</div></article>", "Title Body"),
+        ("<div><a href=/>Home</div><div><h1>Title</h1><div><p>Body</div></div>", "Title Body"),
+        ("<div class='page sidebar-left'><article><p>The body</article><aside>Side</aside></div>", "The body"),
+        ("<form id=page><nav>Menu</nav><article><p>The body</article></form>", "The body"),
+        ("<div><p>A story without markup</div><div class=sidebar><article>Teaser</article>", "A story without markup"),
+        ("<article></article><div class=comments><article><p>First!</article></div>", ""),
         pytest.param("<div>" * 5000 + "deep" + "&#" + "9" * 5000, "deep�", id="absurd"),
     ],
 )
@@ -53,6 +64,19 @@ def test_one_page_is_cleaned_by_its_markup(markup, expected):
     assert main_text(parse_page(markup, 0))[0] == expected
 
 
+@pytest.mark.parametrize(
+    "markup, words",
+    [
+        pytest.param("<td><table>" + "<div>" * 30_000 + "<td>x</td>" * 30_000, 30_000, id="cells below deep nesting"),
+        pytest.param("<p>x<script>" + "</script " * 200_000, 1, id="end tags that never end"),
+    ],
+)
+def test_hostile_pages_stall_no_task(markup, words):
+    started = time.process_time()
+    assert main_text(parse_page(markup, 0))[0].split() == ["x"] * words
+    assert time.process_time() - started < 20
+
+
 def test_what_recurs_on_a_host_is_removed_there_and_only_there(spark, no_broadcasts):
     rows, expected = [], []
 
