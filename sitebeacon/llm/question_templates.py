@@ -33,11 +33,16 @@ PRONOUNS = "he/she him/her/his/hers himself/herself".split()
 
 # Words that are no names although they often open a sentence, and so stand with a capital.
 SENTENCE_OPENERS = """
-    a after all an and as at before but by calculate compute determine during each every find first for from given how
+    a/an after all and as at before but by calculate compute determine during each every find first for from given how
     if in is it let next now of on so solve suppose that the then there these they this to we what when where which
     while who why with you
 """.split()
 
+# Endings that make an ordinal of the digits before them, and titles that are part of the name after them.
+ORDINAL_ENDINGS = "st nd rd th".split()
+TITLES = "dr mr mrs ms prof".split()
+
+_APOSTROPHES = "'’"
 _JOINERS = {NUMBER: ".,:/- ", NAME: " -"}
 
 
@@ -63,7 +68,10 @@ class Template(Words):
 
 
 def canonicalise(words: LetterWords) -> Template:
-    """The template of some words. A name is a capitalised word; "Mary Jane" and "1,250.75" fill one slot each."""
+    """The template of some words. A name is a capitalised word.
+
+    "Mary Jane", "Dr. O'Brien", "1,250.75" and "23rd" fill one slot each.
+    """
     starts, ends, values = words.starts, words.ends, words.hashes.copy()
     is_name = (words.kinds[starts] == CAPITAL) & (words.kinds[ends - 1] != CAPITAL)
     kinds = np.select([words.kinds[starts] == DIGIT, is_name], [NUMBER, NAME], FIXED).astype(np.uint8)
@@ -72,11 +80,15 @@ def canonicalise(words: LetterWords) -> Template:
     listed = np.flatnonzero(entries >= 0)
     kinds[listed], values[listed] = known_kinds[entries[listed]], known_values[entries[listed]]
 
+    prefixes = _name_prefixes(words, kinds)
+    kinds[prefixes] = NAME
     opens_token = np.ones(len(starts) + 1, bool)
     for kind, joiners in _JOINERS.items():
         after = np.flatnonzero((kinds[1:] == kind) & (kinds[:-1] == kind)) + 1
         gaps = ends[after - 1]
         opens_token[after] = (starts[after] - gaps != 1) | ~np.isin(words.symbols[gaps], list(map(ord, joiners)))
+    opens_token[prefixes + 1] = opens_token[_ordinal_endings(words, kinds)] = False
+    opens_token[words.bounds] = True
     bounds = np.flatnonzero(opens_token)
     firsts, merged = bounds[:-1], np.flatnonzero(np.diff(bounds) > 1)
     starts, ends, values = starts[firsts], ends[bounds[1:] - 1], values[firsts]
@@ -84,6 +96,27 @@ def canonicalise(words: LetterWords) -> Template:
     return Template(words.symbols, words.text_bounds, starts, ends, kinds[firsts], values)
 
 
+def _name_prefixes(words: LetterWords, kinds: np.ndarray) -> np.ndarray:
+    """The words that belong to the name after them: a capital with an apostrophe, or a title with its full stop."""
+
+    def before(names: np.ndarray, marks: str, widest_gap: int) -> np.ndarray:
+        found = names[~np.isin(names, words.bounds)] - 1
+        found = found[words.starts[found + 1] - words.ends[found] <= widest_gap]
+        return found[np.isin(words.symbols[words.ends[found]], list(map(ord, marks)))]
+
+    names = np.flatnonzero(kinds == NAME)
+    elided = before(names, _APOSTROPHES, 1)
+    elided = elided[(words.ends[elided] - words.starts[elided] == 1) & (words.kinds[words.starts[elided]] == CAPITAL)]
+    shortened = before(np.concatenate([names, elided]), ".", 2)
+    return np.concatenate([elided, shortened[np.isin(words.hashes[shortened], hash_terms(TITLES))]])
+
+
+def _ordinal_endings(words: LetterWords, kinds: np.ndarray) -> np.ndarray:
+    after = np.flatnonzero(kinds[:-1] == NUMBER) + 1
+    after = after[words.starts[after] == words.ends[after - 1]]
+    return after[np.isin(words.hashes[after], hash_terms(ORDINAL_ENDINGS))]
+
+
 @cache
 def _vocabulary() -> tuple[pd.Index, np.ndarray, np.ndarray]:
     listed = [(NUMBER, NUMBER_WORDS), (UNIT, UNITS), (FIXED, PRONOUNS + SENTENCE_OPENERS)]

@@ -3,9 +3,14 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sitebeacon.llm.decontamination import find_leaks, flag_contaminated
 from sitebeacon.llm.queries import benchmark_contamination
+from sitebeacon.llm.question_templates import canonicalise
+from sitebeacon.llm.words import letter_words
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, ODD_ROWS, by_id, documents
 from tests.support import rows_of
 
@@ -26,6 +31,7 @@ CASES = {
     110: ("What is the boiling point", None),
     111: ("of pure water?", None),
     112: (f"{LONG_TEXT} {ORIGINAL}", 1),
+    113: (QUESTION.format("Mrs. Okafor", 8, "tons", 2, "Dr. O'Brien", "tons", "Mrs. Okafor"), 1),
 }
 EXPECTED = {doc_id: (item is not None, item) for doc_id, (_, item) in CASES.items()}
 
@@ -38,6 +44,30 @@ def cases(spark, more=()):
     return documents(spark, [*((doc_id, text) for doc_id, (text, _) in CASES.items()), *more])
 
 
+def template(*texts: str) -> list[int]:
+    return canonicalise(letter_words(texts, numbers=True)).hashes.tolist()
+
+
+@pytest.mark.parametrize(
+    "text, other, alike",
+    [
+        ("on the 3rd day", "on the 21st day", True),
+        ("a 5 hour trip", "an 8 mile trip", True),
+        ("ask Tom why", "ask Prof. D’Souza why", True),
+        ("ask Tom why", "ask Tom. Anna why", False),
+        ("turn at 3", "turn at 3 st", False),
+    ],
+)
+def test_what_fills_one_slot(text, other, alike):
+    assert (template(text) == template(other)) is alike
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*" .-'O3", "Tom", "Dr", "rd", "ten"]), max_size=4).map("".join), max_size=4))
+def test_a_template_does_not_depend_on_the_texts_beside_it(texts):
+    assert template(*texts) == [token for text in texts for token in template(text)]
+
+
 def test_consistent_rewrites_are_caught_and_odd_rows_are_clean(spark):
     flagged = by_id(flag_contaminated(cases(spark, ODD_ROWS), benchmark(spark, ITEMS * 2)))
     assert flagged == EXPECTED | dict.fromkeys(ODD_DOCUMENTS, (False, None))
