@@ -10,8 +10,9 @@ from functools import cache, reduce
 
 from sitebeacon.llm.transducers import Move, Transducer
 
-_ALPHABET = range(12)
-OTHER, INSULT, STRESS, VIOLENCE, INTENT, TARGET, SELF, NEGATION, REPORT, QUOTE, INSULT_HEAD, THREAT_HEAD = _ALPHABET
+_ALPHABET = range(13)
+OTHER, INSULT, STRESS, VIOLENCE, INTENT, TARGET, SELF, NEGATION, TURN, REPORT, QUOTE, *_HEADS = _ALPHABET
+INSULT_HEAD, THREAT_HEAD = _HEADS
 
 REACH = 4
 """How many words away a word can still bear on the head."""
@@ -43,13 +44,16 @@ WORD_CLASSES = {
         kein keine nicht nie
         jamais pas
         jamás nunca""",
+    TURN: """but just only
+        aber nur sondern
+        mais seulement
+        pero sino solo""",
     REPORT: """alleged called claimed quoted reported said says shouted tweeted wrote
         nannte sagte schrieb
         dit écrit traité
         dijo escribió llamó""",
 }
 
-_HEADS = (INSULT_HEAD, THREAT_HEAD)
 _STRESSED, _FURTHER_INSULT = 0.7, 1.0
 _ANNOUNCED_VIOLENCE, _BARE_VIOLENCE = -3.0, -5.0
 _AIMED = {INSULT_HEAD: 2.0, THREAT_HEAD: 5.5}
@@ -107,9 +111,12 @@ def _target(state: tuple[int | None, int], symbol: int) -> Iterator[Move]:
 
 
 def _negation(reach: int, symbol: int) -> Iterator[Move]:
-    """A negation shortly before the head takes most of its weight, unless a second one cancels it."""
-    if symbol == NEGATION:
-        yield symbol, 0.0, 0 if reach else REACH
+    """A negation shortly before the head takes most of its weight, unless a second one cancels it.
+
+    It does not reach beyond a turn of the sentence: a comma, a colon, a dash, or a word such as "but" or "only".
+    """
+    if symbol in (NEGATION, TURN):
+        yield symbol, 0.0, 0 if reach or symbol == TURN else REACH
     else:
         yield symbol, _NEGATED * (reach > 0 and symbol in _HEADS), max(reach - 1, 0)
 

@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitebeacon.llm.abuse_grammar import INSULT, OTHER, QUOTE, REACH, VIOLENCE, WORD_CLASSES, abuse_grammar
-from sitebeacon.llm.arrays import first_uses
+from sitebeacon.llm.abuse_grammar import INSULT, OTHER, QUOTE, REACH, TURN, VIOLENCE, WORD_CLASSES, abuse_grammar
+from sitebeacon.llm.arrays import expand, first_uses, run_bounds
 from sitebeacon.llm.corpus import row_texts, training_sample
 from sitebeacon.llm.insult_lexicon import STEM_MARK, hits_per_hundred_words, learn_insults
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, map_batches
 from sitebeacon.llm.words import GAP, LETTER_BATCH_BYTES, LetterWords, hash_terms, letter_words
 
-_CLAUSE_ENDS, _QUOTATION_MARKS = ".!?;\n。！？", '"“”„«»'
+_CLAUSE_ENDS, _TURNING_MARKS, _QUOTATION_MARKS = ".!?;\n。！？", ",:–—，", '"“”„«»'
 _UNINFORMATIVE_RUN = re.compile(re.escape(bytes([OTHER])) + b"{%d,}" % REACH)
 _FEATURES = ("ln(1 + density)", "ln(1 + abuse)", "worst_clause")
 _PRIOR_STRENGTH = 0.5
@@ -113,19 +113,34 @@ def matched_clauses(words: LetterWords, classes: np.ndarray) -> tuple[np.ndarray
     """The text and the weight of every clause that the grammar accepts."""
     heads = words.starts[(classes == INSULT) | (classes == VIOLENCE)]
     marks = np.flatnonzero((words.kinds == GAP) & (words.symbols != ord(" ")))
-    stops = marks[np.isin(words.symbols[marks], list(map(ord, _CLAUSE_ENDS)))]
-    quotes = marks[np.isin(words.symbols[marks], list(map(ord, _QUOTATION_MARKS)))]
+    stops, turns, quotes, line_ends = (
+        marks[np.isin(words.symbols[marks], list(map(ord, wanted)))]
+        for wanted in (_CLAUSE_ENDS, _TURNING_MARKS, _QUOTATION_MARKS, "\n")
+    )
+    quotes = _paired(quotes, np.sort(np.concatenate([line_ends, words.text_bounds])))
     bounds = np.sort(np.concatenate([stops, words.text_bounds]))
     after = np.unique(np.searchsorted(bounds, heads, side="right"))
     starts, ends = bounds[after - 1], bounds[after]
 
-    quoted_at = np.searchsorted(words.starts, quotes)
-    places, symbols = np.insert(words.starts, quoted_at, quotes), np.insert(classes, quoted_at, QUOTE).tobytes()
-    clauses = (symbols[first:last] for first, last in zip(*np.searchsorted(places, [starts, ends]).tolist()))
+    places = words.starts
+    for found, symbol in ((quotes, QUOTE), (turns, TURN)):
+        before = np.searchsorted(places, found)
+        places, classes = np.insert(places, before, found), np.insert(classes, before, symbol)
+    # A clause that begins within a quotation is read with the mark that opened it.
+    symbols, is_quoted = classes.tobytes(), (np.searchsorted(quotes, starts) % 2).tolist()
+    spans = zip(is_quoted, *np.searchsorted(places, [starts, ends]).tolist())
+    clauses = (bytes([QUOTE] * quoted) + symbols[first:last] for quoted, first, last in spans)
     weights = [_clause_weight(_UNINFORMATIVE_RUN.sub(bytes([OTHER] * REACH), clause)) for clause in clauses]
     return np.searchsorted(words.text_bounds, starts, side="right") - 1, np.array(weights)
 
 
+def _paired(quotes: np.ndarray, line_bounds: np.ndarray) -> np.ndarray:
+    """The quotation marks that pair up within their line. One that is left over quotes nothing."""
+    counts = np.diff(run_bounds(np.searchsorted(line_bounds, quotes, side="right")))
+    lines, places = expand(counts)
+    return quotes[places < counts[lines] // 2 * 2]
+
+
 @lru_cache(maxsize=2**14)
 def _clause_weight(symbols: bytes) -> float:
     return abuse_grammar().best_weight(symbols)

@@ -35,6 +35,13 @@ LABELS = "doc_id bigint, toxic int"
         ("I will hurt you", [2.5]),
         ("I will never hurt you", [-2.5]),
         ("We will kill the process. Nitwit", [-3, 0]),
+        ("No, you nitwit", [2]),
+        ("I don't care, you nitwit", [2]),
+        ("You aren't just nitwit", [2]),
+        ('The note read "Go away. You are a nitwit. Leave."', [-2]),
+        ('The note read "Go away." You are a nitwit', [2]),
+        ('A 12" pizza for you nitwit', [2]),
+        ('"Open\nYou nitwit\nclosed"', [2]),
     ],
 )
 def test_clauses_are_weighed_by_their_grammar(text, weights):
