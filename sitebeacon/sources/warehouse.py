@@ -149,7 +149,10 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The published rows of `table`, or of the given partitions; none before its first commit."""
-        return self.spark.read.format(table.format).schema(table.schema).load(self.locations(table, partitions))
+        locations = self.locations(table, partitions)
+        rows = self.spark.read.format(table.format).schema(table.schema).load(locations)
+        # The optimizer drops the joins and shuffles of rows that it knows to be none, which no scan tells it.
+        return rows if locations else rows.limit(0)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole content of `table`, and return the table as published."""
