@@ -60,6 +60,15 @@ def discard(copy: DataFrame) -> None:
     _remove(copy.sparkSession, _folder_of_copy.pop(copy))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block that reads them several times. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove what this process materializes during a block once it ends. Results must be used within the block."""

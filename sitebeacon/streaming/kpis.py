@@ -15,6 +15,7 @@ from sitebeacon.plans.computed_kpis import aged_query_percent
 from sitebeacon.sources.keyed_table import KeyedTable
 from sitebeacon.sources.reader import read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
+from sitebeacon.sources.workspace import cached
 from sitebeacon.streaming.runtime import DEFAULT_BATCHES, drop_repeats, keep_current, read_stream, run_stream
 
 CURRENT_VALUES = Table(
@@ -71,7 +72,8 @@ def stream_kpi_escalations(
     def apply(batch: DataFrame, label: str) -> None:
         rated = ratings_in(batch, colours)
         history.add(rated.withColumn("copies", F.lit(1)), label)
-        alerts.merge(rated, lambda *_: escalations(history.read(rated)), label)
+        with cached(history.read(rated)) as ratings:
+            alerts.merge(rated, lambda *_: escalations(ratings), label)
 
     run_stream(warehouse, ESCALATIONS, read_stream(warehouse, source, "attribute_history", batches), apply)
     return alerts.read()
@@ -106,11 +108,8 @@ def stream_kpi_review_sessions(
             (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
         )
         near = balanced_join(table.read(reach), reach, plan).where("session_end >= since AND session_start <= until")
-        table.revise(
-            near.drop("since", "until"),
-            lambda stored: merge_sessions(stored.unionByName(batch), plan, "changes", gap),
-            label,
-        )
+        with cached(near.drop("since", "until")) as stored:
+            table.revise(stored, lambda _: merge_sessions(stored.unionByName(batch), plan, "changes", gap), label)
 
     run_stream(warehouse, REVIEW_SESSIONS, changes, apply, cache=True)
     return table.read()
