@@ -93,8 +93,8 @@ def sentence_piece_ids(spark: SparkSession, source: str, *, tokenizer_dir: str |
 
 
 def repeated_line_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Each document without the runs of lines that stand earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, source, "documents"))
+    """Each document without the runs of lines that stand earlier in the corpus, however short they are."""
+    return remove_repeated_lines(read_table(spark, source, "documents"), min_chars=0)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

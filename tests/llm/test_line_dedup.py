@@ -4,6 +4,7 @@ from collections import defaultdict
 from os.path import commonprefix
 
 from sitebeacon.llm.line_dedup import remove_repeated_lines, repeated_line_runs
+from sitebeacon.llm.queries import repeated_line_removal
 from tests.llm.corpora import ODD_DOCUMENTS, ODD_ROWS, by_id, documents, edited, numbered_at_random, random_words
 from tests.support import rows_of
 
@@ -49,6 +50,13 @@ def test_later_copies_go_and_odd_rows_have_their_results(spark):
     }
 
 
+def test_a_whole_table_loses_even_its_shortest_repeats(spark, tmp_path):
+    rows = [(1, "First\nRead more\nOne\n}"), (2, "Second\nRead more\nTwo\n}\nThree\nTwo")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = repeated_line_removal(spark, str(tmp_path))
+    assert by_id(cleaned) == {1: (4, 0, rows[0][1]), 2: (6, 3, "Second\nTwo\nThree")}
+
+
 def test_a_run_can_be_required_to_have_several_lines(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nx\nb\nc")])
     assert by_id(remove_repeated_lines(docs, min_lines=2, min_chars=0)) == {1: (3, 0, "a\nb\nc"), 2: (4, 2, "a\nx")}
