@@ -23,22 +23,29 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
 _ITEM_TAGS = {"li", "dd", "dt", "tr", "td", "th", "thead", "tbody"}
 _MAX_LINK_SHARE = 0.7
+# Template on this share of a host's pages is looked up by site, and rarer template by page. The result is the same.
+_SITEWIDE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many different pages of a host a subtree must stand, and on what share of them."""
+    """On how many different pages of a host a subtree must stand, and on what share of them.
+
+    On `enough_pages` the share no longer matters, so that the sections of a large host have templates of their own.
+    """
 
     pages: int
     share: float
+    enough_pages: int | None = None
 
     def condition(self) -> str:
         """The test in SQL, over a subtree's `pages` and its host's `site_pages`."""
-        return f"pages >= greatest({self.pages}, {self.share} * site_pages)"
+        is_enough = "false" if self.enough_pages is None else f"pages >= {self.enough_pages}"
+        return f"(pages >= {self.pages} AND (pages >= {self.share} * site_pages OR {is_enough}))"
 
 
 def extract_main_text(
-    pages: DataFrame, *, boxes: Recurrence = Recurrence(3, 0.01), prose: Recurrence = Recurrence(5, 0.6)
+    pages: DataFrame, *, boxes: Recurrence = Recurrence(3, 0.01, 100), prose: Recurrence = Recurrence(5, 0.6)
 ) -> DataFrame:
     """For each row of `pages`, with `page_id`, `url` and `html`, the text of its article.
 
@@ -51,25 +58,19 @@ def extract_main_text(
     markup alone. Rows with a null or repeated id are treated like any other. Other columns are ignored; no rows
     give no rows.
     """
-    templates = find_templates(pages, boxes=boxes, prose=prose).groupBy("site").agg(
-        F.collect_list("subtree").alias("recurring"), F.expr("collect_list(IF(pervasive, subtree, NULL)) AS pervasive")
-    )
-    # A site's list is bounded: its subtrees per page, divided by the least share.
-    known = _by_site(pages).join(Steps().lookup(templates, "64 + 16 * size(recurring)"), "site", "left")
+    with Steps() as steps:
+        uses = _subtree_uses(steps, pages)
+        templates = steps.store(_templates(steps, uses, boxes, prose))
+        # A site's list is bounded by its subtrees per page, divided by the share. A page's list is bounded by the page.
+        of_sites = _template_lists(templates.where("sitewide"), "site")
+        of_pages = _template_lists(balanced_join(uses, templates.where("NOT sitewide"), ["site", "subtree"]), "page")
+    known = _by_site(pages).join(of_sites, "site", "left").join(of_pages, "page", "left")
     return map_batches(known, _extract, "page_id long, url string, text string, template_chars long")
 
 
 def find_templates(pages: DataFrame, *, boxes: Recurrence, prose: Recurrence) -> DataFrame:
     """The hash of each `subtree` that recurs on a `site`, and whether it is `pervasive` enough to be cut from prose."""
-    schema = "site long, article long, subtrees array<long>"
-    hashed = map_batches(_by_site(pages).where("site IS NOT NULL").select("site", "html"), _hash_subtrees, schema)
-    # The null subtree stands for the page itself, so that one aggregation also counts the pages of each site.
-    uses = hashed.selectExpr("site", "article", "explode(array_append(subtrees, NULL)) AS subtree")
-    counts = uses.groupBy("site", "subtree").agg(F.count_distinct("article").alias("pages"))
-    counts = Steps().store(counts.where(F.col("pages") >= boxes.pages))
-    sites = counts.where("subtree IS NULL").selectExpr("site", "pages AS site_pages")
-    recurring = balanced_join(counts.where("subtree IS NOT NULL"), sites, ["site"]).where(boxes.condition())
-    return recurring.selectExpr("site", "subtree", f"{prose.condition()} AS pervasive")
+    return _templates(Steps(), _subtree_uses(Steps(), pages), boxes, prose).drop("sitewide")
 
 
 def main_text(body: Element, recurring: Collection[int] = (), pervasive: Collection[int] = ()) -> tuple[str, int]:
@@ -90,27 +91,58 @@ def main_text(body: Element, recurring: Collection[int] = (), pervasive: Collect
     return text, sum(element.chars for element in deleted if article not in _elements(element))
 
 
+def _subtree_uses(steps: Steps, pages: DataFrame) -> DataFrame:
+    hosted = _by_site(pages).where("site IS NOT NULL").select("site", "page", "html")
+    schema = "site long, page long, article long, subtrees array<long>"
+    hashed = steps.store(map_batches(hosted, _hash_subtrees, schema))
+    # The null subtree stands for the page itself, so that one aggregation also counts the pages of each site.
+    return hashed.selectExpr("site", "page", "article", "explode(array_append(subtrees, NULL)) AS subtree")
+
+
+def _templates(steps: Steps, uses: DataFrame, boxes: Recurrence, prose: Recurrence) -> DataFrame:
+    counts = uses.groupBy("site", "subtree").agg(F.count_distinct("article").alias("pages"))
+    counts = steps.store(counts.where(F.col("pages") >= boxes.pages))
+    sites = counts.where("subtree IS NULL").selectExpr("site", "pages AS site_pages")
+    recurring = balanced_join(counts.where("subtree IS NOT NULL"), sites, ["site"]).where(boxes.condition())
+    sitewide = f"pages >= {_SITEWIDE_SHARE} * site_pages AS sitewide"
+    return recurring.selectExpr("site", "subtree", f"{prose.condition()} AS pervasive", sitewide)
+
+
+def _template_lists(templates: DataFrame, key: str) -> DataFrame:
+    lists = templates.groupBy(key).agg(
+        F.expr(f"collect_set(subtree) AS {key}_recurring"),
+        F.expr(f"collect_set(IF(pervasive, subtree, NULL)) AS {key}_pervasive"),
+    )
+    return Steps().lookup(lists, f"64 + 16 * size({key}_recurring)")
+
+
 def _by_site(pages: DataFrame) -> DataFrame:
+    """Ids may be null or repeated, so a `page` is known by a hash. A collision only lengthens a list of templates."""
     host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
     site = F.when(host.isNotNull(), F.shiftrightunsigned(F.xxhash64(host), 1)).alias("site")
-    return pages.select(site, F.expr("bigint(page_id) AS page_id"), F.expr("string(url) AS url"), valid_text("html"))
+    pages = pages.select(site, F.expr("bigint(page_id) AS page_id"), F.expr("string(url) AS url"), valid_text("html"))
+    return pages.withColumn("page", F.xxhash64("site", "html"))
 
 
 def _hash_subtrees(batch: pa.RecordBatch) -> Columns:
-    def describe(site: int, markup: str) -> tuple:
+    def describe(site: int, page: int, markup: str) -> tuple:
         body = parse_page(markup, site)
         article = xxhash.xxh3_64_intdigest(main_text(body)[0].encode()) >> 1
-        return site, article, list({element.digest for element in _elements(body)})
+        return site, page, article, list({element.digest for element in _elements(body)})
 
     return as_columns(describe(*page) for page in rows_in(batch))
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    extracted, templates = [], {}
+    def listed(key: str, row: int) -> list[set[int]]:
+        return [set(batch[f"{key}_{name}"][row].as_py() or ()) for name in ("recurring", "pervasive")]
+
+    extracted, of_sites = [], {}
     for row, (site, markup) in enumerate(rows_in(batch.select(["site", "html"]))):
-        if site not in templates:
-            templates[site] = [set(batch[name][row].as_py() or ()) for name in ("recurring", "pervasive")]
-        extracted.append(main_text(parse_page(markup, site or 0), *templates[site]))
+        if site not in of_sites:
+            of_sites[site] = listed("site", row)
+        templates = [shared | own if own else shared for shared, own in zip(of_sites[site], listed("page", row))]
+        extracted.append(main_text(parse_page(markup, site or 0), *templates))
     return batch["page_id"], batch["url"], *as_columns(extracted)
 
 

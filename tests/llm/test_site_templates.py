@@ -101,6 +101,18 @@ def test_what_recurs_on_a_host_is_removed_there_and_only_there(spark, no_broadca
     assert result.where("template_chars > 0").count() == 42
 
 
+def test_the_box_of_a_small_section_goes_on_a_large_host(spark, no_broadcasts):
+    rows, expected = [], []
+    for number in range(12_000):
+        box = "<div class=c>More from the chess corner</div>" * (number < 110)
+        quote = " To be or not to be." * (50 < number < 160)
+        url, page_id = f"https://large.example/{number}", number % 2 or None
+        markup = f"<article><h1>Story {number}</h1><p>What happened on day {number}.{box}<p>{quote}</article>"
+        rows.append((page_id, url, markup))
+        expected.append((url, f"Story {number} What happened on day {number}.{quote}"))
+    assert rows_of(extract_main_text(documents(spark, rows, PAGES)), "url", "text") == in_order(expected)
+
+
 def test_every_odd_row_gets_a_result(spark):
     rows = [(None, None, None), (1, None, "<p>a"), (1, None, "<p>a"), (2, "% ?", ""), (3, "//x", f"<p>{LONG_TEXT}")]
     texts = ["", "a", "a", "", " ".join(LONG_TEXT.split())]
