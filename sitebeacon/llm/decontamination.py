@@ -3,13 +3,14 @@
 Both sides are turned into templates, and their windows are joined by hash. The windows that line up one item with
 one place of a document are then checked together: a value that recurs in the item must be replaced by the same value
 throughout, and different names by different names. Windows of the plain words are joined too, since a copy in other
-letter case hides which words are names.
+letter case hides which words are names. So are those of a second template, in which a list of numbers fills one slot,
+since a copy may have a longer or a shorter list.
 
 A Bloom filter of bounded size keeps nearly all windows of the corpus out of the join. A very large benchmark only
 lets more of them through, and the result stays the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,45 +20,51 @@ from pyspark.sql import functions as F
 
 from sitebeacon.llm.arrays import SpanHasher, bounds_of, expand, list_array
 from sitebeacon.llm.corpus import document_texts, valid_text, without
-from sitebeacon.llm.question_templates import FIXED, NAME, Template, canonicalise
+from sitebeacon.llm.question_templates import FIXED, LIST, NAME, Template, canonicalise, fold_lists
 from sitebeacon.llm.steps import Steps
 from sitebeacon.llm.tasks import Columns, map_partitions
-from sitebeacon.llm.words import LETTER_BATCH_BYTES, Words, letter_words
+from sitebeacon.llm.words import LETTER_BATCH_BYTES, LetterWords, Words, letter_counts, letter_words, split_unspaced
 from sitebeacon.operators.skew import balanced_join
 
 MAX_FILTER_CELLS = 2**21
 
+_PLAIN, _SLOTS, _LISTS = range(3)
 _MIN_FIXED_SHARE = 0.4
 _FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 _WINDOWS = (
-    "id long, verbatim boolean, key long, place long, start long, end long,"
+    "id long, reading int, key long, place long, start long, end long,"
     " slots array<struct<origin: long, is_name: boolean>>"
 )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_item_words: int = 6) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_item_words: int = 6, min_item_letters: int = 24
+) -> DataFrame:
     """Every place at which a document shares `window` consecutive words or placeholders with a benchmark item.
 
     `benchmark` has the columns `item_id` and `text`. Returns `doc_id`, `item_id`, the code points from `start` to
     before `end` that match, `verbatim` (the words themselves are equal) and `consistent` (the slots are filled
     consistently). Case and punctuation do not count. A window that several items share goes to the smallest of them.
 
-    An item shorter than a window must match as a whole. One that is null or has fewer than `min_item_words` cannot
-    be told from ordinary prose and matches nothing; nor does a template that is mostly placeholders. An item
-    without an id is reported with a null `item_id`. For odd documents, see `flag_contaminated`.
+    An item shorter than a window must match as a whole. One with fewer than `min_item_words` matches only verbatim,
+    and only if it has `min_item_letters`, of which an ideograph is worth three. Anything shorter cannot be told from
+    ordinary prose and matches nothing; nor does a template that is mostly placeholders, a list of numbers counting as
+    one. An item without an id is reported with a null `item_id`. For odd documents, see `flag_contaminated`.
     """
-    return _find_leaks(document_texts(docs), benchmark, window, min_item_words)
+    return _find_leaks(document_texts(docs), _item_windows(benchmark, window, min_item_words, min_item_letters), window)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_item_words: int = 6) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_item_words: int = 6, min_item_letters: int = 24
+) -> DataFrame:
     """For each document `doc_id`, whether it is `contaminated` by a consistent leak, and the smallest such `item_id`.
 
     A null or empty text is clean, as is every document if the benchmark is empty. Rows without an id are left out,
     and rows that share one count as one document with the greatest of their texts. Other columns are ignored; no
     rows give no rows.
     """
-    texts = document_texts(docs)
-    leaks = _find_leaks(texts, benchmark, window, min_item_words).where("consistent")
+    texts, items = document_texts(docs), _item_windows(benchmark, window, min_item_words, min_item_letters)
+    leaks = _find_leaks(texts, items, window).where("consistent")
     found = leaks.groupBy("doc_id").agg(F.lit(True).alias("found"), F.min("item_id").alias("item_id"))
     flagged = texts.select("doc_id").join(found, "doc_id", "left")
     return flagged.selectExpr("doc_id", "found IS NOT NULL AS contaminated", "item_id")
@@ -68,39 +75,59 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return without(docs, find_leaks(docs, benchmark, **options).where("consistent"))
 
 
-def _find_leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    items, count = Steps().measure(_item_windows(benchmark, window, min_item_words), "count(*)")
-    wanted = texts.sparkSession.sparkContext.broadcast(_WindowFilter.of(items, count))
+def _find_leaks(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    items, count = Steps().measure(items, "count(*)")
+    wanted = texts.sparkSession.sparkContext.broadcast(_WindowFilter.of(items, count, window))
 
     def document_windows(batches):
         for batch in batches:
-            for words in _both_readings(batch):
-                for width in wanted.value.widths:
-                    yield _describe(batch["doc_id"], words, *wanted.value.find(words, width))
+            for reading, words in enumerate(_readings(_words_of(batch))):
+                for found in wanted.value.find(reading, words):
+                    yield _describe(batch["doc_id"], reading, words, *found)
 
     windows = map_partitions(texts, document_windows, _WINDOWS, LETTER_BATCH_BYTES)
-    return _check_slots(balanced_join(windows, items, ["verbatim", "key"]))
+    return _check_slots(balanced_join(windows, items.drop("opening"), ["reading", "key"]))
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int, min_item_words: int, min_item_letters: int) -> DataFrame:
     """The distinct windows of the benchmark. Thousands of items from one template thus cost a document one match."""
+    # A list can shrink an item to two words, which must still have the fixed words of the shortest item.
+    narrowest = min(min_item_words, window)
+
+    def spans(words: Words, usable_texts: np.ndarray) -> np.ndarray:
+        _, texts, places = words.windows(window, short_texts=True)
+        firsts = words.bounds[texts] + places
+        return np.stack([firsts, firsts + np.minimum(words.counts, window)[texts]])[:, usable_texts[texts]]
+
+    def plain_spans(words: LetterWords, plain: Words) -> tuple[np.ndarray, np.ndarray]:
+        firsts, ends = spans(words, (words.counts >= min_item_words) | (letter_counts(words) >= min_item_letters))
+        return np.searchsorted(plain.starts, words.starts[firsts]), np.searchsorted(plain.starts, words.ends[ends - 1])
+
+    def template_spans(reading: int, template: Template, usable_texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts, ends = spans(template, usable_texts)
+        fixed, lists = (bounds_of(template.slot_kinds == kind) for kind in (FIXED, LIST))
+        telling = fixed[ends] - fixed[firsts] >= _MIN_FIXED_SHARE * np.maximum(ends - firsts, narrowest)
+        if reading == _LISTS:
+            telling &= lists[ends] > lists[firsts]
+        return firsts[telling], ends[telling]
 
     def windows(batches):
         for batch in batches:
-            for words in _both_readings(batch):
-                keys, texts, places = words.windows(window, short_texts=True)
-                firsts, widths = words.bounds[texts] + places, np.minimum(words.counts, window)[texts]
-                fixed = bounds_of(_slot_kinds(words) == FIXED)
-                telling = fixed[firsts + widths] - fixed[firsts] >= _MIN_FIXED_SHARE * widths
-                usable = telling & (words.counts[texts] >= min_item_words)
-                yield *_describe(batch["item_id"], words, keys[usable], firsts[usable], widths[usable]), widths[usable]
+            words = _words_of(batch)
+            readings = _readings(words)
+            is_long = readings[_SLOTS].counts >= min_item_words
+            for reading, read in enumerate(readings):
+                firsts, ends = plain_spans(words, read) if reading == _PLAIN else template_spans(reading, read, is_long)
+                hashed, widths = SpanHasher(read.hashes), ends - firsts
+                described = _describe(batch["item_id"], reading, read, hashed(firsts, ends), firsts, widths)
+                yield *described, widths, hashed(firsts, firsts + np.minimum(widths, window)).view(np.int64)
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text("text"))
     return (
-        map_partitions(items, windows, f"{_WINDOWS}, width int")
-        .groupBy("verbatim", "key", "width", F.col("slots").alias("item_slots"))
+        map_partitions(items, windows, f"{_WINDOWS}, width int, opening long")
+        .groupBy("reading", "key", "width", "opening", F.col("slots").alias("item_slots"))
         .agg(F.expr("min(struct(id AS item_id, place AS item_place)) AS holder"))
-        .select("verbatim", "key", "width", "item_slots", "holder.*")
+        .select("reading", "key", "width", "opening", "item_slots", "holder.*")
     )
 
 
@@ -110,7 +137,7 @@ def _check_slots(hits: DataFrame) -> DataFrame:
         item_place + asked.origin AS variable, place + given.origin AS value, asked.is_name AS is_name))"""
     return (
         hits.selectExpr("*", "place - item_place AS shift", f"explode_outer({bindings}) AS binding")
-        .groupBy("id", "item_id", "verbatim", "shift")
+        .groupBy("id", "item_id", "reading", "shift")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("binding").alias("bindings"))
         .withColumn("names", F.expr("filter(bindings, binding -> binding.is_name)"))
         .selectExpr(
@@ -118,23 +145,30 @@ def _check_slots(hits: DataFrame) -> DataFrame:
             "item_id",
             "start",
             "end",
-            "verbatim",
+            f"reading = {_PLAIN} AS verbatim",
             "size(array_distinct(bindings.variable)) = size(bindings)"
             " AND size(array_distinct(names.value)) = size(names) AS consistent",
         )
     )
 
 
-def _both_readings(batch: pa.RecordBatch) -> tuple[Words, Template]:
-    words = letter_words(batch["text"].to_pylist(), numbers=True)
-    return words, canonicalise(words)
+def _words_of(batch: pa.RecordBatch) -> LetterWords:
+    return letter_words(batch["text"].to_pylist(), numbers=True)
+
+
+def _readings(words: LetterWords) -> tuple[Words, Template, Template]:
+    """The plain words and both templates. In a script without spaces, a verbatim copy may start at any character."""
+    template = canonicalise(words)
+    return split_unspaced(words), template, fold_lists(template)
 
 
 def _slot_kinds(words: Words) -> np.ndarray:
     return words.slot_kinds if isinstance(words, Template) else np.full(len(words.starts), FIXED, np.uint8)
 
 
-def _describe(ids: pa.Array, words: Words, keys: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> Columns:
+def _describe(
+    ids: pa.Array, reading: int, words: Words, keys: np.ndarray, firsts: np.ndarray, widths: np.ndarray
+) -> Columns:
     """Rows for the windows that start at the words `firsts`. A slot's origin is counted from its window's start."""
     texts = np.searchsorted(words.bounds, firsts, side="right") - 1
     places, offsets, kinds = firsts - words.bounds[texts], words.text_bounds[texts], _slot_kinds(words)
@@ -145,7 +179,7 @@ def _describe(ids: pa.Array, words: Words, keys: np.ndarray, firsts: np.ndarray,
     described = pa.StructArray.from_arrays([origins, kinds[slots] == NAME], names=["origin", "is_name"])
     return (
         ids.take(texts),
-        np.full(len(keys), not isinstance(words, Template)),
+        np.full(len(keys), reading, np.int32),
         keys.view(np.int64),
         places,
         words.starts[firsts] - offsets,
@@ -156,26 +190,45 @@ def _describe(ids: pa.Array, words: Words, keys: np.ndarray, firsts: np.ndarray,
 
 @dataclass(frozen=True)
 class _WindowFilter:
-    """A Bloom filter of the benchmark's windows, with all bits of a key in one cell, and the widths that they have."""
+    """A Bloom filter of the benchmark's windows, with all bits of a key in one cell, and their widths by reading.
+
+    Windows of single characters have many widths. The filter also holds their first `opening` characters, so that one
+    pass over a text finds where any of them may start.
+    """
 
     cells: np.ndarray
-    widths: Sequence[int]
+    widths: Mapping[int, Sequence[int]]
+    opening: int
 
     @classmethod
-    def of(cls, items: DataFrame, count: int) -> "_WindowFilter":
+    def of(cls, items: DataFrame, count: int, opening: int) -> "_WindowFilter":
         cells = np.zeros(min(1 << (16 * count).bit_length(), MAX_FILTER_CELLS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_BIT_SHIFTS)
-        filled = items.groupBy(F.expr(f"key & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+        keys = items.selectExpr("explode(array(key, opening)) AS key")
+        filled = keys.groupBy(F.expr(f"key & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
         cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(cells.view(np.uint64), items.agg(F.collect_set("width")).first()[0])
-
-    def find(self, words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The key, first word and width of each window that may be one of the benchmark's."""
-        firsts = np.arange(max(len(words.starts) - width + 1, 0))
-        keys = SpanHasher(words.hashes)(firsts, firsts + width)
+        return cls(cells.view(np.uint64), dict(items.groupBy("reading").agg(F.collect_set("width")).collect()), opening)
+
+    def find(self, reading: int, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For one width after another, the key, first word and width of each window that may be the benchmark's."""
+        if reading not in self.widths:
+            return
+        hashed, starts = SpanHasher(words.hashes), np.arange(len(words.starts))
+        widths = set(self.widths[reading])
+        for width in sorted(widths | {min(max(widths), self.opening)}):
+            firsts = starts[: np.searchsorted(starts, len(words.starts) - width, side="right")]
+            keys = hashed(firsts, firsts + width)
+            found = self._passing(keys)
+            text_ends = words.bounds[np.searchsorted(words.bounds, firsts[found], side="right")]
+            found = found[firsts[found] + width <= text_ends]
+            if width == self.opening:
+                starts = firsts[found]
+            if width in widths and len(found):
+                yield keys[found], firsts[found], np.full(len(found), width)
+
+    def _passing(self, keys: np.ndarray) -> np.ndarray:
         cells = self.cells.take(keys.view(np.int64) & (len(self.cells) - 1))
-        firsts = np.flatnonzero(cells)
+        found = np.flatnonzero(cells)
         for shift in _FILTER_BIT_SHIFTS:
-            firsts = firsts[cells[firsts] >> (keys[firsts] >> shift & 63) & 1 == 1]
-        firsts = firsts[firsts + width <= words.bounds[np.searchsorted(words.bounds, firsts, side="right")]]
-        return keys[firsts], firsts, np.full(len(firsts), width)
+            found = found[cells[found] >> (keys[found] >> shift & 63) & 1 == 1]
+        return found

@@ -9,7 +9,7 @@ import pandas as pd
 from sitebeacon.llm.arrays import expand, first_uses, mix
 from sitebeacon.llm.words import CAPITAL, DIGIT, LetterWords, Words, hash_terms
 
-FIXED, NUMBER, NAME, UNIT = range(4)
+FIXED, NUMBER, NAME, UNIT, LIST = range(5)
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -44,6 +44,9 @@ TITLES = "dr mr mrs ms prof".split()
 
 _APOSTROPHES = "'’"
 _JOINERS = {NUMBER: ".,:/- ", NAME: " -"}
+_COMMAS = ",，、"
+# Room for a comma, a space and the signs of two numbers, as in "5%, -3%".
+_WIDEST_LIST_GAP = 4
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Template(Words):
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return np.where(self.slot_kinds == FIXED, self.values, mix(np.arange(UNIT + 1))[self.slot_kinds])
+        return np.where(self.slot_kinds == FIXED, self.values, mix(np.arange(LIST + 1))[self.slot_kinds])
 
     @cached_property
     def origins(self) -> np.ndarray:
@@ -88,10 +91,29 @@ def canonicalise(words: LetterWords) -> Template:
         gaps = ends[after - 1]
         opens_token[after] = (starts[after] - gaps != 1) | ~np.isin(words.symbols[gaps], list(map(ord, joiners)))
     opens_token[prefixes + 1] = opens_token[_ordinal_endings(words, kinds)] = False
+    return _merge(words, opens_token, kinds, values)
+
+
+def fold_lists(template: Template) -> Template:
+    """The template in which numbers with commas between them fill one slot, however many they are."""
+    kinds = template.slot_kinds.copy()
+    after = np.flatnonzero((kinds[1:] == NUMBER) & (kinds[:-1] == NUMBER)) + 1
+    after = after[~np.isin(after, template.bounds)]
+    after = after[template.starts[after] - template.ends[after - 1] <= _WIDEST_LIST_GAP]
+    gaps, steps = expand(template.starts[after] - template.ends[after - 1])
+    after = after[gaps][np.isin(template.symbols[template.ends[after - 1][gaps] + steps], list(map(ord, _COMMAS)))]
+    kinds[after - 1] = LIST
+    opens_token = np.ones(len(kinds) + 1, bool)
+    opens_token[after] = False
+    return _merge(template, opens_token, kinds, template.values) if len(after) else template
+
+
+def _merge(words: Words, opens_token: np.ndarray, kinds: np.ndarray, values: np.ndarray) -> Template:
+    """Each word that opens no token is joined to the one before it in its text."""
     opens_token[words.bounds] = True
     bounds = np.flatnonzero(opens_token)
     firsts, merged = bounds[:-1], np.flatnonzero(np.diff(bounds) > 1)
-    starts, ends, values = starts[firsts], ends[bounds[1:] - 1], values[firsts]
+    starts, ends, values = words.starts[firsts], words.ends[bounds[1:] - 1], values[firsts]
     values[merged] = words.hash_spans(starts[merged], ends[merged])
     return Template(words.symbols, words.text_bounds, starts, ends, kinds[firsts], values)
 

@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
 import numpy as np
@@ -23,6 +23,11 @@ _KIND_OF_CATEGORY = {
 }
 # Unicode has no letter or digit beyond its fourth plane.
 _LAST_CODE_POINT = 0x3FFFF
+# How the Unicode names begin in the scripts that put no spaces between words. Thai is the first of them.
+_UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATA", "THAI", "LAO", "KHMER", "MYANMAR")
+_FIRST_UNSPACED = 0x0E00
+# About how many letters of an alphabet it takes to say as much as one ideograph or syllable.
+_LETTERS_PER_SIGN = {"CJK": 3, "HANGUL": 2, "HIRAGANA": 2, "KATAKANA": 2}
 
 
 @dataclass(frozen=True)
@@ -93,12 +98,37 @@ def letter_words(texts: Iterable[str], *, numbers: bool = False) -> LetterWords:
     return LetterWords(symbols, text_bounds, np.delete(starts, only_marks), np.delete(ends, only_marks), kinds)
 
 
+def split_unspaced(words: LetterWords) -> LetterWords:
+    """The same texts, in which each character of a script without spaces, such as Chinese, is a word of its own."""
+    places = np.flatnonzero((words.symbols >= _FIRST_UNSPACED) & (words.kinds != GAP))
+    names, which = _unicode_names(words.symbols[places])
+    places = places[np.array([name.startswith(_UNSPACED_SCRIPTS) for name in names], bool)[which]]
+    if not len(places):
+        return words
+    cuts = np.union1d(places, places + 1)
+    cuts = cuts[np.searchsorted(words.starts, cuts) > np.searchsorted(words.ends, cuts, side="right")]
+    return replace(words, starts=np.sort(np.append(words.starts, cuts)), ends=np.sort(np.append(words.ends, cuts)))
+
+
+def letter_counts(words: LetterWords) -> np.ndarray:
+    """The number of letters and digits in each text. An ideograph counts as three, and a syllable sign as two."""
+    names, which = _unicode_names(words.symbols)
+    letters = np.array([_LETTERS_PER_SIGN.get(name.partition(" ")[0], 1) for name in names], np.uint8)[which]
+    return np.diff(bounds_of(letters * (words.kinds != GAP))[words.text_bounds])
+
+
 def hash_terms(terms: Iterable[str]) -> np.ndarray:
     """The hashes that `letter_words` gives to these words or parts of words."""
     joined = letter_words(terms)
     return joined.hash_spans(joined.text_bounds[:-1], joined.text_bounds[1:])
 
 
+def _unicode_names(codes: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The names of the distinct code points, and for each of `codes` which of them it has."""
+    distinct, which = np.unique(codes, return_inverse=True)
+    return [unicodedata.name(chr(code), "") for code in distinct], which
+
+
 def _runs(kinds: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of one kind other than zero. None crosses from one text to the next."""
     changes = np.ones(len(kinds) + 1, bool)

@@ -85,6 +85,38 @@ def test_items_of_one_template_give_one_leak_with_its_place(spark):
     assert rows_of(leaks) == [(1, 10, text.index("Lena has"), len(text) - 1, False, True)]
 
 
+def test_items_of_few_but_long_words_are_caught_verbatim(spark):
+    items = [
+        "在标准大气压下，纯水的沸点是多少摄氏度？",
+        "日本で一番高い山の名前は何ですか。",
+        "น้ำบริสุทธิ์เดือดที่อุณหภูมิกี่องศาเซลเซียส",
+        "中国的首都是哪里？",
+        " Contrast photosynthesis with respiration. ",
+    ]
+    texts = [(text, number) for number, item in enumerate(items) for text in (item, f"请问{item.strip('？。')}答案")]
+    clean = ["为什么？", "ขอบคุณครับ", "在标准大气压下，纯水的沸点是多少华氏度？", "Contrast photosynthesis with rust"]
+    texts += [(text, None) for text in clean]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(texts)])
+    flagged = flag_contaminated(docs, benchmark(spark, list(enumerate(items + clean[:2]))))
+    assert by_id(flagged) == {doc_id: (item is not None, item) for doc_id, (_, item) in enumerate(texts)}
+
+
+def test_a_list_of_numbers_may_be_replaced_by_any_other(spark):
+    items = [(1, "Find the median of 12, 15, 18, 21, 24, 27, 30"), (2, "Compute 1, 2, 3, 4, 5, 6")]
+    items += [(3, "What is the square root of 81")]
+    texts = [
+        ("Find the median of 3, 5, 8, 13, 21, 34, 55.", 1),
+        ("Now find the median of 1.5, -2, 1,000 and explain.", 1),
+        ("Find the median of 5", None),
+        (", 6 numbers", None),
+        ("Compute 7, 8", None),
+        ("What is the square root of 49, 64 or 100?", 3),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(texts)])
+    flagged = flag_contaminated(docs, benchmark(spark, items))
+    assert by_id(flagged) == {doc_id: (item is not None, item) for doc_id, (_, item) in enumerate(texts)}
+
+
 def test_an_item_without_an_id_still_contaminates(spark):
     flagged = flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [(None, ORIGINAL)]))
     assert by_id(flagged) == {1: (True, None)}
