@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitebeacon.commands import command
 from sitebeacon.defaults import FULL_LOADS, PREVIOUS_LOAD, RUN_DATE
 from sitebeacon.operators.latest import greatest_row
+from sitebeacon.operators.parts import KeyParts, part_of
 from sitebeacon.operators.skew import repeat_rows
 from sitebeacon.plans.site_detail import VISIT_TYPES, from_known_system
 from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_source
@@ -85,27 +86,11 @@ def site_load_diff(
 ) -> DataFrame:
     """The milestones and visits that were added, withdrawn or changed between two loads.
 
-    An id has changed if the sets of its rows differ. Each side shows the id's latest event date.
+    An id has changed if the sets of its rows differ. Each side shows the id's latest event date. Nearly every row
+    of a load is a group of its own, so the ids are dealt into parts of a fixed size before anything is grouped.
     """
-    return (
-        read_source(spark, source, "site_facts")
-        .where(in_loads([old_load, new_load]))
-        .where("hrow_id IS NOT NULL")
-        .groupBy("hrow_id", *_CONTENT)
-        .agg(F.bool_or(in_loads([old_load])).alias("in_old"), F.bool_or(in_loads([new_load])).alias("in_new"))
-        .groupBy("hrow_id")
-        .agg(
-            F.expr(
-                """
-                CASE WHEN NOT any(in_old) THEN 'insert' WHEN NOT any(in_new) THEN 'delete'
-                     WHEN any(in_old <> in_new) THEN 'update' END AS change_type
-                """
-            ),
-            F.expr("max(event_date) FILTER (WHERE in_old) AS old_event_date"),
-            F.expr("max(event_date) FILTER (WHERE in_new) AS new_event_date"),
-        )
-        .where("change_type IS NOT NULL")
-    )
+    facts = read_source(spark, source, "site_facts").where(in_loads([old_load, new_load])).where("hrow_id IS NOT NULL")
+    return KeyParts("hrow_id", facts).apply(facts, lambda rows: _changes(rows, old_load, new_load))
 
 
 @command
@@ -146,6 +131,25 @@ def apply_load(current: DataFrame, load: DataFrame, load_date: date) -> DataFram
     return merged.withColumn("is_deleted", F.col("last_seen") < loaded_on)
 
 
+def _changes(facts: DataFrame, old_load: date, new_load: date) -> DataFrame:
+    return (
+        facts.groupBy("hrow_id", *_CONTENT, *part_of(facts))
+        .agg(F.bool_or(in_loads([old_load])).alias("in_old"), F.bool_or(in_loads([new_load])).alias("in_new"))
+        .groupBy("hrow_id", *part_of(facts))
+        .agg(
+            F.expr(
+                """
+                CASE WHEN NOT any(in_old) THEN 'insert' WHEN NOT any(in_new) THEN 'delete'
+                     WHEN any(in_old <> in_new) THEN 'update' END AS change_type
+                """
+            ),
+            F.expr("max(event_date) FILTER (WHERE in_old) AS old_event_date"),
+            F.expr("max(event_date) FILTER (WHERE in_new) AS new_event_date"),
+        )
+        .where("change_type IS NOT NULL")
+    )
+
+
 def _most_received(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each distinct row with the greater of its stored `times_received` and its count in the delivery."""
     earlier = stored.selectExpr(*delivered.columns, "times_received AS before", "0 AS now")

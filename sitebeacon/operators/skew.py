@@ -27,16 +27,18 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     About one key per task can come back. Callers only choose a plan by them, so an error of the estimate never
     changes a result.
     """
-    return _heavy_keys_of_each([rows.selectExpr(*keys)])[0]
+    ((_, heavy),) = measure_keys([rows.selectExpr(*keys)])
+    return heavy
 
 
 def which_are_skewed(keys_by_name: Mapping[str, DataFrame]) -> set[str]:
     """The names of those tables of key columns that have `heavy_keys`. All are measured side by side in one job."""
-    found = _heavy_keys_of_each(list(keys_by_name.values()))
-    return {name for name, heavy in zip(keys_by_name, found) if heavy}
+    found = measure_keys(list(keys_by_name.values()))
+    return {name for name, (_, heavy) in zip(keys_by_name, found) if heavy}
 
 
-def _heavy_keys_of_each(tables: Sequence[DataFrame]) -> list[dict[int, float]]:
+def measure_keys(tables: Sequence[DataFrame]) -> list[tuple[int, dict[int, float]]]:
+    """The number of rows and the `heavy_keys` of each table of key columns, from one job."""
     spark = tables[0].sparkSession
     tasks, fewest_rows = task_count(spark), int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_DEFAULT_MIN_HEAVY_ROWS)))
     shares = max(tasks, 8)
@@ -49,7 +51,7 @@ def _heavy_keys_of_each(tables: Sequence[DataFrame]) -> list[dict[int, float]]:
         totals[position] += total
         counts[position].update(frequent or [])
     return [
-        {key: count / total for key, count in frequent.items() if count >= max(total / shares, fewest_rows)}
+        (total, {key: count / total for key, count in frequent.items() if count >= max(total / shares, fewest_rows)})
         for total, frequent in zip(totals, counts)
     ]
 

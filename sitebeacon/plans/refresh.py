@@ -1,18 +1,20 @@
 """Refreshing all thirteen reporting tables in one run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitebeacon.commands import command
 from sitebeacon.defaults import PREVIOUS_LOAD, RUN_DATE
+from sitebeacon.functions.dates import midnight
 from sitebeacon.plans import computed_kpis, report_aging, reported_kpis, site_detail
 from sitebeacon.session import side_by_side
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.fixed_places import FixedPlaces
-from sitebeacon.sources.reader import Source, check_sources, read_load, read_source, source_path
+from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_source, source_path
 from sitebeacon.sources.schemas import REPORTING_SOURCES
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -83,18 +85,39 @@ def reporting_publish(
     table showed under its name after each refresh.
     """
     with FixedPlaces(spark, output_dir, database) as places:
-        first = publish_refresh(places, source, first_date, first_date, without_value=not first_with_value)
+        first = publish_refresh(
+            places, source, first_date, first_date, without_value=not first_with_value, next_dates=[second_date]
+        )
         second = publish_refresh(places, source, second_date, second_date, without_value=second_without_value)
     return first.union(second)
 
 
 def publish_refresh(
-    places: FixedPlaces, source: Source, as_of: date, processed_date: date, *, without_value: bool = False
+    places: FixedPlaces,
+    source: Source,
+    as_of: date,
+    processed_date: date,
+    *,
+    without_value: bool = False,
+    next_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Build all thirteen tables out of sight, publish them, and report what each then shows under its name."""
+    """Build all thirteen tables out of sight, publish them, and report what each then shows under its name.
+
+    `next_dates` are the processed dates of refreshes that will follow from the same source. The lookups of the site
+    detail and of kpi_raw are the same for every date, so one pass prepares these two tables for all of them.
+    """
     spark, tables = places.spark, _tables(without_value)
     check_sources(spark, source, *REPORTING_SOURCES)
-    _Refresh(spark, source, as_of, processed_date, lambda job, build: places.stage(tables[job], build())).run()
+    for_all_dates = {"site_detail": _site_detail_of, "kpi_raw": _commented_kpis_of} if next_dates else {}
+
+    def store(job: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if job in for_all_dates:
+            rows = for_all_dates[job](spark, source, sorted({processed_date, *next_dates}))
+            places.prepare(tables[job], rows, "to_date(last_processed_date)")
+        staged = places.stage_prepared(tables[job], processed_date)
+        return places.stage(tables[job], build()) if staged is None else staged
+
+    _Refresh(spark, source, as_of, processed_date, store).run()
     places.publish()
     shown = {job: spark.table(places.name(table)) for job, table in tables.items()}
     report = [(processed_date, job, rows, ",".join(shown[job].columns)) for job, rows in _row_counts(shown).collect()]
@@ -146,6 +169,16 @@ class _Refresh:
         return self._store(job, partial(build, *inputs))
 
 
+def _site_detail_of(spark: SparkSession, source: Source, processed_dates: Sequence[date]) -> DataFrame:
+    facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
+    return site_detail.build_site_detail(spark, source, facts)
+
+
+def _commented_kpis_of(spark: SparkSession, source: Source, processed_dates: Sequence[date]) -> DataFrame:
+    each_date = F.explode(F.array(*map(midnight, processed_dates)))
+    return reported_kpis.build_commented_kpis(spark, source).withColumn("last_processed_date", each_date)
+
+
 def _tables(without_value: bool) -> dict[str, Table]:
     return TABLE_OF_JOB | ({"mvr_aging_kpi": report_aging.MVR_AGING_KPI_WITHOUT_VALUE} if without_value else {})
 

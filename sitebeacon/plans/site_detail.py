@@ -2,6 +2,8 @@
 
 Facts, report versions and site descriptions are each reduced to their distinct rows. Joining them then gives
 distinct rows by itself, so repeats never multiply each other and the wide result needs no shuffle of its own.
+All of that happens within a site, so each table is shuffled once, by site. Only the rows of a site that is too
+heavy for one task are shuffled anew for each step.
 """
 
 from collections.abc import Sequence
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from sitebeacon.commands import command
 from sitebeacon.defaults import FULL_LOADS, RUN_DATE
 from sitebeacon.functions.text import clean_site_name, decode, surname_first
+from sitebeacon.operators.parts import PART, KeyParts, join_in_parts
 from sitebeacon.operators.skew import balanced_join, heavy_keys, left_join_many
 from sitebeacon.plans.site_lookups import NUMBERED_SITE, SITE, UNNUMBERED, VISIT, SiteLookups
 from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
@@ -113,8 +116,15 @@ def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) ->
     A fact appears once for each report version, site profile and site number, and not at all if the site history
     lacks its site. Text is cut last, so rows that differ only beyond a column's width stay apart.
     """
-    lookups = SiteLookups(spark, source, measure=["persons", "site_master", "visit_reports"])
-    detail = _with_reports(_with_sites(facts, lookups), lookups)
+    persons = {"persons": read_source(spark, source, "persons")}
+    tables = {name: read_source(spark, source, name) for name in ("visit_reports", "site_history", "site_master")}
+    sites = KeyParts("int_site_id", facts, *tables.values())
+    light = persons | {name: sites.light_rows(rows) for name, rows in tables.items()}
+    detail = _joined_by_site(facts, SiteLookups(spark, light, measure=["persons"]), sites)
+    if sites.has_heavy_keys:
+        heavy = persons | {name: sites.heavy_rows(rows) for name, rows in tables.items()}
+        lookups = SiteLookups(spark, heavy, measure=["persons", "site_master", "visit_reports"])
+        detail = detail.unionByName(_with_reports(_with_sites(sites.heavy_rows(facts), lookups), lookups))
     return SITE_DETAIL.conform(_with_system_name(detail), pad=True)
 
 
@@ -207,6 +217,14 @@ def _decoded(facts: DataFrame) -> DataFrame:
     )
 
 
+def _joined_by_site(facts: DataFrame, lookups: SiteLookups, sites: KeyParts) -> DataFrame:
+    """The facts of the light sites with reports and descriptions. A site's rows stay together, so they pack well."""
+    detail = _decoded(sites.gather(facts)).distinct()
+    detail = join_in_parts(detail, lookups.report_versions_in(sites), ["int_site_id", "visit_id", "project_id"], "left")
+    detail = join_in_parts(detail, lookups.site_descriptions_in(sites), ["int_site_id", "numbering", "project_id"])
+    return detail.drop(PART)
+
+
 def _with_sites(facts: DataFrame, lookups: SiteLookups) -> DataFrame:
     return balanced_join(_decoded(facts).distinct(), lookups.site_descriptions(), NUMBERED_SITE)
 
@@ -218,7 +236,7 @@ def _with_reports(facts: DataFrame, lookups: SiteLookups) -> DataFrame:
     """
     facts = facts.selectExpr("*", "IF(visit_id IS NULL, hash(hrow_id, event_date), hash(visit_id)) AS _spread")
     versions = lookups.report_versions().selectExpr("*", "hash(visit_id) AS _spread")
-    return lookups.attach(facts, versions, ["_spread", *VISIT], "visit_reports")
+    return lookups.attach(facts, versions, ["_spread", *VISIT], "visit_reports").drop("_spread")
 
 
 def _with_system_name(facts: DataFrame) -> DataFrame:

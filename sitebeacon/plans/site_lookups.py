@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitebeacon.commands import command
 from sitebeacon.functions.text import clean_site_name, full_name, surname_first
 from sitebeacon.operators.latest import latest_with_ties
-from sitebeacon.operators.skew import left_join_many, which_are_skewed
+from sitebeacon.operators.parts import PART, KeyParts, join_in_parts, part_of
+from sitebeacon.operators.skew import balanced_join, left_join_many, which_are_skewed
 from sitebeacon.sources.reader import Source, read_source
 
 SITE = ["project_id", "int_site_id"]
@@ -15,6 +17,8 @@ VISIT = [*SITE, "visit_id"]
 NUMBERED_SITE = [*SITE, "numbering"]
 UNNUMBERED = "none"
 
+_STAFF_ROLES = {"visit_monitoring_cra": "monitor", "visit_approved_by_id": "reviewer"}
+
 # The tables that stand on the right of a left join, and the keys under which they may hold many rows.
 _LOOKUP_KEYS = {
     "persons": ["person_id"],
@@ -81,40 +85,77 @@ class SiteLookups:
 
         'MC' shows the sponsor's number, 'IC' falls back on its own where the sponsor gave none, and others show none.
         """
-        numberings = f"""
-            stack(
-                3,
-                'MC', sponsor_ref_site_nbr,
-                'IC', coalesce(sponsor_ref_site_nbr, string(site_id)),
-                '{UNNUMBERED}', NULL
-            ) AS (numbering, sponsor_ref_site_nbr)
-        """
-        numbers = self._read("site_history").selectExpr("project_code AS project_id", "int_site_id", numberings)
-        profiles = self.profiles().withColumn("site_name", clean_site_name("site_name"))
-        return self.attach(numbers.distinct(), profiles.distinct(), ["int_site_id"], "persons", "site_master")
+        numbers, profiles = _numbers(self._read("site_history")), self._shown_profiles()
+        return self.attach(numbers, profiles.distinct(), ["int_site_id"], "persons", "site_master")
 
     def report_versions(self) -> DataFrame:
         """The visit reports as the site detail shows them, once for each name that their monitor and signer go by."""
+        return _versions(self._named_reports())
+
+    def site_descriptions_in(self, sites: KeyParts) -> DataFrame:
+        """The `site_descriptions`, gathered into the parts of their sites."""
+        numbers, profiles = _numbers(sites.gather(self._read("site_history"))), sites.gather(self._shown_profiles())
+        return join_in_parts(numbers, profiles.distinct(), ["int_site_id"], "left")
+
+    def report_versions_in(self, sites: KeyParts) -> DataFrame:
+        """The `report_versions`, gathered into the parts of their sites.
+
+        The reports move only once, since each part is sent the names of the staff that its reports mention. If one
+        id has too many names for that, the reports go to the names instead.
+        """
+        if "persons" in self._skewed:
+            return _versions(sites.gather(self._named_reports()))
+        reports = sites.light_rows(self._read("visit_reports"))
+        mentioned = reports.select(PART, F.explode(F.array(*_STAFF_ROLES)).alias("person_id")).distinct()
+        names = sites.send(balanced_join(mentioned, self._staff(), ["person_id"]).select(PART, "person_id", "name"))
+        reports = sites.send(reports)
+        for person, role in _STAFF_ROLES.items():
+            reports = reports.join(names.toDF(PART, person, role).hint("shuffle_hash"), [person, PART], "left")
+        return _versions(reports)
+
+    def _shown_profiles(self) -> DataFrame:
+        return self.profiles().withColumn("site_name", clean_site_name("site_name"))
+
+    def _staff(self) -> DataFrame:
         persons = self._read("persons").where("person_role = 'RESOURCE'")
-        staff = persons.select("person_id", full_name("first_name", "last_name")).distinct()
+        return persons.select("person_id", full_name("first_name", "last_name").alias("name")).distinct()
+
+    def _named_reports(self) -> DataFrame:
         reports = self._read("visit_reports")
-        for person, role in (("visit_monitoring_cra", "monitor"), ("visit_approved_by_id", "reviewer")):
-            reports = self.attach(reports, staff.toDF(person, role), [person], "persons")
-        return reports.selectExpr(
-            "project_code AS project_id",
-            "int_site_id",
-            "int_site_visit_id AS visit_id",
-            "visit_mode",
-            "reviewer",
-            "visit_start_date",
-            "visit_end_date",
-            "sys_update_date",
-            "dos AS days_on_site",
-            "monitor",
-            "first_draft AS report_submission_date",
-            "mvr_created AS report_creation_date",
-            "mvr_completion_date AS report_completion_date",
-        ).distinct()
+        for person, role in _STAFF_ROLES.items():
+            reports = self.attach(reports, self._staff().toDF(person, role), [person], "persons")
+        return reports
 
     def _read(self, table: str) -> DataFrame:
         return read_source(self._spark, self._source, table)
+
+
+def _numbers(history: DataFrame) -> DataFrame:
+    numberings = f"""
+        stack(
+            3,
+            'MC', sponsor_ref_site_nbr,
+            'IC', coalesce(sponsor_ref_site_nbr, string(site_id)),
+            '{UNNUMBERED}', NULL
+        ) AS (numbering, sponsor_ref_site_nbr)
+    """
+    return history.selectExpr(*part_of(history), "project_code AS project_id", "int_site_id", numberings).distinct()
+
+
+def _versions(named_reports: DataFrame) -> DataFrame:
+    return named_reports.selectExpr(
+        *part_of(named_reports),
+        "project_code AS project_id",
+        "int_site_id",
+        "int_site_visit_id AS visit_id",
+        "visit_mode",
+        "reviewer",
+        "visit_start_date",
+        "visit_end_date",
+        "sys_update_date",
+        "dos AS days_on_site",
+        "monitor",
+        "first_draft AS report_submission_date",
+        "mvr_created AS report_creation_date",
+        "mvr_completion_date AS report_completion_date",
+    ).distinct()

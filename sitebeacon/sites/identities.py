@@ -18,22 +18,27 @@ The sites' own registrations add two clues, since a site has few investigators a
 """
 
 import unicodedata
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitebeacon.commands import command
 from sitebeacon.functions.text import clean_site_name, surname_first
 from sitebeacon.operators.graph import connected_components
 from sitebeacon.operators.latest import greatest_row
+from sitebeacon.operators.parts import PART, KeyParts, part_of
 from sitebeacon.operators.skew import balanced_join
 from sitebeacon.sources.reader import Source, read_source
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS
-from sitebeacon.sources.workspace import materialize
+from sitebeacon.sources.workspace import discard, materialize
 
 # In a shorter surname, one different letter is more likely another name than a slip.
 _SHORTEST_MISSPELT_SURNAME = 5
 
+# A record yields about one clue for each letter of its surname. This only sizes the tasks.
+_CLUES_PER_RECORD = 10
+
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", letter)) > 1)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -51,7 +56,7 @@ def investigator_identity_resolution(spark: SparkSession, source: Source) -> Dat
     site_master = read_source(spark, source, "site_master")
     records = materialize(_spelt(_contacts(spark, source)))
     posts = balanced_join(records, _posts(spark, source), ["person_id", "event_source"])
-    resolved = _resolve(records, _id_clues(records).union(_workplace_clues(posts, site_master)))
+    resolved = _resolve(records, _id_links(records).union(_links(_workplace_clues(posts, site_master))))
 
     reuse = resolved.groupBy("person_id").agg(F.expr("min(identity_id) <> max(identity_id) AS id_is_reused"))
     named = balanced_join(resolved, _identities(resolved, site_master), ["identity_id"])
@@ -76,8 +81,11 @@ def registration_identities(spark: SparkSession, source: Source) -> DataFrame:
     posts = balanced_join(listed, _posts(spark, source), ["person_id", "event_source"]).unionByName(
         registered.where("int_site_id IS NOT NULL")
     )
-    workplace_clues = _workplace_clues(posts, read_source(spark, source, "site_master"))
-    resolved = _resolve(records, _id_clues(records).union(workplace_clues).union(_site_clues(posts)))
+    posts = materialize(posts.select("int_site_id", "person_id", "given", "surname", "spelling"))
+    workplace_links = _links(_workplace_clues(posts, read_source(spark, source, "site_master")))
+    site_links = _links_within("int_site_id", posts, _site_clues)
+    resolved = _resolve(records, _id_links(records).union(workplace_links).union(site_links))
+    discard(posts)
 
     ids = resolved.groupBy("identity_id", "person_id").agg(
         F.expr("any(is_contact) IS TRUE AS is_known"), F.min("registered_on").alias("since")
@@ -106,9 +114,9 @@ def _spelt(records: DataFrame) -> DataFrame:
     return named.withColumn("spelling", F.concat_ws("/", "person_id", "given", "surname"))
 
 
-def _resolve(records: DataFrame, clues: DataFrame) -> DataFrame:
-    """The records with the `identity_id` that `clues` lead to."""
-    components = connected_components(_links(clues)).selectExpr("node AS spelling", "component")
+def _resolve(records: DataFrame, links: DataFrame) -> DataFrame:
+    """The records with the `identity_id` that `links` lead to."""
+    components = connected_components(links.distinct()).selectExpr("node AS spelling", "component")
     linked = balanced_join(records, components, ["spelling"], "left")
     return materialize(linked.selectExpr(*records.columns, "md5(coalesce(component, spelling)) AS identity_id"))
 
@@ -121,8 +129,18 @@ def _letters(name: str) -> Column:
 
 def _where_several(records: DataFrame, column: str, per: list[str]) -> DataFrame:
     """The records of the groups in which `column` has more than one value. The others have nothing to link."""
-    varied = records.groupBy(*per).agg(F.expr(f"min({column}) <> max({column}) AS varies")).where("varies")
-    return balanced_join(records, varied, per, "left_semi")
+    return _with_range(records, column, per).where("lowest <> highest").select(*records.columns)
+
+
+def _with_range(rows: DataFrame, value: str, per: list[str]) -> DataFrame:
+    """Each row with the `lowest` and `highest` `value` of its group. Gathered rows find them without a shuffle."""
+    ends = {"lowest": F.expr(f"min({value})"), "highest": F.expr(f"max({value})")}
+    if part_of(rows):
+        group = Window.partitionBy("_group_hash", *per, PART)
+        hashed = rows.withColumn("_group_hash", F.hash(*per))
+        return hashed.select(*rows.columns, *[end.over(group).alias(name) for name, end in ends.items()])
+    ranges = rows.groupBy(*per).agg(*[end.alias(name) for name, end in ends.items()])
+    return balanced_join(rows, ranges.hint("merge"), per)
 
 
 def _surname_variants(records: DataFrame) -> DataFrame:
@@ -137,21 +155,22 @@ def _surname_variants(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", "nullif(left(given, 1), '') AS initial", f"explode({slips}) AS variant")
 
 
-def _id_clues(records: DataFrame) -> DataFrame:
-    """The clues that involve the id."""
+def _id_links(records: DataFrame) -> DataFrame:
+    return _links_within("person_id", records.where("person_id IS NOT NULL"), _id_clues)
+
+
+def _id_clues(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues that involve the id: those by surname and those by first name."""
     records = _where_several(records, "spelling", per=["person_id"])
-    variants = _surname_variants(records)
-    sole = variants.groupBy("person_id", "variant").agg(
-        F.expr("IF(min(initial) = max(initial), min(initial), NULL) AS sole_initial")
-    )
-    by_surname = balanced_join(variants, sole.hint("merge"), ["person_id", "variant"]).selectExpr(
-        "spelling", "concat_ws('/', 'surname', person_id, variant, coalesce(initial, sole_initial)) AS clue"
+    holder, initial = [*part_of(records), "spelling"], "coalesce(initial, IF(lowest = highest, lowest, NULL))"
+    by_surname = _with_range(_surname_variants(records), "initial", per=["person_id", "variant"]).selectExpr(
+        *holder, f"concat_ws('/', 'surname', person_id, variant, {initial}) AS clue"
     )
     by_first_name = """
         stack(2, IF(length(given) > 1, concat_ws('/', 'given', person_id, given), NULL),
                  concat('record/', person_id, '/', given, '/', event_source)) AS clue
     """
-    return by_surname.union(records.selectExpr("spelling", by_first_name)).where("clue IS NOT NULL")
+    return by_surname, records.selectExpr(*holder, by_first_name).where("clue IS NOT NULL")
 
 
 def _workplace_clues(posts: DataFrame, site_master: DataFrame) -> DataFrame:
@@ -164,29 +183,31 @@ def _workplace_clues(posts: DataFrame, site_master: DataFrame) -> DataFrame:
     )
 
 
-def _site_clues(posts: DataFrame) -> DataFrame:
-    """The clues that are safe only among the few people of one site."""
-    family, full = ["int_site_id", "variant", "initial"], "IF(length(given) > 1, given, NULL)"
+def _site_clues(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues that are safe only among the few people of one site: those by surname and those by first name."""
+    holder, full = [*part_of(posts), "spelling"], "IF(length(given) > 1, given, NULL)"
+    first_name = f"coalesce({full}, IF(lowest = highest, lowest, NULL), initial)"
     variants = _surname_variants(posts.where("given <> '' AND surname <> ''"))
-    sole = variants.groupBy(*family).agg(F.expr(f"IF(min({full}) = max({full}), min({full}), NULL) AS sole_name"))
-    by_surname = balanced_join(variants, sole.hint("merge"), family).selectExpr(
-        "spelling", f"concat_ws('/', 'family', int_site_id, variant, coalesce({full}, sole_name, initial)) AS clue"
+    by_surname = _with_range(variants, full, per=["int_site_id", "variant", "initial"]).selectExpr(
+        *holder, f"concat_ws('/', 'family', int_site_id, variant, {first_name}) AS clue"
     )
-    by_first_name = posts.where("length(given) > 1").selectExpr("spelling", "concat_ws('/', 'at', int_site_id, given)")
-    return by_surname.union(by_first_name)
+    by_first_name = "concat_ws('/', 'at', int_site_id, given) AS clue"
+    return by_surname, posts.where("length(given) > 1").selectExpr(*holder, by_first_name)
+
+
+def _links_within(key: str, records: DataFrame, clues: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The links from `clues` that only records with the same `key` can share.
+
+    A record has many clues and few links. The records are gathered by the key, so that the clues need not travel.
+    """
+    parts = KeyParts(key, records, growth=_CLUES_PER_RECORD)
+    return parts.apply(records, lambda rows: DataFrame.union(*map(_links, clues(rows))))
 
 
 def _links(clues: DataFrame) -> DataFrame:
     """An edge from each holder of a clue to its first holder, so that a common clue costs no more than a rare one."""
-    holders = (
-        clues.groupBy("clue")
-        .agg(
-            F.expr("min(spelling) AS first_holder"),
-            F.expr("min(spelling) <> max(spelling) AS links"),
-        )
-        .where("links")
-    )
-    return balanced_join(clues, holders.hint("merge"), ["clue"]).select("spelling", "first_holder").distinct()
+    shared = _with_range(clues, "spelling", per=["clue"]).where("lowest <> highest AND spelling <> lowest")
+    return shared.selectExpr("spelling", "lowest AS first_holder")
 
 
 def _identities(resolved: DataFrame, site_master: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ A copy that this run wrote is removed once it is superseded. One that an earlier
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from sitebeacon.sources.files import Files
 from sitebeacon.sources.warehouse import WRITE_OPTIONS, Table, output_root
 
 _MARKER = "_PUBLISHED"
+_VERSION = "version"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+_NAMES_OF_UTC = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"}
 
 
 class FixedPlaces:
@@ -30,6 +33,7 @@ class FixedPlaces:
         self.spark, self.root, self._database = spark, output_root(spark, root), database
         self._files = Files(spark, self.root)
         self._staged: dict[Table, str] = {}
+        self._prepared: list[tuple[Table, str]] = []
         self._own_places: set[str] = set()
         # ORC's timestamp is a wall-clock time, which Spark derives from an instant by the zone of the JVM.
         self._zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
@@ -40,6 +44,8 @@ class FixedPlaces:
     def __exit__(self, *_) -> None:
         while self._staged:
             self._files.remove_folder(self._staged.popitem()[1])
+        while self._prepared:
+            self._files.remove_folder(self._prepared.pop()[1])
 
     def name(self, table: Table) -> str:
         """The name of `table` in the catalog."""
@@ -47,11 +53,27 @@ class FixedPlaces:
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the next content of `table` out of sight, and return it for the tables that build on it."""
-        folder = self._staged[table] = f"{self.root}/_staged/{table.name}-{uuid.uuid4().hex}"
+        folder = self._staged[table] = self._hidden_folder(table)
         stored = _with_orc_times(table, table.conform(rows), self._as_instant)
         stored.write.save(folder, table.format, **WRITE_OPTIONS[table.format])
-        self._files.write_text(f"{folder}/{_MARKER}", "")
-        return _with_orc_times(table, self.spark.read.load(folder, table.format, stored.schema), self._as_wall_clock)
+        return self._finish_staging(table)
+
+    def prepare(self, table: Table, rows: DataFrame, version: str) -> None:
+        """Write several future contents of `table` in one pass. The SQL `version` gives each row's date or number."""
+        folder = self._hidden_folder(table)
+        self._prepared.append((table, folder))
+        stored = _with_orc_times(table, table.conform(rows).withColumn(_VERSION, F.expr(version)), self._as_instant)
+        stored.write.save(folder, table.format, partitionBy=_VERSION, **WRITE_OPTIONS[table.format])
+
+    def stage_prepared(self, table: Table, version: date | int) -> DataFrame | None:
+        """`stage` the rows that were prepared as `version`, which uses them up. Returns None if there are none."""
+        folders = [f"{folder}/{_VERSION}={version}" for prepared, folder in self._prepared if prepared == table]
+        if not folders or not self._files.exists(folders[-1]):
+            return None
+        folder = self._staged[table] = self._hidden_folder(table)
+        self._files.rename(folders[-1], folder)
+        self._files.write_text(f"{folder}/_SUCCESS", "")
+        return self._finish_staging(table)
 
     def publish(self) -> None:
         """Put all staged tables in their places. Nothing moves if a place or a name belongs to something else."""
@@ -63,10 +85,27 @@ class FixedPlaces:
         for table in list(self._staged):
             self._swap(table)
 
+    def _hidden_folder(self, table: Table) -> str:
+        return f"{self.root}/_staged/{table.name}-{uuid.uuid4().hex}"
+
+    def _finish_staging(self, table: Table) -> DataFrame:
+        self._files.write_text(f"{self._staged[table]}/{_MARKER}", "")
+        stored = self.spark.read.load(self._staged[table], table.format, _stored_schema(table))
+        return _with_orc_times(table, stored, self._as_wall_clock)
+
+    def _session_shares_zone(self) -> bool:
+        """Whether the session keeps the time of the JVM. A cast then converts alike, and at a fraction of the cost."""
+        zones = {self._zone, self.spark.conf.get("spark.sql.session.timeZone")}
+        return len(zones) == 1 or zones <= _NAMES_OF_UTC
+
     def _as_instant(self, time: str) -> str:
+        if self._session_shares_zone():
+            return f"CAST({time} AS timestamp_ltz)"
         return f"timestamp_seconds(CAST(convert_timezone('{self._zone}', 'UTC', {time}) - {_EPOCH} AS decimal(20, 6)))"
 
     def _as_wall_clock(self, time: str) -> str:
+        if self._session_shares_zone():
+            return f"CAST({time} AS timestamp_ntz)"
         return f"convert_timezone('UTC', '{self._zone}', {_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({time}))"
 
     def _place(self, table: Table) -> str:

@@ -78,7 +78,9 @@ class Table:
         """SQL for `value`, by default the column itself, as `column` stores it: of its type and cut to its width."""
         data_type = self.types[column]
         if width := _VARCHAR.fullmatch(data_type):
-            return f"substring(CAST({value or column} AS string), 1, {width[1]}) AS {column}"
+            # Cutting walks and copies a text, which one with few enough bytes is spared.
+            text = f"CAST({value or column} AS string)"
+            return f"IF(octet_length({text}) > {width[1]}, substring({text}, 1, {width[1]}), {text}) AS {column}"
         return f"CAST({value or column} AS {data_type}) AS {column}"
 
     def conform(self, rows: DataFrame, *, pad: bool = False) -> DataFrame:

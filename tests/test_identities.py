@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from sitebeacon.operators.skew import MIN_HEAVY_ROWS_SETTING
+from sitebeacon.session import settings
 from sitebeacon.sites.identities import investigator_identity_resolution, registration_identities
-from tests.support import assert_same_rows, connect, rows_of, write_sources
+from tests.support import assert_same_rows, connect, rows_of, shuffled_rows, write_sources
 
 
 def contact(person_id, system, first_name, last_name):
@@ -117,3 +119,25 @@ def test_every_messy_record_is_returned_once(spark, messy_tables):
     contacts = connect(messy_tables).sql("FROM persons WHERE person_role = 'CONTACT'")
     records = contacts.select(", ".join(columns)).distinct()
     assert_same_rows(rows_of(investigator_identity_resolution(spark, messy_tables), *columns), records.fetchall())
+
+
+def test_the_variants_of_a_surname_are_not_shuffled(spark, tmp_path):
+    registrations = [
+        {"person_id": number, "first_name": "Ilva", "last_name": f"Torsmed-Birchwood {number}", "int_site_id": site}
+        for number, site in enumerate(map(str, range(500)))
+    ]
+    source = write_sources(tmp_path, contact_registrations=registrations)
+    moved = shuffled_rows(spark, lambda: registration_identities(spark, source).collect())
+    assert len(registrations) <= moved < 18 * len(registrations)
+
+
+def test_heavy_sites_and_ids_lead_to_the_same_identities(spark, tmp_path):
+    people = [(number, "Ilva" if number % 2 else "I.", "Torsmed", "heavy") for number in range(30)]
+    people += [(29, "Ilva", f"Alder {number}", f"S{number}") for number in range(30)]
+    people += [(100, "I.", "Aldder 7", "S7"), (101, "Oren", "Torsmed", "heavy"), (102, "Pia", "Kest", "S1")]
+    columns = ("person_id", "first_name", "last_name", "int_site_id")
+    source = write_sources(tmp_path, contact_registrations=[dict(zip(columns, person)) for person in people])
+    with settings(spark, {MIN_HEAVY_ROWS_SETTING: "20"}):
+        result = registration_identities(spark, source)
+    assert rows_of(result.groupBy("main_person_id").count()) == [(0, 61), (101, 1), (102, 1)]
+    assert rows_of(result) == rows_of(registration_identities(spark, source))

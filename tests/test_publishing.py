@@ -1,6 +1,6 @@
 """Refreshes appear under fixed names and places that need nothing of this library."""
 
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -9,12 +9,14 @@ import pytest
 from pyarrow import orc
 
 from sitebeacon.plain_sql import statement
+from sitebeacon.plans import reported_kpis, site_detail
 from sitebeacon.plans.refresh import TABLE_OF_JOB, reporting_publish
 from sitebeacon.quality.schema_check import source_schema_check
+from sitebeacon.session import settings
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.fixed_places import FixedPlaces
 from sitebeacon.sources.warehouse import Table
-from tests.support import assert_same_rows, at, connect, day, frame, rows_of
+from tests.support import assert_same_rows, at, connect, day, executed_plan, frame, rows_of
 
 TIMES = Table("times", "id int, time timestamp_ntz", format="orc")
 
@@ -47,6 +49,36 @@ def test_wall_clock_times_survive_the_time_zone_of_the_session(spark, tmp_path):
     assert_same_rows(read_without_spark(tmp_path, TIMES), rows)
 
 
+def test_a_session_in_the_zone_of_the_jvm_stores_the_same_times_by_a_cast(spark, tmp_path):
+    rows = [(0, None), (1, at("1900-01-01")), (2, at("2025-03-09 02:30:00.000001")), (3, at("2025-11-02 01:30"))]
+    zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
+    with settings(spark, {"spark.sql.session.timeZone": zone}), FixedPlaces(spark, tmp_path, "fixed") as places:
+        staged = places.stage(TIMES, frame(spark, rows, TIMES.schema))
+        assert rows_of(staged) == rows
+        assert "convert_timezone" not in executed_plan(staged)
+        places.publish()
+    assert_same_rows(read_without_spark(tmp_path, TIMES), rows)
+
+
+def test_two_refreshes_share_their_lookups_and_each_shows_its_own_load(spark, messy_tables, tmp_path, monkeypatch):
+    for module, builder in ((site_detail, "build_site_detail"), (reported_kpis, "build_commented_kpis")):
+        monkeypatch.setattr(module, builder, Mock(wraps=getattr(module, builder)))
+    report = reporting_publish(spark, messy_tables, output_dir=tmp_path)
+    assert site_detail.build_site_detail.call_count == reported_kpis.build_commented_kpis.call_count == 1
+    for processed_date, job, row_count, _ in report.where("job IN ('site_detail', 'kpi_raw')").collect():
+        expected = connect(messy_tables).sql(statement(job).replace("2025-06-30", str(processed_date))).fetchall()
+        assert row_count == len(expected) > 0
+
+
+@pytest.mark.parametrize("first_date", ["2025-06-30", "2020-01-01"], ids=["same date", "no load"])
+def test_the_second_refresh_is_whole_whatever_the_first_date(spark, messy_tables, tmp_path, first_date):
+    assert reporting_publish(spark, messy_tables, first_date=day(first_date), output_dir=tmp_path).count() == 26
+    for job in ("site_detail", "kpi_raw"):
+        expected = connect(messy_tables).sql(statement(job)).fetchall()
+        assert_same_rows(read_without_spark(tmp_path, TABLE_OF_JOB[job]), expected)
+    assert not any(tmp_path.glob("_*/*"))
+
+
 def test_a_stop_between_the_renames_is_mended_by_a_rerun_that_deletes_nothing_of_earlier_runs(spark, tmp_path):
     publish(spark, tmp_path, (1, None))
     rename = Files.rename

@@ -3,6 +3,7 @@
 import pytest
 
 from sitebeacon.defaults import FULL_LOADS
+from sitebeacon.operators.skew import MIN_HEAVY_ROWS_SETTING
 from sitebeacon.plain_sql import statement
 from sitebeacon.plans.report_aging import (
     MVR_AGING,
@@ -19,9 +20,19 @@ from sitebeacon.plans.site_detail import (
     site_detail_backfill,
     site_detail_replica,
 )
+from sitebeacon.session import settings
 from sitebeacon.sources.warehouse import Warehouse
 from tests.messy import messy_rows
-from tests.support import assert_matches_statement, assert_same_rows, at, connect, day, rows_of, write_sources
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    connect,
+    day,
+    rows_of,
+    shuffled_rows,
+    write_sources,
+)
 
 FACT = {"project_id": "P", "int_site_id": "S", "data_source": "MC", "last_processed_date": "2025-06-30"}
 SITE = {"project_code": "P", "int_site_id": "S", "site_id": 42, "active_flag": "Y"}
@@ -137,3 +148,35 @@ def test_a_backfill_leaves_a_later_load_published(spark, tmp_path):
     site_detail(spark, source, output_dir=output)
     site_detail_backfill(spark, source, processed_dates=[day("2025-06-16")], output_dir=output)
     assert rows_of(Warehouse(spark, output).read(SITE_DETAIL), "last_processed_date") == [(at("2025-06-30"),)]
+
+
+def visited_sites(folder, sites, names=("Kest",)):
+    """A source with one visit in every load and its report for each entry of `sites`."""
+    staff = {"visit_monitoring_cra": 1, "visit_approved_by_id": 2}
+    return write_sources(
+        folder,
+        site_facts=[
+            visit(f"V{number}", int_site_id=site, last_processed_date=str(load))
+            for load in FULL_LOADS
+            for number, site in enumerate(sites)
+        ],
+        visit_reports=[report(f"V{number}", None, int_site_id=site, **staff) for number, site in enumerate(sites)],
+        site_history=[SITE | {"int_site_id": site} for site in set(sites)],
+        persons=[{"person_id": 1, "person_role": "RESOURCE", "first_name": "Pia", "last_name": name} for name in names],
+    )
+
+
+def test_a_backfill_shuffles_each_fact_and_report_once_to_build_the_history(spark, tmp_path):
+    source = visited_sites(tmp_path, [f"S{number % 20}" for number in range(2000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_rows(spark, lambda: site_detail_backfill(spark, source, output_dir=tmp_path / "out"))
+    assert Warehouse(spark, tmp_path / "out").read(SITE_DETAIL_HISTORY).count() == 6000
+    assert 8000 <= moved < 8500
+
+
+@pytest.mark.parametrize("names", [2, 30], ids=["few names", "heavy monitor"])
+def test_heavy_and_light_sites_together_give_the_whole_detail(spark, tmp_path, names):
+    sites = ["heavy"] * 40 + [None] * 30 + [f"S{number % 20}" for number in range(60)]
+    source = visited_sites(tmp_path, sites, [f"Kest {number}" for number in range(names)])
+    with settings(spark, {MIN_HEAVY_ROWS_SETTING: "25"}):
+        assert assert_matches_statement(site_detail(spark, source), "site_detail", source) == 100 * names
