@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitebeacon.operators.skew import measure_keys
 
 PART = "_part"
+KEY_HASH = "_part_key_hash"
 ROWS_PER_PART_SETTING = "spark.sitebeacon.rowsPerPart"
 _DEFAULT_ROWS_PER_PART = 300_000
 
@@ -66,6 +67,12 @@ def part_of(rows: DataFrame) -> list[str]:
 
 
 def join_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join of rows in the same parts. Leading with a hash of the first key makes its sort cheaper."""
-    left, right = (side.withColumn("_key_hash", F.hash(keys[0])) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys, PART], how).drop("_key_hash")
+    """An equi-join of rows in the same parts, on `keys` of which the first is the one that they were gathered by.
+
+    Leading with a hash of that key makes the sort cheaper. The hash stays as `KEY_HASH`, so that a further join on
+    the leading keys finds the rows in order already.
+    """
+    left, right = (
+        side if KEY_HASH in side.columns else side.withColumn(KEY_HASH, F.hash(keys[0])) for side in (left, right)
+    )
+    return left.join(right, [KEY_HASH, PART, *keys], how)

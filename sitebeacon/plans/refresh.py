@@ -171,7 +171,7 @@ class _Refresh:
 
 def _site_detail_of(spark: SparkSession, source: Source, processed_dates: Sequence[date]) -> DataFrame:
     facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
-    return site_detail.build_site_detail(spark, source, facts)
+    return site_detail.build_site_detail(spark, source, facts, processed_dates)
 
 
 def _commented_kpis_of(spark: SparkSession, source: Source, processed_dates: Sequence[date]) -> DataFrame:

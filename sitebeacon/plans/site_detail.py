@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from sitebeacon.commands import command
 from sitebeacon.defaults import FULL_LOADS, RUN_DATE
+from sitebeacon.functions.dates import midnight
 from sitebeacon.functions.text import clean_site_name, decode, surname_first
-from sitebeacon.operators.parts import PART, KeyParts, join_in_parts
+from sitebeacon.operators.parts import KEY_HASH, PART, KeyParts, join_in_parts
 from sitebeacon.operators.skew import balanced_join, heavy_keys, left_join_many
+from sitebeacon.operators.snapshots import fold_snapshots, unfold_snapshots
 from sitebeacon.plans.site_lookups import NUMBERED_SITE, SITE, UNNUMBERED, VISIT, SiteLookups
 from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
@@ -110,17 +112,18 @@ def site_visit_details(spark: SparkSession, source: Source, *, processed_date: d
     return _with_system_name(_with_reports(visits.distinct(), lookups)).selectExpr(*_VISIT_DETAIL_COLUMNS)
 
 
-def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame) -> DataFrame:
+def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame, loads: Sequence[date] = ()) -> DataFrame:
     """The site detail rows of `facts`, which may span several loads.
 
     A fact appears once for each report version, site profile and site number, and not at all if the site history
     lacks its site. Text is cut last, so rows that differ only beyond a column's width stay apart.
+    Given the dates of all `loads` among the facts, a fact that several of them sent is looked up only once.
     """
     persons = {"persons": read_source(spark, source, "persons")}
     tables = {name: read_source(spark, source, name) for name in ("visit_reports", "site_history", "site_master")}
     sites = KeyParts("int_site_id", facts, *tables.values())
     light = persons | {name: sites.light_rows(rows) for name, rows in tables.items()}
-    detail = _joined_by_site(facts, SiteLookups(spark, light, measure=["persons"]), sites)
+    detail = _joined_by_site(facts, SiteLookups(spark, light, measure=["persons"]), sites, loads)
     if sites.has_heavy_keys:
         heavy = persons | {name: sites.heavy_rows(rows) for name, rows in tables.items()}
         lookups = SiteLookups(spark, heavy, measure=["persons", "site_master", "visit_reports"])
@@ -217,12 +220,22 @@ def _decoded(facts: DataFrame) -> DataFrame:
     )
 
 
-def _joined_by_site(facts: DataFrame, lookups: SiteLookups, sites: KeyParts) -> DataFrame:
+def _joined_by_site(facts: DataFrame, lookups: SiteLookups, sites: KeyParts, loads: Sequence[date]) -> DataFrame:
     """The facts of the light sites with reports and descriptions. A site's rows stay together, so they pack well."""
-    detail = _decoded(sites.gather(facts)).distinct()
-    detail = join_in_parts(detail, lookups.report_versions_in(sites), ["int_site_id", "visit_id", "project_id"], "left")
-    detail = join_in_parts(detail, lookups.site_descriptions_in(sites), ["int_site_id", "numbering", "project_id"])
-    return detail.drop(PART)
+    facts, stamps = _decoded(sites.gather(facts)), [midnight(load) for load in loads]
+    if len(stamps) < 2:
+        return _looked_up(facts.distinct(), lookups, sites)
+    detail = _looked_up(fold_snapshots(facts, "last_processed_date", stamps), lookups, sites)
+    return unfold_snapshots(detail, "last_processed_date", stamps)
+
+
+def _looked_up(facts: DataFrame, lookups: SiteLookups, sites: KeyParts) -> DataFrame:
+    """One sort of the facts serves both joins. The numbering is matched as a range, since a key would need another."""
+    site = ["int_site_id", "project_id"]
+    descriptions = lookups.site_descriptions_in(sites).withColumnRenamed("numbering", "numbered_as")
+    detail = join_in_parts(facts, lookups.report_versions_in(sites), [*site, "visit_id"], "left")
+    detail = join_in_parts(detail, descriptions, site).where("numbering BETWEEN numbered_as AND numbered_as")
+    return detail.drop(PART, KEY_HASH, "numbered_as")
 
 
 def _with_sites(facts: DataFrame, lookups: SiteLookups) -> DataFrame:

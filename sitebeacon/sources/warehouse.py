@@ -40,9 +40,10 @@ _VARCHAR = re.compile(r"varchar\((\d+)\)")
 _LANES_PER_PARTITION = 8
 
 # Building ORC dictionaries for ids and names takes a large part of the time to write, so only codes get one.
+# Finding a code in it by hash is faster than in the default tree.
 WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
-    "orc": {"compression": "snappy", "orc.dictionary.key.threshold": "0.05"},
+    "orc": {"compression": "snappy", "orc.dictionary.key.threshold": "0.05", "orc.dictionary.implementation": "hash"},
 }
 
 

@@ -16,7 +16,7 @@ from sitebeacon.session import settings
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.fixed_places import FixedPlaces
 from sitebeacon.sources.warehouse import Table
-from tests.support import assert_same_rows, at, connect, day, executed_plan, frame, rows_of
+from tests.support import assert_same_rows, at, connect, day, executed_plan, frame, rows_of, write_sources
 
 TIMES = Table("times", "id int, time timestamp_ntz", format="orc")
 
@@ -70,6 +70,18 @@ def test_two_refreshes_share_their_lookups_and_each_shows_its_own_load(spark, me
         assert row_count == len(expected) > 0
 
 
+def test_a_milestone_that_both_loads_sent_is_looked_up_once(spark, tmp_path):
+    sent = {"2025-06-23": ["kept", "withdrawn"], "2025-06-30": ["kept", "kept", "new", None]}
+    milestone = {"feed": "EVENT", "project_id": "P", "int_site_id": "S"}
+    facts = [milestone | {"hrow_id": name, "last_processed_date": load} for load in sent for name in sent[load]]
+    source = write_sources(tmp_path / "in", site_facts=facts, site_history=[{"project_code": "P", "int_site_id": "S"}])
+    with patch.object(site_detail, "join_in_parts", wraps=site_detail.join_in_parts) as join:
+        report = reporting_publish(spark, source, output_dir=tmp_path / "out")
+    assert rows_of(join.call_args_list[0].args[0], "hrow_id") == [(None,), ("kept",), ("new",), ("withdrawn",)]
+    counts = rows_of(report.where("job = 'site_detail'"), "processed_date", "row_count")
+    assert counts == [(day("2025-06-23"), 2), (day("2025-06-30"), 3)]
+
+
 @pytest.mark.parametrize("first_date", ["2025-06-30", "2020-01-01"], ids=["same date", "no load"])
 def test_the_second_refresh_is_whole_whatever_the_first_date(spark, messy_tables, tmp_path, first_date):
     assert reporting_publish(spark, messy_tables, first_date=day(first_date), output_dir=tmp_path).count() == 26

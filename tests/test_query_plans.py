@@ -28,6 +28,13 @@ def test_the_site_detail_scans_one_load_once_and_forces_no_broadcast(spark, tiny
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
 
 
+def test_the_site_detail_does_not_sort_again_what_it_has_joined(spark, messy_tables):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = executed_plan(build_site_detail(spark, messy_tables, read_load(spark, messy_tables, RUN_DATE)))
+    assert re.search("SortMergeJoin .*visit_id", plan)
+    assert not re.search(r"Sort \[.*numbering", plan)
+
+
 def test_the_reported_kpis_scan_each_history_once_and_force_no_broadcast(spark, tiny_tables):
     with settings(spark, NOTHING_IS_SMALL):
         plan = executed_plan(build_commented_kpis(spark, tiny_tables))
