@@ -85,7 +85,8 @@ def site_detail_backfill(
     """
     warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
     facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
-    warehouse.replace_partitions(SITE_DETAIL_HISTORY, build_site_detail(spark, source, facts), processed_dates)
+    history = build_site_detail(spark, source, facts, processed_dates)
+    warehouse.replace_partitions(SITE_DETAIL_HISTORY, history, processed_dates)
     _publish_newest(warehouse)
     return (
         warehouse.read(SITE_DETAIL_HISTORY)

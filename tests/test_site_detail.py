@@ -1,8 +1,11 @@
 """The rules of the site detail and of report aging, on made-up sites and people."""
 
+from unittest.mock import patch
+
 import pytest
 
 from sitebeacon.defaults import FULL_LOADS
+from sitebeacon.operators.parts import join_in_parts
 from sitebeacon.operators.skew import MIN_HEAVY_ROWS_SETTING
 from sitebeacon.plain_sql import statement
 from sitebeacon.plans.report_aging import (
@@ -174,6 +177,14 @@ def test_a_backfill_shuffles_each_fact_and_report_once_to_build_the_history(spar
     assert 8000 <= moved < 8500
 
 
+def test_a_backfill_sorts_and_joins_a_visit_once_for_all_its_loads(spark, tmp_path):
+    source = visited_sites(tmp_path, ["S1", "S1", "S2"])
+    with patch("sitebeacon.plans.site_detail.join_in_parts", wraps=join_in_parts) as join:
+        summary = site_detail_backfill(spark, source, output_dir=tmp_path / "out")
+    assert rows_of(join.call_args_list[0].args[0], "visit_id") == [("V0",), ("V1",), ("V2",)]
+    assert rows_of(summary) == [(at(str(load)), "P", 3, 2, 3) for load in FULL_LOADS]
+
+
 @pytest.mark.parametrize("names", [2, 30], ids=["few names", "heavy monitor"])
 def test_heavy_and_light_sites_together_give_the_whole_detail(spark, tmp_path, names):
     sites = ["heavy"] * 40 + [None] * 30 + [f"S{number % 20}" for number in range(60)]
