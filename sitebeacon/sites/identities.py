@@ -86,15 +86,19 @@ def registration_identities(spark: SparkSession, source: Source) -> DataFrame:
     site_links = _links_within("int_site_id", posts, _site_clues)
     resolved = _resolve(records, _id_links(records).union(workplace_links).union(site_links))
     discard(posts)
+    return KeyParts("identity_id", resolved).apply(resolved, _judged)
 
-    ids = resolved.groupBy("identity_id", "person_id").agg(
-        F.expr("any(is_contact) IS TRUE AS is_known"), F.min("registered_on").alias("since")
+
+def _judged(resolved: DataFrame) -> DataFrame:
+    """The registrations with `main_person_id` and `status`, which depend only on the records of their identity."""
+    precedence = "struct(is_contact IS NULL, registered_on IS NULL, registered_on, person_id)"
+    with_main = _with_range(resolved, precedence, per=["identity_id"]).selectExpr(
+        *resolved.columns, "lowest.person_id AS main_person_id", "coalesce(string(person_id), '') AS id_text"
     )
-    precedence = "struct(NOT is_known, is_known OR since IS NULL, IF(is_known, NULL, since), person_id)"
-    mains = ids.groupBy("identity_id").agg(F.expr(f"min({precedence}).person_id AS main_person_id"))
+    by_id = _with_range(with_main, "is_contact AND person_id IS NOT NULL", per=["identity_id", "id_text"])
+    judged = by_id.withColumnRenamed("highest", "is_known").where("is_contact IS NULL")
     status = "CASE WHEN is_known THEN 'known' WHEN person_id = main_person_id THEN 'newcomer' ELSE 'duplicate' END"
-    judged = balanced_join(resolved.where("is_contact IS NULL"), ids, ["identity_id", "person_id"], "left")
-    return balanced_join(judged, mains, ["identity_id"]).selectExpr(
+    return judged.selectExpr(
         *SOURCE_SCHEMAS["contact_registrations"], "identity_id", "main_person_id", f"{status} AS status"
     )
 

@@ -131,6 +131,16 @@ def test_the_variants_of_a_surname_are_not_shuffled(spark, tmp_path):
     assert len(registrations) <= moved < 18 * len(registrations)
 
 
+def test_judging_the_registrations_shuffles_each_record_once(spark, tmp_path):
+    persons = [contact(number, "MA", "Ilva", "Torsmed") for number in range(100)]
+    registrations = [{"person_id": number, "first_name": "Ilva", "last_name": "Torsmed"} for number in range(300)]
+    source = write_sources(tmp_path, persons=persons, contact_registrations=registrations)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = registration_identities(spark, source)
+        assert shuffled_rows(spark, judged.collect) == 400
+    assert rows_of(judged.groupBy("status").count()) == [("known", 100), ("newcomer", 200)]
+
+
 def test_heavy_sites_and_ids_lead_to_the_same_identities(spark, tmp_path):
     people = [(number, "Ilva" if number % 2 else "I.", "Torsmed", "heavy") for number in range(30)]
     people += [(29, "Ilva", f"Alder {number}", f"S{number}") for number in range(30)]
