@@ -12,7 +12,7 @@ from sitebeacon.operators.latest import greatest_row
 from sitebeacon.operators.parts import KeyParts, part_of
 from sitebeacon.operators.skew import repeat_rows
 from sitebeacon.plans.site_detail import VISIT_TYPES, from_known_system
-from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_source
+from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_loads_in_pieces, read_source
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -89,7 +89,7 @@ def site_load_diff(
     An id has changed if the sets of its rows differ. Each side shows the id's latest event date. Nearly every row
     of a load is a group of its own, so the ids are dealt into parts of a fixed size before anything is grouped.
     """
-    facts = read_source(spark, source, "site_facts").where(in_loads([old_load, new_load])).where("hrow_id IS NOT NULL")
+    facts = read_loads_in_pieces(spark, source, [old_load, new_load]).where("hrow_id IS NOT NULL")
     return KeyParts("hrow_id", facts).apply(facts, lambda rows: _changes(rows, old_load, new_load))
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitebeacon.operators.skew import measure_keys
@@ -27,7 +27,7 @@ class KeyParts:
         spark = tables[0].sparkSession
         totals, heavy = zip(*measure_keys([table.select(key) for table in tables]))
         cores = spark.sparkContext.defaultParallelism
-        rows_at_once = cores * int(spark.conf.get(ROWS_PER_PART_SETTING, str(_DEFAULT_ROWS_PER_PART)))
+        rows_at_once = cores * rows_per_part(spark)
         self._count = cores * max(1, math.ceil(sum(totals) * growth / rows_at_once))
         self._hash, self._heavy = F.xxhash64(key), sorted(set().union(*heavy))
 
@@ -61,6 +61,11 @@ class KeyParts:
         return self._hash.isin(self._heavy)
 
 
+def rows_per_part(spark: SparkSession) -> int:
+    """The most rows that a part gets on average."""
+    return int(spark.conf.get(ROWS_PER_PART_SETTING, str(_DEFAULT_ROWS_PER_PART)))
+
+
 def part_of(rows: DataFrame) -> list[str]:
     """The key that keeps a step within the parts of gathered `rows`; none for other rows."""
     return [PART] if PART in rows.columns else []

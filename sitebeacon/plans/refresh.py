@@ -14,7 +14,7 @@ from sitebeacon.plans import computed_kpis, report_aging, reported_kpis, site_de
 from sitebeacon.session import side_by_side
 from sitebeacon.sources.files import Files
 from sitebeacon.sources.fixed_places import FixedPlaces
-from sitebeacon.sources.reader import Source, check_sources, in_loads, read_load, read_source, source_path
+from sitebeacon.sources.reader import Source, check_sources, read_load, read_loads_in_pieces, read_source, source_path
 from sitebeacon.sources.schemas import REPORTING_SOURCES
 from sitebeacon.sources.warehouse import Table, Warehouse
 
@@ -138,8 +138,7 @@ class _Refresh:
         side_by_side(self.spark, [self._report_aging, self._reported_kpis, self._computed_kpis, self._replica])
 
     def _report_aging(self) -> None:
-        facts = read_load(self.spark, self.source, self.processed_date)
-        detail = self._table("site_detail", site_detail.build_site_detail, self.spark, self.source, facts)
+        detail = self._table("site_detail", _site_detail_of, self.spark, self.source, [self.processed_date])
         reports = report_aging.open_reports_in(detail)
         aging = self._table("mvr_aging", report_aging.age_open_reports, reports, self.as_of, self.processed_date)
         outstanding = self._table("mvrs_outstanding", report_aging.count_outstanding, reports)
@@ -170,7 +169,7 @@ class _Refresh:
 
 
 def _site_detail_of(spark: SparkSession, source: Source, processed_dates: Sequence[date]) -> DataFrame:
-    facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
+    facts = read_loads_in_pieces(spark, source, processed_dates)
     return site_detail.build_site_detail(spark, source, facts, processed_dates)
 
 

@@ -18,7 +18,7 @@ from sitebeacon.plans.site_detail import (
     list_open_reports,
     tally_open_reports,
 )
-from sitebeacon.sources.reader import Source, read_load
+from sitebeacon.sources.reader import Source, read_loads_in_pieces
 from sitebeacon.sources.warehouse import Table, Warehouse
 
 # The weekdays that a report may stay open: fewer for a monitoring contact than for any other type of visit.
@@ -97,7 +97,8 @@ def mvr_aging_kpi(
     Each table is built from those published before it. `without_value` selects the older layout of the last.
     """
     warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
-    detail = warehouse.replace(SITE_DETAIL, build_site_detail(spark, source, read_load(spark, source, processed_date)))
+    facts = read_loads_in_pieces(spark, source, [processed_date])
+    detail = warehouse.replace(SITE_DETAIL, build_site_detail(spark, source, facts))
     open_reports = open_reports_in(detail)
     aging = warehouse.replace(MVR_AGING, age_open_reports(open_reports, as_of, processed_date))
     outstanding = warehouse.replace(MVRS_OUTSTANDING, count_outstanding(open_reports))

@@ -21,7 +21,7 @@ from sitebeacon.operators.parts import KEY_HASH, PART, KeyParts, join_in_parts
 from sitebeacon.operators.skew import balanced_join, heavy_keys, left_join_many
 from sitebeacon.operators.snapshots import fold_snapshots, unfold_snapshots
 from sitebeacon.plans.site_lookups import NUMBERED_SITE, SITE, UNNUMBERED, VISIT, SiteLookups
-from sitebeacon.sources.reader import Source, in_loads, read_load, read_source
+from sitebeacon.sources.reader import Source, read_in_pieces, read_load, read_loads_in_pieces, read_source
 from sitebeacon.sources.warehouse import Table, Warehouse
 
 # The display name of each trial management system.
@@ -60,7 +60,7 @@ def site_detail(
 ) -> DataFrame:
     """Publish table pd_site_detail: one load's milestones and visits with investigator, facility and site number."""
     warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
-    detail = build_site_detail(spark, source, read_load(spark, source, processed_date))
+    detail = build_site_detail(spark, source, read_loads_in_pieces(spark, source, [processed_date]))
     return warehouse.replace(SITE_DETAIL, detail)
 
 
@@ -84,7 +84,7 @@ def site_detail_backfill(
     leaves a newer one published. Returns the rows, sites and visits of the whole history per date and project.
     """
     warehouse = Warehouse.fed_by(spark, source, DETAIL_SOURCES, output_dir)
-    facts = read_source(spark, source, "site_facts").where(in_loads(processed_dates))
+    facts = read_loads_in_pieces(spark, source, processed_dates)
     history = build_site_detail(spark, source, facts, processed_dates)
     warehouse.replace_partitions(SITE_DETAIL_HISTORY, history, processed_dates)
     _publish_newest(warehouse)
@@ -121,7 +121,7 @@ def build_site_detail(spark: SparkSession, source: Source, facts: DataFrame, loa
     Given the dates of all `loads` among the facts, a fact that several of them sent is looked up only once.
     """
     persons = {"persons": read_source(spark, source, "persons")}
-    tables = {name: read_source(spark, source, name) for name in ("visit_reports", "site_history", "site_master")}
+    tables = {name: read_in_pieces(spark, source, name) for name in ("visit_reports", "site_history", "site_master")}
     sites = KeyParts("int_site_id", facts, *tables.values())
     light = persons | {name: sites.light_rows(rows) for name, rows in tables.items()}
     detail = _joined_by_site(facts, SiteLookups(spark, light, measure=["persons"]), sites, loads)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -44,6 +45,18 @@ def build_session(app_name: str = "sitebeacon", overrides: Mapping[str, str] | N
     return spark
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the current settings of `spark` and then these `values`."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings of the cluster itself, which both sessions share anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,5 +1,6 @@
 """Reading the source tables with their declared schemas."""
 
+import math
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitebeacon.functions.dates import midnight
-from sitebeacon.session import side_by_side
+from sitebeacon.operators.parts import rows_per_part
+from sitebeacon.session import session_with, side_by_side
 from sitebeacon.sources.schemas import SOURCE_SCHEMAS, source_ddl
 
 Source = str | Mapping[str, DataFrame]
@@ -18,6 +20,10 @@ Source = str | Mapping[str, DataFrame]
 
 BLOCKING = ("missing", "retyped")
 
+_FEWEST_PIECES_SETTING = "spark.sql.files.minPartitionNum"
+# Sending a row to its part takes far less memory than grouping or joining it there.
+_PARTS_PER_PIECE = 4
+
 
 class SchemaMismatch(ValueError):
     """A source table differs from its declared schema."""
@@ -35,6 +41,24 @@ def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(source_ddl(name)).parquet(source_path(source, name))
 
 
+def read_in_pieces(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """`read_source` for rows that are shuffled whole: a larger table is read by more tasks, not by larger ones.
+
+    A task holds all that it sends to a wide shuffle, and Spark cuts files by their compressed size, which can give
+    it ten million rows. Here the row count of the files' footers decides. A Parquet row group is never cut, and a
+    table passed as a DataFrame keeps its partitions.
+    """
+    table = read_source(spark, source, name)
+    if isinstance(source, Mapping):
+        return table
+    pieces = math.ceil(table.count() / (_PARTS_PER_PIECE * rows_per_part(spark)))
+    if pieces <= int(spark.conf.get(_FEWEST_PIECES_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return table
+    # Files are cut only once the job runs, by the session that opened them. The union hands the rows to the caller's.
+    scan = read_source(session_with(spark, {_FEWEST_PIECES_SETTING: str(pieces)}), source, name)
+    return table.limit(0).union(scan)
+
+
 def read_as_delivered(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Table `name` with the columns that it really has. An absent table has neither columns nor rows."""
     absent = spark.range(0).select()
@@ -83,3 +107,8 @@ def in_loads(load_dates: Iterable[date]) -> Column:
 def read_load(spark: SparkSession, source: Source, load_date: date) -> DataFrame:
     """The site_facts rows of the load stamped `load_date` at midnight."""
     return read_source(spark, source, "site_facts").where(in_loads([load_date]))
+
+
+def read_loads_in_pieces(spark: SparkSession, source: Source, load_dates: Iterable[date]) -> DataFrame:
+    """The site_facts rows of these loads, for jobs that shuffle them whole. See `read_in_pieces`."""
+    return read_in_pieces(spark, source, "site_facts").where(in_loads(load_dates))

@@ -114,6 +114,19 @@ def executed_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run `action` and return the number of rows that its jobs wrote to shuffles."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def most_rows_shuffled_by_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action` and return the largest number of rows that one of its tasks wrote to a shuffle."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = [store.taskList(stage, 0, 100_000) for stage in _stages_of(spark, action)]
+    tasks = [stage.apply(position) for stage in stages for position in range(stage.size())]
+    return max(task.taskMetrics().get().shuffleWriteMetrics().recordsWritten() for task in tasks)
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -124,5 +137,4 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    known = filter(context.statusTracker().getStageInfo, stages)
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return list(filter(context.statusTracker().getStageInfo, stages))
